@@ -14,6 +14,10 @@ _CONSTANTS = {
     "DECIMAL": r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'",
     "NULL_WORDS": "'', 'NA', 'N/A', 'NaN', 'nan', 'NULL', 'null', 'None'",
     "MEASURES": "util, age, late_30_59, debt_ratio, income, open_lines, late_90, real_estate, late_60_89, dependents",
+    "PRECISION_RECALL_F1": (
+        'tp / greatest(tp + fp, 1) AS "precision", tp / greatest(tp + fn, 1) AS recall, '
+        "2 * tp / greatest(2 * tp + fp + fn, 1) AS f1"
+    ),
 }
 _CONSTANTS["MEASURE_NAMES"] = re.sub(r"\w+", r"'\g<0>'", _CONSTANTS["MEASURES"])
 

@@ -69,6 +69,11 @@ class LayerShape(NamedTuple):
         """The number of weights, biases, gains and shifts."""
         return self.n_units * (self.n_inputs + (3 if self.normalised else 1))
 
+    @property
+    def n_values(self) -> int:
+        """``n_trainable`` and the stored means and variances."""
+        return self.n_trainable + 2 * self.n_units * self.normalised
+
 
 class Layer(NamedTuple):
     """A layer's arrays, as views into its network's vector. ``weights`` has one row per unit."""
@@ -92,8 +97,7 @@ class Network:
     @classmethod
     def zeros(cls, shapes: Sequence[LayerShape], dtype: type = np.float64) -> Network:
         """A network of these shapes in which every number is 0."""
-        size = sum(shape.n_trainable + 2 * shape.n_units * shape.normalised for shape in shapes)
-        return cls(tuple(shapes), np.zeros(size, dtype))
+        return cls(tuple(shapes), np.zeros(sum(shape.n_values for shape in shapes), dtype))
 
     @classmethod
     def from_records(cls, records: Sequence[Mapping]) -> Network:
@@ -132,7 +136,7 @@ class Network:
         layers = []
         for shape in self.shapes:
             weights, vectors, trainable = np.split(trainable, [shape.n_units * shape.n_inputs, shape.n_trainable])
-            moments, statistics = np.split(statistics, [2 * shape.n_units * shape.normalised])
+            moments, statistics = np.split(statistics, [shape.n_values - shape.n_trainable])
             bias, *affine = vectors.reshape(-1, shape.n_units)
             norm = (*moments.reshape(2, -1), *affine) if shape.normalised else (None,) * 4
             layers.append(Layer(weights.reshape(shape.n_units, -1), bias, *norm, shape.activation))
