@@ -17,6 +17,7 @@ from sparkscore.runtime import get_session
 
 # Every public function of these modules is a job.
 JOB_MODULES = (
+    "plans.landing",
     "plans.ingestion",
     "plans.exploration",
     "plans.preparation",
@@ -67,6 +68,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(parameter.name)
     elif default is None:
         command.add_argument(flag)
+    elif isinstance(default, tuple):
+        command.add_argument(flag, type=type(default[0]), nargs="*", default=default, help="default: %(default)s")
     elif isinstance(default, bool):
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     else:

@@ -45,9 +45,10 @@ def _losses_and_gradients(data: ShardedData, networks: Sequence[Network]) -> lis
         logits, labels = network.logits(examples.inputs), examples.labels
         return pos_weight * labels @ np.logaddexp(0, -logits) + (1 - labels) @ np.logaddexp(0, logits)
 
-    def shard_sums(shard: Shard) -> Iterator[np.ndarray]:
-        for network in networks:
-            gradient = Gradient(network, pos_weight).of(*shard.train) * len(shard.train.labels)
-            yield np.concatenate([[loss(network, shard.train), loss(network, shard.valid)], gradient])
+    def shard_sums(shard: Shard, network_no: int) -> np.ndarray:
+        network = networks[network_no]
+        gradient = Gradient(network, pos_weight).of(*shard.train) * len(shard.train.labels)
+        return np.concatenate([[loss(network, shard.train), loss(network, shard.valid)], gradient])
 
-    return data.sum(shard_sums) or [np.zeros(len(SPLITS) + len(network.trainable)) for network in networks]
+    without_rows = [np.zeros(len(SPLITS) + len(network.trainable)) for network in networks]
+    return data.sum(shard_sums, len(networks)) or without_rows

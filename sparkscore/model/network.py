@@ -14,7 +14,7 @@ NORM_EPSILON = 1e-5
 
 # Rows pass through in padded blocks of one size. Every row then takes the same path through the matrix
 # kernels, so equal rows get equal bits wherever they lie, and a block stays in the processor's cache.
-BLOCK_ROWS = 256
+BLOCK_ROWS = 128
 
 # Hart's (1968) rational approximation of the normal tail, good to double precision; highest power first.
 _TAIL_NUMERATOR = (
@@ -38,12 +38,19 @@ _TAIL_DENOMINATOR = (
 )
 
 
+def _polynomial(coefficients: Sequence[float], at: np.ndarray) -> np.ndarray:
+    result = np.full_like(at, coefficients[0])
+    for coefficient in coefficients[1:]:
+        result *= at
+        result += coefficient
+    return result
+
+
 def normal_cdf(values: np.ndarray) -> np.ndarray:
     """The standard normal distribution function, which NumPy lacks."""
     distance = np.minimum(np.abs(values), 12)
-    numerator = np.polyval(np.array(_TAIL_NUMERATOR, values.dtype), distance)
-    denominator = np.polyval(np.array(_TAIL_DENOMINATOR, values.dtype), distance)
-    tail = np.exp(-0.5 * distance * distance) * numerator / denominator
+    quotient = _polynomial(_TAIL_NUMERATOR, distance) / _polynomial(_TAIL_DENOMINATOR, distance)
+    tail = np.exp(-0.5 * distance * distance) * quotient
     return 0.5 + np.copysign(0.5 - tail, values)
 
 
@@ -53,7 +60,8 @@ def activate(values: np.ndarray, activation: str | None) -> np.ndarray:
         return values
     if activation == "GELU":
         return values * normal_cdf(values)
-    return np.maximum(values, LEAKY_SLOPE * values if activation == "LeakyReLU" else 0)
+    floor = LEAKY_SLOPE * values if activation == "LeakyReLU" else np.zeros(values.shape, values.dtype)
+    return np.maximum(values, floor, out=floor)
 
 
 class LayerShape(NamedTuple):

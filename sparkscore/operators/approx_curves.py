@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkscore.functions.metrics import rates
 from sparkscore.functions.numeric import or_default
-from sparkscore.operators.curves import tally
+from sparkscore.operators.curves import accumulate_bounded, tally
 from sparkscore.operators.joins import lookup_join
 
 POINTS = 1_250
@@ -67,7 +67,8 @@ def approx_best_f1(outcomes: DataFrame, group: Sequence[str], row_key: str) -> D
         search = search.withColumn("reached", F.expr(f"reached + IF({reaches_further}, {stride}, 0)"))
     floored = search.withColumn("score", or_default(F.expr("get(candidates, reached - 1)"), 0.0))
 
-    counted = _at_thresholds(tally(floored, group), group).selectExpr("*", "n_pos - tp AS fn", "n_pos + n_neg AS n")
+    counted = accumulate_bounded(tally(floored, group), group)
+    counted = counted.selectExpr("*", "n_pos - tp AS fn", "n_pos + n_neg AS n")
     best = F.max(F.struct(*rates("f1"), F.col("score").alias("threshold"))).alias("best")
     return counted.groupBy(*group, "n").agg(best).select(*group, "n", "best.threshold", "best.f1")
 
@@ -89,15 +90,5 @@ def _condense(outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _at_thresholds(points: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Confusion counts at each score of condensed groups, which are small enough for a plain window."""
-    falling = Window.partitionBy(*group).orderBy(F.desc("score"))
-    flagged = falling.rowsBetween(Window.unboundedPreceding, 0)
-    everyone = falling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return tally(points.repartition(*group), group).withColumns(
-        {
-            "tp": F.sum("pos").over(flagged),
-            "fp": F.sum("neg").over(flagged),
-            "n_pos": F.sum("pos").over(everyone),
-            "n_neg": F.sum("neg").over(everyone),
-        }
-    )
+    """Condensed groups are small, so one shuffle by group serves their tally and all that follows."""
+    return accumulate_bounded(tally(points.repartition(*group), group), group)

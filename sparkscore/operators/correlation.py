@@ -87,7 +87,7 @@ def label_correlations(rows: DataFrame, columns: Sequence[str], label: str) -> D
     values = stack_present(rows.where(F.col(label).isin(0, 1)), columns, label)
     tally = values.groupBy("column_no", "value").agg(F.count("*").alias("n"), F.sum(label).alias("pos"))
     totals = {"n_all": "n", "n_pos": "pos", "value_sum": F.expr("n * value")}
-    centred = BY_VALUE.running_totals(BY_VALUE.slices(tally), {"up_to": "n"}, totals).withColumns(
+    centred = BY_VALUE.accumulate(BY_VALUE.cut(tally), {"up_to": "n"}, totals).withColumns(
         {
             "pearson": F.expr("value - value_sum / n_all"),
             "spearman": average_rank("up_to", "n") - F.expr("(n_all + 1) / 2"),

@@ -11,9 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkscore.functions.metrics import CONFUSION, confusion_counts, rates
-from sparkscore.functions.numeric import or_default, ratio
-from sparkscore.operators.ordering import SLICE, GroupOrder
+from sparkscore.functions.metrics import confusion_cells, confusion_counts, rates
+from sparkscore.functions.numeric import ratio
+from sparkscore.operators.ordering import SLICE, GroupOrder, so_far, whole
 
 # Keeps the objective of the threshold search defined where precision and recall are both 0.
 F1_EPSILON = 1e-9
@@ -30,8 +30,10 @@ def tally(outcomes: DataFrame, group: Sequence[str], counters: Sequence[str] = (
     return outcomes.groupBy(*group, "score").agg(*[F.sum(name).alias(name) for name in ("pos", "neg", *counters)])
 
 
-def confusion_at(outcomes: DataFrame, group: Sequence[str], thresholds: Mapping[str, float]) -> DataFrame:
-    """The confusion counts per group and named threshold (``setting``), from outcomes or a tally."""
+def confusion_at(
+    outcomes: DataFrame, group: Sequence[str], thresholds: Mapping[str, float], *aggregates: Column
+) -> DataFrame:
+    """The confusion counts per group and named threshold (``setting``), and any further aggregates of the group."""
     settings = [
         F.struct(
             F.lit(name).alias("setting"),
@@ -40,7 +42,8 @@ def confusion_at(outcomes: DataFrame, group: Sequence[str], thresholds: Mapping[
         )
         for name, threshold in thresholds.items()
     ]
-    return outcomes.groupBy(*group).agg(F.array(*settings).alias("settings")).select(*group, F.inline_outer("settings"))
+    counted = outcomes.groupBy(*group).agg(F.array(*settings).alias("settings"), *aggregates)
+    return counted.select("*", F.inline_outer("settings")).drop("settings")
 
 
 def by_falling_score(group: Sequence[str]) -> GroupOrder:
@@ -55,21 +58,17 @@ def area_under_roc(
 
     ``sums`` are further terms to add up over the tally in the same pass.
     """
-    return _area_of_slices(by_falling_score(group).cut(tallied), group, sums)
-
-
-def _area_of_slices(sliced: DataFrame, group: Sequence[str], sums: Mapping[str, Column | str] | None = None) -> DataFrame:
-    """A positive wins against the negatives below it in its own slice and against all those of later slices.
-
-    Pairs are counted in doubles, as their number can exceed a bigint.
-    """
     order, sums = by_falling_score(group), sums or {}
-    ahead = F.sum("pos").over(order.within_slice.rowsBetween(Window.unboundedPreceding, 0)) - F.col("pos") / 2
+    # A negative is beaten by the positives ahead of it in its own slice and by all those of earlier slices.
+    # Pairs are counted in doubles, as their number can exceed a bigint.
+    ahead = F.sum("pos").over(so_far(order.within_slice)) - F.col("pos") / 2
     terms = {"pos": "pos", "neg": "neg", "wins": F.expr("neg * ahead"), **sums}
-    slices = sliced.withColumn("ahead", ahead).groupBy(*group, SLICE)
-    summaries = slices.agg(*[F.sum(term).alias(name) for name, term in terms.items()])
     return (
-        summaries.withColumn("ahead", F.sum("pos").over(order.across_slices) - F.col("pos"))
+        order.cut(tallied)
+        .withColumn("ahead", ahead)
+        .groupBy(SLICE, *group)
+        .agg(*[F.sum(term).alias(name) for name, term in terms.items()])
+        .withColumn("ahead", F.sum("pos").over(order.across_slices) - F.col("pos"))
         .groupBy(*group)
         .agg(
             F.expr("sum(pos) AS n_pos"),
@@ -80,53 +79,51 @@ def _area_of_slices(sliced: DataFrame, group: Sequence[str], sums: Mapping[str,
     )
 
 
+def quality_at(scored: DataFrame, group: Sequence[str], threshold: float) -> DataFrame:
+    """Per group of rows with ``y_true`` and ``y_prob``: the labelled rows ``n``, their rates and ``roc_auc``."""
+    area = area_under_roc(tally(as_outcomes(scored), group), group, confusion_cells(F.col("score") >= threshold))
+    return area.select(*group, F.lit(threshold).alias("threshold"), F.expr("n_pos + n_neg AS n"), *rates(), "roc_auc")
+
+
 class ScoreRanking:
     """Rows with ``y_true`` and ``y_prob``, tallied and sorted once, from which curves and thresholds are read."""
 
     def __init__(self, scored: DataFrame, group: Sequence[str]):
         self.group = list(group)
         self._order = by_falling_score(group)
-        self._tally = self._order.slices(tally(as_outcomes(scored), group))
-
-    def _at_thresholds(self, rows: DataFrame, counted: Column | None = None) -> DataFrame:
-        """Add the confusion counts with each score as threshold, and number the rows where ``counted`` is 1."""
-        running, totals = {"tp": "pos", "fp": "neg"}, {"n_pos": "pos", "n_neg": "neg"}
-        if counted is not None:
-            running, totals = {**running, "place": counted}, {**totals, "n_places": counted}
-        return self._order.running_totals(rows, running, totals).selectExpr("*", "n_pos - tp AS fn", "n_neg - fp AS tn")
+        self._thresholds = self._order.accumulate(
+            self._order.cut(tally(as_outcomes(scored), group)),
+            running={"tp": "pos", "fp": "neg", "place": F.lit(1)},
+            totals={"n_pos": "pos", "n_neg": "neg", "n_places": F.lit(1)},
+            following={"next_pos": "pos", "next_neg": "neg"},
+        )
 
     def quality(self, thresholds: Mapping[str, float]) -> DataFrame:
-        """Per group and named threshold (``setting``): the number of rows ``n``, the rates and ``roc_auc``."""
-        areas = _area_of_slices(self._tally, self.group)
-        decided = confusion_at(self._tally, self.group, thresholds).join(areas, self.group)
-        return decided.select(*self.group, "setting", "threshold", F.expr("n_pos + n_neg AS n"), *rates(), "roc_auc")
+        """``quality_at`` for several named thresholds (``setting``), without sorting again."""
+        roc_auc = F.expr("try_divide(sum(neg * (tp - pos / 2)), double(sum(pos)) * sum(neg)) AS roc_auc")
+        decided = confusion_at(self._thresholds, self.group, thresholds, F.expr("sum(pos + neg) AS n"), roc_auc)
+        return decided.select(*self.group, "setting", "threshold", "n", *rates(), "roc_auc")
 
     def best_f1(self) -> DataFrame:
         """Per group the score that maximises F1 as ``threshold`` (the lowest wins ties), with its counts and rates."""
         precision, recall = ratio("tp", F.expr("tp + fp")), ratio("tp", "n_pos")
         objective = 2 * precision * recall / (precision + recall + F1_EPSILON)
-        candidate = F.struct(F.col("score").alias("threshold"), *CONFUSION)
+        candidate = F.expr("struct(score AS threshold, tp, fp, n_pos - tp AS fn, n_neg - fp AS tn)")
         best = F.max_by(candidate, F.struct(objective, -F.col("score"))).alias("best")
-        chosen = self._at_thresholds(self._tally).groupBy(*self.group).agg(best)
-        return chosen.select(*self.group, "best.*").select("*", *rates())
+        return self._thresholds.groupBy(*self.group).agg(best).select(*self.group, "best.*").select("*", *rates())
 
     def roc_points(self) -> DataFrame:
         """The ROC curve from its origin (``point_no`` 0, no threshold) through falling thresholds.
 
         An inner point is left out if the step that reaches it equals the step that leaves it.
         """
-        step = F.struct("pos", "neg")
-        stepped = self._order.with_next(self._tally, "next_step", step)
-        stepped = stepped.withColumn("is_corner", ~step.eqNullSafe(F.col("next_step")))
-        points = self._at_thresholds(stepped).withColumn("is_first", F.expr("tp + fp = pos + neg"))
-        kept = self._order.running_totals(points.where("is_corner OR is_first"), {"place": F.lit(1)})
-
-        def point(point_no: str, threshold: str, fp: str, tp: str) -> str:
-            shares = f"try_divide({fp}, n_neg) AS fpr, try_divide({tp}, n_pos) AS tpr"
-            return f"struct({point_no} AS point_no, {threshold} AS threshold, {shares})"
-
-        own, origin = point("place", "score", "fp", "tp"), point("0L", "double(NULL)", "0", "0")
-        return kept.select(*self.group, F.expr(f"inline(IF(is_first, array({origin}, {own}), array({own})))"))
+        kept = self._thresholds.where("place = 1 OR NOT (pos <=> next_pos AND neg <=> next_neg)").selectExpr(
+            SLICE, *self.group, "score", "try_divide(fp, n_neg) AS fpr", "try_divide(tp, n_pos) AS tpr"
+        )
+        own = "struct(point_no, score AS threshold, fpr, tpr)"
+        origin = "struct(0L AS point_no, double(NULL) AS threshold, 0 * fpr AS fpr, 0 * tpr AS tpr)"
+        points = F.expr(f"inline(IF(point_no = 1, array({origin}, {own}), array({own})))")
+        return self._order.accumulate(kept, {"point_no": F.lit(1)}).select(*self.group, points)
 
     def pr_points(self) -> DataFrame:
         """Precision and recall at every score, in rising order, closed by a point with recall 0 and precision 1."""
@@ -135,8 +132,8 @@ class ScoreRanking:
             "coalesce(try_divide(tp, n_pos), 1D) AS recall, tp / (tp + fp) AS precision)"
         )
         closing = "struct(n_places + 1 AS point_no, double(NULL) AS threshold, 0D AS recall, 1D AS precision)"
-        points = self._at_thresholds(self._tally, counted=F.lit(1))
-        return points.select(*self.group, F.expr(f"inline(IF(place = 1, array({own}, {closing}), array({own})))"))
+        points = F.expr(f"inline(IF(place = 1, array({own}, {closing}), array({own})))")
+        return self._thresholds.select(*self.group, points)
 
 
 def sweep_thresholds(outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -148,16 +145,21 @@ def sweep_thresholds(outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
     reached = F.expr("int(rint(score * 100)) - int(score < rint(score * 100) / 100)")
     counted = tally(outcomes.withColumn("score", reached), group)
     by_percent = F.expr("map_from_entries(collect_list(struct(score, struct(pos, neg))))").alias("counts")
-    grid = counted.groupBy(*group).agg(by_percent).selectExpr("*", "explode(sequence(0, 100)) AS threshold_pct")
-    filled = grid.select(
-        *group,
-        "threshold_pct",
-        *[or_default(F.expr(f"counts[threshold_pct].{name}"), 0).alias(name) for name in ("pos", "neg")],
+    grid = counted.groupBy(*group).agg(by_percent).selectExpr("*", "explode(sequence(0, 100)) AS score")
+    filled = grid.selectExpr(*group, "score", *[f"coalesce(counts[score].{name}, 0) AS {name}" for name in ("pos", "neg")])
+    return accumulate_bounded(filled, group).selectExpr(
+        *group, "score AS threshold_pct", "tp", "fp", "n_pos - tp AS fn", "n_neg - fp AS tn"
     )
 
-    falling = Window.partitionBy(*group).orderBy(F.desc("threshold_pct"))
-    flagged = falling.rowsBetween(Window.unboundedPreceding, 0)
-    everyone = falling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tp, fp = F.sum("pos").over(flagged), F.sum("neg").over(flagged)
-    cells = (tp, fp, F.sum("pos").over(everyone) - tp, F.sum("neg").over(everyone) - fp)
-    return filled.select(*group, "threshold_pct", *[cell.alias(name) for cell, name in zip(cells, CONFUSION)])
+
+def accumulate_bounded(tallied: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add ``tp``, ``fp``, ``n_pos`` and ``n_neg`` with a plain window, to a tally of a bounded size per group."""
+    falling = Window.partitionBy(*group).orderBy(F.desc("score"))
+    return tallied.withColumns(
+        {
+            "tp": F.sum("pos").over(so_far(falling)),
+            "fp": F.sum("neg").over(so_far(falling)),
+            "n_pos": F.sum("pos").over(whole(falling)),
+            "n_neg": F.sum("neg").over(whole(falling)),
+        }
+    )

@@ -2,7 +2,7 @@
 
 A window partitioned by the group sorts the whole group in one task. Here the rows are first cut by
 range into slices of similar size, a large group over many of them. Windows then run inside a slice,
-and what one slice owes the next travels as a single summary row.
+and what one slice owes the others travels as a single row.
 """
 
 from __future__ import annotations
@@ -13,17 +13,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sparkscore.functions.numeric import or_default
-from sparkscore.runtime import checkpoint
+from sparkscore.operators.columns import record
+from sparkscore.runtime import scratch_table
 
 SLICE = "slice_no"
 
+Terms = Mapping[str, Column | str]
 
-def _so_far(window: WindowSpec) -> WindowSpec:
+
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The rows up to and including the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _whole(window: WindowSpec) -> WindowSpec:
+def whole(window: WindowSpec) -> WindowSpec:
+    """All rows, in a form that shares its sort with ``so_far``."""
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
@@ -37,60 +41,50 @@ class GroupOrder:
     @property
     def within_slice(self) -> WindowSpec:
         """A group's rows in one slice, in order."""
-        return Window.partitionBy(*self.group, SLICE).orderBy(*self.order)
+        return Window.partitionBy(SLICE, *self.group).orderBy(*self.order)
 
     @property
     def across_slices(self) -> WindowSpec:
-        """A group's slice summaries, in order."""
+        """One row from each of a group's slices, in order."""
         return Window.partitionBy(*self.group).orderBy(SLICE)
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Add the slice number, for a plan that reads the result only once."""
+        """Add the slice number. Range bounds are sampled, so a plan must read the result only once."""
         return rows.repartitionByRange(*self.group, *self.order).withColumn(SLICE, F.spark_partition_id())
 
-    def slices(self, rows: DataFrame) -> DataFrame:
-        """Add the slice number and fix it: range bounds are sampled, so a second evaluation would cut elsewhere."""
-        return checkpoint(self.cut(rows))
-
-    def running_totals(
-        self, sliced: DataFrame, running: Mapping[str, Column | str], totals: Mapping[str, Column | str] | None = None
+    def accumulate(
+        self, sliced: DataFrame, running: Terms, totals: Terms | None = None, following: Terms | None = None
     ) -> DataFrame:
-        """Add sums up to and including each row (``running``) and over its whole group (``totals``)."""
-        totals = totals or {}
-        summaries = sliced.groupBy(*self.group, SLICE).agg(
-            *[F.sum(term).alias(name) for name, term in {**running, **totals}.items()]
-        )
-        earlier, every = self.across_slices.rowsBetween(Window.unboundedPreceding, -1), _whole(self.across_slices)
-        carried = [F.sum(name).over(earlier if name in running else every).alias(name) for name in (*running, *totals)]
-
-        so_far, whole = _so_far(self.within_slice), _whole(self.within_slice)
-        local = sliced.withColumns(
-            {name: F.sum(term).over(so_far) for name, term in running.items()}
-            | {name: F.sum(term).over(whole) for name, term in totals.items()}
-        )
-        finished = {name: F.col(name) + or_default(f"carry.{name}", 0) for name in running}
-        finished |= {name: F.coalesce(f"carry.{name}", name) for name in totals}
-        return self._with_carry(local, summaries, F.struct(*carried)).withColumns(finished).drop("carry")
-
-    def with_next(self, sliced: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the ``value``, which is never null, of the group's next row; null in its last row."""
-        local = sliced.withColumns(
-            {name: F.lead(value).over(self.within_slice), "slice_row": F.row_number().over(self.within_slice)}
-        )
-        first_rows = local.where(F.col("slice_row") == 1)
-        carried = self._with_carry(local, first_rows, F.lead(value).over(self.across_slices))
-        return carried.withColumn(name, F.coalesce(name, "carry")).drop("carry", "slice_row")
+        """Add named columns to the rows of ``cut``, which are sorted and stored once for all readers of the result.
+
+        ``running`` terms are summed up to and including the row, and ``totals`` over its whole group.
+        ``following`` terms, which are never null, come from the group's next row and are null in its last.
+        """
+        totals, following = totals or {}, following or {}
+        inside, across = self.within_slice, self.across_slices
+        local = {"ends_slice": F.isnull(F.lead(F.lit(True)).over(inside))}
+        carried, finished = {}, {}
+        for name, term in running.items():
+            local[name] = F.sum(term).over(so_far(inside))
+            carried[name] = F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1))
+            finished[name] = F.expr(f"{name} + coalesce(carry.{name}, 0)")
+        for name, term in totals.items():
+            local[name] = F.sum(term).over(whole(inside))
+            carried[name] = F.sum(name).over(whole(across))
+            finished[name] = F.coalesce(f"carry.{name}", name)
+        for name, term in following.items():
+            local[name], local[f"first_{name}"] = F.lead(term).over(inside), F.first(term).over(so_far(inside))
+            carried[name] = F.lead(f"first_{name}").over(across)
+            finished[name] = F.coalesce(name, f"carry.{name}")
+
+        stored = scratch_table(sliced.withColumns(local)).withColumn("slice_key", F.struct(SLICE, *self.group))
+        n_slices = F.count(F.lit(1)).over(whole(across)).alias("n_slices")
+        ends = stored.where("ends_slice").select("slice_key", record(**carried).alias("carry"), n_slices)
+        # A boundary between slices divides at most one group, so this has fewer than two rows per slice.
+        carries = F.broadcast(ends.where("n_slices > 1"))
+        helpers = ("slice_key", "ends_slice", "carry", "n_slices", *[f"first_{name}" for name in following])
+        return stored.join(carries, "slice_key", "left").withColumns(finished).drop(*helpers)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its group, from 1, as a bigint."""
-        return self.running_totals(self.slices(rows), {name: F.lit(1)}).drop(SLICE)
-
-    def _with_carry(self, rows: DataFrame, summaries: DataFrame, carry: Column) -> DataFrame:
-        """Attach ``carry`` to the rows of groups that span several slices.
-
-        A boundary between slices divides at most one group, so the broadcast has fewer than two rows per slice.
-        """
-        key = F.struct(*self.group, SLICE).alias("slice_key")
-        divided = F.count(F.lit(1)).over(_whole(self.across_slices)) > 1
-        carries = summaries.select(key, carry.alias("carry"), divided.alias("divided")).where("divided")
-        return rows.select("*", key).join(F.broadcast(carries.drop("divided")), "slice_key", "left").drop("slice_key")
+        return self.accumulate(self.cut(rows), {name: F.lit(1)}).drop(SLICE)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from sparkscore.operators.columns import as_doubles, stack_present
 from sparkscore.operators.joins import ROW_OVERHEAD_BYTES, fits_broadcast, salted_join
 from sparkscore.operators.ordering import GroupOrder
-from sparkscore.runtime import scratch_table
 
 BY_VALUE = GroupOrder(["column_no"], ["value"])
 
@@ -32,9 +31,9 @@ def with_ranks(
     subsets = {"overall": F.lit(True), **(subsets or {})}
     values = stack_present(rows, columns, *[condition.alias(name) for name, condition in subsets.items()])
     tally = values.groupBy("column_no", "value").agg(*[F.count_if(name).alias(name) for name in subsets])
-    running = BY_VALUE.running_totals(BY_VALUE.slices(tally), {f"up_to_{name}": name for name in subsets})
+    running = BY_VALUE.accumulate(BY_VALUE.cut(tally), {f"up_to_{name}": name for name in subsets})
     ranks = F.struct(*[average_rank(f"up_to_{name}", name).alias(name) for name in subsets])
-    table = scratch_table(running.select("column_no", "value", "overall", ranks.alias("ranks")))
+    table = running.select("column_no", "value", "overall", ranks.alias("ranks"))
 
     sizes = table.groupBy("column_no").agg(F.count("*").alias("n_distinct"), F.sum("overall").alias("n")).collect()
     size_of = dict.fromkeys(columns, (0, 0)) | {columns[row.column_no]: (row.n_distinct, row.n) for row in sizes}

@@ -18,10 +18,10 @@ from sparkscore.runtime import fetch
 VALID_SHARE = 0.2
 SPLIT_SALT = "split"
 
-# Hex digits of the digest that one scan settles.
-DIGITS_PER_SCAN = 3
+# Hex digits of the digest that the first scan settles, and each later one.
+FIRST_DIGITS, MORE_DIGITS = 2, 4
 # With at most this many rows left around a cutoff, they are fetched and compared one by one.
-FEW_ROWS = 10_000
+FEW_ROWS = 65_536
 
 
 @dataclass(frozen=True)
@@ -69,13 +69,13 @@ def fit_split(rows: DataFrame, share: float = VALID_SHARE, salt: str = SPLIT_SAL
         raise ValueError(f"the validation share must lie between 0 and 1, not {share}")
     keyed = rows.where("target IS NOT NULL").select("target", seeded_digest("row_id", salt).alias("digest"), "row_id")
 
-    length = DIGITS_PER_SCAN
+    length = FIRST_DIGITS
     searches = {}
     for label, counts in _prefix_counts(keyed, length).items():
         if quota := valid_quota(sum(n for _, n in counts), share):
             searches[label] = _narrow(counts, quota)
     while any(search.n_rows > FEW_ROWS and len(search.prefix) < 32 for search in searches.values()):
-        length += DIGITS_PER_SCAN
+        length += MORE_DIGITS
         finer = _prefix_counts(_candidates(keyed, searches), length)
         searches = {label: _narrow(finer[label], search.place) for label, search in searches.items()}
 

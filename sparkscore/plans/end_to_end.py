@@ -13,7 +13,7 @@ from sparkscore.functions.numeric import sigmoid
 from sparkscore.model.config import WINNER, TrainingConfig
 from sparkscore.model.experiment import TrainingSet, open_experiment
 from sparkscore.model.scorer import network_logit
-from sparkscore.operators.curves import ScoreRanking
+from sparkscore.operators.curves import ScoreRanking, quality_at
 from sparkscore.operators.preprocessing import DEFAULT_SEED, Preprocessing, fit_preprocessing
 from sparkscore.plans.fitted import IN_SERVICE, load_applicants
 from sparkscore.plans.training import MAIN_EXPERIMENT
@@ -100,7 +100,7 @@ class Chain:
         decisions = {"threshold": F.lit(model.threshold), "y_pred": decide("y_prob", model.threshold)}
         predictions = self._scored(self._read_table("test_clean"), model).withColumns(decisions).drop("split")
         stored = self.out.table("test_predictions", predictions).withColumn("split", F.lit("test"))
-        for row in ScoreRanking(stored, ["split"]).quality({"thr_best_f1": model.threshold}).collect():
+        for row in quality_at(stored, ["split"], model.threshold).collect():
             self.out.json("test_metrics", {**row.asDict(), "run_id": model.run_id})
 
     def _fingerprints(self) -> list[int | None]:

@@ -51,7 +51,7 @@ def profile_applicants(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: out.report("label_counts", train.groupBy("target").agg(F.count("*").alias("n")), ["target"]),
         lambda: out.report("age_histogram", profiling.histogram(train, "age"), ["bin_no"]),
         lambda: out.report("age_density", profiling.density(train, "age"), ["point_no"]),
-        lambda: _correlate_and_report(with_synthetic_sex(train, "train"), "pearson", out),
+        lambda: _correlate_and_report(train, "pearson", out),
     )
     return train_profile.unionByName(test_profile)
 

@@ -6,6 +6,7 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from sparkscore.schema import FEATURES, MEASURES, SPLITS, require_columns
 from sparkscore.sources import files
 from sparkscore.sources.bundles import Bundle, load_bundle
 from sparkscore.sources.outputs import Outputs
-from sparkscore.sources.tables import find_applicants, read_applicants
+from sparkscore.sources.tables import find_applicants, read_applicants, spread
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +41,12 @@ class Applicants:
 
     @property
     def valid(self) -> DataFrame:
-        """The rows held out for validation."""
-        return self.labelled.where("split = 'valid'")
+        """The rows held out for validation, ready for scoring."""
+        return self.for_scoring().where("split = 'valid'")
+
+    def for_scoring(self) -> DataFrame:
+        """``labelled``, in enough partitions to keep every core busy with a network."""
+        return spread(self.labelled, find_applicants(self.labelled.sparkSession, self.data_dir, "train"), "row_id")
 
     def has_test(self) -> bool:
         """Whether the data folder has a test table."""
@@ -58,7 +63,7 @@ class Applicants:
 
 def load_applicants(spark: SparkSession, data_dir: str) -> Applicants:
     """Clean and split the training table, which must have the target and every measure."""
-    raw = read_applicants(spark, data_dir, "train", spread_by="row_id")
+    raw = read_applicants(spark, data_dir, "train")
     require_columns(raw, ("target", *MEASURES), "applicants_train")
     cleaning, split = concurrently(spark, lambda: fit_cleaning(raw), lambda: fit_split(raw))
     return Applicants(data_dir, cleaning, split.apply(clean_table(raw, cleaning, "train")))
@@ -98,11 +103,11 @@ def service_scaler(spark: SparkSession, data_dir: str, scaler_file: str | None =
     if scaler_file:
         try:
             return Preprocessing.from_document(files.read_json(spark, scaler_file)).of(FEATURES), "saved"
-        except (OSError, ValueError, LookupError, TypeError) as error:
+        except (OSError, Py4JJavaError, ValueError, LookupError, TypeError) as error:
             log.warning("cannot use the saved scaler %s (%r); fitting one instead", scaler_file, error)
 
     if find_applicants(spark, data_dir, "train") is not None:
-        raw = read_applicants(spark, data_dir, "train", spread_by="row_id")
+        raw = read_applicants(spark, data_dir, "train")
         cleaning = fit_cleaning(raw)
         if cleaning.medians or not raw.isEmpty():
             clean = clean_table(raw, cleaning, "train")

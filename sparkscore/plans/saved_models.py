@@ -16,7 +16,7 @@ from sparkscore.functions.numeric import or_default, sigmoid
 from sparkscore.functions.text import csv_field
 from sparkscore.model.scorer import network_logit
 from sparkscore.operators.columns import record
-from sparkscore.operators.curves import ScoreRanking, area_under_roc, as_outcomes, tally
+from sparkscore.operators.curves import ScoreRanking, area_under_roc, as_outcomes, quality_at, tally
 from sparkscore.operators.preprocessing import fit_scalers
 from sparkscore.plans.fitted import IN_SERVICE, Applicants, load_applicants, load_applicants_and_bundle
 from sparkscore.runtime import concurrently, scratch_table
@@ -123,7 +123,7 @@ def export_predictions(
             rows = rows.withColumn("target", or_default("target", NO_LABEL))
         predictions = predict(rows).withColumn("y_pred", decide("y_prob", threshold))
         stored = out.table(f"{prefix}_{split}_predictions", predictions)
-        for row in ScoreRanking(stored, ["split"]).quality({"export": threshold}).drop("setting").collect():
+        for row in quality_at(stored, ["split"], threshold).collect():
             out.json(f"{prefix}_{split}_metrics", {**row.asDict(), "run_id": model.run_id})
         return stored
 
@@ -165,7 +165,8 @@ def evaluate_checkpoints(spark: SparkSession, data_dir: str, models_dir: str | N
         lambda: _logits(applicants, usable),
         applicants.train.selectExpr("count_if(target = 0) / greatest(count_if(target = 1), 1)").first,
     )
-    outcomes = as_outcomes(_stacked_logits(applicants.labelled, usable, logits, "split", "target"), "logit", "target")
+    scored = _stacked_logits(applicants.for_scoring(), usable, logits, "split", "target")
+    outcomes = as_outcomes(scored, score="logit", label="target")
     logit, group = F.col("score"), ["bundle", "split"]
     sums = {"loss": weighted_loss(logit, pos_weight), **confusion_cells(sigmoid(logit) >= DEFAULT_THRESHOLD)}
     return area_under_roc(tally(outcomes, group), group, sums).select(

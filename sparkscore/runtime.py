@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sparkscore.sources import files
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -65,9 +67,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, for results of which each reader needs only some rows or columns."""
+    """Like ``checkpoint``, but as Parquet, for results of which each reader needs only some rows or columns.
+
+    The table gets a new folder, which lasts as long as the application.
+    """
     path = fresh_folder(rows.sparkSession, "scratch")
     rows.write.parquet(path)
+    files.remove_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

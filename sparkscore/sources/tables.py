@@ -1,4 +1,8 @@
-"""The tables of a data folder. A table is the Parquet file or folder ``<name>.parquet``."""
+"""The tables of a data folder.
+
+A table is the Parquet file or folder ``<name>.parquet``. If a merge job has written its copy ``<name>``
+into the same folder, batch jobs read that instead.
+"""
 
 from __future__ import annotations
 
@@ -44,9 +48,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _current_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    return SnapshotTable(spark, f"{data_dir}/{name}").current_path() or table_path(data_dir, name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
     """Read a table with its declared schema. See ``spread`` for ``spread_by``."""
-    path = table_path(data_dir, name)
+    path = _current_path(spark, data_dir, name)
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
     return spread(rows, path, spread_by) if spread_by else rows
 
@@ -93,11 +101,9 @@ def read_part(spark: SparkSession, data_dir: str, name: str, part: str) -> list[
 
 def find_applicants(spark: SparkSession, data_dir: str, dataset: str) -> str | None:
     """Locate the ``train`` or ``test`` applicants: a Parquet table, CSV with a header, or a merged copy."""
-    stem = f"{data_dir}/applicants_{dataset}"
-    for path in (f"{stem}.parquet", f"{stem}.csv"):
-        if files.exists(spark, path):
-            return path
-    return SnapshotTable(spark, stem).current_path()
+    name = f"applicants_{dataset}"
+    candidates = (_current_path(spark, data_dir, name), f"{data_dir}/{name}.csv")
+    return next((path for path in candidates if files.exists(spark, path)), None)
 
 
 def read_applicants(spark: SparkSession, data_dir: str, dataset: str, spread_by: str | None = None) -> DataFrame:

@@ -112,9 +112,9 @@ def _upload_files() -> list[tuple]:
     texts = [
         f"{header}\n{record}\n{record}",
         f"{header}\n{record}\n{record}",
-        f"﻿{header}\r\n\r\n{record}\r\n\n",
+        f"\ufeff{header}\r\n\r\n{record}\r\n\n",
         "",
-        "﻿",
+        "\ufeff",
         "\n\r\n",
         header,
         header.replace(",", ";") + "\n" + record.replace(",", ";"),
@@ -127,7 +127,7 @@ def _upload_files() -> list[tuple]:
         "age\n1,2\nx",
         "age\n1,",
         *[f"age,util\n1,2\n3,{field}" for field in ("x", "1e999", "+inf", "Infinity", '"4,200"', '"1\n"', "1\r\r\n", '"1"""')],
-        "notes\nünïcödé still the same line\x0bhere",
+        "notes\nünïcödé\u2028still the same line\x0bhere",
         "util,age\n" + "\n".join(f"{i / 1500},{20 + i % 60}" for i in range(1500)),
         *[f"util,age,open_lines,income\n{i / 20},{20 + 3 * i},7,{400 * i}" for i in range(20)],
     ]

@@ -34,6 +34,10 @@ def sigmoid(logits):
 def forward(layers: list[dict], inputs) -> np.ndarray:
     """The logits of a bundle's layers. Equal rows are computed once, so they tie exactly."""
     values, back = np.unique(np.nan_to_num(np.asarray(inputs, dtype=float)), axis=0, return_inverse=True)
+    return activations(layers, values)[back.ravel(), 0]
+
+
+def activations(layers: list[dict], values: np.ndarray) -> np.ndarray:
     for layer in layers:
         values = values @ np.array(layer["weights"]).T + layer["bias"]
         if layer["norm_mean"] is not None:
@@ -43,7 +47,7 @@ def forward(layers: list[dict], inputs) -> np.ndarray:
             values = values * (1 + np.vectorize(math.erf, otypes=[float])(values / math.sqrt(2))) / 2
         elif layer["activation"]:
             values = np.maximum(values, 0.01 * values if layer["activation"] == "LeakyReLU" else 0)
-    return values[back.ravel(), 0]
+    return values
 
 
 def auc(labels, scores) -> float | None:
@@ -234,7 +238,7 @@ def _by_training(folder: str) -> pd.DataFrame:
     return _decided(folder, rows, sigmoid(forward(bundle["layers"], _inputs(folder, bundle, rows))))
 
 
-def _kpis(rows: pd.DataFrame, key: str) -> pd.DataFrame:
+def kpis(rows: pd.DataFrame, key: str) -> pd.DataFrame:
     counts = {"n_total": 1, "n_risk": rows.prediction, "n_no_risk": 1 - rows.prediction}
     counts |= {f"bin_{i}": 1 * rows.prob_default.between((i - 1) / 5, i / 5, "right") for i in range(1, 6)}
     return rows[[key]].assign(**counts).groupby(key, as_index=False).sum()
@@ -253,11 +257,11 @@ def stream_score_requests(folder):
 
 
 def batch_kpis(folder):
-    return _kpis(score_service_requests(folder), "batch_id")
+    return kpis(score_service_requests(folder), "batch_id")
 
 
 def stream_running_kpis(folder):
-    return _kpis(_by_service(folder), "channel")
+    return kpis(_by_service(folder), "channel")
 
 
 def score_form_requests(folder):
@@ -316,7 +320,7 @@ def stream_hourly_decisions(folder):
 def read_csv(text: str) -> list[list[str]] | None:
     """The records of a text, read character by character; ``None`` if a quoted field never closes."""
     records, fields, state = [], [""], "new record"
-    for character in text.removeprefix("﻿").replace("\r\n", "\n") + "\n":
+    for character in text.removeprefix("\ufeff").replace("\r\n", "\n") + "\n":
         if state == "quoted":
             state = "after quote" if character == '"' else "quoted"
             fields[-1] += "" if character == '"' else character
@@ -387,7 +391,7 @@ def score_upload_files(folder):
 
 def stream_upload_scoring(folder):
     scored = score_upload_files(folder)
-    totals = _kpis(scored, "upload_id").set_index("upload_id")
+    totals = kpis(scored, "upload_id").set_index("upload_id")
     receipts = check_upload_files(folder)[["upload_id", "verdict"]]
     counts = {name: [totals[name].get(key, 0) for key in receipts.upload_id] for name in ("n_total", "n_risk", "n_no_risk")}
     return receipts.assign(**counts, mean_prob=receipts.upload_id.map(scored.groupby("upload_id").prob_default.mean()))

@@ -25,6 +25,12 @@ def pytest_addoption(parser):
         default="sf0.01,awkward",
         help="what every job is checked on: folders of TEST_DATA_DIR, 'awkward' (hand-made rows) and 'empty'",
     )
+    parser.addoption("--slow", action="store_true", help="also train every standard configuration to its end")
+
+
+def pytest_runtest_setup(item):
+    if item.get_closest_marker("slow") and not item.config.getoption("slow"):
+        pytest.skip("full-length training runs only with --slow")
 
 
 def pytest_generate_tests(metafunc):

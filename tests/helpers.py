@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
@@ -46,6 +47,11 @@ def read_report(folder: Path) -> pd.DataFrame:
     return pd.concat([pd.read_csv(part) for part in sorted(folder.glob("*.csv"))], ignore_index=True)
 
 
+def read_json(path: Path) -> dict:
+    """A JSON output."""
+    return json.loads(path.read_text())
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | pd.DataFrame, tolerance: float = 1e-9) -> None:
     """Equal columns and, in any order, equal rows. Null and NaN differ, except that pandas' NaN means null."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
