@@ -111,8 +111,8 @@ class Network:
     def from_records(cls, records: Sequence[Mapping]) -> Network:
         """Build a network from the ``layers`` of a model bundle."""
         shapes = [
-            LayerShape(len(layer["weights"][0]), len(layer["bias"]), layer["norm_mean"] is not None, layer["activation"])
-            for layer in records
+            LayerShape(len(each["weights"][0]), len(each["bias"]), each["norm_mean"] is not None, each["activation"])
+            for each in records
         ]
         network = cls.zeros(shapes)
         for layer, record in zip(network.layers(), records):

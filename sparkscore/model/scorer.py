@@ -54,12 +54,13 @@ class Scorer:
         return network_logit(self.network, self.preprocessing.inputs(values))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``prob_default``, ``prediction`` and ``threshold``. Rows do not affect each other, so this also streams."""
+        """Add ``prob_default``, ``prediction`` and ``threshold``. Each row stands alone, so this also streams."""
         return self.decide(rows.withColumn("prob_default", sigmoid(self.logit())))
 
     def decide(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` and ``threshold`` to rows that have ``prob_default``."""
-        return rows.withColumns({"prediction": decide("prob_default", self.threshold), "threshold": F.lit(self.threshold)})
+        threshold = F.lit(self.threshold)
+        return rows.withColumns({"prediction": decide("prob_default", threshold), "threshold": threshold})
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the scorer as one file, so that model, scaler and threshold only ever change together."""

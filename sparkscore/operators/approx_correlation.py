@@ -25,7 +25,9 @@ MISSING = N_BUCKETS
 PILOT_ROWS = 20_000
 
 
-def approx_spearman(rows: DataFrame, columns: Sequence[str], row_key: str, tolerance: float = 0.01) -> CorrelationMatrix:
+def approx_spearman(
+    rows: DataFrame, columns: Sequence[str], row_key: str, tolerance: float = 0.01
+) -> CorrelationMatrix:
     """``spearman`` with every correlation off by at most ``tolerance``; counts and nulls are exact."""
     values = rows.select(*columns)
     cuts = _place_cuts(values)

@@ -146,8 +146,8 @@ def sweep_thresholds(outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
     counted = tally(outcomes.withColumn("score", reached), group)
     by_percent = F.expr("map_from_entries(collect_list(struct(score, struct(pos, neg))))").alias("counts")
     grid = counted.groupBy(*group).agg(by_percent).selectExpr("*", "explode(sequence(0, 100)) AS score")
-    filled = grid.selectExpr(*group, "score", *[f"coalesce(counts[score].{name}, 0) AS {name}" for name in ("pos", "neg")])
-    return accumulate_bounded(filled, group).selectExpr(
+    counts = grid.selectExpr(*group, "score", "counts[score].pos AS pos", "counts[score].neg AS neg")
+    return accumulate_bounded(counts.fillna(0, ["pos", "neg"]), group).selectExpr(
         *group, "score AS threshold_pct", "tp", "fp", "n_pos - tp AS fn", "n_neg - fp AS tn"
     )
 

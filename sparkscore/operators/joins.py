@@ -51,10 +51,14 @@ def salted_join(
     """
     if key_shares is None:
         key_shares = rows.groupBy(*keys).agg((F.count("*") / max(rows.count(), 1)).alias("share"))
-    tasks_filled = F.ceil(F.col("share") * shuffle_partitions(rows.sparkSession))
-    hot_keys = F.broadcast(key_shares.select(*keys, tasks_filled.alias("n_salts")).where("n_salts > 1"))
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    tasks_filled = key_shares.select(*keys, F.ceil(F.col("share") * n_tasks).alias("n_salts"))
+    hot_keys = F.broadcast(tasks_filled.where("n_salts > 1"))
 
     n_salts = or_default("n_salts", 1)
-    salted = rows.join(hot_keys, list(keys), "left").withColumn("salt", F.pmod(F.xxhash64(salt_by), n_salts))
+    # A null key matches nothing, so its rows may go to any task.
+    has_null_key = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
+    salt = F.pmod(F.xxhash64(salt_by), F.when(has_null_key, n_tasks).otherwise(n_salts))
+    salted = rows.join(hot_keys, list(keys), "left").withColumn("salt", salt)
     copies = lookup.join(hot_keys, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.drop("n_salts").join(copies.drop("n_salts"), [*keys, "salt"], how).drop("salt")

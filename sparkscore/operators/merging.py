@@ -20,7 +20,8 @@ def upsert(current: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataF
     The added column ``outcome`` is ``inserted``, ``updated`` or ``unchanged``, with nulls equal to each other.
     """
     values = F.struct(*[name for name in current.columns if name not in keys])
-    paired = current.select(*keys, values.alias("old")).join(changes.select(*keys, values.alias("new")), list(keys), "full")
+    olds, news = current.select(*keys, values.alias("old")), changes.select(*keys, values.alias("new"))
+    paired = olds.join(news, list(keys), "full")
     old, new = F.col("old"), F.col("new")
     outcome = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
     merged = paired.select(*keys, F.coalesce(new, old).alias("row"), outcome.alias("outcome"))

@@ -13,6 +13,7 @@ from sparkscore.functions.numeric import or_default
 from sparkscore.operators.columns import pick, stack_present
 from sparkscore.operators.quantiles import exact_percentiles
 from sparkscore.runtime import concurrently, fetch, local_table
+from sparkscore.schema import doubles
 
 HISTOGRAM_BINS = 30
 DENSITY_POINTS = 200
@@ -57,7 +58,9 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return local_table(rows.sparkSession, described, schema)
 
 
-def sketch_percentiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float) -> DataFrame:
+def sketch_percentiles(
+    rows: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float
+) -> DataFrame:
     """Percentile estimates whose rank is off by at most ``rank_error`` of the values, from mergeable sketches."""
     fractions = [percent / 100 for percent in percents]
     figures, estimates = concurrently(
@@ -99,7 +102,7 @@ def density(rows: DataFrame, column: str, n_points: int = DENSITY_POINTS, n_bins
     """
     n_values, _, std, low, high = moments(rows, [column])[column]
     if low == high:
-        return local_table(rows.sparkSession, [], f"point_no int, `{column}` double, density double, scaled_count double")
+        return local_table(rows.sparkSession, [], f"point_no int, {doubles([column, 'density', 'scaled_count'])}")
     bandwidth = std * n_values**-0.2
     position = low + F.col("point_no") * (high - low) / (n_points - 1)
     kernel = F.exp(-F.pow((position - F.col("value")) / bandwidth, 2) / 2)

@@ -68,13 +68,13 @@ def age_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_percentiles(spark: SparkSession, data_dir: str, rank_error: float = 0.0005) -> DataFrame:
     """Clipping limits, quartiles and medians of every raw measure from sketches, within ``rank_error`` in rank."""
-    train = read_applicants(spark, data_dir, "train", spread_by="row_id")
+    train = read_applicants(spark, data_dir, "train", spread=True)
     return profiling.sketch_percentiles(train, MEASURES, (1, 25, 50, 75, 99), rank_error)
 
 
 def average_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every applicant's rank on each raw measure in the whole training table, ties sharing their average rank."""
-    train = read_applicants(spark, data_dir, "train", spread_by="row_id").select("row_id", *MEASURES)
+    train = read_applicants(spark, data_dir, "train", spread=True).select("row_id", *MEASURES)
     ranked = with_ranks(train, MEASURES, "row_id")
     return ranked.selectExpr("row_id", *[f"{name}.overall AS {name}_rank" for name in MEASURES])
 
@@ -132,7 +132,7 @@ def severe_outlier_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_with_sex(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_synthetic_sex(read_applicants(spark, data_dir, "train", spread_by="row_id"), "train")
+    return with_synthetic_sex(read_applicants(spark, data_dir, "train", spread=True), "train")
 
 
 def _shape_and_preview(rows: DataFrame) -> dict:

@@ -19,7 +19,7 @@ from sparkscore.schema import FEATURES, MEASURES, SPLITS, require_columns
 from sparkscore.sources import files
 from sparkscore.sources.bundles import Bundle, load_bundle
 from sparkscore.sources.outputs import Outputs
-from sparkscore.sources.tables import find_applicants, read_applicants, spread
+from sparkscore.sources.tables import find_applicants, read_applicants, spread_over_cores
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,8 @@ class Applicants:
 
     def for_scoring(self) -> DataFrame:
         """``labelled``, in enough partitions to keep every core busy with a network."""
-        return spread(self.labelled, find_applicants(self.labelled.sparkSession, self.data_dir, "train"), "row_id")
+        path = find_applicants(self.labelled.sparkSession, self.data_dir, "train")
+        return spread_over_cores(self.labelled, path, "row_id")
 
     def has_test(self) -> bool:
         """Whether the data folder has a test table."""
@@ -54,7 +55,7 @@ class Applicants:
 
     def test(self) -> DataFrame:
         """The test table, cleaned with the training medians; one without labels gets a null ``target``."""
-        raw = read_applicants(self.labelled.sparkSession, self.data_dir, "test", spread_by="row_id")
+        raw = read_applicants(self.labelled.sparkSession, self.data_dir, "test", spread=True)
         require_columns(raw, MEASURES, "applicants_test")
         if "target" not in raw.columns:
             raw = raw.withColumn("target", F.lit(None).cast("int"))

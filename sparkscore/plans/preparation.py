@@ -62,7 +62,7 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the training table 80 to 20 with exact class quotas, in a way that any later job can rebuild."""
-    labels = read_applicants(spark, data_dir, "train", spread_by="row_id").select("row_id", "target")
+    labels = read_applicants(spark, data_dir, "train").select("row_id", "target")
     return fit_split(labels).apply(labels)
 
 

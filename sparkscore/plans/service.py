@@ -15,7 +15,7 @@ from sparkscore.operators.serving import as_log_entries, first_bad_field, score_
 from sparkscore.plans.fitted import IN_SERVICE, service_scorer, training_scorer
 from sparkscore.runtime import concurrently, fetch, scratch_table
 from sparkscore.schema import MEASURES
-from sparkscore.sources.logs import request_log
+from sparkscore.sources.logs import Span, request_log
 from sparkscore.sources.outputs import Outputs
 from sparkscore.sources.tables import read_table
 
@@ -60,8 +60,8 @@ def score_form_requests(
     probability = F.when(F.isnull("bad_field"), sigmoid(scorer.logit()))
     judged = scratch_table(scorer.decide(forms.withColumn("prob_default", probability)))
 
-    log = request_log(spark, out.path("inference_log"))
-    log.append(as_log_entries(log.unseen(judged.where("bad_field IS NULL")), "requested_at"))
+    entries = as_log_entries(judged.where("bad_field IS NULL"), "requested_at")
+    request_log(spark, out.path("inference_log")).append(entries)
     labels = (risk_band("prob_default").alias("risk_band"), decision_label("prediction").alias("decision"))
     return judged.select("request_id", "bad_field", "prob_default", "prediction", *labels)
 
@@ -115,9 +115,9 @@ def append_inference_log(
         lambda: service_scorer(spark, data_dir, bundle, models_dir, scaler_file),
         lambda: fetch(deliveries.groupBy(utc_month("arrived_at")).agg(F.min(arrival), F.max(arrival))),
     )
-    for _, first, last in sorted(months):
-        instalment = log.unseen(deliveries.where(log.within(first, last)), span=(first, last))
-        log.append(as_log_entries(scorer.score(instalment), "requested_at"))
+    for month in sorted(Span(first, last) for _, first, last in months):
+        instalment = deliveries.where(month.contains("arrived_at"))
+        log.append(instalment, lambda new: as_log_entries(scorer.score(new), "requested_at"), month)
     return log.read().drop("arrived_at")
 
 

@@ -5,8 +5,10 @@ paired AS (
 ),
 ranked AS (
     SELECT *,
-           rank() OVER (PARTITION BY row_col, col_col ORDER BY x) + count(*) OVER (PARTITION BY row_col, col_col, x) / 2 AS rx,
-           rank() OVER (PARTITION BY row_col, col_col ORDER BY y) + count(*) OVER (PARTITION BY row_col, col_col, y) / 2 AS ry
+           rank() OVER (PARTITION BY row_col, col_col ORDER BY x)
+               + count(*) OVER (PARTITION BY row_col, col_col, x) / 2 AS rx,
+           rank() OVER (PARTITION BY row_col, col_col ORDER BY y)
+               + count(*) OVER (PARTITION BY row_col, col_col, y) / 2 AS ry
     FROM paired
 ),
 cells AS (

@@ -9,7 +9,8 @@ split_lines AS (
     FROM histories
 )
 SELECT file_path, line_no, run_id, metric,
-       try_cast(f[1] AS BIGINT) AS ts_ms, try_cast(f[2] AS DOUBLE) AS metric_value, try_cast(coalesce(f[3], '0') AS INT) AS step
+       try_cast(f[1] AS BIGINT) AS ts_ms, try_cast(f[2] AS DOUBLE) AS metric_value,
+       try_cast(coalesce(f[3], '0') AS INT) AS step
 FROM split_lines
 WHERE len(f) IN (2, 3)
   AND regexp_full_match(f[1], ${INTEGER}) AND ts_ms IS NOT NULL

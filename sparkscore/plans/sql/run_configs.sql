@@ -8,7 +8,8 @@ WITH layers AS (
 SELECT run_id, hidden_layers, len(hidden_layers)::INT AS n_layers,
        max(content) FILTER (param = 'activation') AS activation,
        max(lower(content)) FILTER (param = 'optimizer') AS optimizer,
-       max(CASE lower(content) WHEN 'true' THEN true WHEN 'false' THEN false END) FILTER (param = 'batch_norm') AS batch_norm,
+       max(CASE lower(content) WHEN 'true' THEN true WHEN 'false' THEN false END)
+           FILTER (param = 'batch_norm') AS batch_norm,
        max(as_decimal) FILTER (param = 'dropout') AS dropout,
        max(as_decimal) FILTER (param = 'learning_rate') AS learning_rate,
        max(as_decimal) FILTER (param = 'weight_decay') AS weight_decay,

@@ -1,5 +1,6 @@
 WITH judged AS (
-    SELECT *, unnest(['default', 'operating']) AS setting, unnest([0.5e0, 0.7827e0]) AS threshold FROM ${labelled_scores}
+    SELECT *, unnest(['default', 'operating']) AS setting, unnest([0.5e0, 0.7827e0]) AS threshold
+    FROM ${labelled_scores}
 )
 SELECT run_id, split, setting, threshold,
        count(*) FILTER (y_prob >= threshold AND y_true = 1) AS tp,

@@ -64,7 +64,7 @@ def score_upload_files(
         lambda: out.table("predictions", predictions),
         lambda: out.table("upload_previews", predictions.where(F.col("record_no") <= PREVIEW_RECORDS)),
         lambda: out.table("upload_kpis", kpis),
-        lambda: log.append(log.unseen(as_log_entries(scored, "uploaded_at"))),
+        lambda: log.append(as_log_entries(scored, "uploaded_at")),
     )
     return stored
 

@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column costs more than planning the wide feature expressions.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs make many scans with the same expressions, more than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state grows with the number of runs, so it lives on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -124,8 +124,8 @@ def load_bundles(spark: SparkSession, models_dir: str, name: str | None = None)
     if len(found) > MAX_BUNDLES:
         raise ValueError(f"{models_dir} holds more than {MAX_BUNDLES} bundles; load them by name")
     loaded = [
-        Bundle(row.bundle, row.run_id, row.threshold, row.meta.asDict(True) if row.meta else {}, Network.from_records(row.layers))
-        for row in found
+        Bundle(bundle, run_id, threshold, meta.asDict(recursive=True) if meta else {}, Network.from_records(records))
+        for bundle, run_id, threshold, meta, records in found
     ]
     return sorted(loaded, key=lambda bundle: bundle.name)
 

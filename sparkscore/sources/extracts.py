@@ -39,7 +39,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     positions = [F.array_position("names", name) for name in (INDEX_HEADER, *APPLICANT_COLUMNS[1:])]
     layouts = headers(lines).select("file_name", "names", F.array(*positions).cast("array<int>").alias("positions"))
     body = lines.where((F.col("line_no") > 1) & (trim_line("line_text") != ""))
-    split = lookup_join(body, layouts, ["file_name"], "left", salt_by="line_no").withColumn("fields", _split("line_text"))
+    laid_out = lookup_join(body, layouts, ["file_name"], "left", salt_by="line_no")
+    split = laid_out.withColumn("fields", _split("line_text"))
 
     text = {name: F.col(f"{name}_text") for name in APPLICANT_COLUMNS}
     fields = {f"{name}_text": F.expr(f"get(fields, positions[{i}] - 1)") for i, name in enumerate(APPLICANT_COLUMNS)}

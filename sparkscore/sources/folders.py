@@ -27,7 +27,7 @@ def _read_texts(spark: SparkSession, folder: str, **options: str | bool) -> Data
 
 
 def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all CSV files. A file whose own name contains ``test`` is test data, any other training data.
+    """The numbered lines of all CSV files. A file is training data unless its own name contains ``test``.
 
     A large file is read in blocks by many tasks; its lines are numbered by block and position in the block.
     """

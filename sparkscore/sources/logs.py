@@ -3,32 +3,48 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparkscore.functions.times import utc_month
 from sparkscore.schema import FEATURES, doubles, require_columns
 from sparkscore.sources import files
 
 _DECISION = f"{doubles(FEATURES)}, prob_default double, prediction int, threshold double, logged_at timestamp"
 
+_FOLDER_PREFIX = "instalment="
 
-def _instant(micros: int) -> Column:
-    return F.timestamp_micros(F.lit(micros))
+
+class Span(NamedTuple):
+    """A stretch of time in epoch microseconds, both ends included."""
+
+    first: int
+    last: int
+
+    def contains(self, column: str) -> Column:
+        """Whether a timestamp lies in the span, in a form that lets a Parquet scan skip row groups."""
+        return F.expr(f"`{column}` BETWEEN timestamp_micros({self.first}) AND timestamp_micros({self.last})")
+
+    def overlaps(self, other: Span) -> bool:
+        """Whether the two spans share an instant."""
+        return max(self.first, other.first) <= min(self.last, other.last)
+
+
+NO_TIME = Span(0, -1)
 
 
 @dataclass(frozen=True)
 class AppendLog:
     """A log in which the stored entries themselves are the memory of what has been seen.
 
-    All copies of a key carry the same ``dated_by`` timestamp, so however late a copy comes, only the
-    entries around that time are searched for it. Each append writes to a new folder: an append that
-    was stopped leaves whole files or none, and running it again adds exactly what is missing.
-    A log has one writer at a time.
+    Each append writes a new folder, named after the span of its ``dated_by`` timestamps. All copies of a
+    key carry the same timestamp, so however late one comes, only the entries around that time are
+    searched for it. An append that was stopped leaves whole files or none, and running it again adds
+    exactly what is missing. Appends may run at the same time only if their spans do not overlap.
     """
 
     spark: SparkSession
@@ -37,43 +53,45 @@ class AppendLog:
     keys: Sequence[str]
     dated_by: str
 
-    def _stored(self) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, instalment string, month int")
-        return reader.parquet(self.path) if files.exists(self.spark, self.path) else reader.parquet()
-
-    def read(self) -> DataFrame:
-        """Every entry."""
-        return self._stored().drop("instalment", "month")
+    def read(self, span: Span | None = None) -> DataFrame:
+        """Every entry, or those of a span."""
+        entries = self.spark.read.schema(self.schema).parquet(*self._instalments(span))
+        return entries if span is None else entries.where(span.contains(self.dated_by))
+
+    def append(
+        self, rows: DataFrame, to_entries: Callable[[DataFrame], DataFrame] | None = None, span: Span | None = None
+    ) -> Span:
+        """Add one entry for each key of ``rows`` that the log lacks, and return the span of all the rows.
+
+        ``to_entries`` completes the log's columns; it sees only the new rows, so nothing is scored twice.
+        Giving the ``span`` saves a scan.
+        """
+        span = span or self._span_of(rows)
+        if span == NO_TIME:
+            return span
+        new = rows.dropDuplicates(list(self.keys))
+        if self._instalments(span):
+            new = new.join(self.read(span), list(self.keys), "left_anti")
+        fields = StructType.fromDDL(self.schema)
+        entries = require_columns(to_entries(new) if to_entries else new, fields.names, "a log entry")
+        typed = entries.selectExpr(*[f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields])
+        folder = f"{self.path}/{_FOLDER_PREFIX}{span.first}_{span.last}_{uuid.uuid4().hex}"
+        typed.sortWithinPartitions(self.dated_by).write.parquet(folder)
+        return span
 
-    def span(self, rows: DataFrame) -> tuple[int, int]:
-        """The first and last ``dated_by`` of ``rows`` in epoch microseconds; an empty span without rows."""
+    def _span_of(self, rows: DataFrame) -> Span:
         micros = F.unix_micros(self.dated_by)
         first, last = rows.agg(F.min(micros), F.max(micros)).first()
-        return (0, -1) if first is None else (first, last)
-
-    def within(self, first: int, last: int) -> Column:
-        """Whether a row is dated inside a span, in a form that lets a Parquet scan skip row groups."""
-        return F.col(self.dated_by).between(_instant(first), _instant(last))
-
-    def between(self, first: int, last: int) -> DataFrame:
-        """The entries of a span. The folders of other months are not read."""
-        in_months = F.col("month").between(utc_month(_instant(first)), utc_month(_instant(last)))
-        return self._stored().where(in_months & self.within(first, last)).drop("instalment", "month")
-
-    def unseen(self, rows: DataFrame, span: tuple[int, int] | None = None) -> DataFrame:
-        """One row for each key of ``rows`` that the log does not hold yet. Giving their ``span`` saves a scan."""
-        distinct = rows.dropDuplicates(list(self.keys))
-        if not files.exists(self.spark, self.path):
-            return distinct
-        return distinct.join(self.between(*(span or self.span(rows))), list(self.keys), "left_anti")
-
-    def append(self, entries: DataFrame) -> None:
-        """Add entries, which derive from ``unseen``, with exactly the log's columns and types."""
-        fields = StructType.fromDDL(self.schema)
-        require_columns(entries, fields.names, "a log entry")
-        typed = [F.col(field.name).cast(field.dataType) for field in fields]
-        dated = entries.select(*typed, utc_month(self.dated_by).alias("month"))
-        dated.write.partitionBy("month").parquet(f"{self.path}/instalment={uuid.uuid4().hex}")
+        return NO_TIME if first is None else Span(first, last)
+
+    def _instalments(self, span: Span | None) -> list[str]:
+        folders = []
+        for name in files.list_names(self.spark, self.path):
+            if name.startswith(_FOLDER_PREFIX):
+                first, last, _ = name.removeprefix(_FOLDER_PREFIX).split("_")
+                if span is None or span.overlaps(Span(int(first), int(last))):
+                    folders.append(f"{self.path}/{name}")
+        return folders
 
 
 def request_log(spark: SparkSession, path: str) -> AppendLog:

@@ -45,7 +45,8 @@ class RunRecord:
     def log_metrics(self, step: int, metrics: Mapping[str, float | None]) -> None:
         """Append one step's values to the metric log. An undefined value is logged as NaN."""
         now = _now_ms()
-        points = [(self.run_id, name, now, math.nan if value is None else value, step) for name, value in metrics.items()]
+        values = {name: math.nan if value is None else value for name, value in metrics.items()}
+        points = [(self.run_id, name, now, value, step) for name, value in values.items()]
         write_part(self.spark, self.folder, "run_metrics", f"{self.run_id}-{step:05d}", points)
 
     def end(self, status: int) -> None:

@@ -52,24 +52,25 @@ def _current_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return SnapshotTable(spark, f"{data_dir}/{name}").current_path() or table_path(data_dir, name)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
-    """Read a table with its declared schema. See ``spread`` for ``spread_by``."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a table with its declared schema, and with ``spread`` pass it through ``spread_over_cores``."""
     path = _current_path(spark, data_dir, name)
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return spread(rows, path, spread_by) if spread_by else rows
+    return spread_over_cores(rows, path) if spread else rows
 
 
-def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Repartition a scan by ``key`` if it is stored in fewer pieces than there are cores.
+def spread_over_cores(rows: DataFrame, path: str, *unique_key: str) -> DataFrame:
+    """Repartition the rows of a table that is stored in fewer pieces than there are cores.
 
     This pays before expensive per-row work on a small table. A large table is never shuffled for it.
+    Hashing a unique key, where there is one, spares the sort that dealing rows out in turn needs.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_files, n_bytes = files.extent(rows.sparkSession, path)
-    return rows.repartition(cores, key) if max(n_files, n_bytes // ROW_GROUP_BYTES) < cores else rows
+    return rows.repartition(cores, *unique_key) if max(n_files, n_bytes // ROW_GROUP_BYTES) < cores else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table as a stream of the files that land in it, with its declared schema."""
     schema = RAW_APPLICANT_SCHEMA if name.startswith("applicants_") else TABLE_SCHEMAS[name]
     files_per_batch = spark.conf.get(FILES_PER_BATCH, str(DEFAULT_FILES_PER_BATCH))
@@ -79,7 +80,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread_by: str |
     path = table_path(data_dir, name)
     # The source takes a folder or a pattern, so a single file is given as a pattern that matches only it.
     rows = reader.parquet(table_path(data_dir, f"{{{name}}}") if files.is_file(spark, path) else path)
-    return spread(rows, path, spread_by) if spread_by else rows
+    return spread_over_cores(rows, path) if spread else rows
 
 
 def part_path(data_dir: str, name: str, part: str) -> str:
@@ -106,14 +107,14 @@ def find_applicants(spark: SparkSession, data_dir: str, dataset: str) -> str | N
     return next((path for path in candidates if files.exists(spark, path)), None)
 
 
-def read_applicants(spark: SparkSession, data_dir: str, dataset: str, spread_by: str | None = None) -> DataFrame:
+def read_applicants(spark: SparkSession, data_dir: str, dataset: str, spread: bool = False) -> DataFrame:
     """Read applicants with the columns they really have, so that a missing one is noticed and not read as null."""
     path = find_applicants(spark, data_dir, dataset)
     if path is None:
         raise FileNotFoundError(f"{data_dir} has no table applicants_{dataset}")
     rows = read_applicant_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
     require_columns(rows, ["row_id"], path)
-    return spread(rows, path, spread_by) if spread_by else rows
+    return spread_over_cores(rows, path, "row_id") if spread else rows
 
 
 def read_applicant_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -122,11 +123,11 @@ def read_applicant_csv(spark: SparkSession, path: str) -> DataFrame:
     A field that is neither a number nor a null word fails the job; extracts that may hold such
     fields belong in ``sparkscore.sources.extracts``, which quarantines them.
     """
-    text = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", escape='"').csv(path)
-    names = [
-        "row_id" if header == f"_c{position}" else EXPORT_HEADERS.get(header, header)
-        for position, header in enumerate(text.columns)
-    ]
+    reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", escape='"')
+    # Spark makes up a name for an unnamed column; every file's header is checked against the real ones.
+    headers = ["" if header == f"_c{position}" else header for position, header in enumerate(reader.csv(path).columns)]
+    text = reader.schema(", ".join(f"`{header}` string" for header in headers)).csv(path)
+    names = [EXPORT_HEADERS.get(header, header or "row_id") for header in headers]
     types = {"row_id": "bigint", "target": "int", **dict.fromkeys(MEASURES, "double")}
     return text.toDF(*names).select(*[_typed_field(name, kind) for name, kind in types.items() if name in names])
 

@@ -76,7 +76,11 @@ class ParsedUploads:
             .otherwise(ACCEPTED)
         )
         missing = [F.expr(f"IF(getbit(missing, {i}) = 1, '{name}', NULL)") for i, name in enumerate(FEATURES)]
-        details = {"n_records": F.col("n_records"), "missing_columns": F.concat_ws(",", *missing), "n_extra": F.col("n_extra")}
+        details = {
+            "n_records": F.col("n_records"),
+            "missing_columns": F.concat_ws(",", *missing),
+            "n_extra": F.col("n_extra"),
+        }
         readable = [F.when(~F.col("unclosed"), value).alias(name) for name, value in details.items()]
         return findings.select("upload_id", verdict.alias("verdict"), *readable)
 
@@ -87,7 +91,8 @@ class ParsedUploads:
     def accepted_records(self) -> DataFrame:
         """The records of the accepted uploads, numbered from 1, with the eleven features."""
         records = self.rows.where("record_no > 0").select("upload_id", "record_no", "uploaded_at", *FEATURES)
-        return lookup_join(records, self.refusals().select("upload_id"), ["upload_id"], "left_anti", salt_by="record_no")
+        refused = self.refusals().select("upload_id")
+        return lookup_join(records, refused, ["upload_id"], "left_anti", salt_by="record_no")
 
 
 def parse_uploads(uploads: DataFrame) -> ParsedUploads:
@@ -128,7 +133,7 @@ def _with_layout(uploads: DataFrame) -> DataFrame:
     cut = uploads.withColumn("records", _records("csv_text"))
     header = F.coalesce(_fields(F.get("records", 0)), F.array())
     named = cut.withColumn("names", F.transform(header, _unquote))
-    position = F.expr("struct({})".format(", ".join(f"int(array_position(names, '{n}')) AS {n}" for n in KNOWN_HEADERS)))
+    position = F.struct(*[F.expr(f"int(array_position(names, '{name}')) AS {name}") for name in KNOWN_HEADERS])
 
     is_absent = {name: f"position.{name} = 0" for name in FEATURES} | {"sex_num": "position.sex_num + position.sex = 0"}
     layout = F.struct(

@@ -61,9 +61,12 @@ class ReleasedService:
         def score_batch(batch: DataFrame, _batch_no: int) -> None:
             release = self.newest()
             scorer = scorer_of(release)
-            scored = scorer.score(self.decisions.unseen(batch))
-            marked = scored.withColumns({"release": F.lit(release), "run_id": F.lit(scorer.run_id)})
-            self.decisions.append(as_log_entries(marked, F.current_timestamp()))
+
+            def to_entries(new: DataFrame) -> DataFrame:
+                marked = scorer.score(new).withColumns({"release": F.lit(release), "run_id": F.lit(scorer.run_id)})
+                return as_log_entries(marked, F.current_timestamp())
+
+            self.decisions.append(batch, to_entries)
 
         return with_features(requests).writeStream.foreachBatch(score_batch)
 

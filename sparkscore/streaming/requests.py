@@ -33,7 +33,7 @@ def stream_score_requests(
     """Score every delivered request with the training preparation and append it to ``scores``. Keeps no state."""
     out = Outputs.of(spark, out_dir, "stream_score_requests")
     scorer = pinned_scorer(out, lambda: training_scorer(spark, data_dir, bundle, models_dir))
-    scored = scorer.score(_deliveries(spark, data_dir, spread_by="request_id"))
+    scored = scorer.score(_deliveries(spark, data_dir, spread=True))
     scores = scored.select(*DECISION_COLUMNS, risk_band("prob_default").alias("risk_band"))
     path = table_path(out.folder, "scores")
     run(scores.writeStream.format("parquet").option("path", path), out, every)
@@ -57,7 +57,7 @@ def stream_inference_log(
     log = request_log(spark, out.path("inference_log"))
 
     def log_batch(batch: DataFrame, _batch_no: int) -> None:
-        log.append(as_log_entries(scorer.score(log.unseen(batch)), F.current_timestamp()))
+        log.append(batch, lambda new: as_log_entries(scorer.score(new), F.current_timestamp()))
 
     run(_deliveries(spark, data_dir).writeStream.foreachBatch(log_batch), out, every)
     return log.read().drop("arrived_at")
@@ -74,7 +74,7 @@ def stream_running_kpis(
     """Keep ``running_kpis``: per channel the totals, risk counts and probability bins of every delivery so far."""
     out = Outputs.of(spark, out_dir, "stream_running_kpis")
     scorer = pinned_scorer(out, lambda: service_scorer(spark, data_dir, bundle, models_dir))
-    scored = scorer.score(_deliveries(spark, data_dir, spread_by="request_id"))
+    scored = scorer.score(_deliveries(spark, data_dir, spread=True))
     totals = scored.groupBy("channel").agg(*decision_counts(), *bin_counts("prob_default"))
     return keep_table(totals, ["channel"], out, "running_kpis", every)
 
@@ -99,9 +99,8 @@ def stream_hourly_decisions(
     table = KeyedTable(spark, out.path("hourly_decisions"), HOURLY_SCHEMA, hour)
 
     def update_hours(batch: DataFrame, batch_no: int) -> None:
-        span = ledger.span(batch)
-        ledger.append(scorer.score(ledger.unseen(batch, span)))
-        hours = ledger.between(*span).groupBy(*hour)
+        span = ledger.append(batch, scorer.score)
+        hours = ledger.read(span).groupBy(*hour)
         recounted = hours.agg(
             F.count("*").alias("n_total"),
             F.sum("prediction").alias("n_risk"),
@@ -116,5 +115,5 @@ def stream_hourly_decisions(
     return table.read()
 
 
-def _deliveries(spark: SparkSession, data_dir: str, spread_by: str | None = None) -> DataFrame:
-    return with_features(stream_table(spark, data_dir, "score_requests", spread_by))
+def _deliveries(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return with_features(stream_table(spark, data_dir, "score_requests", spread))

@@ -50,9 +50,9 @@ def stream_upload_scoring(
         arrivals = uploads.select("upload_id", "uploaded_at")
         concurrently(
             spark,
-            lambda: records.append(records.unseen(as_log_entries(scored, "uploaded_at"))),
-            lambda: refusals.append(refusals.unseen(uploads.join(parsed.refusals(), "upload_id"))),
-            lambda: receipts.append(receipts.unseen(arrivals).join(judged, "upload_id")),
+            lambda: records.append(as_log_entries(scored, "uploaded_at")),
+            lambda: refusals.append(uploads.join(parsed.refusals(), "upload_id")),
+            lambda: receipts.append(arrivals, lambda new: new.join(judged, "upload_id")),
         )
 
     run(stream_table(spark, data_dir, "upload_files").writeStream.foreachBatch(score_batch), out, every)

@@ -47,7 +47,8 @@ def applicants(n: int, seed: int, unlabelled: float = 0.0) -> list[tuple]:
         util = sometimes(sometimes(sometimes(sometimes(util, -0.0, 0.03), 0.0, 0.03), 5000.0, 0.004), None, 0.03)
         age = sometimes(int(rng.integers(0, 91)), None, 0.02)
         dependents = sometimes(float(rng.integers(0, 13)), None, 0.1)
-        rows.append((row_id, target, util, age, sometimes(late, 99, 0.005), debt_ratio, income, 7, late, None, late, dependents))
+        coded_late = sometimes(late, 99, 0.005)
+        rows.append((row_id, target, util, age, coded_late, debt_ratio, income, 7, late, None, late, dependents))
     return rows
 
 
@@ -77,7 +78,12 @@ def _applicant_lines() -> list[tuple]:
             f"9000,1,{rest}",
             ",".join("" if value is None else repr(value) for value in known),
         ],
-        ("b.csv", "train"): ["age,,age,target,branch,Age,code", "30,1,old,0,north,1.5,7", "31,9001,x,1,,NA,-8", "x,2,3,0,,,z"],
+        ("b.csv", "train"): [
+            "age,,age,target,branch,Age,code",
+            "30,1,old,0,north,1.5,7",
+            "31,9001,x,1,,NA,-8",
+            "x,2,3,0,,,z",
+        ],
         ("é.csv", "train"): [",target,util", "9000,0,1e-3"],
         ("no_header.csv", "train"): [f"10,0,{rest}", f"11,0,{rest}"],
         ("no_target.csv", "train"): [",age,unused", "12,50,1"],
@@ -85,13 +91,14 @@ def _applicant_lines() -> list[tuple]:
         ("u.csv", "test"): [header, f"2,NA,{rest}", f"3,maybe,{rest}", f"4,1,{rest}"],
         ("v.csv", "other"): [",target,elsewhere", "1,1,1"],
     }
-    rows = [(name, no, dataset, line) for (name, dataset), lines in extracts.items() for no, line in enumerate(lines, 1)]
+    rows = [(name, no, kind, line) for (name, kind), lines in extracts.items() for no, line in enumerate(lines, 1)]
     return [*rows, ("first_line_lost.csv", 2, "train", f"13,0,{rest}")]
 
 
 def _score_requests() -> list[tuple]:
     rng = np.random.default_rng(3)
     odd_values = [None, nan, inf, -inf, -1.0, 2.5, 1e6, -0.0]
+    delays = [timedelta(0), timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(days=70)]
     rows = []
     for request_id in range(400):
         measures = [rng.random(), rng.integers(18, 86), 0, rng.random() * 2.5, rng.integers(0, 9000), 7, 0, 0, 1, 2]
@@ -101,7 +108,7 @@ def _score_requests() -> list[tuple]:
         sex = ["male", "female", "male", "female", "male", "female", "Male", " male", "", None, "male"][request_id % 11]
         batch_id, channel = (0, "bulk") if request_id % 4 == 0 else (request_id // 2 + 1, "form")
         requested_at = MONTH_END + timedelta(minutes=20 * (batch_id % 9), microseconds=250_000 * (batch_id % 2))
-        delay = [timedelta(0), timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(days=70)][request_id % 7 % 4]
+        delay = delays[request_id % 7 % 4]
         channel = "Form" if request_id == 5 else channel
         rows.append((request_id, batch_id, channel, requested_at, requested_at + delay, *measures, sex))
     return rows + rows[:30] + [rows[3]] * 200
@@ -109,6 +116,7 @@ def _score_requests() -> list[tuple]:
 
 def _upload_files() -> list[tuple]:
     header, record = ",".join(FEATURES), "0.5,40,0,0.3,5000,7,0,1,0,2,1"
+    not_numbers = ("x", "1e999", "+inf", "Infinity", '"4,200"', '"1\n"', "1\r\r\n", '"1"""')
     texts = [
         f"{header}\n{record}\n{record}",
         f"{header}\n{record}\n{record}",
@@ -126,7 +134,7 @@ def _upload_files() -> list[tuple]:
         '"age',
         "age\n1,2\nx",
         "age\n1,",
-        *[f"age,util\n1,2\n3,{field}" for field in ("x", "1e999", "+inf", "Infinity", '"4,200"', '"1\n"', "1\r\r\n", '"1"""')],
+        *[f"age,util\n1,2\n3,{field}" for field in not_numbers],
         "notes\nünïcödé\u2028still the same line\x0bhere",
         "util,age\n" + "\n".join(f"{i / 1500},{20 + i % 60}" for i in range(1500)),
         *[f"util,age,open_lines,income\n{i / 20},{20 + 3 * i},7,{400 * i}" for i in range(20)],
@@ -155,14 +163,16 @@ def layers(widths: Sequence[int], activation: str, normalised: bool, seed: int)
 def _model_bundles() -> list[tuple]:
     def meta(features, **extra):
         caps = {"util": {"p1": 0.05, "p99": 0.9}, "income": {"p99": 8000, "p1": 100}, "tenure": {"p1": 0, "p99": 1}}
-        return json.dumps({"features": list(features), "log_cols": ["debt_ratio", "income", "tenure"], "winsor_caps": caps, **extra})
+        logged = ["debt_ratio", "income", "tenure"]
+        return json.dumps({"features": list(features), "log_cols": logged, "winsor_caps": caps, **extra})
 
     three = ["age", "sex_num", "util"]
+    eleven, both_members = json.dumps({"features": FEATURES}), '{"columns": ["a"], "features": ["b", "c,d"]}'
     return [
-        ("prod", " abc\r\n", "\t4.5e-1\n", json.dumps({"features": FEATURES}), meta(FEATURES), layers([11, 12, 6], "ReLU", False, 1)),
-        ("compact", "", "see notes", '{"features": ["ut', meta(FEATURES, random_state=7), layers([11, 16, 8], "ReLU", False, 2)),
+        ("prod", " abc\r\n", "\t4.5e-1\n", eleven, meta(FEATURES), layers([11, 12, 6], "ReLU", False, 1)),
+        ("compact", "", "none", eleven[:17], meta(FEATURES, random_state=7), layers([11, 16, 8], "ReLU", False, 2)),
         ("smooth", None, None, None, meta(reversed(FEATURES), test_size=0.25), layers([11, 5, 4], "GELU", True, 3)),
-        ("leaky", " ", "1e999", '{"columns": ["a"], "features": ["b", "c,d"]}', meta(three), layers([3, 4], "LeakyReLU", True, 4)),
+        ("leaky", " ", "1e999", both_members, meta(three), layers([3, 4], "LeakyReLU", True, 4)),
         ("linear", "x", ".6", '{"columns": ["a", "b", "c"]}', meta(three), layers([3], "ReLU", False, 5)),
         ("too/narrow", "x", "0.5 0.6", '["a", 1]', meta(FEATURES), layers([10, 2], "ReLU", False, 6)),
         ("unknown", "x", "nan", '["a", null]', meta(["age", "Util"]), layers([2, 2], "ReLU", False, 7)),
@@ -212,8 +222,9 @@ def _runs() -> list[tuple]:
 
 
 def _run_params() -> list[tuple]:
+    not_integer_lists = ["64-32", "[1.0]", "[01]", "[99999999999]", '["1"]', "[1,]", "7", "[null]"]
     values = {
-        "hidden_layers": ["[64, 32]", " [ ] ", "64-32", "[1.0]", "[01]", "[-3,4]", "[99999999999]", '["1"]', "[1,]", "7", "[null]"],
+        "hidden_layers": ["[64, 32]", " [ ] ", "[-3,4]", *not_integer_lists],
         "activation": ["ReLU", " GELU ", ""],
         "optimizer": [" Adam", "sgd", " "],
         "batch_norm": ["True", "FALSE", "yes", "1", "t"],
@@ -245,7 +256,7 @@ def _run_metrics() -> list[tuple]:
             for metric in ("train_loss", "train_roc_auc", "val_roc_auc", "Val_Loss"):
                 if rng.random() < 0.7:
                     rows.append((run_id, metric, 5_000 + 1_500 * i, nan if i == 2 else float(rng.random()), step))
-    rows += [("r0", "val_loss", 900_000, 0.2, 2), ("r0", "val_loss", 900_000, 0.1, 2), ("r8", "val_loss", 8_000, nan, 3)]
+    rows += [("r0", "val_loss", 900_000, loss, 2) for loss in (0.2, 0.1)] + [("r8", "val_loss", 8_000, nan, 3)]
     finals = [0.4, 0.4, nan, 0.7, inf, 0.7, -0.0, 0.0]
     for i in range(0, 150):
         if i % 11 != 10:
@@ -258,6 +269,7 @@ def _run_files() -> list[tuple]:
     def description(**values):
         return "".join(f"{name}: {value}\n" for name, value in values.items())
 
+    bad_lines = ["1  2 3", "1 2 3 4", "1", "x 1 1", "1 NaN 1", "1 1e999 1", "1 1 1.0", "1 1 3000000000", "1\t1"]
     usual = {"start_time": 1000, "status": 3, "lifecycle_stage": "active"}
     return [
         ("1/r0/meta.yaml", description(run_name="own_0", end_time="null", **usual).replace("\n", "\r\n")),
@@ -280,7 +292,7 @@ def _run_files() -> list[tuple]:
         ("1/new/Params/x", "wrong case"),
         ("1/r0/metrics/val_loss", "900000 0.2 2\r\n\n 1 nan 500 \n1 nan 500\n2 -inf\n3 1e-2 +7"),
         ("1/r8/metrics/val_loss", "8000 nan 3\n"),
-        ("1/new/metrics/system/memory", "1  2 3\n1 2 3 4\n1\nx 1 1\n1 NaN 1\n1 1e999 1\n1 1 1.0\n1 1 3000000000\n1\t1\n4 inf 1"),
+        ("1/new/metrics/system/memory", "\n".join([*bad_lines, "4 inf 1"])),
         ("1/new/metrics/empty", ""),
         ("1/new/artifacts/metrics/summary", "1 1 1"),
     ]
@@ -294,7 +306,12 @@ ROWS = {
     "upload_files": _upload_files(),
     "model_bundles": _model_bundles(),
     "holdout_scores": _holdout_scores(),
-    "experiments": [(1, "main", "a", "active"), (2, "Main", None, "active"), (3, "old", "c", "deleted"), (4, "new", "d", "active")],
+    "experiments": [
+        (1, "main", "a", "active"),
+        (2, "Main", None, "active"),
+        (3, "old", "c", "deleted"),
+        (4, "new", "d", "active"),
+    ],
     "runs": _runs(),
     "run_params": _run_params(),
     "run_metrics": _run_metrics(),

@@ -172,7 +172,8 @@ def champion_challenger(folder):
 
 def fine_tune_checkpoint(folder):
     bundle, clean = _bundles(folder)["compact"], _clean(folder)
-    inputs, labels, weight = _inputs(folder, bundle, clean).fillna(0).to_numpy(), clean.target.to_numpy(), _pos_weight(clean)
+    inputs = _inputs(folder, bundle, clean).fillna(0).to_numpy()
+    labels, weight = clean.target.to_numpy(), _pos_weight(clean)
     train, valid = (clean.split == "train").to_numpy(), (clean.split == "valid").to_numpy()
     results = []
     for optimizer in ("sgd", "adam", "adamw"):
@@ -185,7 +186,8 @@ def fine_tune_checkpoint(folder):
             logits = (h2 @ w3.T + b3)[:, 0]
             results.append([optimizer, step, *[loss(labels[side], logits[side], weight) for side in (train, valid)]])
 
-            d3 = np.where(labels == 1, -weight * sigmoid(-logits), sigmoid(logits))[:, None] * train[:, None] / max(train.sum(), 1)
+            slopes = np.where(labels == 1, -weight * sigmoid(-logits), sigmoid(logits))
+            d3 = (slopes * train / max(train.sum(), 1))[:, None]
             d2 = (d3 @ w3) * (h2 > 0)
             d1 = (d2 @ w2) * (h1 > 0)
             grads = [d1.T @ inputs, d1.sum(0), d2.T @ h1, d2.sum(0), d3.T @ h2, d3.sum(0)]
@@ -210,13 +212,15 @@ def _service_logits(folder: str, rows: pd.DataFrame) -> np.ndarray:
 def _decided(folder: str, rows: pd.DataFrame, probabilities) -> pd.DataFrame:
     threshold = _bundles(folder)["prod"]["threshold"]
     bands = np.select([probabilities < 0.33, probabilities < 0.66], ["low", "medium"], "high")
-    return rows.assign(prob_default=probabilities, prediction=1 * (probabilities >= threshold), threshold=threshold, risk_band=bands)
+    predictions = 1 * (probabilities >= threshold)
+    return rows.assign(prob_default=probabilities, prediction=predictions, threshold=threshold, risk_band=bands)
 
 
 def _guessed(folder: str, rows: pd.DataFrame, call: str) -> pd.DataFrame:
     rows = rows.assign(raw_output=_service_logits(folder, rows))
     applied = (~rows.raw_output.between(0, 1)).groupby(rows[call]).transform("any")
-    return _decided(folder, rows.assign(sigmoid_applied=applied), np.where(applied, sigmoid(rows.raw_output), rows.raw_output))
+    probabilities = np.where(applied, sigmoid(rows.raw_output), rows.raw_output)
+    return _decided(folder, rows.assign(sigmoid_applied=applied), probabilities)
 
 
 @cache
@@ -276,7 +280,8 @@ def score_form_requests(folder):
 
     forms = _deliveries(folder).query("channel == 'form'").drop_duplicates("request_id")
     checked = forms[["request_id"]].assign(bad_field=[bad_field(request) for request in forms.to_dict("records")])
-    results = _by_service(folder).loc[checked.index[checked.bad_field.isna()], ["prob_default", "prediction", "risk_band"]]
+    accepted = checked.index[checked.bad_field.isna()]
+    results = _by_service(folder).loc[accepted, ["prob_default", "prediction", "risk_band"]]
     return checked.join(results.assign(decision=np.where(results.prediction, "risk", "no_risk")))
 
 
@@ -313,7 +318,10 @@ def stream_hourly_decisions(folder):
     rows = _by_service(folder).drop_duplicates("request_id")
     rows = rows.assign(hour_start=rows.requested_at.dt.floor("h"), late=rows.arrived_at - rows.requested_at > "1h")
     return rows.groupby(["hour_start", "channel"], as_index=False).agg(
-        n_total=("late", "size"), n_risk=("prediction", "sum"), mean_prob=("prob_default", "mean"), n_late=("late", "sum")
+        n_total=("late", "size"),
+        n_risk=("prediction", "sum"),
+        mean_prob=("prob_default", "mean"),
+        n_late=("late", "sum"),
     )
 
 
@@ -391,7 +399,7 @@ def score_upload_files(folder):
 
 def stream_upload_scoring(folder):
     scored = score_upload_files(folder)
-    totals = kpis(scored, "upload_id").set_index("upload_id")
+    totals = kpis(scored, "upload_id").set_index("upload_id")[["n_total", "n_risk", "n_no_risk"]]
     receipts = check_upload_files(folder)[["upload_id", "verdict"]]
-    counts = {name: [totals[name].get(key, 0) for key in receipts.upload_id] for name in ("n_total", "n_risk", "n_no_risk")}
+    counts = {name: [totals[name].get(key, 0) for key in receipts.upload_id] for name in totals}
     return receipts.assign(**counts, mean_prob=receipts.upload_id.map(scored.groupby("upload_id").prob_default.mean()))

@@ -9,6 +9,13 @@ from sparkscore.runtime import get_session
 from tests import awkward_tables
 from tests.helpers import settings
 
+# Thousands of tiny queries never repay the optimising compiler.
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 # Small data takes the paths that large data takes on a cluster: many slices, and salted joins for broadcasts.
 # The time zone is deliberately far from UTC and not a whole number of hours away.
 CLUSTER_SETTINGS = {
@@ -40,7 +47,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = get_session("local[*]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -72,6 +79,7 @@ def empty(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def dataset(request) -> str:
+    """The folder of each of the ``--datasets`` in turn; the awkward one is run ``like_a_cluster``."""
     if request.param == "awkward":
         request.getfixturevalue("like_a_cluster")
     if request.param in ("awkward", "empty"):

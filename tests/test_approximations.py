@@ -33,7 +33,7 @@ def large_runs(spark, tmp_path_factory) -> str:
     ]
     folder = tmp_path_factory.mktemp("large_runs")
     for part in range(3):
-        awkward_tables.write_file(folder / "holdout_scores.parquet" / f"{part}.parquet", "holdout_scores", rows[part::3])
+        awkward_tables.write_file(folder / f"holdout_scores.parquet/{part}.parquet", "holdout_scores", rows[part::3])
     return str(folder)
 
 

@@ -17,7 +17,8 @@ from tests.awkward_tables import layers
 
 def test_normal_cdf_has_double_precision():
     values = np.concatenate([np.linspace(-40, 40, 20_001), [1e300, -1e300]])
-    np.testing.assert_allclose(normal_cdf(values), [math.erfc(-x / math.sqrt(2)) / 2 for x in values], rtol=0, atol=1e-15)
+    expected = [math.erfc(-x / math.sqrt(2)) / 2 for x in values]
+    np.testing.assert_allclose(normal_cdf(values), expected, rtol=0, atol=1e-15)
 
 
 def test_layers_survive_the_flat_vector():

@@ -46,13 +46,14 @@ def test_percentiles_equal_numpy_after_many_refinements(spark, rng, monkeypatch)
     found = quantiles.exact_percentiles(rows, rows.columns, fractions)
     assert found.pop("void") == [None] * 6
     for name, values in columns.items():
-        np.testing.assert_allclose(found[name], np.nanquantile(values, fractions), rtol=1e-15 if name == "crowded" else 1e-9)
+        tolerance = 1e-15 if name == "crowded" else 1e-9
+        np.testing.assert_allclose(found[name], np.nanquantile(values, fractions), rtol=tolerance)
 
 
 def test_split_finds_the_exact_cutoff_after_many_refinements(spark, monkeypatch):
     monkeypatch.setattr(splitting, "FEW_ROWS", 1)
     monkeypatch.setattr(splitting, "MORE_DIGITS", 1)
-    rows = spark.range(5000).selectExpr("id AS row_id", "int(CASE WHEN id < 2 THEN 2 ELSE int(id % 9 = 0) END) AS target")
+    rows = spark.range(5000).selectExpr("id AS row_id", "IF(id < 2, 2, int(id % 9 = 0)) AS target")
     sides = splitting.fit_split(rows).apply(rows).toArrow().to_pandas()
     sides["digest"] = [hashlib.md5(f"{row_id}:split".encode()).hexdigest() for row_id in sides.row_id]
     for _, members in sides.sort_values("digest").groupby("target"):
@@ -81,9 +82,10 @@ def test_salted_join_equals_a_plain_join(spark, like_a_cluster, how):
     assert_same_rows(salted_join(rows, lookup, ["key"], how, salt_by="id"), rows.join(lookup, "key", how).toArrow())
 
 
-def test_salted_join_deals_a_hot_key_out_to_several_tasks(spark, like_a_cluster):
-    rows = spark.range(4000).selectExpr("id", "IF(id % 10 = 0, id, 7) AS key")
-    joined = salted_join(rows, spark.range(4000).selectExpr("id AS key"), ["key"], "inner", salt_by="id")
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_salted_join_deals_a_hot_key_out_to_several_tasks(spark, like_a_cluster, hot_key):
+    rows = spark.range(4000).selectExpr("id", f"IF(id % 10 = 0, id, {hot_key}) AS key")
+    joined = salted_join(rows, spark.range(4000).selectExpr("id AS key"), ["key"], "left", salt_by="id")
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
 
 
@@ -122,7 +124,8 @@ def test_a_constant_column_has_a_histogram_but_no_density(spark):
 
 
 def test_rates_of_a_known_confusion_matrix(spark):
-    cells = local_table(spark, [(1, 0.9, 1359), (0, 0.9, 3788), (1, 0.1, 646), (0, 0.1, 24207)], "y_true int, y_prob double, n int")
+    counts = [(1, 0.9, 1359), (0, 0.9, 3788), (1, 0.1, 646), (0, 0.1, 24207)]
+    cells = local_table(spark, counts, "y_true int, y_prob double, n int")
     scored = cells.selectExpr("*", "'valid' AS split", "explode(sequence(1, n))")
     quality = ScoreRanking(scored, ["split"]).quality({"half": 0.5}).first()
     assert (quality.n, quality.accuracy) == (30000, 0.8522)

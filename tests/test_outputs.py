@@ -121,7 +121,7 @@ def test_evaluation_outputs(spark, awkward, tmp_path):
 
 @pytest.mark.parametrize(
     ("bundle", "message"),
-    [("too/narrow", "takes 10 inputs"), ("unknown", "unknown feature"), ("bare_list", "no features"), ("absent", "no model")],
+    [("too/narrow", "takes 10 inputs"), ("unknown", "Util"), ("bare_list", "no features"), ("absent", "no model")],
 )
 def test_an_unusable_model_is_refused(spark, awkward, bundle, message):
     with pytest.raises((ValueError, LookupError), match=message):

@@ -1,5 +1,11 @@
 """Every job with an exact result, against its SQL definition or its brute-force version."""
 
+from __future__ import annotations
+
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
+
+import pyarrow as pa
 import pytest
 
 from sparkscore.cli import jobs
@@ -9,11 +15,25 @@ from tests.helpers import DEFINITIONS, assert_same_rows, defined
 JOBS = jobs()
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """A job's rows on a dataset. Small jobs leave most cores idle, so all selected ones are run side by side."""
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(item.callspec.params["name"] for item in own_tests)
+
+    @cache
+    def run_all(folder: str) -> dict[str, Future[pa.Table]]:
+        with ThreadPoolExecutor(5) as pool:
+            return {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in selected}
+
+    return lambda name, folder: run_all(folder)[name].result()
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name in DEFINITIONS])
-def test_job_equals_its_sql_definition(spark, dataset, name):
-    assert_same_rows(JOBS[name](spark, dataset), defined(name, dataset))
+def test_job_equals_its_sql_definition(result_of, dataset, name):
+    assert_same_rows(result_of(name, dataset), defined(name, dataset))
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if hasattr(brute_force, name)])
-def test_job_equals_its_brute_force_version(spark, dataset, name):
-    assert_same_rows(JOBS[name](spark, dataset), getattr(brute_force, name)(dataset))
+def test_job_equals_its_brute_force_version(result_of, dataset, name):
+    assert_same_rows(result_of(name, dataset), getattr(brute_force, name)(dataset))

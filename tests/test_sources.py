@@ -57,7 +57,8 @@ def write_texts(folder, texts: dict[str, str]) -> str:
 
 def test_extract_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path, like_a_cluster):
     long = [",target", "", *[f"{i},{i % 2}\r" for i in range(3000)]]
-    source = write_texts(tmp_path / "in", {"latest/a b+c.csv": "\n".join(long), "test_1.csv": ",age\n1,2\n", "n.txt": "x"})
+    texts = {"latest/a b+c.csv": "\n".join(long), "test_1.csv": ",age\n1,2\n", "notes.txt": "x"}
+    source = write_texts(tmp_path / "in", texts)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         lines = landing.land_extracts(spark, source, tmp_path / "out")
     expected = [("latest/a b+c.csv", no, "train", line) for no, line in enumerate(long, 1)]
@@ -93,13 +94,22 @@ def test_a_keyed_table_keeps_the_newest_rows_through_compaction_and_replays(spar
     assert len(read_json(tmp_path / "_current.json")["folders"]) <= 3
 
 
-def test_an_append_that_was_stopped_halfway_is_completed_by_the_next(spark, tmp_path):
-    log = AppendLog(spark, str(tmp_path / "log"), "id bigint, at timestamp", ["id"], "at")
-    rows = spark.range(200).selectExpr("id % 100 AS id", "timestamp_seconds(id % 100 * 86400) AS at")
-    log.append(log.unseen(rows))
-    next(tmp_path.glob("log/*/month=197002/*.parquet")).unlink()
-    assert log.read().count() < 100
-    log.append(log.unseen(rows))
+def test_an_append_that_was_stopped_halfway_is_completed_by_the_next(spark, tmp_path, like_a_cluster):
+    log = AppendLog(spark, str(tmp_path), "id bigint, at timestamp", ["id"], "at")
+    rows = spark.range(200).selectExpr("id % 100 AS id", "timestamp_seconds(id % 100 - 50) AS at")
+    log.append(rows)
+    next(tmp_path.glob("*/*.parquet")).unlink()
+    assert 0 < log.read().count() < 100
+    log.append(rows)
     assert_same_rows(log.read(), rows.distinct().toArrow())
     with pytest.raises(ValueError, match="lacks"):
-        log.append(rows.drop("id"))
+        log.append(rows, lambda new: new.drop("id"))
+
+
+def test_an_append_does_not_open_the_instalments_of_other_times(spark, tmp_path):
+    log = AppendLog(spark, str(tmp_path), "id bigint, at timestamp", ["id"], "at")
+    rows = spark.range(20).selectExpr("id", "timestamp_seconds(id) AS at")
+    log.append(rows.where("id < 10"))
+    next(tmp_path.glob("*/*.parquet")).write_text("no longer Parquet")
+    log.append(rows.where("id BETWEEN 10 AND 15"))
+    assert log.read(log.append(rows.where("id >= 10"))).count() == 10
