@@ -23,12 +23,12 @@ def or_default(value: Column | str, default: float | str | bool) -> Column:
     return F.coalesce(value, F.lit(default))
 
 
-def clip(value: Column, low: float | None = None, high: float | None = None) -> Column:
-    """Limit a value on either side. ``least`` and ``greatest`` alone would turn a null into the limit."""
+def clip(value: Column, low: Column | float | None = None, high: Column | float | None = None) -> Column:
+    """Limit a value on each side whose limit is not null. ``least`` and ``greatest`` alone would also fill nulls."""
     if low is None and high is None:
         return value
-    limited = value if low is None else F.greatest(value, F.lit(float(low)))
-    limited = limited if high is None else F.least(limited, F.lit(float(high)))
+    limited = value if low is None else F.greatest(value, F.lit(low))
+    limited = limited if high is None else F.least(limited, F.lit(high))
     return F.when(F.isnotnull(value), limited)
 
 

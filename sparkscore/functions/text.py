@@ -5,10 +5,13 @@ A plain cast is too lenient for input checks: it accepts ``1d``, ``0x1p3``, ``In
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparkscore.functions.numeric import finite_or_null
+from sparkscore.functions.numeric import finite_or_null, is_finite
 
 # CSV fields that mean "no value", in exactly this case.
 NULL_WORDS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
@@ -48,6 +51,24 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL), finite_or_null(text.try_cast("double")))
 
 
+def parse_fields(texts: Column | str, gap_words: Sequence[str] = NULL_WORDS) -> Column:
+    """An array of fields as numbers: null for a gap word, and not finite for what ``parse_decimal`` refuses.
+
+    A dozen separate parses would compile to a method too large for the JIT compiler.
+    """
+
+    def parse(text: Column) -> Column:
+        return F.when(text.rlike(DECIMAL), text.try_cast("double")).when(~text.isin(*gap_words), math.nan)
+
+    return F.transform(texts, parse)
+
+
+def first_unreadable(numbers: str) -> Column:
+    """The position, from 0, of the first field that ``parse_fields`` could not read; null if there is none."""
+    all_finite = is_finite(F.array_max(numbers)) & is_finite(F.array_min(numbers))
+    return F.when(~all_finite, F.array_position(F.transform(numbers, is_finite), False).cast("int") - 1)
+
+
 def parse_boolean(text: Column) -> Column:
     """``true`` or ``false`` in any case; null for anything else."""
     return F.when(F.lower(text).isin("true", "false"), F.lower(text) == "true")

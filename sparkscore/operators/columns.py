@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 import numpy as np
@@ -25,9 +26,12 @@ def record(**fields: Column) -> Column:
     return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
-def pick(choices: Sequence, position: str) -> Column:
-    """The constant ``choices[position]``, counted from 0."""
-    return F.get(F.array(*map(F.lit, choices)), position)
+def pick(choices: Sequence, data_type: str, position: Column | str = "column_no") -> Column:
+    """The constant ``choices[position]``, counted from 0; a choice may be a dict for a struct.
+
+    The choices reach the plan as one value and not as code, so the compiled query stays small and reusable.
+    """
+    return F.get(F.from_json(F.lit(json.dumps(list(choices))), f"array<{data_type}>"), position)
 
 
 def as_doubles(rows: DataFrame, names: Sequence[str]) -> DataFrame:

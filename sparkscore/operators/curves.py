@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkscore.functions.metrics import confusion_cells, confusion_counts, rates
 from sparkscore.functions.numeric import ratio
-from sparkscore.operators.ordering import SLICE, GroupOrder, so_far, whole
+from sparkscore.operators.ordering import SLICE, GroupOrder, Terms, so_far, whole
 
 # Keeps the objective of the threshold search defined where precision and recall are both 0.
 F1_EPSILON = 1e-9
@@ -51,9 +51,7 @@ def by_falling_score(group: Sequence[str]) -> GroupOrder:
     return GroupOrder(list(group), [F.desc("score")])
 
 
-def area_under_roc(
-    tallied: DataFrame, group: Sequence[str], sums: Mapping[str, Column | str] | None = None
-) -> DataFrame:
+def area_under_roc(tallied: DataFrame, group: Sequence[str], sums: Terms | None = None) -> DataFrame:
     """Per group ``n_pos``, ``n_neg`` and ``roc_auc`` (ties count one half; null with one class).
 
     ``sums`` are further terms to add up over the tally in the same pass.
@@ -86,17 +84,17 @@ def quality_at(scored: DataFrame, group: Sequence[str], threshold: float) -> Dat
 
 
 class ScoreRanking:
-    """Rows with ``y_true`` and ``y_prob``, tallied and sorted once, from which curves and thresholds are read."""
+    """Rows with ``y_true`` and ``y_prob``, tallied and sorted once, with the confusion counts at every score."""
+
+    _running: Terms = {"tp": "pos", "fp": "neg"}
+    _totals: Terms = {"n_pos": "pos", "n_neg": "neg"}
+    _following: Terms = {}
 
     def __init__(self, scored: DataFrame, group: Sequence[str]):
         self.group = list(group)
         self._order = by_falling_score(group)
-        self._thresholds = self._order.accumulate(
-            self._order.cut(tally(as_outcomes(scored), group)),
-            running={"tp": "pos", "fp": "neg", "place": F.lit(1)},
-            totals={"n_pos": "pos", "n_neg": "neg", "n_places": F.lit(1)},
-            following={"next_pos": "pos", "next_neg": "neg"},
-        )
+        sliced = self._order.cut(tally(as_outcomes(scored), group)).withColumn("one", F.lit(1))
+        self._thresholds = self._order.accumulate(sliced, self._running, self._totals, self._following)
 
     def quality(self, thresholds: Mapping[str, float]) -> DataFrame:
         """``quality_at`` for several named thresholds (``setting``), without sorting again."""
@@ -112,6 +110,14 @@ class ScoreRanking:
         best = F.max_by(candidate, F.struct(objective, -F.col("score"))).alias("best")
         return self._thresholds.groupBy(*self.group).agg(best).select(*self.group, "best.*").select("*", *rates())
 
+
+class ScoreCurves(ScoreRanking):
+    """A ``ScoreRanking`` that also knows each score's place and successor, which its curves need."""
+
+    _running = {**ScoreRanking._running, "place": "one"}
+    _totals = {**ScoreRanking._totals, "n_places": "one"}
+    _following = {"next_pos": "pos", "next_neg": "neg"}
+
     def roc_points(self) -> DataFrame:
         """The ROC curve from its origin (``point_no`` 0, no threshold) through falling thresholds.
 

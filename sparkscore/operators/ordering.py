@@ -80,10 +80,12 @@ class GroupOrder:
         stored = scratch_table(sliced.withColumns(local)).withColumn("slice_key", F.struct(SLICE, *self.group))
         n_slices = F.count(F.lit(1)).over(whole(across)).alias("n_slices")
         ends = stored.where("ends_slice").select("slice_key", record(**carried).alias("carry"), n_slices)
-        # A boundary between slices divides at most one group, so this has fewer than two rows per slice.
-        carries = F.broadcast(ends.where("n_slices > 1"))
-        helpers = ("slice_key", "ends_slice", "carry", "n_slices", *[f"first_{name}" for name in following])
-        return stored.join(carries, "slice_key", "left").withColumns(finished).drop(*helpers)
+        # A boundary between slices divides at most one group, so there are fewer than two carries per slice.
+        carries = ends.where("n_slices > 1").drop("n_slices").toArrow()
+        if carries.num_rows:
+            stored = stored.join(F.broadcast(sliced.sparkSession.createDataFrame(carries)), "slice_key", "left")
+            stored = stored.withColumns(finished)
+        return stored.select(*sliced.columns, *finished)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its group, from 1, as a bigint."""

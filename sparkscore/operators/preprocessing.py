@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkscore.functions.numeric import clip, log1p_positive, or_default
-from sparkscore.operators.columns import stack_values
+from sparkscore.operators.columns import pick, stack_values
 from sparkscore.operators.quantiles import exact_percentiles
 from sparkscore.operators.splitting import VALID_SHARE
 from sparkscore.runtime import local_table
@@ -38,14 +38,10 @@ class FeatureRule(NamedTuple):
     mean: float = 0.0
     scale: float = 1.0
 
-    def reshape(self, value: Column) -> Column:
-        """The value after clipping and the logarithm."""
-        clipped = clip(value, self.p1, self.p99)
-        return log1p_positive(clipped) if self.is_logged else clipped
-
     def apply(self, value: Column) -> Column:
-        """The reshaped and standardised value."""
-        return (self.reshape(value) - self.mean) / self.scale
+        """The clipped, logged and standardised value."""
+        clipped = clip(value, self.p1, self.p99)
+        return ((log1p_positive(clipped) if self.is_logged else clipped) - self.mean) / self.scale
 
 
 @dataclass(frozen=True)
@@ -145,7 +141,11 @@ def fit_scalers(train: DataFrame, unscaled: Sequence[Preprocessing]) -> list[Pre
     rules = list(dict.fromkeys(rule for preprocessing in unscaled for rule in preprocessing.rules))
     if not rules:
         return list(unscaled)
-    values = stack_values(train, [rule.reshape(F.col(rule.feature)) for rule in rules])
+    # One expression that looks its rule up stays small enough for the JIT compiler, however many rules there are.
+    own = pick([rule._asdict() for rule in rules], "struct<p1: double, p99: double, is_logged: boolean>")
+    clipped = clip(F.col("value"), own.p1, own.p99)
+    reshaped = F.when(own.is_logged, log1p_positive(clipped)).otherwise(clipped)
+    values = stack_values(train, [rule.feature for rule in rules]).withColumn("value", reshaped)
     fitted = {
         rules[row.column_no]: rules[row.column_no]._replace(mean=row.mean, scale=row.scale)
         for row in values.groupBy("column_no").agg(*mean_and_scale("value")).collect()

@@ -132,9 +132,9 @@ def severe_outliers(rows: DataFrame, columns: Sequence[str], row_key: str) -> Da
             any_severe |= F.col(name) > SEVERE_FACTOR * value
     values = stack_present(rows.where(any_severe), columns, row_key).select(
         row_key,
-        pick(columns, "column_no").alias("feature"),
+        pick(columns, "string").alias("feature"),
         F.col("value").alias("feature_value"),
-        pick(list(p99.values()), "column_no").cast("double").alias("p99"),
+        pick(p99.values(), "double").alias("p99"),
     )
     return values.where(F.col("feature_value") > SEVERE_FACTOR * F.col("p99"))
 

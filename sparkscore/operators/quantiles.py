@@ -84,11 +84,9 @@ def _divide(rows: DataFrame, buckets: list[_Bucket]) -> list[list[_Bucket]]:
     values = [F.when(test, F.col(bucket.column)) for test, bucket in zip(inside, buckets)]
     candidates = rows.where(F.isnotnull(F.coalesce(*values)))
 
-    low = pick([bucket.low for bucket in buckets], "column_no")
-    width = pick([bucket.high - bucket.low for bucket in buckets], "column_no")
-    is_small = pick([bucket.count <= SMALL_BUCKET for bucket in buckets], "column_no")
-    value = F.col("value")
-    part = F.when(is_small, value).otherwise(F.rint((value - low) / width * SUB_BUCKETS))
+    value, own = F.col("value"), pick([b._asdict() for b in buckets], "struct<count: long, low: double, high: double>")
+    part = F.when(own["count"] <= SMALL_BUCKET, value)
+    part = part.otherwise(F.rint((value - own.low) / (own.high - own.low) * SUB_BUCKETS))
     return _count_buckets(stack_present(candidates, values), part, [(b.column, b.before) for b in buckets])
 
 

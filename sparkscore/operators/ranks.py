@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sparkscore.operators.columns import as_doubles, stack_present
 from sparkscore.operators.joins import ROW_OVERHEAD_BYTES, fits_broadcast, salted_join
 from sparkscore.operators.ordering import GroupOrder
+from sparkscore.runtime import fetch
 
 BY_VALUE = GroupOrder(["column_no"], ["value"])
 
@@ -35,18 +36,28 @@ def with_ranks(
     ranks = F.struct(*[average_rank(f"up_to_{name}", name).alias(name) for name in subsets])
     table = running.select("column_no", "value", "overall", ranks.alias("ranks"))
 
-    sizes = table.groupBy("column_no").agg(F.count("*").alias("n_distinct"), F.sum("overall").alias("n")).collect()
-    size_of = dict.fromkeys(columns, (0, 0)) | {columns[row.column_no]: (row.n_distinct, row.n) for row in sizes}
+    sizes = fetch(table.groupBy("column_no").agg(F.count("*"), F.sum("overall")))
+    n_values = {column_no: n for column_no, _, n in sizes}
+    row_bytes, n_broadcast, shuffled = ROW_OVERHEAD_BYTES + 8 * (len(subsets) + 6), 0, []
+    for column_no, n_distinct, _ in sorted(sizes, key=lambda size: size[1]):
+        n_broadcast += n_distinct
+        if not fits_broadcast(rows.sparkSession, n_broadcast * row_bytes):
+            shuffled.append(column_no)
 
-    ranked = as_doubles(rows, columns)
     # Columns that need a shuffle come first, while the rows are still narrow.
-    for name in sorted(columns, key=size_of.get, reverse=True):
-        n_distinct, n_values = size_of[name]
-        own = table.where(F.col("column_no") == columns.index(name)).withColumnRenamed("value", name)
-        if fits_broadcast(rows.sparkSession, n_distinct * (ROW_OVERHEAD_BYTES + 8 * (len(subsets) + 3))):
-            ranked = ranked.join(F.broadcast(own.select(name, "ranks")), name, "left")
-        else:
-            shares = own.select(name, (F.col("overall") / n_values).alias("share"))
-            ranked = salted_join(ranked, own.select(name, "ranks"), [name], "left", salt_by=row_key, key_shares=shares)
-        ranked = ranked.drop(name).withColumnRenamed("ranks", name)
-    return ranked.select(*rows.columns)
+    ranked = as_doubles(rows, columns)
+    for column_no in shuffled:
+        name = columns[column_no]
+        own = table.where(F.col("column_no") == column_no).withColumnRenamed("value", name)
+        shares = own.select(name, (F.col("overall") / n_values[column_no]).alias("share"))
+        lookup = own.select(name, F.col("ranks").alias(f"ranks_{column_no}"))
+        ranked = salted_join(ranked, lookup, [name], "left", salt_by=row_key, key_shares=shares)
+
+    # All other columns join the same table, so it is built and broadcast only once.
+    shared = table.where(~F.col("column_no").isin(shuffled)).select(F.struct("column_no", "value"), "ranks")
+    for column_no, name in enumerate(columns):
+        if column_no not in shuffled:
+            lookup = F.broadcast(shared.toDF(f"key_{column_no}", f"ranks_{column_no}"))
+            ranked = ranked.join(lookup, F.expr(f"key_{column_no} = struct({column_no}, `{name}`)"), "left")
+    others = [name for name in rows.columns if name not in columns]
+    return ranked.select(*others, *[F.col(f"ranks_{i}").alias(name) for i, name in enumerate(columns)])

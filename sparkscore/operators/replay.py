@@ -19,7 +19,8 @@ from sparkscore.functions.text import parse_decimal, parse_integer
 from sparkscore.model import schedule
 from sparkscore.operators.columns import record
 from sparkscore.operators.metric_log import STEP_BLOCK_BITS
-from sparkscore.runtime import checkpoint
+from sparkscore.operators.ordering import whole
+from sparkscore.runtime import checkpoint, scratch_table
 
 
 def replay_early_stop(losses: DataFrame, params: DataFrame, block_bits: int = STEP_BLOCK_BITS) -> DataFrame:
@@ -28,8 +29,10 @@ def replay_early_stop(losses: DataFrame, params: DataFrame, block_bits: int = ST
     ``losses`` has one ``val_loss`` per ``run_id`` and ``step``.
     """
     patience = _positive_param(params, "early_stopping_patience", lambda text: parse_integer(text, "int"))
-    pages = _paginate(losses, block_bits).join(patience, "run_id", "left")
-    pages = pages.withColumn("patience", or_default("early_stopping_patience", schedule.DEFAULT_PATIENCE))
+
+    def with_patience(pages: DataFrame) -> DataFrame:
+        own_or_usual = or_default("early_stopping_patience", schedule.DEFAULT_PATIENCE)
+        return pages.join(patience, "run_id", "left").withColumn("patience", own_or_usual)
 
     def advance(state: Column, point: Column) -> Column:
         stopped = state.stop_step.isNotNull()
@@ -45,7 +48,7 @@ def replay_early_stop(losses: DataFrame, params: DataFrame, block_bits: int = ST
     no_step = F.lit(None).cast("int")
     start = record(best_loss=F.lit(math.inf), best_step=no_step, misses=F.lit(0).cast("bigint"), stop_step=no_step)
     return (
-        _fold(pages, start, advance)
+        _fold(losses, with_patience, start, advance, block_bits)
         .where("is_last")
         .selectExpr(
             "run_id",
@@ -61,7 +64,7 @@ def replay_early_stop(losses: DataFrame, params: DataFrame, block_bits: int = ST
 
 def replay_plateau(losses: DataFrame, params: DataFrame, block_bits: int = STEP_BLOCK_BITS) -> DataFrame:
     """Per run with a usable ``learning_rate`` and step, the rate after that step and whether it was just reduced."""
-    pages = _paginate(losses, block_bits).join(_positive_param(params, "learning_rate", parse_decimal), "run_id")
+    first_rates = _positive_param(params, "learning_rate", parse_decimal)
 
     def advance(state: Column, point: Column) -> Column:
         improves = point.val_loss < state.best_loss * (1 - schedule.PLATEAU_THRESHOLD)
@@ -78,7 +81,7 @@ def replay_plateau(losses: DataFrame, params: DataFrame, block_bits: int = STEP_
 
     no_steps = F.array().cast("array<int>")
     start = record(best_loss=F.lit(math.inf), misses=F.lit(0), lr=F.col("learning_rate"), reduced_at=no_steps)
-    steps = _fold(pages, start, advance).selectExpr(
+    steps = _fold(losses, lambda pages: pages.join(first_rates, "run_id"), start, advance, block_bits).selectExpr(
         "run_id", "learning_rate", "state.reduced_at", "explode(points.step) AS step"
     )
     n_reductions = F.expr("size(filter(reduced_at, earlier -> earlier <= step))")
@@ -91,32 +94,41 @@ def _positive_param(params: DataFrame, name: str, parse: Callable[[Column], Colu
     return values.where(F.col(name) > 0)
 
 
-def _paginate(losses: DataFrame, block_bits: int) -> DataFrame:
+def _paginate(losses: DataFrame, block_bits: int) -> tuple[DataFrame, int]:
     """Per run and ``page``, from 0 without gaps, fewer than ``2 ** (block_bits + 1)`` sorted ``points``.
 
-    Blocks of step numbers are packed into pages by their counts, so sparse step numbers make no extra pages.
+    Blocks of step numbers are packed into pages by their counts, so sparse step numbers make no extra
+    pages. Also returns how many pages the longest history has.
     """
-    blocks = losses.groupBy("run_id", F.shiftright("step", block_bits).alias("block"))
-    blocks = blocks.agg(F.collect_list(F.struct("step", "val_loss")).alias("points"))
+    extent = Observation()
+    grouped = losses.groupBy("run_id", F.shiftright("step", block_bits).alias("block"))
+    blocks = grouped.agg(F.expr("sort_array(collect_list(struct(step, val_loss))) AS points"), F.count("*").alias("n"))
+    blocks = checkpoint(blocks.observe(extent, F.expr("min(block) < max(block) AS several_blocks")))
+    if not extent.get["several_blocks"]:
+        return blocks.selectExpr("run_id", "0 AS page", "n AS n_steps", "true AS is_last", "points"), 1
 
     in_order = Window.partitionBy("run_id").orderBy("block")
-    whole_run = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    layout = (
-        blocks.select("run_id", "block", F.size("points").alias("n"))
-        .withColumn("page", F.shiftright(F.sum("n").over(in_order) - F.col("n"), block_bits))
-        .withColumns({"n_steps": F.sum("n").over(whole_run), "is_last": F.col("page") == F.max("page").over(whole_run)})
-    )
-    pages = blocks.join(layout, ["run_id", "block"]).groupBy("run_id", "page", "n_steps", "is_last")
-    return pages.agg(F.sort_array(F.flatten(F.collect_list("points"))).alias("points"))
-
-
-def _fold(pages: DataFrame, start: Column, advance: Callable[[Column, Column], Column]) -> DataFrame:
-    """Add the ``state`` after each page."""
-    extent = Observation()
-    pages = checkpoint(pages.observe(extent, F.max("page").alias("last_page")))
-    folded = [pages.where("page = 0").withColumn("state", F.aggregate("points", start, advance))]
-    for page in range(1, (extent.get["last_page"] or 0) + 1):
-        carried = folded[-1].where("NOT is_last").select("run_id", "state")
-        resumed = pages.where(F.col("page") == page).join(carried, "run_id")
-        folded.append(checkpoint(resumed.withColumn("state", F.aggregate("points", "state", advance))))
-    return reduce(DataFrame.unionByName, folded)
+    page = F.shiftright(F.sum("n").over(in_order) - F.col("n"), block_bits)
+    n_steps, is_last = F.sum("n").over(whole(in_order)), F.col("page") == F.max("page").over(whole(in_order))
+    layout = blocks.drop("points").withColumn("page", page).withColumns({"n_steps": n_steps, "is_last": is_last})
+    members = blocks.join(layout, ["run_id", "block"]).groupBy("run_id", "page", "n_steps", "is_last")
+    pages = scratch_table(members.agg(F.expr("sort_array(flatten(collect_list(points))) AS points")))
+    return pages, pages.agg(F.max("page")).first()[0] + 1
+
+
+def _fold(
+    losses: DataFrame,
+    with_settings: Callable[[DataFrame], DataFrame],
+    start: Column,
+    advance: Callable[[Column, Column], Column],
+    block_bits: int,
+) -> DataFrame:
+    """Every page of ``_paginate``, with its run's settings and the ``state`` after it."""
+    pages, n_pages = _paginate(losses, block_bits)
+    entering = with_settings(pages.where("page = 0")).withColumn("state", start)
+    carried = ["run_id", *[name for name in entering.columns if name not in pages.columns]]
+    folded = []
+    for page in range(1, n_pages):
+        folded.append(scratch_table(entering.withColumn("state", F.aggregate("points", "state", advance))))
+        entering = pages.where(F.col("page") == page).join(folded[-1].where("NOT is_last").select(*carried), "run_id")
+    return reduce(DataFrame.unionByName, folded, entering.withColumn("state", F.aggregate("points", "state", advance)))

@@ -19,7 +19,15 @@ from sparkscore.functions.decisions import (
 from sparkscore.functions.metrics import confusion_counts, rates
 from sparkscore.operators import approx_curves
 from sparkscore.operators.columns import record
-from sparkscore.operators.curves import ScoreRanking, area_under_roc, as_outcomes, confusion_at, sweep_thresholds, tally
+from sparkscore.operators.curves import (
+    ScoreCurves,
+    ScoreRanking,
+    area_under_roc,
+    as_outcomes,
+    confusion_at,
+    sweep_thresholds,
+    tally,
+)
 from sparkscore.operators.joins import lookup_join
 from sparkscore.sources.tables import read_applicants, read_table
 
@@ -40,12 +48,12 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC curve of every run's validation scores, without redundant points."""
-    return ScoreRanking(_scores(spark, data_dir, "valid"), RUN).roc_points()
+    return ScoreCurves(_scores(spark, data_dir, "valid"), RUN).roc_points()
 
 
 def pr_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact precision-recall curve of every run's validation scores."""
-    return ScoreRanking(_scores(spark, data_dir, "valid"), RUN).pr_points()
+    return ScoreCurves(_scores(spark, data_dir, "valid"), RUN).pr_points()
 
 
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def ingest_applicant_csv(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def compare_extract_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of the training and the test extracts and show where the two differ."""
-    types = extracts.infer_column_types(read_table(spark, data_dir, "applicant_lines"))
+    types = extracts.infer_column_types(read_table(spark, data_dir, "applicant_lines", spread=True))
     by_dataset = types.where(F.col("dataset").isin(*DATASETS)).groupBy("column_name")
     sides = [F.max(F.when(F.col("dataset") == name, F.col("column_type"))).alias(f"{name}_type") for name in DATASETS]
     return by_dataset.agg(*sides).selectExpr(
@@ -69,5 +69,5 @@ def upsert_applicant_extracts(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def _parse_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = extracts.parse_lines(read_table(spark, data_dir, "applicant_lines"))
+    parsed = extracts.parse_lines(read_table(spark, data_dir, "applicant_lines", spread=True))
     return scratch_table(parsed.drop("names", "fields"))

@@ -16,7 +16,7 @@ from sparkscore.functions.numeric import or_default, sigmoid
 from sparkscore.functions.text import csv_field
 from sparkscore.model.scorer import network_logit
 from sparkscore.operators.columns import record
-from sparkscore.operators.curves import ScoreRanking, area_under_roc, as_outcomes, quality_at, tally
+from sparkscore.operators.curves import ScoreCurves, ScoreRanking, area_under_roc, as_outcomes, quality_at, tally
 from sparkscore.operators.preprocessing import fit_scalers
 from sparkscore.plans.fitted import IN_SERVICE, Applicants, load_applicants, load_applicants_and_bundle
 from sparkscore.runtime import concurrently, scratch_table
@@ -73,7 +73,7 @@ def evaluate_validation(
     out = Outputs.of(spark, out_dir, "evaluate_validation")
     applicants, model = load_applicants_and_bundle(spark, data_dir, bundle, models_dir)
     scored = scratch_table(_predictor(applicants, model)(applicants.valid))
-    ranking = ScoreRanking(scored, ["split"])
+    ranking = ScoreCurves(scored, ["split"])
     best = _best_threshold(ranking)
 
     predictions = scored.select(

@@ -74,7 +74,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     The table gets a new folder, which lasts as long as the application.
     """
     path = fresh_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     files.remove_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkscore.functions.numeric import or_default
-from sparkscore.functions.text import INTEGER, is_null_word, parse_decimal, parse_integer, trim_line
+from sparkscore.functions.text import (
+    INTEGER,
+    first_unreadable,
+    is_null_word,
+    parse_decimal,
+    parse_fields,
+    parse_integer,
+    trim_line,
+)
+from sparkscore.operators.columns import pick
 from sparkscore.operators.joins import lookup_join
 from sparkscore.schema import MEASURES
 
@@ -37,30 +46,38 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Lines are parsed where they lie; only one small layout row per file moves.
     """
     positions = [F.array_position("names", name) for name in (INDEX_HEADER, *APPLICANT_COLUMNS[1:])]
-    layouts = headers(lines).select("file_name", "names", F.array(*positions).cast("array<int>").alias("positions"))
+    layouts = headers(lines).select(
+        "file_name", "names", F.size("names").alias("width"), F.array(*positions).cast("array<int>").alias("positions")
+    )
     body = lines.where((F.col("line_no") > 1) & (trim_line("line_text") != ""))
     laid_out = lookup_join(body, layouts, ["file_name"], "left", salt_by="line_no")
     split = laid_out.withColumn("fields", _split("line_text"))
 
-    text = {name: F.col(f"{name}_text") for name in APPLICANT_COLUMNS}
-    fields = {f"{name}_text": F.expr(f"get(fields, positions[{i}] - 1)") for i, name in enumerate(APPLICANT_COLUMNS)}
-    typed = split.withColumns({name: or_default(trim_line(field), "") for name, field in fields.items()}).withColumns(
-        {name: parse_integer(field) if name == "row_id" else parse_decimal(field) for name, field in text.items()}
+    texts = F.transform("positions", lambda position: or_default(trim_line(F.get("fields", position - 1)), ""))
+    typed = split.withColumn("texts", texts).withColumns(
+        {"numbers": parse_fields("texts"), "row_id": parse_integer(F.get("texts", 0))}
     )
 
-    may_be_unlabelled = (F.col("dataset") == "test") & is_null_word(text["target"])
+    _, target, *measures = (F.get("numbers", i) for i in range(len(APPLICANT_COLUMNS)))
+    may_be_unlabelled = (F.col("dataset") == "test") & is_null_word(F.get("texts", 1))
+    complaints = [f"{name} is not a number" for name in APPLICANT_COLUMNS]
     reason = (
         F.when(F.expr("coalesce(positions[0], 0) = 0"), "no header with an index column")
-        .when(F.size("fields") != F.size("names"), "field count differs from the header")
+        .when(F.size("fields") != F.col("width"), "field count differs from the header")
         .when(F.isnull("row_id"), "row_id is not an integer")
-        .when(~(or_default(F.col("target").isin(0, 1), False) | may_be_unlabelled), "target is not 0 or 1")
+        .when(~(or_default(target.isin(0, 1), False) | may_be_unlabelled), "target is not 0 or 1")
+        .otherwise(pick(complaints, "string", first_unreadable("numbers")))
+    )
+    return typed.withColumn("reason", reason).select(
+        *ORIGIN,
+        "row_id",
+        target.try_cast("int").alias("target"),
+        *[value.alias(name) for name, value in zip(MEASURES, measures)],
+        "reason",
+        F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
+        "names",
+        "fields",
     )
-    for name in MEASURES:
-        reason = reason.when(F.isnull(name) & ~is_null_word(text[name]), f"{name} is not a number")
-    target = F.col("target").try_cast("int").alias("target")
-    text_if_bad = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
-    judged = typed.withColumn("reason", reason)
-    return judged.select(*ORIGIN, "row_id", target, *MEASURES, "reason", text_if_bad, "names", "fields")
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
@@ -86,7 +103,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     width = F.when(field.rlike(INTEGER), 0).when(is_number, 1).otherwise(2)
     widest = cells.groupBy("dataset", "column_name").agg(F.max(width).alias("width"))
 
-    named = headers(lines).select("dataset", F.explode("names").alias("column_name"))
+    named = headers(lines).select("dataset", F.explode_outer("names").alias("column_name"))
     declared = named.where(F.col("column_name") != INDEX_HEADER).distinct()
     column_type = F.get(F.lit(list(COLUMN_TYPES)), or_default("width", 1)).alias("column_type")
     return declared.join(widest, ["dataset", "column_name"], "left").select("dataset", "column_name", column_type)

@@ -37,6 +37,8 @@ EXPORT_HEADERS = {
 
 # The usual size of a Parquet row group, which is the smallest piece that a scan can hand to a task.
 ROW_GROUP_BYTES = 128 << 20
+# Less stored data than this is not worth a task of its own.
+MIN_TASK_BYTES = 256 << 10
 
 # The setting that bounds a micro-batch, so that a backlog is worked off in steps that can be retried.
 FILES_PER_BATCH = "spark.sparkscore.filesPerBatch"
@@ -60,14 +62,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 
 def spread_over_cores(rows: DataFrame, path: str, *unique_key: str) -> DataFrame:
-    """Repartition the rows of a table that is stored in fewer pieces than there are cores.
+    """Repartition the rows of a table that is stored in too few pieces to keep the cores busy.
 
     This pays before expensive per-row work on a small table. A large table is never shuffled for it.
     Hashing a unique key, where there is one, spares the sort that dealing rows out in turn needs.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     n_files, n_bytes = files.extent(rows.sparkSession, path)
-    return rows.repartition(cores, *unique_key) if max(n_files, n_bytes // ROW_GROUP_BYTES) < cores else rows
+    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // MIN_TASK_BYTES)
+    n_pieces = max(n_files, n_bytes // ROW_GROUP_BYTES, 1)
+    return rows.repartition(n_tasks, *unique_key) if n_tasks >= 2 * n_pieces else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:

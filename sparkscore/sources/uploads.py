@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkscore.functions.numeric import or_default
-from sparkscore.functions.text import NULL_WORDS, parse_decimal
+from sparkscore.functions.text import NULL_WORDS, first_unreadable, parse_fields
 from sparkscore.operators.cleaning import encode_sex
+from sparkscore.operators.columns import record
 from sparkscore.operators.joins import lookup_join
 from sparkscore.runtime import scratch_table, shuffle_partitions
 from sparkscore.schema import FEATURES
@@ -104,42 +105,48 @@ def parse_uploads(uploads: DataFrame) -> ParsedUploads:
     dealt = records.repartition(shuffle_partitions(uploads.sparkSession), "upload_id", chunk)
     split = dealt.withColumn("fields", _fields(F.col("record")))
 
-    quoted = {name: F.expr(f"coalesce(get(fields, layout.position.{name} - 1), '')") for name in KNOWN_HEADERS}
-    texts = split.withColumns(quoted).withColumns({f"{name}_text": F.trim(_unquote(F.col(name))) for name in FEATURES})
-    numbers = texts.withColumns({name: parse_decimal(F.col(f"{name}_text")) for name in FEATURES})
+    texts = F.transform("layout.positions", lambda position: F.trim(_field_at(position)))
+    numbers = split.withColumn("numbers", parse_fields(texts, GAP_WORDS))
 
-    unreadable = [F.isnull(name) & ~F.col(f"{name}_text").isin(*GAP_WORDS) for name in FEATURES]
-    values = {name: or_default(name, 0.0) for name in FEATURES}
-    from_sex = encode_sex(_unquote(F.col("sex")))
-    values["sex_num"] = F.when(F.col("layout.position.sex_num") > 0, values["sex_num"]).otherwise(from_sex)
-    record = or_default("record", "")
+    values = {name: F.expr(f"coalesce(numbers[{i}], 0D)") for i, name in enumerate(FEATURES)}
+    stand_in = F.col("layout.sex_position")
+    values["sex_num"] = F.when(stand_in > 0, encode_sex(_field_at(stand_in))).otherwise(values["sex_num"])
+    written = or_default("record", "")
     return ParsedUploads(
         numbers.select(
             "upload_id",
             "uploaded_at",
             or_default("record_no", 0).cast("bigint").alias("record_no"),
             *[value.alias(name) for name, value in values.items()],
-            (record.contains('"') & record.rlike(_ENDS_INSIDE_QUOTES)).alias("unclosed"),
+            (written.contains('"') & written.rlike(_ENDS_INSIDE_QUOTES)).alias("unclosed"),
             (F.size("fields") > F.col("layout.width")).alias("too_long"),
-            ((F.col("record_no") > 0) & F.greatest(*unreadable)).alias("not_numeric"),
+            ((F.col("record_no") > 0) & F.isnotnull(first_unreadable("numbers"))).alias("not_numeric"),
             "layout.missing",
             "layout.n_extra",
         )
     )
 
 
+def _field_at(position: Column) -> Column:
+    return _unquote(or_default(F.get("fields", position - 1), ""))
+
+
 def _with_layout(uploads: DataFrame) -> DataFrame:
-    """Add ``records`` and the header's ``layout``: positions from 1 (0 if absent) and one bit per missing feature."""
-    cut = uploads.withColumn("records", _records("csv_text"))
+    """Add ``records`` and the header's ``layout``, which every record carries along and so is kept small.
+
+    Positions count from 1, with 0 for none; ``sex`` has one only where it stands in for ``sex_num``.
+    ``missing`` has one bit per feature.
+    """
     header = F.coalesce(_fields(F.get("records", 0)), F.array())
-    named = cut.withColumn("names", F.transform(header, _unquote))
-    position = F.struct(*[F.expr(f"int(array_position(names, '{name}')) AS {name}") for name in KNOWN_HEADERS])
-
-    is_absent = {name: f"position.{name} = 0" for name in FEATURES} | {"sex_num": "position.sex_num + position.sex = 0"}
-    layout = F.struct(
-        "position",
-        F.size("names").alias("width"),
-        F.expr(" + ".join(f"IF({is_absent[name]}, {1 << i}, 0)" for i, name in enumerate(FEATURES))).alias("missing"),
-        F.size(F.filter("names", lambda name: ~name.isin(*KNOWN_HEADERS))).alias("n_extra"),
+    named = uploads.withColumn("records", _records("csv_text")).withColumn("names", F.transform(header, _unquote))
+
+    position = {name: f"int(array_position(names, '{name}'))" for name in KNOWN_HEADERS}
+    found = position | {"sex_num": f"{position['sex_num']} + {position['sex']}"}
+    layout = record(
+        positions=F.expr(f"array({', '.join(position[name] for name in FEATURES)})"),
+        sex_position=F.expr(f"IF({position['sex_num']} = 0, {position['sex']}, 0)"),
+        width=F.size("names"),
+        missing=F.expr(" + ".join(f"IF({found[name]} = 0, {1 << i}, 0)" for i, name in enumerate(FEATURES))),
+        n_extra=F.size(F.filter("names", lambda name: ~name.isin(*KNOWN_HEADERS))),
     )
-    return named.withColumn("position", position).withColumn("layout", layout)
+    return named.withColumn("layout", layout)

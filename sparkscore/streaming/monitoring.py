@@ -28,7 +28,7 @@ def stream_scaler_fit(
     values = stack_values(Cleaning().apply(stream_table(spark, data_dir, "applicants_train")), MEASURES)
     counts = (F.count("value").alias("n_values"), F.count_if(F.isnull("value")).alias("n_null"))
     moments = values.groupBy("column_no").agg(*counts, *mean_and_scale("value"))
-    scaler = moments.select(pick(MEASURES, "column_no").alias("feature"), "n_values", "n_null", "mean", "scale")
+    scaler = moments.select(pick(MEASURES, "string").alias("feature"), "n_values", "n_null", "mean", "scale")
     return keep_table(scaler, ["feature"], out, "scaler", every)
 
 
