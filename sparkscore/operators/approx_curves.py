@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sparkscore.functions.metrics import rates
 from sparkscore.functions.numeric import or_default
 from sparkscore.operators.curves import accumulate_bounded, tally
-from sparkscore.operators.joins import lookup_join
+from sparkscore.operators.joins import Lookup
 
 POINTS = 1_250
 ACCURACY = 10_000
@@ -61,7 +61,7 @@ def approx_best_f1(outcomes: DataFrame, group: Sequence[str], row_key: str) -> D
     thinned = positives.groupBy(*group, band).agg(F.max("score").alias("score"))
     candidates = thinned.groupBy(*group).agg(F.sort_array(F.collect_list("score")).alias("candidates"))
 
-    search = lookup_join(outcomes, candidates, group, "left", salt_by=row_key).withColumn("reached", F.lit(0))
+    search = Lookup(candidates, group).join_to(outcomes, "left", salt_by=row_key).withColumn("reached", F.lit(0))
     for stride in (2**depth for depth in reversed(range(SEARCH_DEPTH))):
         reaches_further = f"get(candidates, reached + {stride - 1}) <= score"
         search = search.withColumn("reached", F.expr(f"reached + IF({reaches_further}, {stride}, 0)"))

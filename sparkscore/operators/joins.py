@@ -22,17 +22,20 @@ def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     return n_bytes <= int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, salt_by: str) -> DataFrame:
-    """Join ``lookup`` to ``rows`` (inner, left, left_semi or left_anti) without a straggler task.
+class Lookup:
+    """A table with one row per key, computed once and measured on the way, for joining to large tables."""
 
-    The lookup is computed once and measured on the way. It is broadcast if it fits; else see ``salted_join``.
-    """
-    size = Observation()
-    row_bytes = F.octet_length(F.to_json(F.struct(*lookup.columns))) + ROW_OVERHEAD_BYTES
-    lookup = checkpoint(lookup.observe(size, F.sum(row_bytes).alias("bytes")))
-    if fits_broadcast(rows.sparkSession, size.get["bytes"] or 0):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how, salt_by=salt_by)
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        size = Observation()
+        row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + ROW_OVERHEAD_BYTES
+        self._table, self._keys = checkpoint(table.observe(size, F.sum(row_bytes).alias("bytes"))), list(keys)
+        self._n_bytes = size.get["bytes"] or 0
+
+    def join_to(self, rows: DataFrame, how: str, *, salt_by: str) -> DataFrame:
+        """An inner, left, left_semi or left_anti join: a broadcast if the lookup fits, else a ``salted_join``."""
+        if fits_broadcast(rows.sparkSession, self._n_bytes):
+            return rows.join(F.broadcast(self._table), self._keys, how)
+        return salted_join(rows, self._table, self._keys, how, salt_by=salt_by)
 
 
 def salted_join(

@@ -13,8 +13,8 @@ from sparkscore.functions.numeric import finite_or_null, or_default, sigmoid
 from sparkscore.functions.times import SECOND, truncate
 from sparkscore.model.scorer import Scorer
 from sparkscore.operators.cleaning import encode_sex
-from sparkscore.operators.joins import lookup_join
-from sparkscore.runtime import scratch_table
+from sparkscore.operators.joins import Lookup
+from sparkscore.runtime import checkpoint
 from sparkscore.schema import FEATURES, MEASURES
 
 
@@ -64,10 +64,10 @@ def score_by_call(rows: DataFrame, scorer: Scorer, call: str, row_key: str, keep
     The outputs of a call are taken for probabilities if all of them lie from 0 to 1, and else for logits
     (``sigmoid_applied``). Only the calls of the first kind, which are rare, are joined back to the rows.
     """
-    outputs = scratch_table(rows.select(*keep, scorer.logit().alias("raw_output")))
+    outputs = checkpoint(rows.select(*keep, scorer.logit().alias("raw_output")))
     applied, raw = or_default("sigmoid_applied", True), F.col("raw_output")
     calls = outputs.groupBy(call).agg(F.bool_or(~raw.between(0, 1)).alias("sigmoid_applied"))
-    flagged = lookup_join(outputs, calls.where("NOT sigmoid_applied"), [call], "left", salt_by=row_key)
+    flagged = Lookup(calls.where("NOT sigmoid_applied"), [call]).join_to(outputs, "left", salt_by=row_key)
     guessed = {"sigmoid_applied": applied, "prob_default": F.when(applied, sigmoid(raw)).otherwise(raw)}
     return scorer.decide(flagged.withColumns(guessed))
 

@@ -28,7 +28,7 @@ from sparkscore.operators.curves import (
     sweep_thresholds,
     tally,
 )
-from sparkscore.operators.joins import lookup_join
+from sparkscore.operators.joins import Lookup
 from sparkscore.sources.tables import read_applicants, read_table
 
 RUN = ("run_id",)
@@ -70,7 +70,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def test_metrics_at_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the threshold chosen on each run's validation scores holds up on its labelled test scores."""
     chosen = best_f1_threshold(spark, data_dir).selectExpr("run_id", "threshold", "f1 AS valid_f1")
-    judged = lookup_join(_outcomes(spark, data_dir, "test"), chosen, RUN, "inner", salt_by="row_id")
+    judged = Lookup(chosen, RUN).join_to(_outcomes(spark, data_dir, "test"), "inner", salt_by="row_id")
     counted = judged.groupBy(*chosen.columns).agg(*confusion_counts(F.col("score") >= F.col("threshold")))
     return counted.select("*", *rates())
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sparkscore.functions.numeric import is_finite, or_default
 from sparkscore.functions.text import parse_boolean, parse_decimal, parse_integer, parse_integer_list
 from sparkscore.operators.columns import record
-from sparkscore.operators.joins import lookup_join
+from sparkscore.operators.joins import Lookup
 from sparkscore.operators.metric_log import final_values, step_values
 from sparkscore.operators.ordering import GroupOrder
 from sparkscore.plans.holdout import best_f1_threshold
@@ -90,7 +90,7 @@ def learning_curves(
         for curve, metric in CURVES.items()
     ]
     curves = (
-        lookup_join(steps, chosen, ["run_id"], "inner", salt_by="step")
+        Lookup(chosen, ["run_id"]).join_to(steps, "inner", salt_by="step")
         .select("*", F.inline(F.array(*sides)))
         .where("train_value IS NOT NULL OR val_value IS NOT NULL")
         .select("run_id", "curve", "step", "experiment_name", "run_name", "train_value", "val_value")

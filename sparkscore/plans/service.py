@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,9 +117,12 @@ def append_inference_log(
         lambda: service_scorer(spark, data_dir, bundle, models_dir, scaler_file),
         lambda: fetch(deliveries.groupBy(utc_month("arrived_at")).agg(F.min(arrival), F.max(arrival))),
     )
-    for month in sorted(Span(first, last) for _, first, last in months):
+
+    def append(month: Span) -> None:
         instalment = deliveries.where(month.contains("arrived_at"))
         log.append(instalment, lambda new: as_log_entries(scorer.score(new), "requested_at"), month)
+
+    concurrently(spark, *[partial(append, Span(first, last)) for _, first, last in sorted(months)])
     return log.read().drop("arrived_at")
 
 

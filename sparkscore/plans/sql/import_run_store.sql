@@ -1,24 +1,11 @@
-WITH described_lines AS (
-    SELECT file_path, unnest(lines) AS line_text, generate_subscripts(lines, 1) AS line_no
-    FROM (SELECT file_path, string_split(file_text, chr(10)) AS lines FROM run_files)
-    WHERE regexp_full_match(file_path, '[^/]*/[^/]*/meta\.yaml')
-),
-settings AS (
-    SELECT file_path, split_part(line_text, ':', 1) AS setting,
-           trim(line_text[strpos(line_text, ':') + 1:], ' ' || chr(13)) AS written,
-           nullif(CASE WHEN written LIKE '''%''' THEN replace(written[2:-2], '''''', '''')
-                       ELSE nullif(written, 'null') END, '') AS content
-    FROM described_lines WHERE contains(line_text, ':')
-    QUALIFY row_number() OVER (PARTITION BY file_path, setting ORDER BY line_no) = 1
-),
-typed AS (
+WITH typed AS (
     SELECT file_path, split_part(file_path, '/', 2) AS run_id, run_name, lifecycle_stage,
            split_part(file_path, '/', 1) AS experiment,
            CASE WHEN regexp_full_match(experiment, ${INTEGER}) THEN try_cast(experiment AS BIGINT) END AS experiment_id,
            CASE WHEN regexp_full_match(start_time, ${INTEGER}) THEN try_cast(start_time AS BIGINT) END AS start_ms,
            CASE WHEN regexp_full_match(end_time, ${INTEGER}) THEN try_cast(end_time AS BIGINT) END AS end_ms,
            CASE WHEN regexp_full_match(status, ${INTEGER}) THEN try_cast(status AS INT) END AS status
-    FROM (SELECT file_path, setting, content FROM settings)
+    FROM (SELECT file_path, setting, content FROM ${described_settings} WHERE len(string_split(file_path, '/')) = 3)
     PIVOT (max(content) FOR setting IN ('run_name', 'start_time', 'end_time', 'status', 'lifecycle_stage'))
 ),
 incoming AS (

@@ -1,7 +1,8 @@
 """Jobs that import a tracking folder into the run registry.
 
 Merged tables are copies in ``out_dir``. Each changes all at once or not at all, and merging the same
-files again adds nothing, so a job that was stopped is simply run again.
+files again adds nothing, so a job that was stopped is simply run again. With the data folder itself as
+``out_dir``, the registry jobs see the merged tables.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from sparkscore.runtime import concurrently, scratch_table
 from sparkscore.sources import tracking
 from sparkscore.sources.outputs import Outputs
 from sparkscore.sources.snapshots import SnapshotTable
-from sparkscore.sources.tables import read_table
+from sparkscore.sources.tables import read_table, read_table_or_nothing
 
 
 def parse_metric_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,21 +54,31 @@ def import_run_store(spark: SparkSession, data_dir: str, out_dir: str | None = N
     run_files = read_table(spark, data_dir, "run_files")
     described = tracking.descriptions(run_files)
     invalid = described.where("reason IS NOT NULL").select("file_path", "file_text", "reason")
-
-    def merge(name: str, changes: DataFrame, keys: list[str]) -> DataFrame:
-        table = SnapshotTable(spark, out.path(name))
-        return table.replace(upsert(table.read(read_table(spark, data_dir, name)), changes, keys))
-
     runs, *_ = concurrently(
         spark,
-        lambda: merge("runs", tracking.described_runs(described), ["run_id"]),
-        lambda: merge("run_params", tracking.params(run_files), ["run_id", "param"]),
+        lambda: _upsert_into("runs", tracking.described_runs(described), ["run_id"], data_dir, out),
+        lambda: _upsert_into("run_params", tracking.params(run_files), ["run_id", "param"], data_dir, out),
         lambda: _merge_points(spark, data_dir, out),
         lambda: out.table("description_quarantine", invalid),
     )
     return runs
 
 
+def import_experiments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import the folder's experiment descriptions into a copy of ``experiments``, so that its runs can be listed.
+
+    A description adds or wholly replaces its experiment. Returns every experiment with its ``outcome``.
+    """
+    out = Outputs.of(spark, out_dir, "import_experiments")
+    described = tracking.described_experiments(read_table(spark, data_dir, "run_files"))
+    return _upsert_into("experiments", described, ["experiment_id"], data_dir, out)
+
+
+def _upsert_into(name: str, changes: DataFrame, keys: list[str], data_dir: str, out: Outputs) -> DataFrame:
+    table = SnapshotTable(out.spark, out.path(name))
+    return table.replace(upsert(table.read(read_table_or_nothing(out.spark, data_dir, name)), changes, keys))
+
+
 def _metric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return scratch_table(tracking.metric_lines(read_table(spark, data_dir, "run_files")))
 
@@ -80,7 +91,7 @@ def _merge_points(spark: SparkSession, data_dir: str, out: Outputs) -> DataFrame
     """The merged metric log as stored, in which ``is_new`` marks the points that this merge added."""
     lines = _metric_lines(spark, data_dir)
     table = SnapshotTable(spark, out.path("run_metrics"))
-    known = table.read(read_table(spark, data_dir, "run_metrics")).withColumn("is_new", F.lit(False))
+    known = table.read(read_table_or_nothing(spark, data_dir, "run_metrics")).withColumn("is_new", F.lit(False))
     found = lines.where("is_good").select(*tracking.POINT_COLUMNS, F.lit(True).alias("is_new"))
     merged = known.unionByName(found).groupBy(*tracking.POINT_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))
     stored, _ = concurrently(spark, lambda: table.replace(merged), lambda: _quarantine_metric_lines(lines, out))

@@ -13,7 +13,7 @@ from sparkscore.schema import FEATURES
 from sparkscore.sources.logs import upload_log
 from sparkscore.sources.outputs import Outputs
 from sparkscore.sources.tables import read_table
-from sparkscore.sources.uploads import parse_uploads
+from sparkscore.sources.uploads import check_uploads, triage_uploads
 
 PREVIEW_RECORDS = 20
 
@@ -24,7 +24,7 @@ def check_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     The verdict is ``malformed``, ``no_records``, ``too_many_fields``, ``not_numeric`` or ``accepted``.
     Missing columns and short records refuse no file.
     """
-    return parse_uploads(read_table(spark, data_dir, "upload_files")).verdicts()
+    return check_uploads(read_table(spark, data_dir, "upload_files"))
 
 
 def parse_upload_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,8 +32,9 @@ def parse_upload_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Writes ``refused_uploads``, each file whole with its verdict.
     """
-    out = Outputs.of(spark, out_dir, "parse_upload_files")
-    return _accept(spark, data_dir, out).drop("uploaded_at")
+    triage = triage_uploads(read_table(spark, data_dir, "upload_files"))
+    Outputs.of(spark, out_dir, "parse_upload_files").table("refused_uploads", triage.refused)
+    return triage.records.drop("uploaded_at")
 
 
 def score_upload_files(
@@ -50,12 +51,12 @@ def score_upload_files(
     bins) and ``upload_previews``, and appends what is new to ``upload_log`` under each upload's time.
     """
     out = Outputs.of(spark, out_dir, "score_upload_files")
-    scorer, records = concurrently(
+    scorer, triage = concurrently(
         spark,
         lambda: service_scorer(spark, data_dir, bundle, models_dir, scaler_file),
-        lambda: _accept(spark, data_dir, out),
+        lambda: triage_uploads(read_table(spark, data_dir, "upload_files")),
     )
-    scored = score_by_call(records, scorer, call="upload_id", row_key="record_no")
+    scored = score_by_call(triage.records, scorer, call="upload_id", row_key="record_no")
     predictions = scored.select("upload_id", "record_no", *FEATURES, "prob_default", "prediction")
     kpis = scored.groupBy("upload_id").agg(*decision_counts(), *bin_counts("prob_default"))
     log = upload_log(spark, out.path("upload_log"))
@@ -64,15 +65,7 @@ def score_upload_files(
         lambda: out.table("predictions", predictions),
         lambda: out.table("upload_previews", predictions.where(F.col("record_no") <= PREVIEW_RECORDS)),
         lambda: out.table("upload_kpis", kpis),
+        lambda: out.table("refused_uploads", triage.refused),
         lambda: log.append(as_log_entries(scored, "uploaded_at")),
     )
     return stored
-
-
-def _accept(spark: SparkSession, data_dir: str, out: Outputs) -> DataFrame:
-    """Set the refused uploads aside and return the records of the others."""
-    uploads = read_table(spark, data_dir, "upload_files")
-    parsed = parse_uploads(uploads).stored()
-    refused = uploads.join(parsed.refusals(), "upload_id")
-    records, _ = concurrently(spark, parsed.accepted_records, lambda: out.table("refused_uploads", refused))
-    return records

@@ -36,6 +36,8 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+MAX_CONCURRENT_ACTIONS = 8
+
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings. Every job also runs on a session made elsewhere."""
@@ -106,7 +108,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side, in the caller's job group, and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

@@ -16,7 +16,7 @@ from sparkscore.functions.text import (
     trim_line,
 )
 from sparkscore.operators.columns import pick
-from sparkscore.operators.joins import lookup_join
+from sparkscore.operators.joins import Lookup
 from sparkscore.schema import MEASURES
 
 ORIGIN = ("file_name", "line_no", "dataset")
@@ -50,7 +50,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "file_name", "names", F.size("names").alias("width"), F.array(*positions).cast("array<int>").alias("positions")
     )
     body = lines.where((F.col("line_no") > 1) & (trim_line("line_text") != ""))
-    laid_out = lookup_join(body, layouts, ["file_name"], "left", salt_by="line_no")
+    laid_out = Lookup(layouts, ["file_name"]).join_to(body, "left", salt_by="line_no")
     split = laid_out.withColumn("fields", _split("line_text"))
 
     texts = F.transform("positions", lambda position: or_default(trim_line(F.get("fields", position - 1)), ""))

@@ -25,6 +25,12 @@ class Span(NamedTuple):
     first: int
     last: int
 
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> Span:
+        """The span of a timestamp column; ``NO_TIME`` without rows."""
+        first, last = rows.agg(F.min(F.unix_micros(column)), F.max(F.unix_micros(column))).first()
+        return NO_TIME if first is None else cls(first, last)
+
     def contains(self, column: str) -> Column:
         """Whether a timestamp lies in the span, in a form that lets a Parquet scan skip row groups."""
         return F.expr(f"`{column}` BETWEEN timestamp_micros({self.first}) AND timestamp_micros({self.last})")
@@ -66,7 +72,7 @@ class AppendLog:
         ``to_entries`` completes the log's columns; it sees only the new rows, so nothing is scored twice.
         Giving the ``span`` saves a scan.
         """
-        span = span or self._span_of(rows)
+        span = span or Span.of(rows, self.dated_by)
         if span == NO_TIME:
             return span
         new = rows.dropDuplicates(list(self.keys))
@@ -79,11 +85,6 @@ class AppendLog:
         typed.sortWithinPartitions(self.dated_by).write.parquet(folder)
         return span
 
-    def _span_of(self, rows: DataFrame) -> Span:
-        micros = F.unix_micros(self.dated_by)
-        first, last = rows.agg(F.min(micros), F.max(micros)).first()
-        return NO_TIME if first is None else Span(first, last)
-
     def _instalments(self, span: Span | None) -> list[str]:
         folders = []
         for name in files.list_names(self.spark, self.path):

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkscore.functions.text import is_null_word, parse_decimal, trim_line
-from sparkscore.runtime import arrow_table
+from sparkscore.runtime import arrow_table, local_table
 from sparkscore.schema import MEASURES, RAW_APPLICANT_SCHEMA, TABLE_SCHEMAS, require_columns
 from sparkscore.sources import files
 from sparkscore.sources.snapshots import SnapshotTable
@@ -61,6 +61,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return spread_over_cores(rows, path) if spread else rows
 
 
+def read_table_or_nothing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table``, with no rows if the folder does not have the table yet."""
+    if files.exists(spark, _current_path(spark, data_dir, name)):
+        return read_table(spark, data_dir, name)
+    return local_table(spark, [], TABLE_SCHEMAS[name])
+
+
 def spread_over_cores(rows: DataFrame, path: str, *unique_key: str) -> DataFrame:
     """Repartition the rows of a table that is stored in too few pieces to keep the cores busy.
 

@@ -1,6 +1,7 @@
 """The files of an experiment-tracking folder, given as ``file_path`` and ``file_text``.
 
-    <experiment_id>/<run_id>/meta.yaml         flat ``name: value`` lines that describe the run
+    <experiment_id>/meta.yaml                  flat ``name: value`` lines that describe the experiment
+    <experiment_id>/<run_id>/meta.yaml         the same for a run
     <experiment_id>/<run_id>/metrics/<name>    lines ``ts_ms value step``
     <experiment_id>/<run_id>/params/<name>     one value
     <experiment_id>/<run_id>/tags/<name>       one value
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from sparkscore.functions.text import parse_decimal, parse_integer, trim_line
 from sparkscore.operators.merging import last_per_key
-from sparkscore.runtime import shuffle_partitions
 
 POINT_COLUMNS = ("run_id", "metric", "ts_ms", "metric_value", "step")
 RUN_COLUMNS = ("run_id", "experiment_id", "run_name", "start_ms", "end_ms", "status", "lifecycle_stage", "stage")
@@ -55,7 +55,7 @@ def metric_lines(run_files: DataFrame) -> DataFrame:
     )
     chunk = F.expr(f"line_index div {LINES_PER_CHUNK}")
     nonempty = numbered.where(trim_line("line_text") != "")
-    lines = nonempty.repartition(shuffle_partitions(run_files.sparkSession), "file_path", chunk)
+    lines = nonempty.repartition("file_path", chunk)
 
     ts_text, value_text, step_text = (F.get("fields", i) for i in range(3))
     non_finite = [F.when(value_text == word, value) for word, value in NON_FINITE_WORDS.items()]
@@ -105,6 +105,19 @@ def described_runs(described: DataFrame) -> DataFrame:
     return last_per_key(valid, ["run_id"], ["file_path"]).select(*RUN_COLUMNS)
 
 
+def described_experiments(run_files: DataFrame) -> DataFrame:
+    """One row of ``experiments`` per description with an integer id, a name and a lifecycle stage."""
+    described = _located(run_files).where("run_id = 'meta.yaml' AND section IS NULL")
+    experiments = described.select(
+        parse_integer(F.col("experiment")).alias("experiment_id"),
+        _described_value("name").alias("experiment_name"),
+        *[_described_value(name).alias(name) for name in ("artifact_location", "lifecycle_stage")],
+        "file_path",
+    )
+    valid = experiments.dropna(subset=["experiment_id", "experiment_name", "lifecycle_stage"])
+    return last_per_key(valid, ["experiment_id"], ["file_path"]).drop("file_path")
+
+
 def _described_value(name: str) -> Column:
     """The value of the first line ``name: value``, without enclosing single quotes; null if empty or a bare null."""
     text = trim_line(F.regexp_extract("file_text", rf"(?:\A|\n){name}:([^\n]*)", 1))

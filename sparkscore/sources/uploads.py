@@ -7,7 +7,7 @@ file are dealt out to many tasks.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from sparkscore.functions.numeric import or_default
 from sparkscore.functions.text import NULL_WORDS, first_unreadable, parse_fields
 from sparkscore.operators.cleaning import encode_sex
 from sparkscore.operators.columns import record
-from sparkscore.operators.joins import lookup_join
-from sparkscore.runtime import scratch_table, shuffle_partitions
+from sparkscore.operators.joins import Lookup
+from sparkscore.runtime import checkpoint
 from sparkscore.schema import FEATURES
 
 ACCEPTED = "accepted"
@@ -42,10 +42,10 @@ def _records(text: str) -> Column:
     return F.regexp_extract_all(lines, F.lit(_NONEMPTY_RECORD), 0)
 
 
-def _fields(record: Column) -> Column:
+def _fields(written: Column) -> Column:
     """A record's fields, still in their quotes."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
+    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), written), F.lit(f",({_FIELD})"), 1)
+    return F.when(written.contains('"'), quote_aware).otherwise(F.split(written, ","))
 
 
 def _unquote(field: Column) -> Column:
@@ -53,77 +53,75 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")).otherwise(field)
 
 
-@dataclass(frozen=True)
-class ParsedUploads:
-    """Every record of some uploads with what is wrong with it. Record 0 is the header, also of an empty file."""
-
-    rows: DataFrame
-
-    def stored(self) -> ParsedUploads:
-        """The same, parsed once for all later uses."""
-        return ParsedUploads(scratch_table(self.rows))
-
-    def verdicts(self) -> DataFrame:
-        """Per upload its ``verdict``, number of records, missing features and number of unknown columns."""
-        findings = self.rows.groupBy("upload_id").agg(
-            *[F.max(name).alias(name) for name in ("unclosed", "too_long", "not_numeric", "missing", "n_extra")],
-            F.max("record_no").alias("n_records"),
-        )
-        verdict = (
-            F.when(F.col("unclosed"), "malformed")
-            .when(F.col("n_records") == 0, "no_records")
-            .when(F.col("too_long"), "too_many_fields")
-            .when(F.col("not_numeric"), "not_numeric")
-            .otherwise(ACCEPTED)
-        )
-        missing = [F.expr(f"IF(getbit(missing, {i}) = 1, '{name}', NULL)") for i, name in enumerate(FEATURES)]
-        details = {
-            "n_records": F.col("n_records"),
-            "missing_columns": F.concat_ws(",", *missing),
-            "n_extra": F.col("n_extra"),
-        }
-        readable = [F.when(~F.col("unclosed"), value).alias(name) for name, value in details.items()]
-        return findings.select("upload_id", verdict.alias("verdict"), *readable)
-
-    def refusals(self) -> DataFrame:
-        """The ``upload_id`` and ``verdict`` of the uploads that cannot be scored."""
-        return self.verdicts().where(F.col("verdict") != ACCEPTED).select("upload_id", "verdict")
-
-    def accepted_records(self) -> DataFrame:
-        """The records of the accepted uploads, numbered from 1, with the eleven features."""
-        records = self.rows.where("record_no > 0").select("upload_id", "record_no", "uploaded_at", *FEATURES)
-        refused = self.refusals().select("upload_id")
-        return lookup_join(records, refused, ["upload_id"], "left_anti", salt_by="record_no")
-
-
-def parse_uploads(uploads: DataFrame) -> ParsedUploads:
-    """Read the ``csv_text`` of every upload. Absent columns, short records and gap words give 0."""
+class Triage(NamedTuple):
+    """What becomes of some uploads."""
+
+    verdicts: DataFrame
+    # The records of the accepted uploads, numbered from 1, with the eleven features.
+    records: DataFrame
+    # The other uploads, whole, with their verdict.
+    refused: DataFrame
+
+
+def check_uploads(uploads: DataFrame) -> DataFrame:
+    """Per upload its ``verdict``, number of records, missing features and number of unknown columns."""
+    return _verdicts(_parse(uploads))
+
+
+def triage_uploads(uploads: DataFrame) -> Triage:
+    """Parse uploads once and divide them. Absent columns, short records and gap words give a feature of 0."""
+    parsed = checkpoint(_parse(uploads))
+    verdicts = _verdicts(parsed)
+    refusals = Lookup(verdicts.where(F.col("verdict") != ACCEPTED).select("upload_id", "verdict"), ["upload_id"])
+    records = parsed.where("record_no > 0").select("upload_id", "record_no", "uploaded_at", *FEATURES)
+    return Triage(
+        verdicts,
+        refusals.join_to(records, "left_anti", salt_by="record_no"),
+        refusals.join_to(uploads, "inner", salt_by="upload_id"),
+    )
+
+
+def _verdicts(parsed: DataFrame) -> DataFrame:
+    findings = parsed.groupBy("upload_id").agg(
+        *[F.max(name).alias(name) for name in ("unclosed", "too_long", "not_numeric", "missing", "n_extra")],
+        F.max("record_no").alias("n_records"),
+    )
+    verdict = (
+        F.when(F.col("unclosed"), "malformed")
+        .when(F.col("n_records") == 0, "no_records")
+        .when(F.col("too_long"), "too_many_fields")
+        .when(F.col("not_numeric"), "not_numeric")
+        .otherwise(ACCEPTED)
+    )
+    missing = [F.expr(f"IF(getbit(missing, {i}) = 1, '{name}', NULL)") for i, name in enumerate(FEATURES)]
+    details = [F.expr(f"IF(unclosed, NULL, {name}) AS {name}") for name in ("n_records", "missing_columns", "n_extra")]
+    named = findings.withColumn("missing_columns", F.concat_ws(",", *missing))
+    return named.select("upload_id", verdict.alias("verdict"), *details)
+
+
+def _parse(uploads: DataFrame) -> DataFrame:
+    """Every record with its features and what is wrong with it. Record 0 is the header, also of an empty file."""
     records = _with_layout(uploads).selectExpr(
         "upload_id", "uploaded_at", "layout", "posexplode_outer(records) AS (record_no, record)"
     )
-    chunk = F.expr(f"record_no div {RECORDS_PER_CHUNK}")
-    dealt = records.repartition(shuffle_partitions(uploads.sparkSession), "upload_id", chunk)
+    dealt = records.repartition("upload_id", F.expr(f"record_no div {RECORDS_PER_CHUNK}"))
     split = dealt.withColumn("fields", _fields(F.col("record")))
-
     texts = F.transform("layout.positions", lambda position: F.trim(_field_at(position)))
-    numbers = split.withColumn("numbers", parse_fields(texts, GAP_WORDS))
 
     values = {name: F.expr(f"coalesce(numbers[{i}], 0D)") for i, name in enumerate(FEATURES)}
     stand_in = F.col("layout.sex_position")
     values["sex_num"] = F.when(stand_in > 0, encode_sex(_field_at(stand_in))).otherwise(values["sex_num"])
     written = or_default("record", "")
-    return ParsedUploads(
-        numbers.select(
-            "upload_id",
-            "uploaded_at",
-            or_default("record_no", 0).cast("bigint").alias("record_no"),
-            *[value.alias(name) for name, value in values.items()],
-            (written.contains('"') & written.rlike(_ENDS_INSIDE_QUOTES)).alias("unclosed"),
-            (F.size("fields") > F.col("layout.width")).alias("too_long"),
-            ((F.col("record_no") > 0) & F.isnotnull(first_unreadable("numbers"))).alias("not_numeric"),
-            "layout.missing",
-            "layout.n_extra",
-        )
+    return split.withColumn("numbers", parse_fields(texts, GAP_WORDS)).select(
+        "upload_id",
+        "uploaded_at",
+        or_default("record_no", 0).cast("bigint").alias("record_no"),
+        *[value.alias(name) for name, value in values.items()],
+        (written.contains('"') & written.rlike(_ENDS_INSIDE_QUOTES)).alias("unclosed"),
+        (F.size("fields") > F.col("layout.width")).alias("too_long"),
+        ((F.col("record_no") > 0) & F.isnotnull(first_unreadable("numbers"))).alias("not_numeric"),
+        "layout.missing",
+        "layout.n_extra",
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkscore.operators.cleaning import Cleaning
 from sparkscore.operators.columns import pick, stack_values
-from sparkscore.operators.joins import lookup_join
+from sparkscore.operators.joins import Lookup
 from sparkscore.operators.metric_log import last_point, step_values
 from sparkscore.operators.preprocessing import mean_and_scale
 from sparkscore.operators.replay import replay_early_stop
@@ -59,7 +59,7 @@ def stream_early_stop(
     def revise(changed_steps: DataFrame, batch_no: int) -> None:
         losses.upsert(changed_steps, batch_no)
         touched = losses.last_changes().select("run_id").distinct()
-        histories = losses.read(lambda rows: lookup_join(rows, touched, ["run_id"], "left_semi", salt_by="step"))
+        histories = losses.read(lambda rows: Lookup(touched, ["run_id"]).join_to(rows, "left_semi", salt_by="step"))
         replayed = replay_early_stop(histories, read_table(spark, data_dir, "run_params"))
         published = verdicts.read()
         revised = replayed.withColumn("should_stop", F.isnotnull("stop_step")).select(*published.columns)

@@ -10,10 +10,10 @@ from sparkscore.operators.serving import as_log_entries, score_by_call
 from sparkscore.plans.fitted import IN_SERVICE, service_scorer
 from sparkscore.runtime import concurrently
 from sparkscore.schema import TABLE_SCHEMAS
-from sparkscore.sources.logs import AppendLog, upload_log
+from sparkscore.sources.logs import AppendLog, Span, upload_log
 from sparkscore.sources.outputs import Outputs
 from sparkscore.sources.tables import stream_table
-from sparkscore.sources.uploads import parse_uploads
+from sparkscore.sources.uploads import triage_uploads
 from sparkscore.streaming.running import pinned_scorer, run
 
 COUNTS = ("n_total", "n_risk", "n_no_risk")
@@ -43,16 +43,17 @@ def stream_upload_scoring(
     receipts = AppendLog(spark, out.path("receipts"), RECEIPT_SCHEMA, ["upload_id"], "uploaded_at")
 
     def score_batch(uploads: DataFrame, _batch_no: int) -> None:
-        parsed = parse_uploads(uploads).stored()
-        scored = score_by_call(parsed.accepted_records(), scorer, call="upload_id", row_key="record_no")
+        triage = triage_uploads(uploads)
+        scored = score_by_call(triage.records, scorer, call="upload_id", row_key="record_no")
         totals = scored.groupBy("upload_id").agg(*decision_counts(), F.avg("prob_default").alias("mean_prob"))
-        judged = parsed.verdicts().join(totals, "upload_id", "left").fillna(0, COUNTS)
+        judged = triage.verdicts.join(totals, "upload_id", "left").fillna(0, COUNTS)
         arrivals = uploads.select("upload_id", "uploaded_at")
+        span = Span.of(arrivals, "uploaded_at")
         concurrently(
             spark,
-            lambda: records.append(as_log_entries(scored, "uploaded_at")),
-            lambda: refusals.append(uploads.join(parsed.refusals(), "upload_id")),
-            lambda: receipts.append(arrivals, lambda new: new.join(judged, "upload_id")),
+            lambda: records.append(as_log_entries(scored, "uploaded_at"), span=span),
+            lambda: refusals.append(triage.refused, span=span),
+            lambda: receipts.append(arrivals, lambda new: new.join(judged, "upload_id"), span),
         )
 
     run(stream_table(spark, data_dir, "upload_files").writeStream.foreachBatch(score_batch), out, every)

@@ -284,6 +284,9 @@ def _run_files() -> list[tuple]:
         ("1/cut/meta.yaml", "start_time: 5\nstatus: 3\nlifecycle_st"),
         ("1/blank/meta.yaml", ""),
         ("1/meta.yaml", description(**usual)),
+        ("2/meta.yaml", description(name="Main", lifecycle_stage="active")),
+        ("3/meta.yaml", description(name="'old'", artifact_location="c", lifecycle_stage="active")),
+        ("5/meta.yaml", description(name="newer", lifecycle_stage="active")),
         ("1/r2/outputs/m/meta.yaml", description(**usual)),
         ("1/r0/params/dropout", "0.9"),
         ("1/new/params/deep/name", ""),

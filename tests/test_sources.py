@@ -7,7 +7,7 @@ import random
 import pandas as pd
 import pytest
 
-from sparkscore.plans import landing, preparation, uploads
+from sparkscore.plans import landing, preparation, registry, tracking, uploads
 from sparkscore.runtime import local_table
 from sparkscore.sources import snapshots
 from sparkscore.sources.logs import AppendLog
@@ -74,6 +74,20 @@ def test_whole_files_land_with_their_relative_paths(spark, tmp_path):
     assert texts.items() < {(row.file_name, row.csv_text) for row in landed}
 
 
+def test_a_raw_tracking_folder_becomes_a_registry(spark, tmp_path):
+    texts = {
+        "7/meta.yaml": "name: trials\nlifecycle_stage: active\n",
+        "8/meta.yaml": "name: cut short",
+        "7/abc/meta.yaml": "run_name: first\nstart_time: 5\nstatus: 3\nlifecycle_stage: active\n",
+        "7/abc/metrics/val_loss": "6 0.5 1\n",
+    }
+    data = str(tmp_path / "data")
+    landing.land_tracking_folder(spark, write_texts(tmp_path / "tracking", texts), data)
+    assert tracking.import_experiments(spark, data, data).collect() == [(7, "trials", None, "active", "inserted")]
+    tracking.import_run_store(spark, data, data)
+    assert registry.learning_curves(spark, data).collect() == [("abc", "loss", 1, "trials", "first", None, 0.5)]
+
+
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
     table, initial = snapshots.SnapshotTable(spark, str(tmp_path)), spark.range(3)
     table.replace(table.read(initial).selectExpr("id + 1 AS id"))
