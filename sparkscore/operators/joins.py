@@ -38,6 +38,18 @@ class Lookup:
         return salted_join(rows, self._table, self._keys, how, salt_by=salt_by)
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], key_shares: DataFrame | None = None) -> DataFrame:
+    """The keys that hold more than one shuffle task's share of the rows, with the ``tasks_filled`` by each.
+
+    There are fewer of them than tasks, so they can always be broadcast. ``key_shares`` (the keys and
+    their ``share``) saves counting the rows.
+    """
+    if key_shares is None:
+        key_shares = rows.groupBy(*keys).agg((F.count("*") / max(rows.count(), 1)).alias("share"))
+    tasks_filled = F.ceil(F.col("share") * shuffle_partitions(rows.sparkSession))
+    return key_shares.select(*keys, tasks_filled.alias("tasks_filled")).where("tasks_filled > 1")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -47,21 +59,12 @@ def salted_join(
     salt_by: str,
     key_shares: DataFrame | None = None,
 ) -> DataFrame:
-    """A shuffle join that deals each hot key's rows, by the hash of ``salt_by``, over as many tasks as they fill.
-
-    A key is hot if it holds more than one task's share of the rows, so fewer keys than tasks are
-    broadcast and replicated. ``key_shares`` (the keys and ``share``) saves counting them.
-    """
-    if key_shares is None:
-        key_shares = rows.groupBy(*keys).agg((F.count("*") / max(rows.count(), 1)).alias("share"))
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    tasks_filled = key_shares.select(*keys, F.ceil(F.col("share") * n_tasks).alias("n_salts"))
-    hot_keys = F.broadcast(tasks_filled.where("n_salts > 1"))
-
-    n_salts = or_default("n_salts", 1)
+    """A shuffle join that deals the rows of ``hot_keys``, by ``salt_by``, over as many tasks as they fill."""
+    hot = F.broadcast(hot_keys(rows, keys, key_shares))
+    n_salts = or_default("tasks_filled", 1)
     # A null key matches nothing, so its rows may go to any task.
     has_null_key = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
-    salt = F.pmod(F.xxhash64(salt_by), F.when(has_null_key, n_tasks).otherwise(n_salts))
-    salted = rows.join(hot_keys, list(keys), "left").withColumn("salt", salt)
-    copies = lookup.join(hot_keys, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.drop("n_salts").join(copies.drop("n_salts"), [*keys, "salt"], how).drop("salt")
+    salt = F.pmod(F.xxhash64(salt_by), F.when(has_null_key, shuffle_partitions(rows.sparkSession)).otherwise(n_salts))
+    salted = rows.join(hot, list(keys), "left").withColumn("salt", salt)
+    copies = lookup.join(hot, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.drop("tasks_filled").join(copies.drop("tasks_filled"), [*keys, "salt"], how).drop("salt")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkscore.operators.joins import hot_keys
 from sparkscore.operators.ordering import GroupOrder
 
 # Steps are 32-bit, so blocks of 2^16 steps bound both the size of a block and the number of blocks in a run.
@@ -35,11 +36,21 @@ def step_values(points: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 
 def number_points(points: DataFrame) -> DataFrame:
-    """Add ``point_no``, the position in the run's series of that metric by step, value and time."""
+    """Add ``point_no``, the position in the run's series of that metric by step, value and time.
+
+    Nearly all series are short and take one plain window. Only those that would overload a task are sliced.
+    """
+    series, order = ["run_id", "metric"], ["step", "metric_value", "ts_ms"]
+    point_no = F.row_number().over(Window.partitionBy(*series).orderBy(*order)).cast("bigint")
+    found = hot_keys(points, series).toArrow()
+    if not found.num_rows:
+        return points.withColumn("point_no", point_no)
+
+    hot = F.broadcast(points.sparkSession.createDataFrame(found))
     # Exact repeats are interchangeable, so telling them apart by input partition lets a flood of them spread.
-    order = GroupOrder(["run_id", "metric"], ["step", "metric_value", "ts_ms", "input_partition"])
-    numbered = order.numbered(points.withColumn("input_partition", F.spark_partition_id()), "point_no")
-    return numbered.drop("input_partition")
+    long = points.join(hot, series, "left_semi").withColumn("input_partition", F.spark_partition_id())
+    numbered = GroupOrder(series, [*order, "input_partition"]).numbered(long, "point_no").drop("input_partition")
+    return points.join(hot, series, "left_anti").withColumn("point_no", point_no).unionByName(numbered)
 
 
 def epoch_times(points: DataFrame, metric: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import Broadcast, inheritable_thread_target
@@ -51,11 +52,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root is None and context.master.partition("[")[0] != "local":
+    root, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if root and not (in_use and urlsplit(root).path.rstrip("/") in in_use):
+        context.setCheckpointDir(root)
+    elif not in_use:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="sparkscore-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="sparkscore-"))
     return context.getCheckpointDir()
 
 

@@ -205,6 +205,7 @@ def test_promotion_publishes_and_tags_the_winners(spark, sample, tmp_path):
 
 
 def test_registry_lookups_by_name(spark, awkward, caplog):
+    caplog.set_level("WARNING", "sparkscore")
     assert {row.experiment_name for row in registry.list_recent_runs(spark, awkward, "Main").collect()} == {"Main"}
     curves = registry.learning_curves(spark, awkward, experiment="main", run_name="own_1")
     assert {row.run_id for row in curves.collect()} == {"r1"}
