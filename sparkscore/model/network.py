@@ -150,13 +150,13 @@ class Network:
             layers.append(Layer(weights.reshape(shape.n_units, -1), bias, *norm, shape.activation))
         return layers
 
-    def logits(self, inputs: np.ndarray) -> np.ndarray:
+    def logits(self, inputs: np.ndarray, block_rows: int = BLOCK_ROWS) -> np.ndarray:
         """The logit of every row, without dropout and with the stored normalisation statistics."""
         layers = self.layers()
-        padded = np.pad(np.ascontiguousarray(inputs, self.values.dtype), ((0, -len(inputs) % BLOCK_ROWS), (0, 0)))
+        padded = np.pad(np.ascontiguousarray(inputs, self.values.dtype), ((0, -len(inputs) % block_rows), (0, 0)))
         logits = np.empty(len(padded), self.values.dtype)
-        for start in range(0, len(padded), BLOCK_ROWS):
-            signal = padded[start : start + BLOCK_ROWS]
+        for start in range(0, len(padded), block_rows):
+            signal = padded[start : start + block_rows]
             for layer in layers:
                 signal = signal @ layer.weights.T
                 signal += layer.bias
@@ -165,5 +165,5 @@ class Network:
                     signal *= layer.norm_gain / np.sqrt(layer.norm_var + NORM_EPSILON)
                     signal += layer.norm_shift
                 signal = activate(signal, layer.activation)
-            logits[start : start + BLOCK_ROWS] = signal[:, 0]
+            logits[start : start + block_rows] = signal[:, 0]
         return logits[: len(inputs)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import json
 import uuid
+from pathlib import Path
 from typing import Any
 
 import numpy as np
@@ -74,19 +75,33 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a file under a hidden name and then rename it, so that readers never see half of it."""
     system, location = _locate(spark, path)
-    hidden = _hadoop_class(spark, "Path")(location.getParent(), f".{uuid.uuid4().hex}.partial")
+    hidden_name = f".{uuid.uuid4().hex}.partial"
+    if system.getScheme() == "file":
+        # Hadoop starts a process per local file to set its permissions, which can cost more than an epoch.
+        target = Path(system.pathToFile(location).getPath())
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.with_name(hidden_name).write_bytes(content)
+        target.with_name(hidden_name).replace(target)
+        return
+
+    hidden = _hadoop_class(spark, "Path")(location.getParent(), hidden_name)
     stream = system.create(hidden, False)
     try:
         stream.write(content)
     finally:
         stream.close()
     if not system.rename(hidden, location):
-        # HDFS and object stores replace an earlier version only when asked to.
-        rename_option = _hadoop_class(spark, "Options$Rename")
-        options = spark.sparkContext._gateway.new_array(rename_option, 1)
-        options[0] = rename_option.OVERWRITE
-        context = _hadoop_class(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
-        context.rename(hidden, location, options)
+        _rename_over(spark, hidden.toString(), path)
+
+
+def _rename_over(spark: SparkSession, source: str, target: str) -> None:
+    """HDFS and object stores replace an earlier version only when asked to."""
+    system, location = _locate(spark, target)
+    rename_option = _hadoop_class(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename_option, 1)
+    options[0] = rename_option.OVERWRITE
+    context = _hadoop_class(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
+    context.rename(_hadoop_class(spark, "Path")(source), location, options)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -9,7 +9,7 @@ import pytest
 
 from sparkscore.plans import landing, preparation, registry, tracking, uploads
 from sparkscore.runtime import local_table
-from sparkscore.sources import snapshots
+from sparkscore.sources import files, snapshots
 from sparkscore.sources.logs import AppendLog
 from sparkscore.sources.tables import EXPORT_HEADERS, read_applicant_csv
 from tests import awkward_tables, brute_force
@@ -88,6 +88,20 @@ def test_a_raw_tracking_folder_becomes_a_registry(spark, tmp_path):
     assert registry.learning_curves(spark, data).collect() == [("abc", "loss", 1, "trials", "first", None, 0.5)]
 
 
+def test_documents_on_a_file_system_that_is_not_the_local_one(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shared.link./data", tmp_path.as_uri())
+    for version in (1, 2):
+        files.write_json(spark, "viewfs://shared/data/new folder/settings.json", {"version": version})
+    assert files.read_json(spark, "viewfs://shared/data/new folder/settings.json") == {"version": 2}
+    assert files.list_names(spark, "viewfs://shared/data/new folder") == ["settings.json"]
+
+
+def test_renaming_over_an_earlier_version(spark, tmp_path):
+    write_texts(tmp_path, {"new": "2", "current": "1"})
+    files._rename_over(spark, str(tmp_path / "new"), str(tmp_path / "current"))
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"current": "2"}
+
+
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
     table, initial = snapshots.SnapshotTable(spark, str(tmp_path)), spark.range(3)
     table.replace(table.read(initial).selectExpr("id + 1 AS id"))
