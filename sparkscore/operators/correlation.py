@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkscore.operators.columns import as_matrix, stack_present
-from sparkscore.operators.ranks import BY_VALUE, average_rank, with_ranks
-from sparkscore.runtime import fetch, local_table
+from sparkscore.operators.ranks import BY_VALUE, ValueRanks, average_rank
+from sparkscore.runtime import broadcast, fetch, local_table
 from sparkscore.schema import doubles
 
 Pair = tuple[str, str]
@@ -70,13 +70,23 @@ def spearman(rows: DataFrame, columns: Sequence[str], row_key: str) -> Correlati
     complete = rows.agg(*[F.bool_and(present[name]) for name in columns]).first()
     subset_of = {name: "overall" if complete[i] else f"with_{i}" for i, name in enumerate(columns)}
     subsets = {subset: present[name] for name, subset in subset_of.items() if subset != "overall"}
-    ranked = with_ranks(rows.select(row_key, *columns), columns, row_key, subsets)
-
-    pairs = all_pairs(columns)
-    rank_pairs = [(f"`{x}`.{subset_of[y]}", f"`{y}`.{subset_of[x]}") for x, y in pairs]
-    fields = sorted({field for pair in rank_pairs for field in pair})
-    ranks = ranked.selectExpr(*[f"{field} AS rank_{i}" for i, field in enumerate(fields)])
-    return CorrelationMatrix(columns, correlate(ranks, pairs, _stored_series(fields, rank_pairs)))
+    ranks = ValueRanks(rows, columns, subsets)
+    small, large, n_subsets, pairs = ranks.small, ranks.large, len(ranks.subsets), all_pairs(columns)
+    subset_no = {name: ranks.subsets.index(subset) for name, subset in subset_of.items()}
+
+    # A batch holds the values of the small columns, whose ranks are looked up, and then the ranks of the large ones.
+    def rank_series(matrix: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        values, joined = np.split(matrix, [len(small)])
+        of = dict(zip(large, joined.reshape(-1, n_subsets, matrix.shape[1])))
+        for name, column in zip(small, values):
+            table = lookups.value[name]
+            of[name] = table[1:].take(table[0].searchsorted(column), axis=1)
+        return ((of[x][subset_no[y]], of[y][subset_no[x]]) for x, y in pairs)
+
+    large_ranks = [f"`{name}_ranks`.{subset} AS `{name}_{subset}`" for name in large for subset in ranks.subsets]
+    batches = ranks.join_large(rows, row_key).select(*small, *map(F.expr, large_ranks))
+    with broadcast(rows.sparkSession, ranks.small_arrays()) as lookups:
+        return CorrelationMatrix(columns, correlate(batches, pairs, rank_series))
 
 
 def label_correlations(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:

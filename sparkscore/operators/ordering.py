@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkscore.operators.columns import record
@@ -60,32 +60,35 @@ class GroupOrder:
         ``running`` terms are summed up to and including the row, and ``totals`` over its whole group.
         ``following`` terms, which are never null, come from the group's next row and are null in its last.
         """
-        totals, following = totals or {}, following or {}
-        inside, across = self.within_slice, self.across_slices
-        local = {"ends_slice": F.isnull(F.lead(F.lit(True)).over(inside))}
-        carried, finished = {}, {}
-        for name, term in running.items():
-            local[name] = F.sum(term).over(so_far(inside))
-            carried[name] = F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1))
-            finished[name] = F.expr(f"{name} + coalesce(carry.{name}, 0)")
-        for name, term in totals.items():
-            local[name] = F.sum(term).over(whole(inside))
-            carried[name] = F.sum(name).over(whole(across))
-            finished[name] = F.coalesce(f"carry.{name}", name)
-        for name, term in following.items():
-            local[name], local[f"first_{name}"] = F.lead(term).over(inside), F.first(term).over(so_far(inside))
-            carried[name] = F.lead(f"first_{name}").over(across)
-            finished[name] = F.coalesce(name, f"carry.{name}")
-
-        stored = scratch_table(sliced.withColumns(local)).withColumn("slice_key", F.struct(SLICE, *self.group))
+        totals, following, inside = totals or {}, following or {}, self.within_slice
+        results = {name: F.sum(term).over(so_far(inside)) for name, term in running.items()}
+        results |= {name: F.sum(term).over(whole(inside)) for name, term in totals.items()}
+        results |= {name: F.lead(term).over(inside) for name, term in following.items()}
+        edges = {f"first_{name}": F.first(term).over(so_far(inside)) for name, term in following.items()}
+        edges["ends_slice"] = F.isnull(F.lead(F.lit(True)).over(inside))
+
+        extent = Observation()
+        stored = scratch_table(sliced.withColumns(results | edges).observe(extent, F.max(SLICE).alias("last_slice")))
+        if extent.get["last_slice"] != 0:
+            stored = self._carry_over(stored, running, totals, following)
+        return stored.select(*sliced.columns, *results)
+
+    def _carry_over(self, stored: DataFrame, running: Terms, totals: Terms, following: Terms) -> DataFrame:
+        """Complete the results of the groups that span several slices, from the last row of each slice."""
+        across = self.across_slices
+        carried = {name: F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1)) for name in running}
+        carried |= {name: F.sum(name).over(whole(across)) for name in totals}
+        carried |= {name: F.lead(f"first_{name}").over(across) for name in following}
+        finished = {name: F.expr(f"{name} + coalesce(carry.{name}, 0)") for name in running}
+        finished |= {name: F.coalesce(f"carry.{name}", name) for name in totals}
+        finished |= {name: F.coalesce(name, f"carry.{name}") for name in following}
+
+        keyed = stored.withColumn("slice_key", F.struct(SLICE, *self.group))
         n_slices = F.count(F.lit(1)).over(whole(across)).alias("n_slices")
-        ends = stored.where("ends_slice").select("slice_key", record(**carried).alias("carry"), n_slices)
+        ends = keyed.where("ends_slice").select("slice_key", record(**carried).alias("carry"), n_slices)
         # A boundary between slices divides at most one group, so there are fewer than two carries per slice.
-        carries = ends.where("n_slices > 1").drop("n_slices").toArrow()
-        if carries.num_rows:
-            stored = stored.join(F.broadcast(sliced.sparkSession.createDataFrame(carries)), "slice_key", "left")
-            stored = stored.withColumns(finished)
-        return stored.select(*sliced.columns, *finished)
+        carries = stored.sparkSession.createDataFrame(ends.where("n_slices > 1").toArrow())
+        return keyed.join(F.broadcast(carries), "slice_key", "left").withColumns(finished)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its group, from 1, as a bigint."""

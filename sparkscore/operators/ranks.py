@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkscore.operators.columns import as_doubles, stack_present
+from sparkscore.operators.columns import as_doubles, as_matrix, stack_present
 from sparkscore.operators.joins import ROW_OVERHEAD_BYTES, fits_broadcast, salted_join
 from sparkscore.operators.ordering import GroupOrder
 from sparkscore.runtime import fetch
@@ -20,44 +21,60 @@ def average_rank(up_to: str, tied: str) -> Column:
     return F.expr(f"{up_to} - ({tied} - 1) / 2")
 
 
-def with_ranks(
-    rows: DataFrame, columns: Sequence[str], row_key: str, subsets: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """Replace each column by a struct of its value's average ranks; null and NaN get a null struct.
+class ValueRanks:
+    """The average ranks of every distinct value of some columns; null and NaN have none.
 
-    The field ``overall`` ranks among all rows, and each entry of ``subsets`` adds a field that ranks
-    among the rows meeting its condition. Equal values are tallied first, so only distinct values are
-    sorted, all columns together. A column with few of them gets its ranks back without a shuffle.
+    A value has the rank ``overall`` among all rows, and one among the rows that meet each condition of
+    ``subsets``. Equal values are tallied first, so only distinct values are sorted, all columns together.
+    Columns are ``small`` as long as all their ranks together fit into a broadcast, and else ``large``.
     """
-    subsets = {"overall": F.lit(True), **(subsets or {})}
-    values = stack_present(rows, columns, *[condition.alias(name) for name, condition in subsets.items()])
-    tally = values.groupBy("column_no", "value").agg(*[F.count_if(name).alias(name) for name in subsets])
-    running = BY_VALUE.accumulate(BY_VALUE.cut(tally), {f"up_to_{name}": name for name in subsets})
-    ranks = F.struct(*[average_rank(f"up_to_{name}", name).alias(name) for name in subsets])
-    table = running.select("column_no", "value", "overall", ranks.alias("ranks"))
-
-    sizes = fetch(table.groupBy("column_no").agg(F.count("*"), F.sum("overall")))
-    n_values = {column_no: n for column_no, _, n in sizes}
-    row_bytes, n_broadcast, shuffled = ROW_OVERHEAD_BYTES + 8 * (len(subsets) + 6), 0, []
-    for column_no, n_distinct, _ in sorted(sizes, key=lambda size: size[1]):
-        n_broadcast += n_distinct
-        if not fits_broadcast(rows.sparkSession, n_broadcast * row_bytes):
-            shuffled.append(column_no)
-
-    # Columns that need a shuffle come first, while the rows are still narrow.
-    ranked = as_doubles(rows, columns)
-    for column_no in shuffled:
-        name = columns[column_no]
-        own = table.where(F.col("column_no") == column_no).withColumnRenamed("value", name)
-        shares = own.select(name, (F.col("overall") / n_values[column_no]).alias("share"))
-        lookup = own.select(name, F.col("ranks").alias(f"ranks_{column_no}"))
-        ranked = salted_join(ranked, lookup, [name], "left", salt_by=row_key, key_shares=shares)
-
-    # All other columns join the same table, so it is built and broadcast only once.
-    shared = table.where(~F.col("column_no").isin(shuffled)).select(F.struct("column_no", "value"), "ranks")
-    for column_no, name in enumerate(columns):
-        if column_no not in shuffled:
-            lookup = F.broadcast(shared.toDF(f"key_{column_no}", f"ranks_{column_no}"))
-            ranked = ranked.join(lookup, F.expr(f"key_{column_no} = struct({column_no}, `{name}`)"), "left")
-    others = [name for name in rows.columns if name not in columns]
-    return ranked.select(*others, *[F.col(f"ranks_{i}").alias(name) for i, name in enumerate(columns)])
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str], subsets: Mapping[str, Column] | None = None):
+        conditions = {"overall": F.lit(True), **(subsets or {})}
+        self.columns, self.subsets = list(columns), list(conditions)
+        values = stack_present(rows, columns, *[condition.alias(name) for name, condition in conditions.items()])
+        tally = values.groupBy("column_no", "value").agg(*[F.count_if(name).alias(name) for name in conditions])
+        running = BY_VALUE.accumulate(BY_VALUE.cut(tally), {f"up_to_{name}": name for name in conditions})
+        ranks = F.struct(*[average_rank(f"up_to_{name}", name).alias(name) for name in conditions])
+        self._table = running.select("column_no", "value", "overall", ranks.alias("ranks"))
+
+        sizes = fetch(self._table.groupBy("column_no").agg(F.count("*"), F.sum("overall")))
+        self._n_values = {columns[column_no]: n_values for column_no, _, n_values in sizes}
+        self.large, n_bytes = [], 0
+        for column_no, n_distinct, _ in sorted(sizes, key=lambda size: size[1]):
+            n_bytes += n_distinct * (2 * ROW_OVERHEAD_BYTES + 8 * (2 + len(conditions)))
+            if not fits_broadcast(rows.sparkSession, n_bytes):
+                self.large.append(columns[column_no])
+        self.small = [name for name in columns if name not in self.large]
+
+    def join_large(self, rows: DataFrame, row_key: str) -> DataFrame:
+        """Add the struct ``<column>_ranks`` for the large columns, with one salted shuffle join each."""
+        ranked = as_doubles(rows, self.columns)
+        for name in self.large:
+            own = self._of([name]).withColumnsRenamed({"value": name, "ranks": f"{name}_ranks"})
+            shares = own.select(name, (F.col("overall") / self._n_values[name]).alias("share"))
+            lookup = own.select(name, f"{name}_ranks")
+            ranked = salted_join(ranked, lookup, [name], "left", salt_by=row_key, key_shares=shares)
+        return ranked
+
+    def join_all(self, rows: DataFrame, row_key: str) -> DataFrame:
+        """``join_large`` while the rows are still narrow, and then the same for the small columns."""
+        ranked = self.join_large(rows, row_key)
+        # All small columns join the same table, so it is built and broadcast only once.
+        shared = self._of(self.small).select(F.struct("column_no", "value"), "ranks")
+        for name in self.small:
+            lookup = F.broadcast(shared.toDF(f"{name}_key", f"{name}_ranks"))
+            ranked = ranked.join(lookup, F.expr(f"`{name}_key` = struct({self.columns.index(name)}, `{name}`)"), "left")
+        return ranked.drop(*[f"{name}_key" for name in self.small])
+
+    def small_arrays(self) -> dict[str, np.ndarray]:
+        """Per small column a matrix: its sorted values, then their ranks in each subset. It ends with NaN for NaN."""
+        flat = self._of(self.small).select("column_no", "value", "ranks.*").toArrow().sort_by("value")
+        column_nos, matrix = flat["column_no"].to_numpy(), as_matrix(flat.columns[1:])
+        return {
+            name: np.pad(matrix[:, column_nos == self.columns.index(name)], ((0, 0), (0, 1)), constant_values=np.nan)
+            for name in self.small
+        }
+
+    def _of(self, names: Sequence[str]) -> DataFrame:
+        return self._table.where(F.col("column_no").isin([self.columns.index(name) for name in names]))

@@ -11,7 +11,7 @@ from sparkscore.operators import profiling
 from sparkscore.operators.approx_correlation import approx_spearman
 from sparkscore.operators.cleaning import with_synthetic_sex
 from sparkscore.operators.correlation import CorrelationMatrix, label_correlations, pearson, spearman
-from sparkscore.operators.ranks import with_ranks
+from sparkscore.operators.ranks import ValueRanks
 from sparkscore.runtime import concurrently, local_table
 from sparkscore.schema import DATASETS, FEATURES, LATE_COUNTS, MEASURES
 from sparkscore.sources.outputs import Outputs
@@ -75,14 +75,14 @@ def approx_percentiles(spark: SparkSession, data_dir: str, rank_error: float = 0
 def average_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every applicant's rank on each raw measure in the whole training table, ties sharing their average rank."""
     train = read_applicants(spark, data_dir, "train", spread=True).select("row_id", *MEASURES)
-    ranked = with_ranks(train, MEASURES, "row_id")
-    return ranked.selectExpr("row_id", *[f"{name}.overall AS {name}_rank" for name in MEASURES])
+    ranked = ValueRanks(train, MEASURES).join_all(train, "row_id")
+    return ranked.selectExpr("row_id", *[f"{name}_ranks.overall AS {name}_rank" for name in MEASURES])
 
 
 def pearson_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Linear correlation of every two raw numeric columns, dropping nulls pair by pair. Writes the square form."""
     out = Outputs.of(spark, out_dir, "pearson_matrix")
-    return _correlate_and_report(_train_with_sex(spark, data_dir), "pearson", out).long(spark)
+    return _correlate_and_report(_train_with_sex(spark, data_dir, spread=False), "pearson", out).long(spark)
 
 
 def spearman_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,7 +93,7 @@ def spearman_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def approx_spearman_matrix(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
     """Rank correlations within ``tolerance`` of the exact ones, for tables too large to rank."""
-    return approx_spearman(_train_with_sex(spark, data_dir), CORRELATED, "row_id", tolerance).long(spark)
+    return approx_spearman(_train_with_sex(spark, data_dir, spread=False), CORRELATED, "row_id", tolerance).long(spark)
 
 
 def target_correlation_top10(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +131,8 @@ def severe_outlier_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.severe_outliers(read_applicants(spark, data_dir, "train"), OUTLIER_PRONE, "row_id")
 
 
-def _train_with_sex(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_synthetic_sex(read_applicants(spark, data_dir, "train", spread=True), "train")
+def _train_with_sex(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    return with_synthetic_sex(read_applicants(spark, data_dir, "train", spread), "train")
 
 
 def _shape_and_preview(rows: DataFrame) -> dict:

@@ -96,7 +96,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def broadcast(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
-    """Share plain data of a fixed size, such as weights, with the tasks of the block, and free it afterwards."""
+    """Share plain data of a fixed or checked size, such as weights, with the block's tasks, and then free it."""
     shared = spark.sparkContext.broadcast(value)
     try:
         yield shared

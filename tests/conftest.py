@@ -9,9 +9,10 @@ from sparkscore.runtime import get_session
 from tests import awkward_tables
 from tests.helpers import settings
 
-# Thousands of tiny queries never repay the optimising compiler.
+# Thousands of tiny queries repay neither large memory pages nor the optimising compiler.
 SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "1m",
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
 }

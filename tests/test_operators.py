@@ -16,10 +16,11 @@ from sparkscore.operators import quantiles, splitting
 from sparkscore.operators.cleaning import clean_table, fit_cleaning
 from sparkscore.operators.correlation import pearson, spearman
 from sparkscore.operators.curves import ScoreRanking
-from sparkscore.operators.joins import salted_join
+from sparkscore.operators.joins import BROADCAST_LIMIT, salted_join
 from sparkscore.operators.ordering import SLICE, GroupOrder
 from sparkscore.operators.preprocessing import Preprocessing, fit_scaler
 from sparkscore.operators.profiling import density, histogram
+from sparkscore.operators.ranks import ValueRanks
 from sparkscore.operators.replay import replay_early_stop, replay_plateau
 from sparkscore.runtime import local_table
 from sparkscore.schema import TABLE_SCHEMAS
@@ -104,6 +105,18 @@ def test_spearman_ranks_afresh_within_each_pair(spark):
     assert spearman(rows, ["a", "b"], "id").cell("a", "b") == (4, pytest.approx(0.0, abs=1e-12))
 
 
+def test_ranks_when_only_some_columns_fit_a_broadcast(spark, rng):
+    frame = pd.DataFrame({"few": rng.integers(0, 4, 900) * 1.0, "many": rng.normal(size=900).round(2)})
+    frame = frame.mask(rng.random(frame.shape) < 0.2).assign(whole=rng.integers(0, 9, 900))
+    rows = spark.createDataFrame(pa.Table.from_pandas(frame.reset_index()))
+    with settings(spark, {BROADCAST_LIMIT: "5000"}):
+        ranks, matrix = ValueRanks(rows, list(frame)), spearman(rows, list(frame), "index")
+    assert ranks.large == ["many"]
+    joined = ranks.join_all(rows, "index").selectExpr("index", *[f"{name}_ranks.overall AS {name}" for name in frame])
+    assert_same_rows(joined, frame.rank().reset_index())
+    assert_same_rows(matrix.wide(spark), frame.corr("spearman").reset_index(names="row_col"))
+
+
 def test_a_constant_keeps_scale_one_across_partitions(spark):
     rows = spark.range(0, 1003, numPartitions=7).selectExpr("0.1D AS flat", "double(id % 2) AS coin")
     flat, coin = fit_scaler(rows, Preprocessing.identity(rows.columns)).rules
