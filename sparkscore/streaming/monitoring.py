@@ -15,7 +15,7 @@ from sparkscore.schema import MEASURES
 from sparkscore.sources.outputs import Outputs
 from sparkscore.sources.snapshots import KeyedTable
 from sparkscore.sources.tables import read_table, stream_table
-from sparkscore.streaming.running import keep_table, run
+from sparkscore.streaming.running import FEW_STORES, keep_table, run
 
 VERDICT_SCHEMA = "run_id string, patience int, best_step int, best_loss double, stop_step int, should_stop boolean"
 
@@ -29,7 +29,7 @@ def stream_scaler_fit(
     counts = (F.count("value").alias("n_values"), F.count_if(F.isnull("value")).alias("n_null"))
     moments = values.groupBy("column_no").agg(*counts, *mean_and_scale("value"))
     scaler = moments.select(pick(MEASURES, "string").alias("feature"), "n_values", "n_null", "mean", "scale")
-    return keep_table(scaler, ["feature"], out, "scaler", every)
+    return keep_table(scaler, ["feature"], out, "scaler", every, FEW_STORES)
 
 
 def stream_latest_metrics(

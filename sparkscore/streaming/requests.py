@@ -14,7 +14,7 @@ from sparkscore.sources.logs import AppendLog, request_log
 from sparkscore.sources.outputs import Outputs
 from sparkscore.sources.snapshots import KeyedTable
 from sparkscore.sources.tables import stream_table, table_path
-from sparkscore.streaming.running import keep_table, pinned_scorer, run
+from sparkscore.streaming.running import FEW_STORES, keep_table, pinned_scorer, run
 
 LEDGER_SCHEMA = (
     "request_id bigint, hour_start timestamp, channel string, prob_default double, prediction int, is_late boolean"
@@ -76,7 +76,7 @@ def stream_running_kpis(
     scorer = pinned_scorer(out, lambda: service_scorer(spark, data_dir, bundle, models_dir))
     scored = scorer.score(_deliveries(spark, data_dir, spread=True))
     totals = scored.groupBy("channel").agg(*decision_counts(), *bin_counts("prob_default"))
-    return keep_table(totals, ["channel"], out, "running_kpis", every)
+    return keep_table(totals, ["channel"], out, "running_kpis", every, FEW_STORES)
 
 
 def stream_hourly_decisions(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,26 +13,49 @@ from sparkscore.sources import files
 from sparkscore.sources.outputs import Outputs
 from sparkscore.sources.snapshots import KeyedTable
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def start(writer: DataStreamWriter, out: Outputs, every: str | None) -> StreamingQuery:
-    """Start a stream from the progress that its job saved in ``out``."""
+# State stores for an aggregate with a handful of keys. More would all be committed, empty, in every micro-batch.
+FEW_STORES = 2
+
+_starting = threading.Lock()
+
+
+def start(writer: DataStreamWriter, out: Outputs, every: str | None, n_stores: int | None = None) -> StreamingQuery:
+    """Start a stream from the progress that its job saved in ``out``.
+
+    A new stream takes its number of state stores from the shuffle setting at this moment. That is
+    ``n_stores``, else what the session has set, else one per core.
+    """
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", out.path(f"streams/{out.job}/progress")).start()
+    conf = out.spark.conf
+    with _starting:
+        chosen = conf.get(SHUFFLE_PARTITIONS, None)
+        conf.set(SHUFFLE_PARTITIONS, n_stores or chosen or out.spark.sparkContext.defaultParallelism)
+        try:
+            return triggered.option("checkpointLocation", out.path(f"streams/{out.job}/progress")).start()
+        finally:
+            if chosen is None:
+                conf.unset(SHUFFLE_PARTITIONS)
+            else:
+                conf.set(SHUFFLE_PARTITIONS, chosen)
 
 
-def run(writer: DataStreamWriter, out: Outputs, every: str | None) -> None:
+def run(writer: DataStreamWriter, out: Outputs, every: str | None, n_stores: int | None = None) -> None:
     """``start`` a stream and wait for its end."""
-    query = start(writer, out, every)
+    query = start(writer, out, every, n_stores)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def keep_table(aggregate: DataFrame, keys: Sequence[str], out: Outputs, name: str, every: str | None) -> DataFrame:
+def keep_table(
+    aggregate: DataFrame, keys: Sequence[str], out: Outputs, name: str, every: str | None, n_stores: int | None = None
+) -> DataFrame:
     """``run`` a streaming aggregate, upsert its changed rows into the table ``name``, and return that table."""
     table = KeyedTable(out.spark, out.path(name), aggregate.schema.toDDL(), keys)
-    run(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), out, every)
+    run(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), out, every, n_stores)
     return table.read()
 
 

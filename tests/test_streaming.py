@@ -9,7 +9,7 @@ import pytest
 
 from sparkscore.cli import jobs
 from sparkscore.sources.tables import FILES_PER_BATCH
-from sparkscore.streaming import monitoring, releases, requests
+from sparkscore.streaming import monitoring, releases, requests, running
 from tests import awkward_tables, brute_force
 from tests.awkward_tables import ROWS
 from tests.helpers import DEFINITIONS, assert_same_rows, defined, settings
@@ -76,6 +76,12 @@ def test_a_restarted_stream_keeps_the_model_it_began_with(spark, awkward, tmp_pa
     assert_same_rows(scores, brute_force.stream_score_requests(awkward))
 
 
+def test_a_small_aggregate_gets_few_state_stores_and_leaves_the_session_as_it_was(spark, awkward, tmp_path):
+    monitoring.stream_scaler_fit(spark, awkward, tmp_path)
+    assert len(list(tmp_path.glob("streams/*/progress/state/0/[0-9]*"))) == running.FEW_STORES
+    assert spark.conf.get(running.SHUFFLE_PARTITIONS) == "8"
+
+
 def test_a_corrected_loss_withdraws_a_stop(spark, tmp_path):
     inbox = Inbox(tmp_path, "run_metrics")
     inbox.deliver([("r1", "val_loss", 10, 0.5, step) for step in (1, 2, 3)])
