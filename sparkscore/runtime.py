@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -116,6 +117,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+@cache
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a Spark DDL schema."""
     return to_arrow_schema(StructType.fromDDL(schema))

@@ -78,11 +78,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     hidden_name = f".{uuid.uuid4().hex}.partial"
     if system.getScheme() == "file":
         # Hadoop starts a process per local file to set its permissions, which can cost more than an epoch.
+        # It is needed only where it keeps a checksum of an earlier version.
         target = Path(system.pathToFile(location).getPath())
-        target.parent.mkdir(parents=True, exist_ok=True)
-        target.with_name(hidden_name).write_bytes(content)
-        target.with_name(hidden_name).replace(target)
-        return
+        if not target.with_name(f".{target.name}.crc").exists():
+            target.parent.mkdir(parents=True, exist_ok=True)
+            target.with_name(hidden_name).write_bytes(content)
+            target.with_name(hidden_name).replace(target)
+            return
 
     hidden = _hadoop_class(spark, "Path")(location.getParent(), hidden_name)
     stream = system.create(hidden, False)
