@@ -31,6 +31,11 @@ class Lookup:
         self._table, self._keys = checkpoint(table.observe(size, F.sum(row_bytes).alias("bytes"))), list(keys)
         self._n_bytes = size.get["bytes"] or 0
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return self._n_bytes == 0
+
     def join_to(self, rows: DataFrame, how: str, *, salt_by: str) -> DataFrame:
         """An inner, left, left_semi or left_anti join: a broadcast if the lookup fits, else a ``salted_join``."""
         if fits_broadcast(rows.sparkSession, self._n_bytes):
