@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a data folder, with digests in place of the texts it produces."""
+"""Each operator applied to a whole table of a data folder, with digests in place of the texts that it produces."""
 
 from __future__ import annotations
 
@@ -7,12 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkscore.llm.corpus import read_documents
+from sparkscore.llm.corpus import read_corpus_table, read_documents
+from sparkscore.llm.decontamination import find_contamination
+from sparkscore.llm.jaccard_join import similarity_classes
+from sparkscore.llm.packing import pack_pieces
 from sparkscore.llm.personal_data import find_personal_data
 from sparkscore.llm.quality import assess_quality
 from sparkscore.llm.secret_samples import labelled_samples
 from sparkscore.llm.secret_scan import RandomnessModel, find_secrets
 from sparkscore.llm.spans import listed
+from sparkscore.llm.substring import remove_repeated_words
+from sparkscore.llm.suffix_array import remove_repeated_bytes
+from sparkscore.llm.token_counts import count_tokens, read_pieces
+from sparkscore.llm.tokenizing import tokenized_pieces, tokenizer_file
+
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
+PACKING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_VOCABULARY = "byte_bpe_50k.json"
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what is left after removing all strings of 200 bytes that occur twice."""
+    return remove_repeated_bytes(read_documents(spark, data_dir), min_bytes=200).select(
+        "doc_id", "n_bytes", "n_removed", _count("spans").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +41,48 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(find_secrets(docs, model), ["assign", "access", "hex"])
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words that are left after removing all sequences of 35 words that occur twice."""
+    single_spaced = F.trim(F.regexp_replace("kept", r"[\x20\x09-\x0D]{2,}+|[\x09-\x0D]", " "))
+    return remove_repeated_words(read_documents(spark, data_dir), min_words=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the benchmark items of which it has ten consecutive words."""
+    found = find_contamination(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        _count("item_ids").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per piece of a document, its place in a sequence of 4,096 tokens."""
+    return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``best_fit_packing`` for any documents. A checksum stands for the ids, which so need not be stored."""
+    pieces = tokenized_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class and number of links at a Jaccard similarity of 0.9 on three-word shingles."""
+    return similarity_classes(read_documents(spark, data_dir), shingle_words=3, similarity=0.9)
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its measures, what the line rules remove and whether it is kept."""
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return assess_quality(read_documents(spark, data_dir)).select(
-        *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"],
-        _count("line_faults").alias("n_removed_lines"),
-        "n_lost_chars",
+        "doc_id", *measures, "base_failed", "kept", _count("line_faults").alias("n_removed_lines"), "n_lost_chars"
     )
 
 
@@ -36,6 +91,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(find_personal_data(read_documents(spark, data_dir)), ["email", "ip", "card", "phone"])
 
 
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, its number of greedy word pieces in a byte-level vocabulary."""
+    pieces = read_pieces(spark, tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir))
+    return count_tokens(read_documents(spark, data_dir), pieces).select("doc_id", "n_tokens")
+
+
 def _count(elements: Column | str) -> Column:
     return F.size(elements).cast("bigint")
 
