@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement, product
+from itertools import combinations_with_replacement, count, product
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +47,24 @@ class CorrelationMatrix:
     def wide(self, spark: SparkSession) -> DataFrame:
         """The square form with row labels."""
         rows = [(first, *[self.corr(first, second) for second in self.columns]) for first in self.columns]
-        return local_table(spark, rows, f"row_col string, {doubles(self.columns)}")
+        cells = doubles(f"cell_{i}" for i in range(len(self.columns)))
+        return local_table(spark, rows, f"row_col string, {cells}").toDF(self.label_column, *self.columns)
+
+    @property
+    def label_column(self) -> str:
+        """The name of the row labels in the square form, which no correlated column has."""
+        taken = {name.lower() for name in self.columns}
+        return next(name for n in count() if (name := "row_col" + "_" * n) not in taken)
+
+    def strongest(self, column: str) -> float | None:
+        """The greatest absolute correlation of a column with any other."""
+        found = [self.corr(column, other) for other in self.columns if other != column]
+        return max((abs(corr) for corr in found if corr is not None), default=None)
+
+    def named(self, names: Sequence[str]) -> CorrelationMatrix:
+        """The same matrix with other names for its columns."""
+        name_of = dict(zip(self.columns, names))
+        return CorrelationMatrix(names, {(name_of[x], name_of[y]): cell for (x, y), cell in self.cells.items()})
 
 
 def all_pairs(columns: Sequence[str]) -> list[Pair]:
@@ -97,7 +114,7 @@ def label_correlations(rows: DataFrame, columns: Sequence[str], label: str) -> D
     values = stack_present(rows.where(F.col(label).isin(0, 1)), columns, label)
     tally = values.groupBy("column_no", "value").agg(F.count("*").alias("n"), F.sum(label).alias("pos"))
     totals = {"n_all": "n", "n_pos": "pos", "value_sum": F.expr("n * value")}
-    centred = BY_VALUE.accumulate(BY_VALUE.cut(tally), {"up_to": "n"}, totals).withColumns(
+    centred = BY_VALUE.accumulate(BY_VALUE.cut(tally, like=values), {"up_to": "n"}, totals).withColumns(
         {
             "pearson": F.expr("value - value_sum / n_all"),
             "spearman": average_rank("up_to", "n") - F.expr("(n_all + 1) / 2"),

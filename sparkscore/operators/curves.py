@@ -48,21 +48,24 @@ def confusion_at(
 
 def by_falling_score(group: Sequence[str]) -> GroupOrder:
     """The order in which a falling threshold flags the rows."""
-    return GroupOrder(list(group), [F.desc("score")])
+    return GroupOrder(list(group), [-F.col("score")])
 
 
-def area_under_roc(tallied: DataFrame, group: Sequence[str], sums: Terms | None = None) -> DataFrame:
+def area_under_roc(
+    outcomes: DataFrame, group: Sequence[str], sums: Terms | None = None, counters: Sequence[str] = ()
+) -> DataFrame:
     """Per group ``n_pos``, ``n_neg`` and ``roc_auc`` (ties count one half; null with one class).
 
-    ``sums`` are further terms to add up over the tally in the same pass.
+    ``sums`` are further terms to add up over the tally in the same pass, and ``counters`` further columns of the
+    outcomes. These are scanned twice, so store them first if they are costly to compute.
     """
-    order, sums = by_falling_score(group), sums or {}
+    order, sums = by_falling_score(group), {**(sums or {}), **dict(zip(counters, counters))}
     # A negative is beaten by the positives ahead of it in its own slice and by all those of earlier slices.
     # Pairs are counted in doubles, as their number can exceed a bigint.
     ahead = F.sum("pos").over(so_far(order.within_slice)) - F.col("pos") / 2
     terms = {"pos": "pos", "neg": "neg", "wins": F.expr("neg * ahead"), **sums}
     return (
-        order.cut(tallied)
+        order.cut(tally(outcomes, group, counters), like=outcomes)
         .withColumn("ahead", ahead)
         .groupBy(SLICE, *group)
         .agg(*[F.sum(term).alias(name) for name, term in terms.items()])
@@ -79,7 +82,7 @@ def area_under_roc(tallied: DataFrame, group: Sequence[str], sums: Terms | None
 
 def quality_at(scored: DataFrame, group: Sequence[str], threshold: float) -> DataFrame:
     """Per group of rows with ``y_true`` and ``y_prob``: the labelled rows ``n``, their rates and ``roc_auc``."""
-    area = area_under_roc(tally(as_outcomes(scored), group), group, confusion_cells(F.col("score") >= threshold))
+    area = area_under_roc(as_outcomes(scored), group, confusion_cells(F.col("score") >= threshold))
     return area.select(*group, F.lit(threshold).alias("threshold"), F.expr("n_pos + n_neg AS n"), *rates(), "roc_auc")
 
 
@@ -93,7 +96,8 @@ class ScoreRanking:
     def __init__(self, scored: DataFrame, group: Sequence[str]):
         self.group = list(group)
         self._order = by_falling_score(group)
-        sliced = self._order.cut(tally(as_outcomes(scored), group)).withColumn("one", F.lit(1))
+        outcomes = as_outcomes(scored)
+        sliced = self._order.cut(tally(outcomes, group), like=outcomes).withColumn("one", F.lit(1))
         self._thresholds = self._order.accumulate(sliced, self._running, self._totals, self._following)
 
     def quality(self, thresholds: Mapping[str, float]) -> DataFrame:

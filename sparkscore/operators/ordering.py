@@ -1,8 +1,8 @@
 """Running totals and neighbours in sorted groups of any size.
 
-A window partitioned by the group sorts the whole group in one task. Here the rows are first cut by
-range into slices of similar size, a large group over many of them. Windows then run inside a slice,
-and what one slice owes the others travels as a single row.
+A window partitioned by the group sorts the whole group in one task. Here bounds fitted on a sample cut the
+rows into slices of similar size, a large group over many of them, and one shuffle sends each slice to a task of
+its own. Windows then run inside a slice, and what one slice owes the others travels as a single row.
 """
 
 from __future__ import annotations
@@ -14,10 +14,15 @@ from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkscore.operators.columns import record
-from sparkscore.runtime import scratch_table
+from sparkscore.runtime import cached, scratch_table, shuffle_partitions
 
 SLICE = "slice_no"
 
+# The setting that keeps small tables from being cut into slices of fewer distinct rows than are worth a task.
+MIN_SLICE_ROWS = "spark.sparkscore.minSliceRows"
+DEFAULT_MIN_SLICE_ROWS = 16_384
+SAMPLES_PER_SLICE = 32
+
 Terms = Mapping[str, Column | str]
 
 
@@ -33,55 +38,80 @@ def whole(window: WindowSpec) -> WindowSpec:
 
 @dataclass(frozen=True)
 class GroupOrder:
-    """An order of rows within groups. Rows that tie share a slice, so tally or break large ties first."""
+    """An ascending order of rows within groups, nulls first.
+
+    Rows that are equal in ``order`` share a slice, so tally or break large ties first. There, ``ties`` orders them.
+    """
 
     group: Sequence[str]
     order: Sequence[Column | str]
+    ties: Sequence[Column | str] = ()
 
     @property
     def within_slice(self) -> WindowSpec:
         """A group's rows in one slice, in order."""
-        return Window.partitionBy(SLICE, *self.group).orderBy(*self.order)
+        return Window.partitionBy(SLICE, *self.group).orderBy(*self.order, *self.ties)
 
     @property
     def across_slices(self) -> WindowSpec:
         """One row from each of a group's slices, in order."""
         return Window.partitionBy(*self.group).orderBy(SLICE)
 
-    def cut(self, rows: DataFrame) -> DataFrame:
-        """Add the slice number. Range bounds are sampled, so a plan must read the result only once."""
-        return rows.repartitionByRange(*self.group, *self.order).withColumn(SLICE, F.spark_partition_id())
+    def cut(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Add the slice number and partition by it. Windows and aggregates by slice need no further shuffle.
+
+        The bounds come from a sample of the distinct sort keys. It is drawn from ``like`` if that has the same
+        keys and is cheaper to scan, such as the rows of which ``rows`` is the tally.
+        """
+        parts = [F.col(part) if isinstance(part, str) else part for part in (*self.group, *self.order)]
+        key = record(**{f"part_{i}": part for i, part in enumerate(parts)})
+        n_slices, bounds = _fit_bounds((rows if like is None else like).select(key.alias("key")))
+        sliced, so_many = rows.withColumn(SLICE, F.lit(0)), F.col(SLICE)
+        for power in reversed(range((n_slices - 1).bit_length())):
+            is_past = F.get(bounds, so_many + (2**power - 1)) <= key
+            sliced = sliced.withColumn(SLICE, so_many + F.when(is_past, 2**power).otherwise(0))
+        return sliced.repartitionById(n_slices, SLICE)
 
     def accumulate(
-        self, sliced: DataFrame, running: Terms, totals: Terms | None = None, following: Terms | None = None
+        self,
+        sliced: DataFrame,
+        running: Terms,
+        totals: Terms | None = None,
+        following: Terms | None = None,
+        preceding: Terms | None = None,
     ) -> DataFrame:
         """Add named columns to the rows of ``cut``, which are sorted and stored once for all readers of the result.
 
-        ``running`` terms are summed up to and including the row, and ``totals`` over its whole group.
-        ``following`` terms, which are never null, come from the group's next row and are null in its last.
+        ``running`` terms are summed up to and including the row, and ``totals`` over its whole group. ``following``
+        and ``preceding`` terms, which are never null, come from the group's next or previous row, if there is one.
         """
-        totals, following, inside = totals or {}, following or {}, self.within_slice
+        totals, following, preceding, inside = totals or {}, following or {}, preceding or {}, self.within_slice
         results = {name: F.sum(term).over(so_far(inside)) for name, term in running.items()}
         results |= {name: F.sum(term).over(whole(inside)) for name, term in totals.items()}
         results |= {name: F.lead(term).over(inside) for name, term in following.items()}
+        results |= {name: F.lag(term).over(inside) for name, term in preceding.items()}
         edges = {f"first_{name}": F.first(term).over(so_far(inside)) for name, term in following.items()}
+        edges |= {f"last_{name}": F.last(term).over(so_far(inside)) for name, term in preceding.items()}
         edges["ends_slice"] = F.isnull(F.lead(F.lit(True)).over(inside))
 
         extent = Observation()
         stored = scratch_table(sliced.withColumns(results | edges).observe(extent, F.max(SLICE).alias("last_slice")))
         if extent.get["last_slice"] != 0:
-            stored = self._carry_over(stored, running, totals, following)
+            stored = self._carry_over(stored, running, totals, following, preceding)
         return stored.select(*sliced.columns, *results)
 
-    def _carry_over(self, stored: DataFrame, running: Terms, totals: Terms, following: Terms) -> DataFrame:
+    def _carry_over(
+        self, stored: DataFrame, running: Terms, totals: Terms, following: Terms, preceding: Terms
+    ) -> DataFrame:
         """Complete the results of the groups that span several slices, from the last row of each slice."""
         across = self.across_slices
         carried = {name: F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1)) for name in running}
         carried |= {name: F.sum(name).over(whole(across)) for name in totals}
         carried |= {name: F.lead(f"first_{name}").over(across) for name in following}
+        carried |= {name: F.lag(f"last_{name}").over(across) for name in preceding}
         finished = {name: F.expr(f"{name} + coalesce(carry.{name}, 0)") for name in running}
         finished |= {name: F.coalesce(f"carry.{name}", name) for name in totals}
-        finished |= {name: F.coalesce(name, f"carry.{name}") for name in following}
+        finished |= {name: F.coalesce(name, f"carry.{name}") for name in (*following, *preceding)}
 
         keyed = stored.withColumn("slice_key", F.struct(SLICE, *self.group))
         n_slices = F.count(F.lit(1)).over(whole(across)).alias("n_slices")
@@ -93,3 +123,22 @@ class GroupOrder:
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its group, from 1, as a bigint."""
         return self.accumulate(self.cut(rows), {name: F.lit(1)}).drop(SLICE)
+
+
+def _fit_bounds(keys: DataFrame) -> tuple[int, Column]:
+    """A number of slices, and the constant array of the ``key`` values at which all but the first begin.
+
+    Keys are sampled by their hash, so a key counts once however many rows have it. A first sample of a fixed share
+    tells how many keys there are, and is then thinned to ``SAMPLES_PER_SLICE`` or a few more for each slice.
+    """
+    spark = keys.sparkSession
+    one_in = max(int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS))) // SAMPLES_PER_SLICE, 1)
+    with cached(keys.where(F.xxhash64("key") % one_in == 0).distinct()) as sample:
+        n_worthwhile = sample.count() // SAMPLES_PER_SLICE
+        n_slices = min(n_worthwhile, shuffle_partitions(spark))
+        if n_slices < 2:
+            return 1, F.array()
+        thinned = sample.where(F.xxhash64("key") % (one_in * (n_worthwhile // n_slices)) == 0)
+        evenly = f"to_json(transform(sequence(1L, {n_slices - 1}), i -> keys[i * size(keys) div {n_slices}]))"
+        (bounds,) = thinned.agg(F.sort_array(F.collect_list("key")).alias("keys")).selectExpr(evenly).first()
+    return n_slices, F.from_json(F.lit(bounds), f"array<{keys.schema['key'].dataType.simpleString()}>")

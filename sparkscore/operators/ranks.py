@@ -34,7 +34,7 @@ class ValueRanks:
         self.columns, self.subsets = list(columns), list(conditions)
         values = stack_present(rows, columns, *[condition.alias(name) for name, condition in conditions.items()])
         tally = values.groupBy("column_no", "value").agg(*[F.count_if(name).alias(name) for name in conditions])
-        running = BY_VALUE.accumulate(BY_VALUE.cut(tally), {f"up_to_{name}": name for name in conditions})
+        running = BY_VALUE.accumulate(BY_VALUE.cut(tally, like=values), {f"up_to_{name}": name for name in conditions})
         ranks = F.struct(*[average_rank(f"up_to_{name}", name).alias(name) for name in conditions])
         self._table = running.select("column_no", "value", "overall", ranks.alias("ranks"))
 

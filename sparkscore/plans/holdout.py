@@ -26,9 +26,9 @@ from sparkscore.operators.curves import (
     as_outcomes,
     confusion_at,
     sweep_thresholds,
-    tally,
 )
 from sparkscore.operators.joins import Lookup
+from sparkscore.runtime import scratch_table
 from sparkscore.sources.tables import read_applicants, read_table
 
 RUN = ("run_id",)
@@ -43,7 +43,7 @@ def threshold_metrics(spark: SparkSession, data_dir: str, threshold: float = OPE
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve of every run and split."""
-    return area_under_roc(tally(_outcomes(spark, data_dir), RUN_AND_SPLIT), RUN_AND_SPLIT)
+    return area_under_roc(_outcomes(spark, data_dir), RUN_AND_SPLIT)
 
 
 def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def label_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "int(score IS NOT NULL AND target = 0) AS neg",
         *[f"int(finding = '{name}') AS {name}" for name in findings],
     )
-    audited = area_under_roc(tally(outcomes, RUN_AND_SPLIT, findings), RUN_AND_SPLIT, {name: name for name in findings})
+    audited = area_under_roc(scratch_table(outcomes), RUN_AND_SPLIT, counters=findings)
     return audited.select(*RUN_AND_SPLIT, *findings, F.col("roc_auc").alias("current_roc_auc"))
 
 

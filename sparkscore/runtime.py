@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 from urllib.parse import urlsplit
@@ -40,6 +41,8 @@ SESSION_DEFAULTS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings. Every job also runs on a session made elsewhere."""
@@ -70,6 +73,8 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    if _scoped_folders.get() is not None:
+        return scratch_table(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -77,14 +82,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, for results of which each reader needs only some rows or columns.
 
-    The table gets a new folder, which lasts as long as the application.
+    The table gets a new folder, which lasts as long as the application or the enclosing ``scratch_scope``.
     """
     path = fresh_folder(rows.sparkSession, "scratch")
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    files.remove_at_exit(rows.sparkSession, path)
+    if (scoped := _scoped_folders.get()) is None:
+        files.remove_at_exit(rows.sparkSession, path)
+    else:
+        scoped.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints and scratch tables that the block makes when it ends, as a long-lived stream must."""
+    made: list[str] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            files.remove_now(spark, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions read them. Lost blocks are recomputed from lineage."""
@@ -113,7 +134,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
@@ -123,15 +144,15 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
-    """A few rows of Python values as an Arrow table with the given Spark DDL schema."""
-    fields = arrow_schema(schema)
+def arrow_table(rows: Iterable[Sequence], schema: str | pa.Schema) -> pa.Table:
+    """A few rows of Python values as an Arrow table. Tasks cannot parse Spark DDL, and need its ``arrow_schema``."""
+    fields = schema if isinstance(schema, pa.Schema) else to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Fitted parameters or other rows of a fixed, small number as a DataFrame."""
-    return spark.createDataFrame(arrow_table(rows, schema))
+    return spark.createDataFrame(arrow_table(rows, arrow_schema(schema)))
 
 
 def fetch(summary: DataFrame) -> list[tuple]:

@@ -33,10 +33,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """How many segments the absolute form of ``path`` has."""
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI that libraries other than Hadoop understand too."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).depth()
+    return system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
 def extent(spark: SparkSession, path: str) -> tuple[int, int]:
@@ -52,6 +52,12 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove_now(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this application has made for itself."""
+    system, location = _locate(spark, own_folder)
+    system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from sparkscore.operators.joins import BROADCAST_LIMIT
+from sparkscore.operators.ordering import MIN_SLICE_ROWS
 from sparkscore.runtime import get_session
 from tests import awkward_tables
 from tests.helpers import settings
@@ -23,6 +24,7 @@ CLUSTER_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     BROADCAST_LIMIT: "-1",
+    MIN_SLICE_ROWS: "1",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
 
@@ -33,12 +35,6 @@ def pytest_addoption(parser):
         default="sf0.01,awkward",
         help="what every job is checked on: folders of TEST_DATA_DIR, 'awkward' (hand-made rows) and 'empty'",
     )
-    parser.addoption("--slow", action="store_true", help="also train every standard configuration to its end")
-
-
-def pytest_runtest_setup(item):
-    if item.get_closest_marker("slow") and not item.config.getoption("slow"):
-        pytest.skip("full-length training runs only with --slow")
 
 
 def pytest_generate_tests(metafunc):

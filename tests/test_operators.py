@@ -65,15 +65,16 @@ def test_split_finds_the_exact_cutoff_after_many_refinements(spark, monkeypatch)
 def test_a_hot_group_is_spread_and_its_totals_cross_the_slices(spark, rng, like_a_cluster):
     groups = rng.choice(["hot", "hot", "hot", "a", "b", None], 4000)
     frame = pd.DataFrame({"g": groups, "at": rng.permutation(4000), "n": rng.integers(1, 9, 4000)})
-    order = GroupOrder(["g"], [F.desc("at")])
+    order = GroupOrder(["g"], [-F.col("at")])
     sliced = order.cut(spark.createDataFrame(pa.Table.from_pandas(frame)))
-    result = order.accumulate(sliced, {"running": "n"}, {"total": "n"}, {"next": "n"})
+    result = order.accumulate(sliced, {"running": "n"}, {"total": "n"}, {"next": "n"}, {"previous": "n"})
 
     ordered = frame.sort_values("at", ascending=False)
     by_group = ordered.groupby("g", dropna=False).n
-    expected = ordered.assign(running=by_group.cumsum(), total=by_group.transform("sum"), next=by_group.shift(-1))
+    expected = ordered.assign(running=by_group.cumsum(), total=by_group.transform("sum"))
+    expected = expected.assign(next=by_group.shift(-1), previous=by_group.shift(1))
     assert_same_rows(result.drop(SLICE), expected)
-    assert max(row["count"] for row in result.groupBy(SLICE).count().collect()) < 1000
+    assert max(row["count"] for row in result.groupBy(SLICE).count().collect()) < 800
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -165,3 +166,23 @@ def test_replays_over_many_pages_agree_with_the_rules_that_steer_training(spark,
     assert tuple(long)[2:] == (early_stop.best_epoch, early_stop.best_loss, stop_step, 40, 39 - steps.index(stop_step))
     assert tuple(short) == ("short", 15, 1, 0.5, None, 1, 0)
     assert [row.lr for row in replay_plateau(losses, params, block_bits=3).orderBy("step").collect()] == rates
+
+
+# The validation losses of a recorded run of the production configuration, to four decimals, and for how many
+# epochs it then had each of the rates 0.1, 0.05, 0.025 and so on.
+RECORDED_LOSSES = """
+16.4358 46.6077 2.1293 618.3454 63.6239 48.3305 24.0090 2.4554 9.7311 2.3130 1.1104 7.0614 1.7789 2.0943
+1.6632 1.0316 1.0362 1.3795 1.1514 1.1563 1.8214 1.1271 1.2499 1.4743 0.9847 0.9816 1.2253 1.1070
+1.0763 1.0732 1.0045 1.3113 1.0759 1.1072 1.1653 1.0933 1.0418 1.1263 1.0073 1.0436 1.0212
+"""
+RECORDED_EPOCHS_PER_RATE = (5, 3, 5, 5, 3, 7, 3, 3, 3, 3, 1)
+
+
+def test_replays_reproduce_a_recorded_run(spark):
+    points = [("run", step, float(loss)) for step, loss in enumerate(RECORDED_LOSSES.split(), 1)]
+    losses = local_table(spark, points, "run_id string, step int, val_loss double")
+    params = local_table(spark, [("run", "learning_rate", "0.1")], TABLE_SCHEMAS["run_params"])
+    stop = replay_early_stop(losses, params).first()
+    assert (stop.best_step, stop.best_loss, stop.stop_step) == (26, 0.9816, 41)
+    rates = [0.1 / 2**halvings for halvings, n_epochs in enumerate(RECORDED_EPOCHS_PER_RATE) for _ in range(n_epochs)]
+    assert [row.lr for row in replay_plateau(losses, params).orderBy("step").collect()] == rates
