@@ -15,17 +15,19 @@ from sparkscore.model.network import LayerShape, Network
 from sparkscore.operators.cleaning import Cleaning
 from sparkscore.operators.columns import as_matrix
 from sparkscore.operators.preprocessing import Preprocessing
+from sparkscore.schema import FEATURES
 from sparkscore.sources import files
 
 
 def network_logit(network: Network, inputs: Sequence[Column]) -> Column:
-    """The network's output for prepared inputs, computed on Arrow batches."""
+    """The network's output for prepared inputs, computed on Arrow batches. Its weights travel as a broadcast."""
     if len(inputs) != network.input_width:
         raise ValueError(f"the network takes {network.input_width} inputs, but there are {len(inputs)} features")
+    shapes, values = network.shapes, SparkSession.active().sparkContext.broadcast(network.values)
 
     @F.arrow_udf("double")
     def logit(*columns: pa.Array) -> pa.Array:
-        return pa.array(network.logits(as_matrix(columns).T), pa.float64())
+        return pa.array(Network(shapes, values.value).logits(as_matrix(columns).T), pa.float64())
 
     return logit(*inputs)
 
@@ -35,7 +37,7 @@ class Scorer:
     """All that is fixed before scoring: the network, its preparation and the decision threshold.
 
     With ``cleaning``, features are capped and filled as in training. Without, it follows the service's
-    shortcut and takes a missing feature for 0.
+    shortcut and takes 0 for a missing value and for an input that requests do not have.
     """
 
     network: Network
@@ -48,7 +50,7 @@ class Scorer:
         """The logit of a row whose feature columns are finite or null."""
         names = self.preprocessing.features
         if self.cleaning is None:
-            values = {name: or_default(name, 0.0) for name in names}
+            values = {name: or_default(name, 0.0) if name in FEATURES else F.lit(0.0) for name in names}
         else:
             values = {name: self.cleaning.clean(name, F.col(name)) for name in names}
         return network_logit(self.network, self.preprocessing.inputs(values))

@@ -115,7 +115,7 @@ def with_synthetic_sex(applicants: DataFrame, dataset: str) -> DataFrame:
     return applicants.withColumn("sex", sex).withColumn("sex_num", encode_sex(F.col("sex")))
 
 
-def clean_table(applicants: DataFrame, cleaning: Cleaning, dataset: str) -> DataFrame:
+def clean_table(applicants: DataFrame, cleaning: Cleaning, dataset: str, keep_extra: bool = False) -> DataFrame:
     """The ``train`` or ``test`` applicants with clean measures, all doubles, and the synthetic sex."""
-    known = [name for name in ("row_id", "target", *MEASURES) if name in applicants.columns]
-    return with_synthetic_sex(as_doubles(cleaning.apply(applicants.select(*known)), MEASURES), dataset)
+    known = applicants.select(*[name for name in ("row_id", "target", *MEASURES) if name in applicants.columns])
+    return with_synthetic_sex(as_doubles(cleaning.apply(applicants if keep_extra else known), MEASURES), dataset)

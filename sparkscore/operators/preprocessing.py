@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sparkscore.functions.numeric import clip, log1p_positive, or_default
 from sparkscore.operators.columns import pick, stack_values
 from sparkscore.operators.quantiles import exact_percentiles
-from sparkscore.operators.splitting import VALID_SHARE
+from sparkscore.operators.splitting import Holdout
 from sparkscore.runtime import local_table
 from sparkscore.schema import FEATURES, LATE_COUNTS
 
@@ -25,8 +25,6 @@ LOGGED = ("util", "debt_ratio", "income")
 WINSORISED = (*LOGGED, *LATE_COUNTS)
 WINSOR_FRACTIONS = (0.01, 0.99)
 
-DEFAULT_SEED = 42
-
 
 class FeatureRule(NamedTuple):
     """How one feature is prepared. The defaults leave it as it is; nulls always stay null."""
@@ -71,10 +69,14 @@ class Preprocessing:
         return ", ".join(step for step, in_use in steps.items() if in_use)
 
     def of(self, features: Iterable[str]) -> Preprocessing:
-        """The rules of these features, in this order."""
+        """The rules of these features, in this order. It is a ``KeyError`` if one has none."""
         by_name = {rule.feature: rule for rule in self.rules}
         return Preprocessing(tuple(by_name[name] for name in features))
 
+    def aligned_to(self, inputs: Sequence[str]) -> Preprocessing:
+        """Like ``of``, but an input without a rule stays as it is."""
+        return Preprocessing(Preprocessing.identity(inputs).rules + self.rules).of(inputs)
+
     def settled(self) -> Preprocessing:
         """The same rules with means and scales cut to seven significant digits of the scale.
 
@@ -103,15 +105,15 @@ class Preprocessing:
         schema = "feature string, feature_no int, p1 double, p99 double, is_logged boolean, mean double, scale double"
         return local_table(spark, rows, schema)
 
-    def to_document(self, seed: int = DEFAULT_SEED, valid_share: float = VALID_SHARE) -> dict:
+    def to_document(self, holdout: Holdout = Holdout()) -> dict:
         """The preprocessing metadata that is kept beside a model, in a form for JSON."""
         clipped = [rule for rule in self.rules if (rule.p1, rule.p99) != (None, None)]
         return {
             "winsor_caps": {rule.feature: {"p1": rule.p1, "p99": rule.p99} for rule in clipped},
             "log_cols": [rule.feature for rule in self.rules if rule.is_logged],
             "features": self.features,
-            "random_state": seed,
-            "test_size": valid_share,
+            "random_state": holdout.seed,
+            "test_size": holdout.share,
             "scaler": {rule.feature: {"mean": rule.mean, "scale": rule.scale} for rule in self.rules},
         }
 

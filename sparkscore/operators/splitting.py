@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from fractions import Fraction
 from itertools import groupby
 from typing import NamedTuple
 
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from sparkscore.functions.hashing import seeded_digest, seeded_draw
 from sparkscore.runtime import fetch
 
+DEFAULT_SEED = 42
 VALID_SHARE = 0.2
 SPLIT_SALT = "split"
 
@@ -24,6 +24,24 @@ FIRST_DIGITS, MORE_DIGITS = 2, 4
 FEW_ROWS = 65_536
 
 
+class Holdout(NamedTuple):
+    """The two settings from which a stratified split can be rebuilt."""
+
+    seed: int = DEFAULT_SEED
+    share: float = VALID_SHARE
+
+    @classmethod
+    def of(cls, settings: Mapping) -> Holdout:
+        """From ``random_state`` and ``test_size``; an absent or null one takes its default."""
+        given = {"seed": settings.get("random_state"), "share": settings.get("test_size")}
+        return cls(**{name: value for name, value in given.items() if value is not None})
+
+    @property
+    def salt(self) -> str:
+        """What follows the row id in the digest that orders a class."""
+        return SPLIT_SALT if self.seed == DEFAULT_SEED else f"{SPLIT_SALT}:{self.seed}"
+
+
 @dataclass(frozen=True)
 class StratifiedSplit:
     """A split with exact class quotas, reduced to the last ``(digest, row_id)`` that each class sends to validation.
@@ -56,7 +74,7 @@ class _Search(NamedTuple):
 
 def valid_quota(n_rows: int, share: float = VALID_SHARE) -> int:
     """How many of a class's rows go to validation: the nearest whole number, a half counting up."""
-    return math.floor(Fraction(str(share)) * n_rows + Fraction(1, 2))
+    return math.floor(share * n_rows + 0.5)
 
 
 def fit_split(rows: DataFrame, share: float = VALID_SHARE, salt: str = SPLIT_SALT) -> StratifiedSplit:

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkscore.model.scorer import Scorer
+from sparkscore.functions.decisions import DEFAULT_THRESHOLD
+from sparkscore.model.scorer import Scorer, network_logit
 from sparkscore.operators.cleaning import Cleaning, clean_table, fit_cleaning
-from sparkscore.operators.preprocessing import Preprocessing, fit_scaler
-from sparkscore.operators.splitting import fit_split
+from sparkscore.operators.curves import ScoreRanking
+from sparkscore.operators.preprocessing import Preprocessing, fit_scaler, fit_scalers
+from sparkscore.operators.splitting import Holdout, fit_split
 from sparkscore.runtime import concurrently
 from sparkscore.schema import FEATURES, MEASURES, SPLITS, require_columns
 from sparkscore.sources import files
@@ -33,6 +36,19 @@ class Applicants:
     data_dir: str
     cleaning: Cleaning
     labelled: DataFrame
+    holdout: Holdout = Holdout()
+
+    def split_by(self, holdout: Holdout) -> Applicants:
+        """The same clean applicants with the split of another seed or share."""
+        if holdout == self.holdout:
+            return self
+        split = fit_split(self.labelled, holdout.share, holdout.salt)
+        return replace(self, labelled=split.apply(self.labelled), holdout=holdout)
+
+    def logits(self, models: Sequence[Bundle]) -> list[Column]:
+        """Each model's logit of a clean applicant. All their scalers are refitted in one scan of the train split."""
+        fitted = fit_scalers(self.train, [model.unscaled() for model in models])
+        return [network_logit(model.network, preprocessing.inputs()) for model, preprocessing in zip(models, fitted)]
 
     @property
     def train(self) -> DataFrame:
@@ -80,6 +96,12 @@ def load_applicants_and_bundle(
     return applicants, model
 
 
+def best_threshold(ranking: ScoreRanking) -> float:
+    """The threshold with the best F1 in the ranking's split ``valid``; 0.5 if that has no rows."""
+    found = ranking.best_f1().where("split = 'valid'").select("threshold").collect()
+    return found[0].threshold if found else DEFAULT_THRESHOLD
+
+
 def write_scaled_splits(applicants: Applicants, scaler: Preprocessing, out: Outputs) -> dict[str, DataFrame]:
     """Write ``scaler`` and the tables ``<split>_features`` and ``<split>_labels``, and return these by name."""
     scaled = scaler.apply(applicants.labelled)
@@ -120,12 +142,22 @@ def service_scaler(spark: SparkSession, data_dir: str, scaler_file: str | None =
 
 
 def service_scorer(
-    spark: SparkSession, data_dir: str, bundle: str, models_dir: str | None = None, scaler_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    bundle: str,
+    models_dir: str | None = None,
+    scaler_file: str | None = None,
+    service_columns: bool = False,
 ) -> Scorer:
-    """A bundle with the service's own preparation: zeros for gaps and plain standardisation."""
+    """A bundle with the service's own preparation: zeros for gaps and plain standardisation.
+
+    Inputs are aligned to the features that the network was trained on or, with ``service_columns``, to the
+    column list that was saved for the service.
+    """
     (scaler, _), model = concurrently(
         spark,
         lambda: service_scaler(spark, data_dir, scaler_file),
         lambda: load_bundle(spark, models_dir or data_dir, bundle),
     )
-    return Scorer(model.network, scaler.of(model.features), model.threshold, model.run_id)
+    inputs = model.input_names if service_columns else model.features
+    return Scorer(model.network, scaler.aligned_to(inputs), model.threshold, model.run_id)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkscore.operators.cleaning import clean_table, fit_cleaning, summarise_cleaning
-from sparkscore.operators.preprocessing import DEFAULT_SEED, fit_preprocessing, fit_scaler
-from sparkscore.operators.splitting import fit_split, stable_split, valid_quota
+from sparkscore.operators.preprocessing import fit_preprocessing, fit_scaler
+from sparkscore.operators.splitting import DEFAULT_SEED, fit_split, stable_split, valid_quota
 from sparkscore.plans.fitted import (
     IN_SERVICE,
     load_applicants,
@@ -18,28 +18,31 @@ from sparkscore.plans.fitted import (
     write_scaled_splits,
 )
 from sparkscore.runtime import concurrently, fetch, local_table
-from sparkscore.schema import DATASETS, FEATURES
+from sparkscore.schema import DATASETS, FEATURES, MEASURES
 from sparkscore.sources.outputs import Outputs
 from sparkscore.sources.tables import find_applicants, read_applicants
 
+CLEAN_COLUMNS = ("row_id", "target", *MEASURES, "sex", "sex_num")
+
 
 def clean_applicants(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_csv: bool = False) -> DataFrame:
     """Add the synthetic sex, cap extreme values, and fill gaps in both tables with the training medians.
 
     The inputs may be Parquet or CSV; the rule of a column that an input lacks is skipped. Writes
-    ``train_clean`` and ``test_clean`` (as CSV with a header if ``as_csv``) and ``cleaning_summary``.
+    ``train_clean`` and ``test_clean`` (as CSV with a header if ``as_csv``), which keep any extra columns, and
+    ``cleaning_summary``.
     """
     out = Outputs.of(spark, out_dir, "clean_applicants")
     raw = {dataset: read_applicants(spark, data_dir, dataset) for dataset in DATASETS}
     cleaning = fit_cleaning(raw["train"])
 
     def write(dataset: str) -> DataFrame:
-        clean = clean_table(raw[dataset], cleaning, dataset)
+        clean = clean_table(raw[dataset], cleaning, dataset, keep_extra=True)
         if as_csv:
             out.csv(f"{dataset}_clean", clean)
         else:
             clean = out.table(f"{dataset}_clean", clean)
-        return clean.select(F.lit(dataset).alias("dataset"), "*")
+        return clean.select(F.lit(dataset).alias("dataset"), *[name for name in CLEAN_COLUMNS if name in clean.columns])
 
     train, test = concurrently(spark, *[partial(write, dataset) for dataset in DATASETS])
     locations = {
@@ -75,10 +78,12 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label distribution of every split and the weight that training would give to positives.
 
     The split's quotas are exact, so its two sides follow from the class sizes without assigning any row.
+    A table without a ``target`` column is wholly unlabelled.
     """
 
     def count_labels(dataset: str) -> list[int]:
-        counts = dict(fetch(read_applicants(spark, data_dir, dataset).groupBy("target").count()))
+        rows = read_applicants(spark, data_dir, dataset)
+        counts = dict(fetch(rows.groupBy("target").count())) if "target" in rows.columns else {None: rows.count()}
         return [counts.get(label, 0) for label in (0, 1, None)]
 
     everyone, test = concurrently(spark, *[partial(count_labels, dataset) for dataset in DATASETS])

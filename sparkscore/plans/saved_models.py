@@ -1,25 +1,27 @@
-"""Jobs that inspect, evaluate and compare saved models."""
+"""Jobs that inspect, evaluate and compare saved models. ``bundle`` is a bundle's name or the id of its run."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache, partial, reduce
+from itertools import groupby
+from operator import attrgetter
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkscore.functions.decisions import DEFAULT_THRESHOLD, decide
 from sparkscore.functions.metrics import confusion_cells, rates, weighted_loss
 from sparkscore.functions.numeric import or_default, sigmoid
 from sparkscore.functions.text import csv_field
-from sparkscore.model.scorer import network_logit
 from sparkscore.operators.columns import record
-from sparkscore.operators.curves import ScoreCurves, ScoreRanking, area_under_roc, as_outcomes, quality_at, tally
-from sparkscore.operators.preprocessing import fit_scalers
-from sparkscore.plans.fitted import IN_SERVICE, Applicants, load_applicants, load_applicants_and_bundle
-from sparkscore.runtime import concurrently, scratch_table
+from sparkscore.operators.curves import ScoreCurves, ScoreRanking, area_under_roc, as_outcomes, quality_at
+from sparkscore.operators.joins import Lookup
+from sparkscore.operators.splitting import Holdout
+from sparkscore.plans.fitted import IN_SERVICE, Applicants, best_threshold, load_applicants, load_applicants_and_bundle
+from sparkscore.runtime import checkpoint, concurrently, scratch_table
 from sparkscore.sources import bundles, files
 from sparkscore.sources.bundles import Bundle
 from sparkscore.sources.outputs import Outputs
@@ -30,6 +32,8 @@ log = logging.getLogger(__name__)
 # Stands for a missing label in a test table that has some.
 NO_LABEL = -1
 
+PREDICTION_SCHEMA = "split string, row_id bigint, y_true int, y_prob double, y_pred int"
+
 
 def preprocess_meta_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's preprocessing document as a table of per-feature parameters."""
@@ -74,7 +78,7 @@ def evaluate_validation(
     applicants, model = load_applicants_and_bundle(spark, data_dir, bundle, models_dir)
     scored = scratch_table(_predictor(applicants, model)(applicants.valid))
     ranking = ScoreCurves(scored, ["split"])
-    best = _best_threshold(ranking)
+    best = best_threshold(ranking)
 
     predictions = scored.select(
         "row_id",
@@ -107,11 +111,13 @@ def export_predictions(
     prefix: str = "export",
     threshold: float = DEFAULT_THRESHOLD,
     models_dir: str | None = None,
+    as_csv: bool = False,
 ) -> DataFrame:
     """Score the validation split and, if there is one, the test table with a saved model.
 
-    Writes ``<prefix>_<split>_predictions``, ``<prefix>_<split>_metrics`` for each split with labels, and
-    ``<prefix>_columns_used``. In a partly labelled test table a missing label is exported as -1.
+    Writes ``<prefix>_<split>_predictions`` (as CSV with a header if ``as_csv``), ``<prefix>_<split>_metrics`` for
+    each split with labels, and ``<prefix>_columns_used``. Those of an earlier export that this one does not have are
+    emptied. In a partly labelled test table a missing label is exported as -1.
     """
     out = Outputs.of(spark, out_dir, "export_predictions")
     applicants, model = load_applicants_and_bundle(spark, data_dir, bundle, models_dir)
@@ -122,12 +128,18 @@ def export_predictions(
         if split == "test" and not rows.where("target IS NOT NULL").isEmpty():
             rows = rows.withColumn("target", or_default("target", NO_LABEL))
         predictions = predict(rows).withColumn("y_pred", decide("y_prob", threshold))
-        stored = out.table(f"{prefix}_{split}_predictions", predictions)
+        name = f"{prefix}_{split}_predictions"
+        out.retire_table(name, PREDICTION_SCHEMA, ["parquet" if as_csv else "csv"])
+        stored = out.csv(name, predictions) if as_csv else out.table(name, predictions)
         for row in quality_at(stored, ["split"], threshold).collect():
             out.json(f"{prefix}_{split}_metrics", {**row.asDict(), "run_id": model.run_id})
         return stored
 
-    splits = ("valid", "test") if applicants.has_test() else ("valid",)
+    splits = ["valid", "test"]
+    for split in splits:
+        out.retire_json(f"{prefix}_{split}_metrics")
+    if not applicants.has_test():
+        out.retire_table(f"{prefix}_{splits.pop()}_predictions", PREDICTION_SCHEMA)
     valid, *test = concurrently(spark, *[partial(export, split) for split in splits])
     out.json(f"{prefix}_columns_used", {"features": model.features})
     return valid.unionByName(*test) if test else valid
@@ -139,37 +151,35 @@ def export_metrics(
     """A saved model's published metrics on labelled rows: validation at 0.5 and at the best F1, and test at 0.5."""
     applicants, model = load_applicants_and_bundle(spark, data_dir, bundle, models_dir)
     held_out = applicants.valid.unionByName(applicants.test()) if applicants.has_test() else applicants.valid
-    ranking = ScoreRanking(_predictor(applicants, model)(held_out), ["split"])
-    quality = ranking.quality({"thr_0_5": DEFAULT_THRESHOLD, "thr_best_f1": _best_threshold(ranking)})
+    ranking = ScoreRanking(scratch_table(_predictor(applicants, model)(held_out)), ["split"])
+    quality = ranking.quality({"thr_0_5": DEFAULT_THRESHOLD, "thr_best_f1": best_threshold(ranking)})
     return quality.where("split = 'valid' OR setting = 'thr_0_5'")
 
 
 def network_logits(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
-    """Run every usable saved network over the test applicants, all in one scan.
+    """Run every usable saved network over the test applicants, many of them in each scan.
 
     Writes ``unusable_bundles`` with the reason for each bundle that was left out.
     """
-    applicants, usable, problems = _load_all(spark, data_dir, models_dir)
+    applicants, problems = load_applicants(spark, data_dir), {}
+    groups = _usable(bundles.bundle_groups(spark, models_dir or data_dir), problems)
+    logits = _union(_stacked_logits(applicants.test(), applicants, models, "row_id") for models in groups)
     Outputs.of(spark, out_dir, "network_logits").json("unusable_bundles", problems)
-    logits = _stacked_logits(applicants.test(), usable, _logits(applicants, usable), "row_id")
     return logits.select("bundle", "row_id", "logit", sigmoid(F.col("logit")).alias("y_prob"))
 
 
 def evaluate_checkpoints(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Weighted loss and classification metrics of every usable saved network on the train and validation splits."""
-    applicants, usable, _ = _load_all(spark, data_dir, models_dir)
-    logits, (pos_weight,) = concurrently(
-        spark,
-        lambda: _logits(applicants, usable),
-        applicants.train.selectExpr("count_if(target = 0) / greatest(count_if(target = 1), 1)").first,
-    )
-    scored = _stacked_logits(applicants.for_scoring(), usable, logits, "split", "target")
-    outcomes = as_outcomes(scored, score="logit", label="target")
+    applicants = load_applicants(spark, data_dir)
+    (pos_weight,) = applicants.train.selectExpr("count_if(target = 0) / greatest(count_if(target = 1), 1)").first()
+    rows, groups = applicants.for_scoring(), _usable(bundles.bundle_groups(spark, models_dir or data_dir), {})
+    scored = _union(_stacked_logits(rows, applicants, models, "split", "target") for models in groups)
+    outcomes = as_outcomes(scratch_table(scored), score="logit", label="target")
     logit, group = F.col("score"), ["bundle", "split"]
     sums = {"loss": weighted_loss(logit, pos_weight), **confusion_cells(sigmoid(logit) >= DEFAULT_THRESHOLD)}
-    return area_under_roc(tally(outcomes, group), group, sums).select(
+    return area_under_roc(outcomes, group, sums).select(
         *group,
         F.expr("n_pos + n_neg AS n"),
         F.lit(pos_weight).alias("pos_weight"),
@@ -179,27 +189,70 @@ def evaluate_checkpoints(spark: SparkSession, data_dir: str, models_dir: str | N
     )
 
 
+def evaluate_own_split(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_id: str | None = None,
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Judge every saved model, or those of one run, on the validation split that its stored seed and share give.
+
+    The scaler is refitted on that split's train side. Writes ``own_split_predictions``, ``own_split_metrics/<bundle>``
+    and ``unusable_bundles``. An unusable bundle keeps its applicants, without probabilities.
+    """
+    out, folder = Outputs.of(spark, out_dir, "evaluate_own_split"), models_dir or data_dir
+    groups = [bundles.bundles_of_run(spark, folder, run_id)] if run_id else bundles.bundle_groups(spark, folder)
+    split_by, problems = cache(load_applicants(spark, data_dir).split_by), {}
+
+    def predictions(holdout: Holdout, models: Sequence[Bundle]) -> DataFrame:
+        problems.update((model.name, model.problem) for model in models if model.problem)
+        return _stacked_logits(split_by(holdout).valid, split_by(holdout), models, "row_id", "target").select(
+            "bundle",
+            "row_id",
+            F.lit(holdout.seed).alias("random_state"),
+            F.lit(holdout.share).alias("test_size"),
+            F.col("target").alias("y_true"),
+            sigmoid(F.col("logit")).alias("y_prob"),
+        )
+
+    holdout_of = attrgetter("holdout")
+    parts = [
+        predictions(holdout, list(alike))
+        for models in groups
+        for holdout, alike in groupby(sorted(models, key=holdout_of), holdout_of)
+    ]
+    decided = _union(parts or [predictions(Holdout(), [])]).withColumn("y_pred", decide("y_prob", DEFAULT_THRESHOLD))
+    stored = out.table("own_split_predictions", decided)
+    quality = checkpoint(quality_at(stored.where("y_prob IS NOT NULL"), ["bundle"], DEFAULT_THRESHOLD))
+    for row in quality.toLocalIterator():
+        out.json(f"own_split_metrics/{quote(row.bundle, safe='')}", row.asDict())
+    out.json("unusable_bundles", problems)
+    return Lookup(quality.select("bundle", "roc_auc"), ["bundle"]).join_to(stored, "left", salt_by="row_id")
+
+
 def champion_challenger(
     spark: SparkSession, data_dir: str, champion: str = IN_SERVICE, models_dir: str | None = None
 ) -> DataFrame:
     """How decisions on the test applicants would change if another saved model replaced the one in service.
 
-    Every model decides at its own threshold. All score the same row side by side, so nothing is joined.
+    Every model decides at its own threshold. Challengers score a row beside the champion, so nothing is joined.
     """
-    applicants, usable, _ = _load_all(spark, data_dir, models_dir)
-    names = [model.name for model in usable]
-    if champion not in names:
-        raise LookupError(f"there is no usable model bundle {champion!r}")
-    verdicts = [
-        record(bundle=F.lit(model.name), threshold=F.lit(model.threshold), y_prob=sigmoid(logit))
-        for model, logit in zip(usable, _logits(applicants, usable))
-    ]
-    scored = applicants.test().select(F.array(*verdicts).alias("verdicts"))
-    pairs = scored.select(F.get("verdicts", names.index(champion)).alias("champion"), F.inline_outer("verdicts"))
-
+    applicants, in_service = load_applicants_and_bundle(spark, data_dir, champion, models_dir)
+
+    def beside_champion(challengers: Sequence[Bundle]) -> DataFrame:
+        models = [in_service, *[model for model in challengers if model.name != in_service.name]]
+        verdicts = [
+            record(bundle=F.lit(model.name), threshold=F.lit(model.threshold), y_prob=sigmoid(logit))
+            for model, logit in zip(models, applicants.logits(models))
+        ]
+        scored = applicants.test().select(F.array(*verdicts).alias("verdicts"))
+        return scored.select(F.get("verdicts", 0).alias("champion"), F.inline_outer("verdicts"))
+
+    pairs = _union(map(beside_champion, _usable(bundles.bundle_groups(spark, models_dir or data_dir), {})))
     by_champion, by_other = F.expr("champion.y_prob >= champion.threshold"), F.expr("y_prob >= threshold")
     return (
-        pairs.where(F.col("bundle") != champion)
+        pairs.where(F.col("bundle") != in_service.name)
         .groupBy("bundle", "threshold")
         .agg(
             F.count_if(by_champion & by_other).alias("n_both"),
@@ -211,35 +264,28 @@ def champion_challenger(
     )
 
 
-def _load_all(
-    spark: SparkSession, data_dir: str, models_dir: str | None
-) -> tuple[Applicants, list[Bundle], dict[str, str]]:
-    """The applicants, the usable bundles, and what is wrong with each of the others."""
-    applicants, found = concurrently(
-        spark, lambda: load_applicants(spark, data_dir), lambda: bundles.load_bundles(spark, models_dir or data_dir)
-    )
-    problems = {model.name: model.problem for model in found if model.problem}
-    for name, problem in problems.items():
-        log.warning("bundle %r is left out: %s", name, problem)
-    return applicants, [model for model in found if not model.problem], problems
+def _usable(groups: Iterable[Sequence[Bundle]], problems: dict[str, str]) -> Iterator[list[Bundle]]:
+    """The usable bundles of each group. What is wrong with the others is logged and noted in ``problems``."""
+    for models in groups:
+        for model in models:
+            if model.problem:
+                log.warning("bundle %r is left out: %s", model.name, model.problem)
+                problems[model.name] = model.problem
+        yield [model for model in models if not model.problem]
 
 
-def _logits(applicants: Applicants, models: Sequence[Bundle]) -> list[Column]:
-    """Each model's logit of a clean applicant. All their scalers are refitted in one scan."""
-    fitted = fit_scalers(applicants.train, [model.unscaled() for model in models])
-    return [network_logit(model.network, preprocessing.inputs()) for model, preprocessing in zip(models, fitted)]
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
 
 
-def _stacked_logits(rows: DataFrame, models: Sequence[Bundle], logits: Sequence[Column], *keep: str) -> DataFrame:
-    named = F.array(*[record(bundle=F.lit(model.name), logit=logit) for model, logit in zip(models, logits)])
+def _stacked_logits(rows: DataFrame, applicants: Applicants, models: Sequence[Bundle], *keep: str) -> DataFrame:
+    """One row per model and row, with ``bundle`` and ``logit``, which is null for an unusable model."""
+    usable = [model for model in models if not model.problem]
+    logits = dict(zip([model.name for model in usable], applicants.logits(usable)))
+    named = F.array(*[record(bundle=F.lit(model.name), logit=logits.get(model.name, F.lit(None))) for model in models])
     return rows.select(*keep, F.inline(named.cast("array<struct<bundle: string, logit: double>>")))
 
 
 def _predictor(applicants: Applicants, model: Bundle) -> Callable[[DataFrame], DataFrame]:
-    y_prob = sigmoid(_logits(applicants, [model])[0]).alias("y_prob")
+    y_prob = sigmoid(applicants.logits([model])[0]).alias("y_prob")
     return lambda rows: rows.select("split", "row_id", F.col("target").alias("y_true"), y_prob)
-
-
-def _best_threshold(ranking: ScoreRanking) -> float:
-    found = ranking.best_f1().where("split = 'valid'").select("threshold").collect()
-    return found[0].threshold if found else DEFAULT_THRESHOLD

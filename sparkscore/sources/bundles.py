@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +13,9 @@ from sparkscore.functions.decisions import DEFAULT_THRESHOLD
 from sparkscore.functions.numeric import or_default
 from sparkscore.functions.text import parse_decimal, trim
 from sparkscore.model.network import ACTIVATIONS, Network
-from sparkscore.operators.preprocessing import DEFAULT_SEED, FeatureRule, Preprocessing
-from sparkscore.operators.splitting import VALID_SHARE
+from sparkscore.operators.joins import fits_broadcast
+from sparkscore.operators.preprocessing import FeatureRule, Preprocessing
+from sparkscore.operators.splitting import DEFAULT_SEED, VALID_SHARE, Holdout
 from sparkscore.schema import FEATURES
 from sparkscore.sources.tables import read_table, write_part
 
@@ -23,22 +24,27 @@ META_SCHEMA = (
     "features array<string>, random_state int, test_size double"
 )
 
-# Networks travel to every task, so loading more or larger ones than this is refused.
-MAX_BUNDLES = 64
-MAX_WEIGHTS = 2_000_000
+# More networks than this in one scan would make its generated code too large to compile.
+BUNDLES_PER_SCAN = 16
 
 WHITE_SPACE = " \t\r\n"
 
 
 @dataclass(frozen=True)
 class Bundle:
-    """A loaded bundle. ``meta`` follows ``META_SCHEMA``."""
+    """A loaded bundle. ``meta`` follows ``META_SCHEMA``; ``input_names`` are the columns that the service feeds it."""
 
     name: str
     run_id: str | None
     threshold: float
     meta: Mapping
     network: Network
+    input_names: Sequence[str] = ()
+
+    @property
+    def holdout(self) -> Holdout:
+        """The split that the network was validated on."""
+        return Holdout.of(self.meta)
 
     @property
     def features(self) -> list[str]:
@@ -81,20 +87,20 @@ def _meta() -> Column:
     return F.from_json("meta_json", META_SCHEMA).alias("meta")
 
 
-def settings(bundles: DataFrame) -> DataFrame:
-    """Per bundle its ``run_id``, ``threshold``, the service's ``input_names`` and the network's ``input_width``.
-
-    The names are an object's ``features``, else its ``columns``, or a bare list. Anything that gives no
-    nonempty list of strings stands for the eleven features.
-    """
+def _input_names() -> Column:
+    """An object's ``features``, else its ``columns``, or a bare list; without a list of strings, the eleven features."""
     # The JSON parser ignores what follows a complete value; inside a wrapper, such a remainder is an error.
     wrapper = F.try_parse_json(F.concat(F.lit('{"document":'), "columns_json", F.lit(',"complete":true}')))
     members = [F.try_variant_get(wrapper, f"$.document{path}", "variant") for path in (".features", ".columns", "")]
     listed = F.when(F.try_variant_get(wrapper, "$.complete", "boolean"), F.coalesce(*members))
     names = F.when(F.schema_of_variant(listed) == "ARRAY<STRING>", listed.try_cast("array<string>"))
-    input_names = F.when(~F.exists(names, F.isnull), names).otherwise(F.lit(list(FEATURES)))
+    return F.when(~F.exists(names, F.isnull), names).otherwise(F.lit(list(FEATURES))).alias("input_names")
+
+
+def settings(bundles: DataFrame) -> DataFrame:
+    """Per bundle its ``run_id``, ``threshold``, the service's ``input_names`` and the network's ``input_width``."""
     input_width = F.expr("size(get(get(layers, 0).weights, 0)) AS input_width")
-    return bundles.select("bundle", _run_id(), _threshold(), input_names.alias("input_names"), input_width)
+    return bundles.select("bundle", _run_id(), _threshold(), _input_names(), input_width)
 
 
 def preprocessing_rows(bundles: DataFrame) -> DataFrame:
@@ -112,32 +118,49 @@ def preprocessing_rows(bundles: DataFrame) -> DataFrame:
     )
 
 
-def load_bundles(spark: SparkSession, models_dir: str, name: str | None = None) -> list[Bundle]:
-    """The bundles of a folder's ``model_bundles`` table, or those of one name, in order of name."""
-    bundles = read_table(spark, models_dir, "model_bundles")
-    if name is not None:
-        bundles = bundles.where(F.col("bundle") == name)
-    n_weights = F.expr("aggregate(layers, 0L, (n, layer) -> n + size(flatten(layer.weights)))")
-    too_large = F.raise_error(F.concat("bundle", F.lit(f" has more than {MAX_WEIGHTS} weights")))
-    layers = F.when(n_weights > MAX_WEIGHTS, too_large).otherwise(F.col("layers")).alias("layers")
-    found = bundles.select("bundle", _run_id(), _threshold(), _meta(), layers).limit(MAX_BUNDLES + 1).collect()
-    if len(found) > MAX_BUNDLES:
-        raise ValueError(f"{models_dir} holds more than {MAX_BUNDLES} bundles; load them by name")
+def load_bundles(spark: SparkSession, models_dir: str, names: Sequence[str]) -> list[Bundle]:
+    """Those of the named bundles that a folder's ``model_bundles`` table has, in order of name."""
+    bundles = read_table(spark, models_dir, "model_bundles").where(F.col("bundle").isin(list(names)))
+    found = bundles.select("bundle", _run_id(), _threshold(), _meta(), "layers", _input_names()).collect()
     loaded = [
-        Bundle(bundle, run_id, threshold, meta.asDict(recursive=True) if meta else {}, Network.from_records(records))
-        for bundle, run_id, threshold, meta, records in found
+        Bundle(*texts, meta.asDict(recursive=True) if meta else {}, Network.from_records(layers), input_names)
+        for *texts, meta, layers, input_names in found
     ]
     return sorted(loaded, key=lambda bundle: bundle.name)
 
 
-def load_bundle(spark: SparkSession, models_dir: str, name: str) -> Bundle:
-    """One bundle, which must exist and be usable."""
-    found = load_bundles(spark, models_dir, name)
-    if not found:
-        raise LookupError(f"{models_dir} has no model bundle {name!r}")
-    if found[0].problem:
-        raise ValueError(f"bundle {name!r} cannot be used: {found[0].problem}")
-    return found[0]
+def bundle_groups(spark: SparkSession, models_dir: str) -> Iterator[list[Bundle]]:
+    """All bundles, loaded group by group. A group is one bundle, or as many as fit a broadcast and one scan."""
+    n_bytes = F.expr("aggregate(layers, 0L, (n, layer) -> n + 8L * size(flatten(layer.weights)))")
+    sizes = read_table(spark, models_dir, "model_bundles").select("bundle", n_bytes)
+    names, total = [], 0
+    for name, size in sizes.toLocalIterator():
+        if names and (len(names) == BUNDLES_PER_SCAN or not fits_broadcast(spark, total + size)):
+            yield load_bundles(spark, models_dir, names)
+            names, total = [], 0
+        names.append(name)
+        total += size
+    yield load_bundles(spark, models_dir, names)
+
+
+def bundles_of_run(spark: SparkSession, models_dir: str, run_id: str) -> list[Bundle]:
+    """The bundles that were saved from a run, of which there must be one at least."""
+    named = read_table(spark, models_dir, "model_bundles").where(_run_id() == run_id).select("bundle").collect()
+    if not named:
+        raise LookupError(f"{models_dir} has no model saved from a run {run_id!r}")
+    return load_bundles(spark, models_dir, [row.bundle for row in named])
+
+
+def load_bundle(spark: SparkSession, models_dir: str, name_or_run_id: str) -> Bundle:
+    """The usable bundle of this name or, if none is so named, the first that the run with this id saved."""
+    try:
+        found = load_bundles(spark, models_dir, [name_or_run_id]) or bundles_of_run(spark, models_dir, name_or_run_id)
+    except LookupError:
+        raise LookupError(f"{models_dir} has no model bundle with the name or run id {name_or_run_id!r}") from None
+    chosen = min(found, key=lambda bundle: bundle.problem is not None)
+    if chosen.problem:
+        raise ValueError(f"bundle {chosen.name!r} cannot be used: {chosen.problem}")
+    return chosen
 
 
 def save_bundle(spark: SparkSession, models_dir: str, bundle: Bundle) -> None:

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkscore.runtime import fresh_folder
+from sparkscore.runtime import fresh_folder, local_table
 from sparkscore.sources import files
 from sparkscore.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
+_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 @dataclass(frozen=True)
 class Outputs:
@@ -40,9 +43,11 @@ class Outputs:
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def csv(self, name: str, rows: DataFrame) -> None:
-        """Write a table of any size as CSV files with a header."""
-        rows.write.mode("overwrite").options(header=True, escape='"').csv(self.path(f"{name}.csv"))
+    def csv(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table of any size as CSV files with a header, and return it as stored."""
+        path = self.path(f"{name}.csv")
+        rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+        return self.spark.read.schema(rows.schema).options(**_CSV_OPTIONS).csv(path)
 
     def report(self, name: str, rows: DataFrame, order_by: list) -> None:
         """Write a summary of a fixed, small number of rows as one sorted CSV file."""
@@ -51,3 +56,15 @@ class Outputs:
     def json(self, name: str, document: Any) -> None:
         """Write a JSON document."""
         files.write_json(self.spark, self.path(f"{name}.json"), document)
+
+    def retire_table(self, name: str, schema: str, suffixes: Sequence[str] = ("parquet", "csv")) -> None:
+        """Empty a table that an earlier run wrote and this one does not, so that it cannot pass for a new result."""
+        for suffix in suffixes:
+            if files.exists(self.spark, self.path(f"{name}.{suffix}")):
+                write = self.csv if suffix == "csv" else self.table
+                write(name, local_table(self.spark, [], schema))
+
+    def retire_json(self, name: str) -> None:
+        """Like ``retire_table``, for a JSON document."""
+        if files.exists(self.spark, self.path(f"{name}.json")):
+            self.json(name, {})
