@@ -60,6 +60,23 @@ TABLE_SCHEMAS = {
     "run_params": "run_id string, param string, param_value string",
     "run_metrics": "run_id string, metric string, ts_ms bigint, metric_value double, step int",
     "run_files": "file_path string, file_text string",
+    "releases": (
+        "release_id bigint, bundle string, published_at timestamp, "
+        "scaler array<struct<feature: string, mean: double, scale: double>>"
+    ),
+    "training_configs": (
+        "config_id bigint, run_name string, hidden_layers array<int>, activation string, dropout double, "
+        "batch_norm boolean, optimizer string, learning_rate double, weight_decay double, batch_size int, "
+        "epochs int, early_stopping_patience int, random_state int, test_size double"
+    ),
+}
+
+# What identifies a row in the tables of the run registry, which both training and merges write to.
+REGISTRY_KEYS = {
+    "experiments": ["experiment_id"],
+    "runs": ["run_id"],
+    "run_params": ["run_id", "param"],
+    "run_metrics": ["run_id", "metric", "ts_ms", "metric_value", "step"],
 }
 
 # The raw applicant tables as they are exported. Cleaned and merged copies hold every measure as a double.
