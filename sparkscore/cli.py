@@ -30,6 +30,7 @@ JOB_MODULES = (
     "plans.tracking",
     "plans.registry",
     "plans.histories",
+    "plans.promotion",
     "streaming.requests",
     "streaming.uploads",
     "streaming.releases",

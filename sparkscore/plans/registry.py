@@ -6,22 +6,23 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkscore.functions.numeric import is_finite, or_default
+from sparkscore.functions.numeric import or_default
 from sparkscore.functions.text import parse_boolean, parse_decimal, parse_integer, parse_integer_list
 from sparkscore.operators.columns import record
 from sparkscore.operators.joins import Lookup
 from sparkscore.operators.metric_log import final_values, step_values
 from sparkscore.operators.ordering import GroupOrder
 from sparkscore.plans.holdout import best_f1_threshold
-from sparkscore.runtime import checkpoint, concurrently
+from sparkscore.runtime import checkpoint, concurrently, shuffle_partitions
 from sparkscore.schema import FINISHED, QUALITY_METRICS
 from sparkscore.sources.outputs import Outputs
-from sparkscore.sources.snapshots import SnapshotTable
-from sparkscore.sources.tables import read_table
+from sparkscore.sources.registry import active, finished_with
+from sparkscore.sources.tables import merge_into, read_table
 
 log = logging.getLogger(__name__)
 
@@ -44,21 +45,21 @@ TUNED_PARAMS = tuple(name for name in PARAM_PARSERS if name not in ("epochs", "e
 
 def list_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active experiments with their storage location and how many active runs they hold."""
-    counts = _active(spark, data_dir, "runs").groupBy("experiment_id").count()
-    listed = _active(spark, data_dir, "experiments").join(counts, "experiment_id", "left")
+    counts = active(spark, data_dir, "runs").groupBy("experiment_id").count()
+    listed = active(spark, data_dir, "experiments").join(counts, "experiment_id", "left")
     return listed.withColumn("n_runs", or_default("count", 0)).drop("count")
 
 
 def list_recent_runs(spark: SparkSession, data_dir: str, experiment: str | None = None, top: int = 30) -> DataFrame:
     """The most recently started active runs of each active experiment, or of the named one, which must exist."""
     experiments = _experiments(spark, data_dir, experiment)
-    listed = _newest(_active(spark, data_dir, "runs"), top).join(experiments, "experiment_id")
+    listed = _newest(active(spark, data_dir, "runs"), top).join(experiments, "experiment_id")
     return listed.select("run_id", "experiment_name", "place", "run_name", "start_ms")
 
 
 def find_runs_by_name(spark: SparkSession, data_dir: str, pattern: str = "phase2_", top: int = 50) -> DataFrame:
     """The newest active runs of each active experiment whose name matches a regular expression, in any case."""
-    matches = _active(spark, data_dir, "runs").where(F.col("run_name").rlike(f"(?iu){pattern}"))
+    matches = active(spark, data_dir, "runs").where(F.col("run_name").rlike(f"(?iu){pattern}"))
     found = checkpoint(_newest(matches, top).join(_experiments(spark, data_dir), "experiment_id"))
     if found.isEmpty():
         log.warning("no run name matches %r", pattern)
@@ -77,20 +78,21 @@ def learning_curves(
     ``experiment`` and ``run_name`` narrow the choice and must exist. Writes ``learning_curves``.
     """
     is_wanted = F.isnotnull("run_name") if run_name is None else F.col("run_name") == run_name
-    namesakes = _active(spark, data_dir, "runs").where(is_wanted).groupBy("experiment_id", "run_name")
+    namesakes = active(spark, data_dir, "runs").where(is_wanted).groupBy("experiment_id", "run_name")
     latest = namesakes.agg(F.expr("min_by(run_id, struct(-start_ms, run_id)) AS run_id"))
     chosen = latest.join(_experiments(spark, data_dir, experiment), "experiment_id").drop("experiment_id")
     if run_name is not None and chosen.isEmpty():
         raise LookupError(f"there is no active run named {run_name!r}")
 
     metrics = [f"{side}_{metric}" for metric in CURVES.values() for side in ("train", "val")]
-    steps = step_values(read_table(spark, data_dir, "run_metrics"), metrics)
+    runs = Lookup(chosen, ["run_id"])
+    steps = step_values(_points_of(runs, metrics, spark, data_dir), metrics)
     sides = [
         record(curve=F.lit(curve), train_value=F.col(f"train_{metric}"), val_value=F.col(f"val_{metric}"))
         for curve, metric in CURVES.items()
     ]
     curves = (
-        Lookup(chosen, ["run_id"]).join_to(steps, "inner", salt_by="step")
+        runs.join_to(steps, "inner", salt_by="step")
         .select("*", F.inline(F.array(*sides)))
         .where("train_value IS NOT NULL OR val_value IS NOT NULL")
         .select("run_id", "curve", "step", "experiment_name", "run_name", "train_value", "val_value")
@@ -100,21 +102,22 @@ def learning_curves(
 
 def production_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest active run tagged ``prod`` in each active experiment, with its final validation quality."""
-    tagged = _active(spark, data_dir, "runs").where(F.col("stage") == PRODUCTION_STAGE)
+    tagged = active(spark, data_dir, "runs").where(F.col("stage") == PRODUCTION_STAGE)
     newest = F.expr("min_by(struct(run_id, run_name, start_ms), struct(-start_ms, run_id)) AS run")
     chosen = tagged.groupBy("experiment_id").agg(F.count("*").alias("n_tagged"), newest)
-    in_service = _experiments(spark, data_dir).join(chosen, "experiment_id").select("*", "run.*").drop("run")
+    in_service = checkpoint(_experiments(spark, data_dir).join(chosen, "experiment_id").select("*", "run.*").drop("run"))
     metrics = ("final_val_f1", "final_val_roc_auc")
-    quality = final_values(read_table(spark, data_dir, "run_metrics"), metrics)
+    quality = final_values(_points_of(Lookup(in_service.select("run_id"), ["run_id"]), metrics, spark, data_dir), metrics)
     return in_service.join(quality, "run_id", "left").select(*in_service.columns, *metrics)
 
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard of each experiment's active runs by final validation F1, with their other final metrics."""
     finals = final_values(read_table(spark, data_dir, "run_metrics"), [f"final_val_{name}" for name in QUALITY_METRICS])
-    runs = _active(spark, data_dir, "runs").select("run_id", "experiment_id", "run_name")
-    by_f1 = GroupOrder(["experiment_id"], [F.nanvl("f1", F.lit(None)).desc_nulls_last(), "run_id"])
-    placed = by_f1.numbered(runs.join(finals.toDF("run_id", *QUALITY_METRICS), "run_id"), "place")
+    runs = active(spark, data_dir, "runs").select("run_id", "experiment_id", "run_name")
+    f1 = F.nanvl("f1", F.lit(None))
+    by_f1 = GroupOrder(["experiment_id"], [f1.isNull(), -f1, "run_id"])
+    placed = by_f1.numbered(checkpoint(runs.join(finals.toDF("run_id", *QUALITY_METRICS), "run_id")), "place")
     return placed.select(*runs.columns, "place", *QUALITY_METRICS)
 
 
@@ -159,23 +162,27 @@ def promote_winning_run(spark: SparkSession, data_dir: str, out_dir: str | None
     decided = contests.join(_experiments(spark, data_dir), "experiment_id")
     winners = checkpoint(decided.select("experiment_id", "n_candidates", "winner.*"))
 
-    def tag_winners() -> None:
-        table = SnapshotTable(spark, out.path("runs"))
-        stages = winners.select("run_id", F.lit(PRODUCTION_STAGE).alias("new_stage"))
-        runs = table.read(read_table(spark, data_dir, "runs")).join(stages, "run_id", "left")
-        table.replace(runs.withColumn("stage", F.coalesce("new_stage", "stage")).drop("new_stage"))
+    def tag_winners(runs: DataFrame) -> DataFrame:
+        tagged = runs.join(winners.select("run_id", F.lit(PRODUCTION_STAGE).alias("new_stage")), "run_id", "left")
+        return tagged.withColumn("stage", F.coalesce("new_stage", "stage")).drop("new_stage")
 
     texts = ("run_id AS run_id_txt", "format_string('%.4f', threshold) AS threshold_txt")
-    concurrently(spark, tag_winners, lambda: out.table("promotions", winners.selectExpr("experiment_id", *texts)))
+    concurrently(
+        spark,
+        lambda: merge_into(spark, data_dir, out.folder, "runs", tag_winners),
+        lambda: out.table("promotions", winners.selectExpr("experiment_id", *texts)),
+    )
     return winners
 
 
-def _active(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_table(spark, data_dir, table).where("lifecycle_stage = 'active'").drop("lifecycle_stage")
+def _points_of(runs: Lookup, metrics: Sequence[str], spark: SparkSession, data_dir: str) -> DataFrame:
+    """Some runs' points of some metrics, picked before anything is aggregated."""
+    points = read_table(spark, data_dir, "run_metrics").where(F.col("metric").isin(*metrics))
+    return runs.join_to(points, "left_semi", salt_by="step")
 
 
 def _experiments(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
-    experiments = _active(spark, data_dir, "experiments").select("experiment_id", "experiment_name")
+    experiments = active(spark, data_dir, "experiments").select("experiment_id", "experiment_name")
     if name is not None:
         experiments = experiments.where(F.col("experiment_name") == name)
         if experiments.isEmpty():
@@ -184,12 +191,14 @@ def _experiments(spark: SparkSession, data_dir: str, name: str | None = None) ->
 
 
 def _newest(runs: DataFrame, top: int) -> DataFrame:
-    """Spark keeps only each task's own newest runs before the shuffle, so a huge experiment is no hot spot."""
-    newest_first = Window.partitionBy("experiment_id").orderBy(F.desc("start_ms"), "run_id")
-    return runs.withColumn("place", F.row_number().over(newest_first)).where(F.col("place") <= top)
+    """Each experiment's newest runs. A huge experiment is cut down in salted parts before it meets in one task."""
+
+    def ranked(rows: DataFrame, *parts: Column) -> DataFrame:
+        newest_first = Window.partitionBy("experiment_id", *parts).orderBy(F.desc("start_ms"), "run_id")
+        return rows.withColumn("place", F.row_number().over(newest_first)).where(F.col("place") <= top)
+
+    return ranked(ranked(runs, F.pmod(F.xxhash64("run_id"), shuffle_partitions(runs.sparkSession))))
 
 
 def _finished_with(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
-    """The finished active runs whose last value of ``metric`` is finite, with that value."""
-    finals = final_values(read_table(spark, data_dir, "run_metrics"), [metric]).where(is_finite(metric))
-    return _active(spark, data_dir, "runs").where(F.col("status") == FINISHED).join(finals, "run_id")
+    return finished_with(active(spark, data_dir, "runs"), read_table(spark, data_dir, "run_metrics"), metric)

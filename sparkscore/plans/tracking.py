@@ -2,7 +2,7 @@
 
 Merged tables are copies in ``out_dir``. Each changes all at once or not at all, and merging the same
 files again adds nothing, so a job that was stopped is simply run again. With the data folder itself as
-``out_dir``, the registry jobs see the merged tables.
+``out_dir``, the registry jobs and streams see the merged rows, and training can go on recording runs there.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ from sparkscore.operators.metric_log import last_point
 from sparkscore.runtime import concurrently, scratch_table
 from sparkscore.sources import tracking
 from sparkscore.sources.outputs import Outputs
-from sparkscore.sources.snapshots import SnapshotTable
-from sparkscore.sources.tables import read_table, read_table_or_nothing
+from sparkscore.sources.tables import merge_into, read_table
 
 
 def parse_metric_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,8 +74,7 @@ def import_experiments(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _upsert_into(name: str, changes: DataFrame, keys: list[str], data_dir: str, out: Outputs) -> DataFrame:
-    table = SnapshotTable(out.spark, out.path(name))
-    return table.replace(upsert(table.read(read_table_or_nothing(out.spark, data_dir, name)), changes, keys))
+    return merge_into(out.spark, data_dir, out.folder, name, lambda current: upsert(current, changes, keys))
 
 
 def _metric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +88,15 @@ def _quarantine_metric_lines(lines: DataFrame, out: Outputs) -> None:
 def _merge_points(spark: SparkSession, data_dir: str, out: Outputs) -> DataFrame:
     """The merged metric log as stored, in which ``is_new`` marks the points that this merge added."""
     lines = _metric_lines(spark, data_dir)
-    table = SnapshotTable(spark, out.path("run_metrics"))
-    known = table.read(read_table_or_nothing(spark, data_dir, "run_metrics")).withColumn("is_new", F.lit(False))
     found = lines.where("is_good").select(*tracking.POINT_COLUMNS, F.lit(True).alias("is_new"))
-    merged = known.unionByName(found).groupBy(*tracking.POINT_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))
-    stored, _ = concurrently(spark, lambda: table.replace(merged), lambda: _quarantine_metric_lines(lines, out))
+
+    def merge(known: DataFrame) -> DataFrame:
+        points = known.withColumn("is_new", F.lit(False)).unionByName(found)
+        return points.groupBy(*tracking.POINT_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))
+
+    stored, _ = concurrently(
+        spark,
+        lambda: merge_into(spark, data_dir, out.folder, "run_metrics", merge, added_if="is_new"),
+        lambda: _quarantine_metric_lines(lines, out),
+    )
     return stored

@@ -1,4 +1,4 @@
-"""Recording training runs in the tables ``experiments``, ``runs``, ``run_params`` and ``run_metrics``.
+"""Recording and finding training runs in the tables ``experiments``, ``runs``, ``run_params`` and ``run_metrics``.
 
 Every record is a small Parquet file named after what it describes. Recording something again replaces
 its file, so a resumed run holds each epoch once; and the registry jobs read the folder like any other.
@@ -13,11 +13,24 @@ import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from sparkscore.schema import RUNNING
+from sparkscore.functions.numeric import is_finite
+from sparkscore.operators.metric_log import final_values
+from sparkscore.schema import FINISHED, RUNNING
 from sparkscore.sources import files
-from sparkscore.sources.tables import part_path, read_part, write_part
+from sparkscore.sources.tables import part_path, read_part, read_table, write_part
+
+
+def active(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The ``experiments`` or ``runs`` whose ``lifecycle_stage`` is exactly ``active``."""
+    return read_table(spark, folder, table).where("lifecycle_stage = 'active'").drop("lifecycle_stage")
+
+
+def finished_with(runs: DataFrame, points: DataFrame, metric: str) -> DataFrame:
+    """The finished runs whose last value of ``metric`` is finite, with that value."""
+    finals = final_values(points, [metric]).where(is_finite(metric))
+    return runs.where(f"status = {FINISHED}").join(finals, "run_id")
 
 
 def _digest(*identity: object) -> str:

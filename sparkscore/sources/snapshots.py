@@ -8,16 +8,17 @@ Superseded folders are left to the storage's retention rules. A table has one wr
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkscore.operators.merging import last_per_key
 from sparkscore.sources import files
 
-# A keyed table merges its folders into one when it has this many, which bounds the work of a read.
+# A bucket of a keyed table is merged into one folder when it has this many, which bounds the work of a read.
 MAX_FOLDERS = 16
 
 
@@ -30,11 +31,6 @@ class _PointedTable:
         pointer = f"{self.path}/_current.json"
         return files.read_json(self.spark, pointer) if files.exists(self.spark, pointer) else {"folders": []}
 
-    def _write_folder(self, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/{folder}")
-        return folder
-
     def _point_to(self, folders: list[str], **notes: int) -> None:
         files.write_json(self.spark, f"{self.path}/_current.json", {"folders": folders, **notes})
 
@@ -52,28 +48,45 @@ class SnapshotTable(_PointedTable):
         path = self.current_path()
         return initial if path is None else self.spark.read.schema(initial.schema).parquet(path)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows``, which may derive from ``read``, the current rows and return them as stored."""
-        self._point_to([self._write_folder(rows)])
-        return self.read(rows)
+    def absorbed_until(self) -> int:
+        """The file time, in epoch microseconds, up to which the table's separately written parts are in its rows."""
+        return self._current().get("absorbed_until", 0)
+
+    def replace(self, rows: DataFrame, absorbed_until: int = 0, added_if: str | None = None) -> DataFrame:
+        """Make ``rows``, which may derive from ``read``, the current rows and return them as stored.
+
+        Those that meet ``added_if`` are also put into a folder ``added-*``, where streams pick them up.
+        """
+        folder, superseded = uuid.uuid4().hex, "".join(self._current()["folders"]) or "start"
+        rows.write.parquet(f"{self.path}/{folder}")
+        stored = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
+        if added_if:
+            stored.where(added_if).write.mode("overwrite").parquet(f"{self.path}/added-after-{superseded}")
+        self._point_to([folder], absorbed_until=absorbed_until)
+        return stored
 
 
 @dataclass(frozen=True)
 class KeyedTable(_PointedTable):
-    """A table that a stream upserts into. A micro-batch writes only its changed rows; reads keep the newest."""
+    """A table that a stream upserts into. A micro-batch writes only its changed rows; reads keep the newest.
+
+    Rows lie in buckets by an integer function of their key, and a micro-batch touches only the buckets that it has
+    rows for. Of a key's rows, the greatest in ``order`` is the newest; by default that is the last one written.
+    """
 
     schema: str
     keys: Sequence[str]
-
-    def read(self, choose_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current row of every key, or of the keys whose rows ``choose_keys`` keeps before they are merged."""
-        folders = self._current()["folders"]
+    bucket: Column = field(default_factory=lambda: F.lit(0))
+    order: Sequence[str] = ("change_no",)
+
+    def read(
+        self, buckets: Sequence[int] | None = None, choose_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current row of every key, or of those in ``buckets`` whose rows ``choose_keys`` keeps."""
+        folders = [name for name in self._current()["folders"] if buckets is None or _bucket_of(name) in buckets]
         stored = choose_keys(self._stored(folders))
-        return (self._newest_per_key(stored) if len(folders) > 1 else stored).drop("change_no")
-
-    def last_changes(self) -> DataFrame:
-        """The rows of the latest ``upsert``."""
-        return self._stored(self._current()["folders"][-1:]).drop("change_no")
+        has_versions = len(folders) > len(set(map(_bucket_of, folders)))
+        return (self._newest_per_key(stored) if has_versions else stored).drop("change_no")
 
     def upsert(self, changes: DataFrame, batch_no: int) -> None:
         """Store one micro-batch's rows, at most one per key. A replayed micro-batch changes nothing."""
@@ -82,16 +95,28 @@ class KeyedTable(_PointedTable):
             # A stateful stream saves its state only when the micro-batch is consumed.
             changes.write.format("noop").mode("append").save()
             return
-        folders = current["folders"]
-        if len(folders) >= MAX_FOLDERS:
-            folders = [self._write_folder(self._newest_per_key(self._stored(folders)))]
         change_no = current.get("change_no", 0) + 1
-        stamped = changes.withColumn("change_no", F.lit(change_no).cast("bigint"))
-        self._point_to([*folders, self._write_folder(stamped)], batch_no=batch_no, change_no=change_no)
+        folders = current["folders"] + self._write(changes.withColumn("change_no", F.lit(change_no).cast("bigint")))
+        n_folders = Counter(map(_bucket_of, folders))
+        if crowded := [name for name in folders if n_folders[_bucket_of(name)] >= MAX_FOLDERS]:
+            merged = self._write(self._newest_per_key(self._stored(crowded)))
+            folders = [name for name in folders if name not in crowded] + merged
+        self._point_to(folders, batch_no=batch_no, change_no=change_no)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        folder = uuid.uuid4().hex
+        bucketed = rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket")
+        bucketed.write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
+        names = files.list_names(self.spark, f"{self.path}/{folder}")
+        return [f"{folder}/{name}" for name in names if name.startswith("bucket=")]
 
     def _stored(self, folders: list[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(f"{self.schema}, change_no bigint").parquet(*paths)
+        reader = self.spark.read.schema(f"{self.schema}, change_no bigint").option("recursiveFileLookup", True)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self.keys, ["change_no"]).select(*rows.columns)
+        return last_per_key(rows, self.keys, self.order).select(*rows.columns)
+
+
+def _bucket_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

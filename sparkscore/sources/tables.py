@@ -1,22 +1,24 @@
 """The tables of a data folder.
 
 A table is the Parquet file or folder ``<name>.parquet``. If a merge job has written its copy ``<name>``
-into the same folder, batch jobs read that instead.
+into the same folder, the table is that copy together with the files added to ``<name>.parquet`` since.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sparkscore.functions.text import is_null_word, parse_decimal, trim_line
-from sparkscore.runtime import arrow_table, local_table
-from sparkscore.schema import MEASURES, RAW_APPLICANT_SCHEMA, TABLE_SCHEMAS, require_columns
+from sparkscore.operators.ordering import GroupOrder
+from sparkscore.runtime import arrow_schema, arrow_table, local_table
+from sparkscore.schema import MEASURES, RAW_APPLICANT_SCHEMA, REGISTRY_KEYS, TABLE_SCHEMAS, require_columns
 from sparkscore.sources import files
 from sparkscore.sources.snapshots import SnapshotTable
 
@@ -33,6 +35,8 @@ EXPORT_HEADERS = {
     "NumberRealEstateLoansOrLines": "real_estate",
     "NumberOfTime60-89DaysPastDueNotWorse": "late_60_89",
     "NumberOfDependents": "dependents",
+    "Sex": "sex",
+    "Sex_num": "sex_num",
 }
 
 # The usual size of a Parquet row group, which is the smallest piece that a scan can hand to a task.
@@ -44,6 +48,8 @@ MIN_TASK_BYTES = 256 << 10
 FILES_PER_BATCH = "spark.sparkscore.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
 
+_FILE_TIME = "_metadata.file_modification_time"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``."""
@@ -58,9 +64,41 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """Read a table with its declared schema, and with ``spread`` pass it through ``spread_over_cores``."""
     path = _current_path(spark, data_dir, name)
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    if path != table_path(data_dir, name):
+        rows, _ = _with_later_parts(rows, data_dir, name)
     return spread_over_cores(rows, path) if spread else rows
 
 
+def merge_into(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    name: str,
+    merge: Callable[[DataFrame], DataFrame],
+    added_if: str | None = None,
+) -> DataFrame:
+    """Replace the copy of a registry table in ``out_dir`` by ``merge`` of its current rows, and return it as stored.
+
+    The first copy starts from the table in ``data_dir``. Streams over the table get the rows that meet ``added_if``.
+    """
+    table = SnapshotTable(spark, f"{out_dir}/{name}")
+    current, absorbed_until = _with_later_parts(table.read(read_table_or_nothing(spark, data_dir, name)), out_dir, name)
+    return table.replace(merge(current), absorbed_until, added_if)
+
+
+def _with_later_parts(merged: DataFrame, data_dir: str, name: str) -> tuple[DataFrame, int]:
+    """A merged copy in which the rows of files that it has not absorbed replace their keys, and the last file time."""
+    spark, path = merged.sparkSession, table_path(data_dir, name)
+    since = SnapshotTable(spark, f"{data_dir}/{name}").absorbed_until()
+    if not files.exists(spark, path):
+        return merged, since
+    later = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).where(f"{_FILE_TIME} > timestamp_micros({since})")
+    (until,) = later.selectExpr(f"unix_micros(max({_FILE_TIME}))").first()
+    if until is None:
+        return merged, since
+    return later.unionByName(merged.join(later, REGISTRY_KEYS[name], "left_anti")), until
+
+
 def read_table_or_nothing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_table``, with no rows if the folder does not have the table yet."""
     if files.exists(spark, _current_path(spark, data_dir, name)):
@@ -68,6 +106,13 @@ def read_table_or_nothing(spark: SparkSession, data_dir: str, name: str) -> Data
     return local_table(spark, [], TABLE_SCHEMAS[name])
 
 
+def read_any_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of any name with the columns that it really has."""
+    if name in REGISTRY_KEYS:
+        return read_table(spark, data_dir, name)
+    return spark.read.parquet(_current_path(spark, data_dir, name))
+
+
 def spread_over_cores(rows: DataFrame, path: str, *unique_key: str) -> DataFrame:
     """Repartition the rows of a table that is stored in too few pieces to keep the cores busy.
 
@@ -81,16 +126,16 @@ def spread_over_cores(rows: DataFrame, path: str, *unique_key: str) -> DataFrame
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table as a stream of the files that land in it, with its declared schema."""
+    """Read a table as a stream of the files that land in it and of the rows that merges add, with its declared schema."""
+    if not files.exists(spark, _current_path(spark, data_dir, name)):
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
     schema = RAW_APPLICANT_SCHEMA if name.startswith("applicants_") else TABLE_SCHEMAS[name]
     files_per_batch = spark.conf.get(FILES_PER_BATCH, str(DEFAULT_FILES_PER_BATCH))
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # By default the source skips files a week older than its newest one, but late input counts here.
     reader = reader.option("maxFileAge", "36500d")
-    path = table_path(data_dir, name)
-    # The source takes a folder or a pattern, so a single file is given as a pattern that matches only it.
-    rows = reader.parquet(table_path(data_dir, f"{{{name}}}") if files.is_file(spark, path) else path)
-    return spread_over_cores(rows, path) if spread else rows
+    rows = reader.parquet(f"{data_dir}/{{{name}.parquet,{name}/added-*}}")
+    return spread_over_cores(rows, table_path(data_dir, name)) if spread else rows
 
 
 def part_path(data_dir: str, name: str, part: str) -> str:
@@ -101,7 +146,7 @@ def part_path(data_dir: str, name: str, part: str) -> str:
 def write_part(spark: SparkSession, data_dir: str, name: str, part: str, rows: Iterable[Sequence]) -> None:
     """Add a few rows to a table as one named file, without a Spark job. Writing the part again replaces it."""
     content = pa.BufferOutputStream()
-    pq.write_table(arrow_table(rows, TABLE_SCHEMAS[name]), content)
+    pq.write_table(arrow_table(rows, arrow_schema(TABLE_SCHEMAS[name])), content)
     files.write_bytes(spark, part_path(data_dir, name, part), content.getvalue().to_pybytes())
 
 
@@ -128,23 +173,40 @@ def read_applicants(spark: SparkSession, data_dir: str, dataset: str, spread: bo
 
 
 def read_applicant_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read well-formed CSV files that share one header. The unnamed index column becomes ``row_id``.
+    """Read well-formed CSV files that share one header, our own or that of ``EXPORT_HEADERS``.
 
-    A field that is neither a number nor a null word fails the job; extracts that may hold such
-    fields belong in ``sparkscore.sources.extracts``, which quarantines them.
+    The unnamed index column becomes ``row_id``. Without one, a record's id is its position from 1, counting through
+    the files in the order of their names. Unknown columns stay as text. A field that is neither a number nor a null
+    word fails the job, and so does a label other than 0 or 1; extracts that may hold such fields belong in
+    ``sparkscore.sources.extracts``, which quarantines them.
     """
     reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", escape='"')
     # Spark makes up a name for an unnamed column; every file's header is checked against the real ones.
     headers = ["" if header == f"_c{position}" else header for position, header in enumerate(reader.csv(path).columns)]
-    text = reader.schema(", ".join(f"`{header}` string" for header in headers)).csv(path)
+    text = reader.schema(StructType([StructField(header, StringType()) for header in headers])).csv(path)
     names = [EXPORT_HEADERS.get(header, header or "row_id") for header in headers]
-    types = {"row_id": "bigint", "target": "int", **dict.fromkeys(MEASURES, "double")}
-    return text.toDF(*names).select(*[_typed_field(name, kind) for name, kind in types.items() if name in names])
+    named = text.toDF(*names) if "row_id" in names else _numbered_in_file_order(text).toDF("row_id", *names)
+    return named.withColumns({name: _typed_field(name) for name in ("row_id", "target", *MEASURES) if name in names})
+
+
+def _numbered_in_file_order(records: DataFrame) -> DataFrame:
+    """The position of each record of a file scan, followed by its columns."""
+    # The source gives a URI, in which a plus sign is not a space.
+    located = records.selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS in_block",
+        "array(*) AS fields",
+    )
+    numbered = GroupOrder([], ["file", "block", "in_block"]).numbered(located, "position")
+    return numbered.select("position", *[F.get("fields", i) for i in range(len(records.columns))])
 
 
-def _typed_field(name: str, data_type: str) -> Column:
+def _typed_field(name: str) -> Column:
     field = trim_line(name)
-    if data_type == "bigint":
-        return field.cast(data_type).alias(name)
-    number = F.coalesce(parse_decimal(field), F.raise_error(F.concat(F.lit(f"{name} is not a number: "), field)))
-    return F.when(~is_null_word(field), number).cast(data_type).alias(name)
+    if name == "row_id":
+        return field.cast("bigint")
+    number, expected = parse_decimal(field), "a number"
+    if name == "target":
+        number, expected = F.when(number.isin(0, 1), number.cast("int")), "0 or 1"
+    return F.when(~is_null_word(field), F.coalesce(number, F.raise_error(F.concat(F.lit(f"{name} is not {expected}: "), field))))
