@@ -6,7 +6,7 @@ A plain cast is too lenient for input checks: it accepts ``1d``, ``0x1p3``, ``In
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +36,11 @@ def csv_field(text: Column) -> Column:
     return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
 
 
+def renamed(name: Column, aliases: Mapping[str, str]) -> Column:
+    """What a column name stands for, if it is one of the aliases; else the name itself."""
+    return F.coalesce(*[F.when(name == alias, own) for alias, own in aliases.items()], name)
+
+
 def is_null_word(text: Column) -> Column:
     """Whether a CSV field stands for a missing value."""
     return text.isin(*NULL_WORDS)

@@ -1,4 +1,4 @@
-"""The whole chain from raw applicants to decisions, as stages that hand over through written outputs."""
+"""Whole chains from raw applicants to decisions, as stages that hand over through written outputs."""
 
 from __future__ import annotations
 
@@ -8,21 +8,24 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkscore.functions.decisions import decide
+from sparkscore.functions.decisions import DEFAULT_THRESHOLD, decide
 from sparkscore.functions.numeric import sigmoid
 from sparkscore.model.config import WINNER, TrainingConfig
 from sparkscore.model.experiment import TrainingSet, open_experiment
 from sparkscore.model.scorer import network_logit
 from sparkscore.operators.curves import ScoreRanking, quality_at
-from sparkscore.operators.preprocessing import DEFAULT_SEED, Preprocessing, fit_preprocessing
-from sparkscore.plans.fitted import IN_SERVICE, load_applicants
+from sparkscore.operators.preprocessing import Preprocessing, fit_preprocessing
+from sparkscore.operators.splitting import DEFAULT_SEED
+from sparkscore.plans.fitted import IN_SERVICE, best_threshold, load_applicants
+from sparkscore.plans.preparation import clean_applicants
+from sparkscore.plans.saved_models import export_predictions
 from sparkscore.plans.training import MAIN_EXPERIMENT
-from sparkscore.runtime import concurrently
-from sparkscore.schema import DATASETS
+from sparkscore.runtime import concurrently, scratch_table
+from sparkscore.schema import DATASETS, MEASURES, require_columns
 from sparkscore.sources import files
 from sparkscore.sources.bundles import Bundle, load_bundle, save_bundle
 from sparkscore.sources.outputs import Outputs
-from sparkscore.sources.tables import read_applicants, table_path
+from sparkscore.sources.tables import read_applicant_csv, read_applicants, table_path
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +44,36 @@ def raw_to_decisions(
     return Chain(data_dir, Outputs.of(spark, out_dir, "raw_to_decisions"), replace(WINNER, seed=seed)).run()
 
 
+def csv_to_predictions(
+    spark: SparkSession,
+    train_csv: str,
+    test_csv: str,
+    models_dir: str,
+    out_dir: str | None = None,
+    bundle: str = IN_SERVICE,
+    prefix: str = "export",
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """From two raw CSV exports, each a file or a folder, to clean CSV tables and a saved model's CSV predictions.
+
+    The exports are read as by ``read_applicant_csv`` and parsed once, into the data folder ``typed``.
+    The other outputs are those of ``clean_applicants`` and ``export_predictions``.
+    """
+    out = Outputs.of(spark, out_dir, "csv_to_predictions")
+    typed = replace(out, folder=out.path("typed"))
+
+    def parse(dataset: str, path: str, *label: str) -> None:
+        typed.table(f"applicants_{dataset}", require_columns(read_applicant_csv(spark, path), (*label, *MEASURES), path))
+
+    concurrently(spark, lambda: parse("train", train_csv, "target"), lambda: parse("test", test_csv))
+    _, predictions = concurrently(
+        spark,
+        lambda: clean_applicants(spark, typed.folder, out.folder, as_csv=True),
+        lambda: export_predictions(spark, typed.folder, out.folder, bundle, prefix, threshold, models_dir, as_csv=True),
+    )
+    return predictions
+
+
 @dataclass(frozen=True)
 class Chain:
     """The stages of ``raw_to_decisions``. Each reads only the raw tables or what earlier stages wrote."""
@@ -83,7 +116,7 @@ class Chain:
         """Train and record the run, and save its best weights as the candidate."""
         preprocessing = self._preprocessing()
         training_set = TrainingSet(self._read_table("train_clean"), preprocessing.inputs(), preprocessing)
-        with open_experiment(MAIN_EXPERIMENT, self.out.folder, training_set) as experiment:
+        with open_experiment(MAIN_EXPERIMENT, self.out.folder, training_set, self.config.shard_rows) as experiment:
             (run,) = experiment.train({"winner": self.config})
             save_bundle(self.out.spark, self.out.folder, experiment.bundle(run, CANDIDATE))
 
@@ -91,12 +124,13 @@ class Chain:
         """Put the candidate in service with its run id, feature order and best-F1 threshold on validation."""
         model = load_bundle(self.out.spark, self.out.folder, CANDIDATE)
         valid = self._scored(self._read_table("train_clean").where("split = 'valid'"), model)
-        (best,) = ScoreRanking(valid, ["split"]).best_f1().collect()
-        save_bundle(self.out.spark, self.out.folder, replace(model, name=IN_SERVICE, threshold=best.threshold))
+        threshold = best_threshold(ScoreRanking(scratch_table(valid), ["split"]))
+        save_bundle(self.out.spark, self.out.folder, replace(model, name=IN_SERVICE, threshold=threshold))
 
     def score(self) -> None:
         """Write the published model's test predictions and, if any row has a label, their metrics."""
         model = load_bundle(self.out.spark, self.out.folder, IN_SERVICE)
+        self.out.retire_json("test_metrics")
         decisions = {"threshold": F.lit(model.threshold), "y_pred": decide("y_prob", model.threshold)}
         predictions = self._scored(self._read_table("test_clean"), model).withColumns(decisions).drop("split")
         stored = self.out.table("test_predictions", predictions).withColumn("split", F.lit("test"))

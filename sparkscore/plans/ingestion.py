@@ -1,4 +1,7 @@
-"""Jobs that load applicant CSV extracts."""
+"""Jobs that load applicant CSV extracts.
+
+Headers must be our own column names. With ``export_headers``, those of the public export are understood too.
+"""
 
 from __future__ import annotations
 
@@ -17,13 +20,15 @@ from sparkscore.sources.snapshots import SnapshotTable
 from sparkscore.sources.tables import read_applicants, read_table
 
 
-def ingest_applicant_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_applicant_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, export_headers: bool = False
+) -> DataFrame:
     """Load the raw extract lines into a typed table and set aside those that do not fit the applicant schema.
 
     Writes ``applicants``, which is returned, and ``quarantine``, replacing an earlier load.
     """
     out = Outputs.of(spark, out_dir, "ingest_applicant_csv")
-    parsed = _parse_once(spark, data_dir)
+    parsed = _parse_once(_lines(spark, data_dir, export_headers))
     applicants, _ = concurrently(
         spark,
         lambda: out.table("applicants", extracts.good_rows(parsed)),
@@ -32,9 +37,9 @@ def ingest_applicant_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     return applicants
 
 
-def compare_extract_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_extract_schemas(spark: SparkSession, data_dir: str, export_headers: bool = False) -> DataFrame:
     """Infer the column types of the training and the test extracts and show where the two differ."""
-    types = extracts.infer_column_types(read_table(spark, data_dir, "applicant_lines", spread=True))
+    types = extracts.infer_column_types(_lines(spark, data_dir, export_headers))
     by_dataset = types.where(F.col("dataset").isin(*DATASETS)).groupBy("column_name")
     sides = [F.max(F.when(F.col("dataset") == name, F.col("column_type"))).alias(f"{name}_type") for name in DATASETS]
     return by_dataset.agg(*sides).selectExpr(
@@ -42,7 +47,9 @@ def compare_extract_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_applicant_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_applicant_extracts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, export_headers: bool = False
+) -> DataFrame:
     """Bring copies of both applicant tables up to date with the extracts; an applicant's latest line wins.
 
     The copies lie in ``out_dir``, which other jobs can then take as their data folder. They change
@@ -50,7 +57,7 @@ def upsert_applicant_extracts(spark: SparkSession, data_dir: str, out_dir: str |
     ``quarantine``. Returns both tables with each applicant's ``outcome``.
     """
     out = Outputs.of(spark, out_dir, "upsert_applicant_extracts")
-    parsed = _parse_once(spark, data_dir)
+    parsed = _parse_once(_lines(spark, data_dir, export_headers))
 
     def merge(dataset: str) -> DataFrame:
         original = as_doubles(read_applicants(spark, data_dir, dataset), MEASURES).select(*extracts.APPLICANT_COLUMNS)
@@ -68,6 +75,10 @@ def upsert_applicant_extracts(spark: SparkSession, data_dir: str, out_dir: str |
     return train.unionByName(test)
 
 
-def _parse_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = extracts.parse_lines(read_table(spark, data_dir, "applicant_lines", spread=True))
-    return scratch_table(parsed.drop("names", "fields"))
+def _lines(spark: SparkSession, data_dir: str, export_headers: bool) -> DataFrame:
+    lines = read_table(spark, data_dir, "applicant_lines", spread=True)
+    return extracts.with_own_headers(lines) if export_headers else lines
+
+
+def _parse_once(lines: DataFrame) -> DataFrame:
+    return scratch_table(extracts.parse_lines(lines).drop("names", "fields"))

@@ -1,26 +1,92 @@
-"""Jobs that bring folders of raw files into a data folder, as the tables that the other jobs read."""
+"""Jobs that bring folders of raw files into a data folder, as the tables that the other jobs read.
+
+Every file is either landed, also an empty or hidden one, or listed with its problem in ``unreadable_<table>``.
+Landing a folder again replaces its table, so nothing is repeated.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sparkscore.runtime import arrow_schema, arrow_table, concurrently
+from sparkscore.schema import DATASETS
 from sparkscore.sources import folders
 from sparkscore.sources.outputs import Outputs
 
+_DIGEST = "file_path string, dataset string, n_bytes bigint, content_md5 string"
+
+
+def land_extracts(spark: SparkSession, source_dir: str, out_dir: str, dataset: str | None = None) -> DataFrame:
+    """Store the numbered lines of a folder of applicant CSV extracts as ``applicant_lines``.
 
-def land_extracts(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
-    """Store the lines of a folder of applicant CSV extracts as ``applicant_lines``."""
-    lines = folders.read_extract_lines(spark, source_dir)
-    return Outputs.of(spark, out_dir, "land_extracts").table("applicant_lines", lines)
+    A file belongs to ``dataset`` if that is given, and else to the first of ``train`` and ``test`` that is a whole
+    word of its name. Files that name neither are landed without a dataset, and ingestion quarantines their lines.
+    """
+    if dataset not in (None, *DATASETS):
+        raise ValueError(f"the dataset must be one of {', '.join(DATASETS)}")
+    named = (F.lit(dataset) if dataset else folders.dataset_named(F.col("path"))).alias("dataset")
+    columns = [F.col("path").alias("file_name"), "line_no", named, "line_text", "line_end"]
+    return _store(folders.read_lines(spark, source_dir), columns, "applicant_lines", out_dir)
 
 
 def land_uploads(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
-    """Store a folder of CSV files that are to be scored as ``upload_files``."""
-    uploads = folders.read_uploads(spark, source_dir)
-    return Outputs.of(spark, out_dir, "land_uploads").table("upload_files", uploads)
+    """Store a folder of CSV files that are to be scored as ``upload_files``.
+
+    An upload's id derives from its path and time, so it is the same whenever the folder is landed.
+    """
+    columns = ["xxhash64(path, modified) AS upload_id", "path AS file_name", "modified AS uploaded_at", "text AS csv_text"]
+    return _store(folders.read_texts(spark, source_dir), map(F.expr, columns), "upload_files", out_dir)
 
 
 def land_tracking_folder(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
-    """Store the files of an experiment-tracking folder as ``run_files``."""
-    run_files = folders.read_run_files(spark, source_dir)
-    return Outputs.of(spark, out_dir, "land_tracking_folder").table("run_files", run_files)
+    """Store the text files of an experiment-tracking folder as ``run_files``."""
+    columns = ["path AS file_path", "text AS file_text"]
+    return _store(folders.read_texts(spark, source_dir), map(F.expr, columns), "run_files", out_dir)
+
+
+def land_raw_folders(
+    spark: SparkSession, extracts_dir: str, uploads_dir: str, tracking_dir: str, out_dir: str
+) -> DataFrame:
+    """Land all three kinds of folder, and list each file's size and MD5 as the landed tables give them back."""
+    lines, uploads, run_files = concurrently(
+        spark,
+        partial(land_extracts, spark, extracts_dir, out_dir),
+        partial(land_uploads, spark, uploads_dir, out_dir),
+        partial(land_tracking_folder, spark, tracking_dir, out_dir),
+    )
+    return (
+        _digests_of_lines(lines)
+        .selectExpr("'extracts' AS folder", "*")
+        .union(uploads.selectExpr("'uploads'", "file_name", "NULL", "octet_length(csv_text)", "md5(csv_text)"))
+        .union(run_files.selectExpr("'tracking'", "file_path", "NULL", "octet_length(file_text)", "md5(file_text)"))
+    )
+
+
+def _store(landed: folders.Landed, columns: Iterable[Column | str], name: str, out_dir: str) -> DataFrame:
+    out = Outputs.of(landed.rows.sparkSession, out_dir, f"landing {name}")
+    out.table(f"unreadable_{name}", landed.unreadable)
+    return out.table(name, landed.rows.select(*columns))
+
+
+def _digests_of_lines(lines: DataFrame) -> DataFrame:
+    """MD5 is sequential, so one task streams a file's lines through it, in constant memory."""
+    schema = arrow_schema(_DIGEST)
+
+    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for file, own in groupby(rows, lambda row: row[:2]):
+            md5, n_bytes = hashlib.md5(usedforsecurity=False), 0
+            for *_, line in own:
+                md5.update(line)
+                n_bytes += len(line)
+            yield from arrow_table([(*file, n_bytes, md5.hexdigest())], schema).to_batches()
+
+    in_order = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    return in_order.selectExpr("file_name", "dataset", "binary(line_text || line_end) AS line").mapInArrow(digest, _DIGEST)

@@ -1,4 +1,7 @@
-"""Jobs of the scoring service over uploaded CSV files. A file is accepted or refused as a whole."""
+"""Jobs of the scoring service over uploaded CSV files. A file is accepted or refused as a whole.
+
+Headers must be our own column names. With ``export_headers``, those of the public export are understood too.
+"""
 
 from __future__ import annotations
 
@@ -18,21 +21,23 @@ from sparkscore.sources.uploads import check_uploads, triage_uploads
 PREVIEW_RECORDS = 20
 
 
-def check_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_upload_files(spark: SparkSession, data_dir: str, export_headers: bool = False) -> DataFrame:
     """Check every upload against the model's input columns and say whether it can be scored.
 
     The verdict is ``malformed``, ``no_records``, ``too_many_fields``, ``not_numeric`` or ``accepted``.
     Missing columns and short records refuse no file.
     """
-    return check_uploads(read_table(spark, data_dir, "upload_files"))
+    return check_uploads(read_table(spark, data_dir, "upload_files"), export_headers)
 
 
-def parse_upload_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def parse_upload_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, export_headers: bool = False
+) -> DataFrame:
     """Turn uploads of differing layouts into one table of the model's eleven inputs.
 
     Writes ``refused_uploads``, each file whole with its verdict.
     """
-    triage = triage_uploads(read_table(spark, data_dir, "upload_files"))
+    triage = triage_uploads(read_table(spark, data_dir, "upload_files"), export_headers)
     Outputs.of(spark, out_dir, "parse_upload_files").table("refused_uploads", triage.refused)
     return triage.records.drop("uploaded_at")
 
@@ -44,17 +49,21 @@ def score_upload_files(
     bundle: str = IN_SERVICE,
     models_dir: str | None = None,
     scaler_file: str | None = None,
+    export_headers: bool = False,
+    service_columns: bool = False,
+    as_csv: bool = False,
 ) -> DataFrame:
     """Score the records of all acceptable uploads as the service does, and save and log the decisions.
 
     Writes ``predictions``, which is returned, ``refused_uploads``, ``upload_kpis`` (counts and probability
     bins) and ``upload_previews``, and appends what is new to ``upload_log`` under each upload's time.
+    The predictions are CSV if ``as_csv``. ``service_columns`` is as in ``score_service_requests``.
     """
     out = Outputs.of(spark, out_dir, "score_upload_files")
     scorer, triage = concurrently(
         spark,
-        lambda: service_scorer(spark, data_dir, bundle, models_dir, scaler_file),
-        lambda: triage_uploads(read_table(spark, data_dir, "upload_files")),
+        lambda: service_scorer(spark, data_dir, bundle, models_dir, scaler_file, service_columns),
+        lambda: triage_uploads(read_table(spark, data_dir, "upload_files"), export_headers),
     )
     scored = score_by_call(triage.records, scorer, call="upload_id", row_key="record_no")
     predictions = scored.select("upload_id", "record_no", *FEATURES, "prob_default", "prediction")
@@ -62,7 +71,7 @@ def score_upload_files(
     log = upload_log(spark, out.path("upload_log"))
     stored, *_ = concurrently(
         spark,
-        lambda: out.table("predictions", predictions),
+        lambda: (out.csv if as_csv else out.table)("predictions", predictions),
         lambda: out.table("upload_previews", predictions.where(F.col("record_no") <= PREVIEW_RECORDS)),
         lambda: out.table("upload_kpis", kpis),
         lambda: out.table("refused_uploads", triage.refused),

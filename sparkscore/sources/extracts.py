@@ -13,11 +13,13 @@ from sparkscore.functions.text import (
     parse_decimal,
     parse_fields,
     parse_integer,
+    renamed,
     trim_line,
 )
 from sparkscore.operators.columns import pick
 from sparkscore.operators.joins import Lookup
 from sparkscore.schema import MEASURES
+from sparkscore.sources.tables import EXPORT_HEADERS
 
 ORIGIN = ("file_name", "line_no", "dataset")
 APPLICANT_COLUMNS = ("row_id", "target", *MEASURES)
@@ -29,13 +31,21 @@ INDEX_HEADER = ""
 COLUMN_TYPES = ("integer", "float", "text")
 
 
-def _split(line: str) -> Column:
-    return F.split(line, ",")
+def _header_names() -> Column:
+    """Landing keeps a file's byte order mark, which is no part of its first name."""
+    return F.transform(F.split(F.regexp_replace("line_text", r"\A\x{FEFF}", ""), ","), trim_line)
+
+
+def with_own_headers(lines: DataFrame) -> DataFrame:
+    """The lines, with the column names of the public export translated in every header."""
+    aliases = {alias: INDEX_HEADER if name == "row_id" else name for alias, name in EXPORT_HEADERS.items()}
+    translated = F.array_join(F.transform(_header_names(), lambda name: renamed(name, aliases)), ",")
+    return lines.withColumn("line_text", F.when(F.col("line_no") == 1, translated).otherwise(F.col("line_text")))
 
 
 def headers(lines: DataFrame) -> DataFrame:
     """Per file its ``dataset`` and the trimmed column ``names`` of its first line; a name's repeats are null."""
-    first_lines = lines.where("line_no = 1").withColumn("names", F.transform(_split("line_text"), trim_line))
+    first_lines = lines.where("line_no = 1").withColumn("names", _header_names())
     first_uses = "transform(names, (name, i) -> IF(array_position(names, name) = i + 1, name, NULL)) AS names"
     return first_lines.selectExpr("file_name", "dataset", first_uses)
 
@@ -51,7 +61,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     body = lines.where((F.col("line_no") > 1) & (trim_line("line_text") != ""))
     laid_out = Lookup(layouts, ["file_name"]).join_to(body, "left", salt_by="line_no")
-    split = laid_out.withColumn("fields", _split("line_text"))
+    split = laid_out.withColumn("fields", F.split("line_text", ","))
 
     texts = F.transform("positions", lambda position: or_default(trim_line(F.get("fields", position - 1)), ""))
     typed = split.withColumn("texts", texts).withColumns(
@@ -63,6 +73,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     complaints = [f"{name} is not a number" for name in APPLICANT_COLUMNS]
     reason = (
         F.when(F.expr("coalesce(positions[0], 0) = 0"), "no header with an index column")
+        .when(F.isnull("dataset"), "the file is neither training nor test data")
         .when(F.size("fields") != F.col("width"), "field count differs from the header")
         .when(F.isnull("row_id"), "row_id is not an integer")
         .when(~(or_default(target.isin(0, 1), False) | may_be_unlabelled), "target is not 0 or 1")

@@ -1,51 +1,150 @@
-"""Folders of raw files, read as the tables ``applicant_lines``, ``upload_files`` and ``run_files``.
+"""Folders of raw files, read without losing a file or a byte.
 
-As always in Spark, empty files and names that start with a dot or an underscore are skipped.
+Spark's own sources skip empty files and names that start with a dot or an underscore, and they mend text that is
+not UTF-8. So the tasks list and read the files themselves, on any file system that PyArrow knows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkscore.operators.ordering import GroupOrder
+from sparkscore.operators.joins import Lookup
+from sparkscore.runtime import arrow_schema, arrow_table, local_table, scratch_table, shuffle_partitions
 from sparkscore.sources import files
 
+# Files of lines are read in blocks of this size, each by any task.
+BLOCK_BYTES = 8 << 20
+# A whole text must fit into one cell of a row.
+MAX_TEXT_BYTES = 1 << 30
+
+_ENTRY = "path string, is_folder boolean, size bigint, modified timestamp, problem string"
+_TEXT = "path string, modified timestamp, text string, problem string"
+_BLOCK = "path string, block_no bigint, n_lines bigint, text string, problem string"
+
+
+class Landed(NamedTuple):
+    """What was read from a folder, and the ``path`` and ``problem`` of everything that could not be."""
+
+    rows: DataFrame
+    unreadable: DataFrame
+
 
-def _read_texts(spark: SparkSession, folder: str, **options: str | bool) -> DataFrame:
-    """The ``value`` of the text source with its file's ``path`` below the folder, ``modified`` time and block."""
-    texts = spark.read.options(recursiveFileLookup=True, **options).format("text").load(folder)
-    # The source gives a URI, in which a plus sign is not a space.
-    absolute = F.expr("url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))")
-    n_leading = files.depth(spark, folder) + 1
-    return texts.select(
-        "value",
-        F.get(F.split(absolute, "/", n_leading + 1), n_leading).alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-    )
+def read_texts(spark: SparkSession, folder: str) -> Landed:
+    """Every file's ``path`` below the folder, ``modified`` time and whole ``text``."""
+    uri, entries = files.uri(spark, folder), _list_folder(spark, folder)
 
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        for path, size, modified in _rows(batches):
+            try:
+                if size > MAX_TEXT_BYTES:
+                    raise OSError(f"its {size} bytes are too many for one text")
+                with system.open_input_file(f"{root}/{path}") as file:
+                    row = (path, modified, file.read().decode(), None)
+            except (OSError, UnicodeError) as error:
+                row = (path, modified, None, str(error))
+            yield from arrow_table([row], schema).to_batches()
 
-def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all CSV files. A file is training data unless its own name contains ``test``.
+    schema = arrow_schema(_TEXT)
+    listed = entries.where("problem IS NULL").select("path", "size", "modified")
+    texts = scratch_table(_dealt(listed).mapInArrow(read, _TEXT))
+    return Landed(texts.where("problem IS NULL").drop("problem"), _problems(entries, texts))
 
-    A large file is read in blocks by many tasks; its lines are numbered by block and position in the block.
+
+def read_lines(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> Landed:
+    """Every file's ``path`` with its ``line_no``, ``line_text`` and ``line_end``, a line feed or nothing.
+
+    An empty file has one empty line without an end. A file of which any part is unreadable has no lines at all.
     """
-    lines = _read_texts(spark, folder, pathGlobFilter="*.csv", lineSep="\n")
-    in_file_order = GroupOrder(["path"], ["block_start", "position"])
-    numbered = in_file_order.numbered(lines.withColumn("position", F.monotonically_increasing_id()), "line_no")
-    dataset = F.when(F.col("path").rlike("test[^/]*$"), "test").otherwise("train").alias("dataset")
-    return numbered.select(F.col("path").alias("file_name"), "line_no", dataset, F.col("value").alias("line_text"))
+    uri, entries = files.uri(spark, folder), _list_folder(spark, folder)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        for path, block_no in _rows(batches):
+            try:
+                with system.open_input_file(f"{root}/{path}") as file:
+                    start, end = (_line_start(file, number * block_bytes) for number in (block_no, block_no + 1))
+                    text = file.read_at(end - start, start).decode()
+                has_open_line = not text.endswith("\n") if text else block_no == 0
+                row = (path, block_no, text.count("\n") + has_open_line, text, None)
+            except (OSError, UnicodeError) as error:
+                row = (path, block_no, 0, None, str(error))
+            yield from arrow_table([row], schema).to_batches()
+
+    schema = arrow_schema(_BLOCK)
+    numbers = f"explode(sequence(0, greatest(size - 1, 0) div {block_bytes})) AS block_no"
+    blocks = scratch_table(_dealt(entries.where("problem IS NULL").selectExpr("path", numbers)).mapInArrow(read, _BLOCK))
+
+    in_file = Window.partitionBy("path")
+    n_before = F.sum("n_lines").over(in_file.orderBy("block_no")) - F.col("n_lines")
+    starts = blocks.select("path", "block_no", F.when(F.count("problem").over(in_file) == 0, n_before).alias("n_before"))
+    whole = Lookup(starts.dropna(), ["path", "block_no"]).join_to(blocks, "inner", salt_by="block_no")
+    split = F.posexplode(F.slice(F.split("text", "\n"), F.lit(1), F.col("n_lines"))).alias("position", "line_text")
+    lines = whole.withColumn("is_closed", F.col("text").endswith("\n")).select("*", split)
+    line_end = F.when(F.expr("is_closed OR position + 1 < n_lines"), "\n").otherwise("").alias("line_end")
+    numbered = lines.select("path", F.expr("n_before + position + 1 AS line_no"), "line_text", line_end)
+    return Landed(numbered, _problems(entries, blocks))
+
+
+def dataset_named(path: Column) -> Column:
+    """The first whole word of a file's own name that is ``train`` or ``test``; null if there is none."""
+    return F.regexp_substr(F.substring_index(path, "/", -1), F.lit(r"(?<!\p{L})(?:train|test)(?!\p{L})"))
+
+
+def _list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All files below a folder, and the folders that cannot be listed. Each level is listed by many tasks."""
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    uri, schema = files.uri(spark, folder), arrow_schema(_ENTRY)
+
+    def list_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        for (prefix,) in _rows(batches):
+            try:
+                found = [
+                    (prefix + each.base_name, each.type == FileType.Directory, each.size, each.mtime, _oddity(each.type))
+                    for each in system.get_file_info(FileSelector(f"{root}/{prefix}"))
+                ]
+            except (OSError, UnicodeError) as error:
+                found = [(prefix, False, None, None, str(error))]
+            yield from arrow_table(found, schema).to_batches()
+
+    prefixes, levels = local_table(spark, [("",)], "prefix string"), []
+    while not prefixes.isEmpty():
+        levels.append(scratch_table(prefixes.mapInArrow(list_each, _ENTRY)))
+        prefixes = _dealt(levels[-1].where("is_folder").selectExpr("path || '/' AS prefix"))
+    return reduce(DataFrame.union, levels).where("NOT is_folder")
+
+
+def _oddity(kind: FileType) -> str | None:
+    return None if kind in (FileType.File, FileType.Directory) else "it is neither a file nor a folder"
+
+
+def _line_start(file: pa.NativeFile, position: int) -> int:
+    """Where the first line that begins at or after ``position`` begins, or the file's end."""
+    while 0 < position <= file.size():
+        ahead = file.read_at(1 << 16, position - 1)
+        if b"\n" in ahead:
+            return position + ahead.index(b"\n")
+        position += len(ahead)
+    return min(position, file.size())
+
+
+def _dealt(work: DataFrame) -> DataFrame:
+    return work.repartition(shuffle_partitions(work.sparkSession), *work.columns)
 
 
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file as one upload. Its id derives from its path and time, so it is the same whenever it is read."""
-    return _read_texts(spark, folder, wholetext=True).selectExpr(
-        "xxhash64(path, modified) AS upload_id", "path AS file_name", "modified AS uploaded_at", "value AS csv_text"
-    )
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
 
 
-def read_run_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of a tracking folder with its text, except the runs' artifacts."""
-    texts = _read_texts(spark, folder, wholetext=True).where("split_part(path, '/', 3) != 'artifacts'")
-    return texts.selectExpr("path AS file_path", "value AS file_text")
+def _problems(*steps: DataFrame) -> DataFrame:
+    found = reduce(DataFrame.union, [step.where("problem IS NOT NULL").select("path", "problem") for step in steps])
+    return found.groupBy("path").agg(F.min("problem").alias("problem"))

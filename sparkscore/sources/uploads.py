@@ -7,18 +7,20 @@ file are dealt out to many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkscore.functions.numeric import or_default
-from sparkscore.functions.text import NULL_WORDS, first_unreadable, parse_fields
+from sparkscore.functions.text import NULL_WORDS, first_unreadable, parse_fields, renamed
 from sparkscore.operators.cleaning import encode_sex
 from sparkscore.operators.columns import record
 from sparkscore.operators.joins import Lookup
 from sparkscore.runtime import checkpoint
 from sparkscore.schema import FEATURES
+from sparkscore.sources.tables import EXPORT_HEADERS
 
 ACCEPTED = "accepted"
 
@@ -63,14 +65,14 @@ class Triage(NamedTuple):
     refused: DataFrame
 
 
-def check_uploads(uploads: DataFrame) -> DataFrame:
+def check_uploads(uploads: DataFrame, export_headers: bool = False) -> DataFrame:
     """Per upload its ``verdict``, number of records, missing features and number of unknown columns."""
-    return _verdicts(_parse(uploads))
+    return _verdicts(_parse(uploads, export_headers))
 
 
-def triage_uploads(uploads: DataFrame) -> Triage:
+def triage_uploads(uploads: DataFrame, export_headers: bool = False) -> Triage:
     """Parse uploads once and divide them. Absent columns, short records and gap words give a feature of 0."""
-    parsed = checkpoint(_parse(uploads))
+    parsed = checkpoint(_parse(uploads, export_headers))
     verdicts = _verdicts(parsed)
     refusals = Lookup(verdicts.where(F.col("verdict") != ACCEPTED).select("upload_id", "verdict"), ["upload_id"])
     records = parsed.where("record_no > 0").select("upload_id", "record_no", "uploaded_at", *FEATURES)
@@ -99,9 +101,9 @@ def _verdicts(parsed: DataFrame) -> DataFrame:
     return named.select("upload_id", verdict.alias("verdict"), *details)
 
 
-def _parse(uploads: DataFrame) -> DataFrame:
+def _parse(uploads: DataFrame, export_headers: bool) -> DataFrame:
     """Every record with its features and what is wrong with it. Record 0 is the header, also of an empty file."""
-    records = _with_layout(uploads).selectExpr(
+    records = _with_layout(uploads, EXPORT_HEADERS if export_headers else {}).selectExpr(
         "upload_id", "uploaded_at", "layout", "posexplode_outer(records) AS (record_no, record)"
     )
     dealt = records.repartition("upload_id", F.expr(f"record_no div {RECORDS_PER_CHUNK}"))
@@ -129,14 +131,15 @@ def _field_at(position: Column) -> Column:
     return _unquote(or_default(F.get("fields", position - 1), ""))
 
 
-def _with_layout(uploads: DataFrame) -> DataFrame:
+def _with_layout(uploads: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """Add ``records`` and the header's ``layout``, which every record carries along and so is kept small.
 
     Positions count from 1, with 0 for none; ``sex`` has one only where it stands in for ``sex_num``.
     ``missing`` has one bit per feature.
     """
     header = F.coalesce(_fields(F.get("records", 0)), F.array())
-    named = uploads.withColumn("records", _records("csv_text")).withColumn("names", F.transform(header, _unquote))
+    names = F.transform(header, lambda field: renamed(_unquote(field), aliases))
+    named = uploads.withColumn("records", _records("csv_text")).withColumn("names", names)
 
     position = {name: f"int(array_position(names, '{name}'))" for name in KNOWN_HEADERS}
     found = position | {"sex_num": f"{position['sex_num']} + {position['sex']}"}
