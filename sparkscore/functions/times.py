@@ -14,7 +14,11 @@ def truncate(instant: Column | str, seconds: int) -> Column:
     return F.timestamp_seconds(elapsed - F.pmod(elapsed, seconds))
 
 
+def utc_day(instant: Column | str) -> Column:
+    """The calendar day, as a date."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY).cast("int"))
+
+
 def utc_month(instant: Column | str) -> Column:
     """The calendar month as a number such as 202410."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY).cast("int"))
-    return F.year(day) * 100 + F.month(day)
+    return F.year(utc_day(instant)) * 100 + F.month(utc_day(instant))

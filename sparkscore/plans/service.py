@@ -1,23 +1,23 @@
 """Jobs of the scoring service over its requests. A request that was delivered several times counts once.
 
+``bundle`` is a bundle's name or the id of its run.
 ``scaler_file`` names a scaler saved by ``scale_applicants``; without it, one is fitted on the training table.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkscore.functions.decisions import bin_counts, decision_counts, decision_label, risk_band
 from sparkscore.functions.numeric import sigmoid
-from sparkscore.functions.times import utc_month
 from sparkscore.operators.serving import as_log_entries, first_bad_field, score_by_call, with_features
 from sparkscore.plans.fitted import IN_SERVICE, service_scorer, training_scorer
-from sparkscore.runtime import concurrently, fetch, scratch_table
+from sparkscore.runtime import concurrently, scratch_table
 from sparkscore.schema import MEASURES
-from sparkscore.sources.logs import Span, request_log
+from sparkscore.sources.logs import request_log
 from sparkscore.sources.outputs import Outputs
 from sparkscore.sources.tables import read_table
 
@@ -30,9 +30,13 @@ def score_service_requests(
     bundle: str = IN_SERVICE,
     models_dir: str | None = None,
     scaler_file: str | None = None,
+    service_columns: bool = False,
 ) -> DataFrame:
-    """Score all requests with the service's own preparation: zeros for gaps and plain standardisation."""
-    scorer = service_scorer(spark, data_dir, bundle, models_dir, scaler_file)
+    """Score all requests with the service's own preparation: zeros for gaps and plain standardisation.
+
+    With ``service_columns``, the bundle's column list for the service orders the inputs, and an unknown one is 0.
+    """
+    scorer = service_scorer(spark, data_dir, bundle, models_dir, scaler_file, service_columns)
     return scorer.score(_requests(spark, data_dir)).select(*DECISION_COLUMNS)
 
 
@@ -111,18 +115,12 @@ def append_inference_log(
     """
     log = request_log(spark, Outputs.of(spark, out_dir, "append_inference_log").path("inference_log"))
     deliveries = _deliveries(spark, data_dir)
-    arrival = F.unix_micros("arrived_at")
-    scorer, months = concurrently(
-        spark,
-        lambda: service_scorer(spark, data_dir, bundle, models_dir, scaler_file),
-        lambda: fetch(deliveries.groupBy(utc_month("arrived_at")).agg(F.min(arrival), F.max(arrival))),
+    scorer, all_days = concurrently(
+        spark, lambda: service_scorer(spark, data_dir, bundle, models_dir, scaler_file), lambda: log.days_of(deliveries)
     )
-
-    def append(month: Span) -> None:
-        instalment = deliveries.where(month.contains("arrived_at"))
-        log.append(instalment, lambda new: as_log_entries(scorer.score(new), "requested_at"), month)
-
-    concurrently(spark, *[partial(append, Span(first, last)) for _, first, last in sorted(months)])
+    for _, (*days,) in groupby(sorted(all_days), lambda day: day.rpartition("-")[0]):
+        instalment = deliveries.where(f"arrived_at BETWEEN '{days[0]} 00:00:00Z' AND '{days[-1]} 23:59:59.999999Z'")
+        log.append(instalment, lambda new: as_log_entries(scorer.score(new), "requested_at"), days)
     return log.read().drop("arrived_at")
 
 

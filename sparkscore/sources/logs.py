@@ -2,55 +2,28 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparkscore.functions.times import utc_day
+from sparkscore.runtime import fetch, shuffle_partitions
 from sparkscore.schema import FEATURES, doubles, require_columns
 from sparkscore.sources import files
 
 _DECISION = f"{doubles(FEATURES)}, prob_default double, prediction int, threshold double, logged_at timestamp"
 
-_FOLDER_PREFIX = "instalment="
-
-
-class Span(NamedTuple):
-    """A stretch of time in epoch microseconds, both ends included."""
-
-    first: int
-    last: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, column: str) -> Span:
-        """The span of a timestamp column; ``NO_TIME`` without rows."""
-        first, last = rows.agg(F.min(F.unix_micros(column)), F.max(F.unix_micros(column))).first()
-        return NO_TIME if first is None else cls(first, last)
-
-    def contains(self, column: str) -> Column:
-        """Whether a timestamp lies in the span, in a form that lets a Parquet scan skip row groups."""
-        return F.expr(f"`{column}` BETWEEN timestamp_micros({self.first}) AND timestamp_micros({self.last})")
-
-    def overlaps(self, other: Span) -> bool:
-        """Whether the two spans share an instant."""
-        return max(self.first, other.first) <= min(self.last, other.last)
-
-
-NO_TIME = Span(0, -1)
-
 
 @dataclass(frozen=True)
 class AppendLog:
-    """A log in which the stored entries themselves are the memory of what has been seen.
+    """A log, partitioned by the UTC day of ``dated_by``, whose entries are themselves the memory of what was seen.
 
-    Each append writes a new folder, named after the span of its ``dated_by`` timestamps. All copies of a
-    key carry the same timestamp, so however late one comes, only the entries around that time are
-    searched for it. An append that was stopped leaves whole files or none, and running it again adds
-    exactly what is missing. Appends may run at the same time only if their spans do not overlap.
+    All copies of a key carry the same timestamp, so however late one comes, only its own day is searched for it:
+    an append neither lists nor opens the days that it has no rows for. An append that was stopped leaves whole
+    files or none, and running it again adds exactly what is missing. A log has one writer at a time.
     """
 
     spark: SparkSession
@@ -59,40 +32,46 @@ class AppendLog:
     keys: Sequence[str]
     dated_by: str
 
-    def read(self, span: Span | None = None) -> DataFrame:
-        """Every entry, or those of a span."""
-        entries = self.spark.read.schema(self.schema).parquet(*self._instalments(span))
-        return entries if span is None else entries.where(span.contains(self.dated_by))
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The days that rows belong to, such as ``2024-10-31``."""
+        return [day for (day,) in fetch(rows.select(utc_day(self.dated_by).cast("string")).distinct())]
+
+    def read(self, days: Sequence[str] | None = None) -> DataFrame:
+        """Every entry, or those of some days."""
+        return self._entries(self._folders(days))
 
     def append(
-        self, rows: DataFrame, to_entries: Callable[[DataFrame], DataFrame] | None = None, span: Span | None = None
-    ) -> Span:
-        """Add one entry for each key of ``rows`` that the log lacks, and return the span of all the rows.
+        self,
+        rows: DataFrame,
+        to_entries: Callable[[DataFrame], DataFrame] | None = None,
+        days: Sequence[str] | None = None,
+    ) -> Sequence[str]:
+        """Add one entry for each key of ``rows`` that the log lacks, and return the days of all the rows.
 
         ``to_entries`` completes the log's columns; it sees only the new rows, so nothing is scored twice.
-        Giving the ``span`` saves a scan.
+        Giving the ``days`` saves a scan.
         """
-        span = span or Span.of(rows, self.dated_by)
-        if span == NO_TIME:
-            return span
+        days = self.days_of(rows) if days is None else days
+        if not days:
+            return days
         new = rows.dropDuplicates(list(self.keys))
-        if self._instalments(span):
-            new = new.join(self.read(span), list(self.keys), "left_anti")
+        if known := self._folders(days):
+            new = new.join(self._entries(known), list(self.keys), "left_anti")
+        # Ranges of time give each day few files, and still spread one crowded moment over many tasks.
+        new = new.repartitionByRange(shuffle_partitions(self.spark), self.dated_by, *self.keys)
         fields = StructType.fromDDL(self.schema)
         entries = require_columns(to_entries(new) if to_entries else new, fields.names, "a log entry")
         typed = entries.selectExpr(*[f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields])
-        folder = f"{self.path}/{_FOLDER_PREFIX}{span.first}_{span.last}_{uuid.uuid4().hex}"
-        typed.sortWithinPartitions(self.dated_by).write.parquet(folder)
-        return span
-
-    def _instalments(self, span: Span | None) -> list[str]:
-        folders = []
-        for name in files.list_names(self.spark, self.path):
-            if name.startswith(_FOLDER_PREFIX):
-                first, last, _ = name.removeprefix(_FOLDER_PREFIX).split("_")
-                if span is None or span.overlaps(Span(int(first), int(last))):
-                    folders.append(f"{self.path}/{name}")
-        return folders
+        dated = typed.withColumn("day", utc_day(self.dated_by)).sortWithinPartitions("day", self.dated_by)
+        dated.write.mode("append").partitionBy("day").parquet(self.path)
+        return days
+
+    def _folders(self, days: Sequence[str] | None) -> list[str]:
+        folders = [self.path] if days is None else [f"{self.path}/day={day}" for day in days]
+        return [folder for folder in folders if files.exists(self.spark, folder)] if files.exists(self.spark, self.path) else []
+
+    def _entries(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
 def request_log(spark: SparkSession, path: str) -> AppendLog:

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkscore.operators.cleaning import Cleaning
 from sparkscore.operators.columns import pick, stack_values
 from sparkscore.operators.joins import Lookup
-from sparkscore.operators.metric_log import last_point, step_values
+from sparkscore.operators.merging import last_per_key
+from sparkscore.operators.metric_log import last_point
 from sparkscore.operators.preprocessing import mean_and_scale
 from sparkscore.operators.replay import replay_early_stop
+from sparkscore.runtime import fetch, scratch_table
 from sparkscore.schema import MEASURES
 from sparkscore.sources.outputs import Outputs
 from sparkscore.sources.snapshots import KeyedTable
 from sparkscore.sources.tables import read_table, stream_table
-from sparkscore.streaming.running import FEW_STORES, keep_table, run
+from sparkscore.streaming.running import FEW_STORES, each_batch, keep_table, run
 
+# Tables with rows per run lie in this many buckets, so that a micro-batch opens only those of its own runs.
+RUN_BUCKETS = 64
+
+LOSS_SCHEMA = "run_id string, step int, ts_ms bigint, val_loss double"
 VERDICT_SCHEMA = "run_id string, patience int, best_step int, best_loss double, stop_step int, should_stop boolean"
 
 
@@ -40,7 +46,8 @@ def stream_latest_metrics(
     keys = ["run_id", "metric"]
     series = stream_table(spark, data_dir, "run_metrics").groupBy(*keys)
     latest = series.agg(last_point().alias("last"), F.count("*").alias("n_points"))
-    return keep_table(latest.select(*keys, "last.*", "n_points"), keys, out, "latest_metrics", every)
+    flat = latest.select(*keys, "last.*", "n_points")
+    return keep_table(flat, keys, out, "latest_metrics", every, bucket=_run_bucket())
 
 
 def stream_early_stop(
@@ -49,21 +56,28 @@ def stream_early_stop(
     """Keep ``stop_verdicts``: whether each run should stop, judged on all its validation losses so far.
 
     A late or corrected point can withdraw a stop, so the runs that a micro-batch touches are replayed
-    from ``validation_losses``. State is kept per step, never per run, and only changed verdicts are published.
+    from their buckets of ``validation_losses``. The stream has no other state, and publishes only changed verdicts.
     """
     out = Outputs.of(spark, out_dir, "stream_early_stop")
-    steps = step_values(stream_table(spark, data_dir, "run_metrics"), ["val_loss"])
-    losses = KeyedTable(spark, out.path("validation_losses"), steps.schema.toDDL(), ["run_id", "step"])
-    verdicts = KeyedTable(spark, out.path("stop_verdicts"), VERDICT_SCHEMA, ["run_id"])
-
-    def revise(changed_steps: DataFrame, batch_no: int) -> None:
-        losses.upsert(changed_steps, batch_no)
-        touched = losses.last_changes().select("run_id").distinct()
-        histories = losses.read(lambda rows: Lookup(touched, ["run_id"]).join_to(rows, "left_semi", salt_by="step"))
-        replayed = replay_early_stop(histories, read_table(spark, data_dir, "run_params"))
-        published = verdicts.read()
-        revised = replayed.withColumn("should_stop", F.isnotnull("stop_step")).select(*published.columns)
-        verdicts.upsert(revised.subtract(published), batch_no)
-
-    run(steps.writeStream.outputMode("update").foreachBatch(revise), out, every)
+    step, latest = ["run_id", "step"], ["ts_ms", "val_loss"]
+    losses = KeyedTable(spark, out.path("validation_losses"), LOSS_SCHEMA, step, _run_bucket(), latest)
+    verdicts = KeyedTable(spark, out.path("stop_verdicts"), VERDICT_SCHEMA, ["run_id"], _run_bucket())
+
+    def revise(points: DataFrame, batch_no: int) -> None:
+        steps = scratch_table(last_per_key(points, step, latest))
+        losses.upsert(steps, batch_no)
+        touched = Lookup(steps.select("run_id").distinct(), ["run_id"])
+        buckets = [bucket for (bucket,) in fetch(steps.select(_run_bucket()).distinct())]
+        histories = losses.read(buckets, lambda rows: touched.join_to(rows, "left_semi", salt_by="step"))
+        params = touched.join_to(read_table(spark, data_dir, "run_params"), "left_semi", salt_by="param")
+        published = verdicts.read(buckets, lambda rows: touched.join_to(rows, "left_semi", salt_by="run_id"))
+        revised = replay_early_stop(histories, params).withColumn("should_stop", F.isnotnull("stop_step"))
+        verdicts.upsert(revised.select(*published.columns).subtract(published), batch_no)
+
+    points = stream_table(spark, data_dir, "run_metrics").where("metric = 'val_loss'")
+    run(each_batch(points.selectExpr(*step, "ts_ms", "metric_value AS val_loss"), revise), out, every)
     return verdicts.read()
+
+
+def _run_bucket() -> Column:
+    return F.pmod(F.xxhash64("run_id"), RUN_BUCKETS)

@@ -1,77 +1,35 @@
-"""A scoring stream that switches to a newly published model while it runs."""
+"""A scoring stream that switches to a newly published model while it runs.
+
+A release names a bundle, optionally brings its own scaler, and takes effect at ``published_at``. A request is decided
+by the release in effect when it first arrived, so the outcome does not depend on how micro-batches fall.
+"""
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, replace
-from functools import lru_cache
+from collections.abc import Iterator
+from dataclasses import replace
+from datetime import UTC, datetime
+from functools import cached_property, lru_cache, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from sparkscore.model.scorer import Scorer
+from sparkscore.operators.preprocessing import FeatureRule, Preprocessing
 from sparkscore.operators.serving import as_log_entries, with_features
-from sparkscore.plans.fitted import IN_SERVICE, service_scorer
-from sparkscore.runtime import local_table
-from sparkscore.sources import files
-from sparkscore.sources.logs import AppendLog, request_log
+from sparkscore.plans.fitted import IN_SERVICE, service_scaler, service_scorer
+from sparkscore.runtime import local_table, scratch_table
+from sparkscore.sources.bundles import load_bundle, load_bundles
+from sparkscore.sources.logs import request_log
 from sparkscore.sources.outputs import Outputs
-from sparkscore.sources.tables import stream_table
-from sparkscore.streaming.running import run
+from sparkscore.sources.tables import read_table_or_nothing, stream_table, write_part
+from sparkscore.streaming.running import each_batch, pinned_scorer, run
 
 log = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class ReleasedService:
-    """Numbered releases of a scorer in ``out``, and the log of the requests that each one decided."""
-
-    out: Outputs
-
-    @property
-    def decisions(self) -> AppendLog:
-        """The inference log, extended by the ``release`` and its ``run_id``."""
-        plain = request_log(self.out.spark, self.out.path("release_log"))
-        return replace(plain, schema=f"{plain.schema}, release int, run_id string")
-
-    def newest(self) -> int:
-        """The number of the newest release; 0 before the first."""
-        names = files.list_names(self.out.spark, self.out.path("releases"))
-        return max((int(name.removesuffix(".npz")) for name in names if name.endswith(".npz")), default=0)
-
-    def publish(self, scorer: Scorer) -> int:
-        """Release a model with its scaler and threshold, all at once, and return the release's number."""
-        release = self.newest() + 1
-        scorer.save(self.out.spark, self._path(release))
-        return release
-
-    def writer(self, requests: DataFrame) -> DataStreamWriter:
-        """Score each micro-batch with the release that is newest when it begins.
-
-        A logged request is never scored again: not when it is redelivered, and not when its
-        micro-batch is replayed under a later release.
-        """
-
-        @lru_cache(maxsize=1)
-        def scorer_of(release: int) -> Scorer:
-            log.info("scoring with release %d", release)
-            return Scorer.load(self.out.spark, self._path(release))
-
-        def score_batch(batch: DataFrame, _batch_no: int) -> None:
-            release = self.newest()
-            scorer = scorer_of(release)
-
-            def to_entries(new: DataFrame) -> DataFrame:
-                marked = scorer.score(new).withColumns({"release": F.lit(release), "run_id": F.lit(scorer.run_id)})
-                return as_log_entries(marked, F.current_timestamp())
-
-            self.decisions.append(batch, to_entries)
-
-        return with_features(requests).writeStream.foreachBatch(score_batch)
-
-    def _path(self, release: int) -> str:
-        return self.out.path(f"releases/{release:06d}.npz")
+# So many of the latest releases stay loaded between micro-batches.
+LOADED_RELEASES = 8
 
 
 def publish_release(
@@ -81,21 +39,92 @@ def publish_release(
     bundle: str = IN_SERVICE,
     models_dir: str | None = None,
     scaler_file: str | None = None,
+    at: str | None = None,
 ) -> DataFrame:
-    """Release a bundle with the service's scaler to the ``stream_model_reload`` job that works in ``out_dir``."""
-    scorer = service_scorer(spark, data_dir, bundle, models_dir, scaler_file)
-    release = ReleasedService(Outputs.of(spark, out_dir, "publish_release")).publish(scorer)
-    published = [(release, scorer.run_id, scorer.threshold)]
-    return local_table(spark, published, "release int, run_id string, threshold double")
+    """Release a bundle with the service's scaler to the ``stream_model_reload`` job that works in ``out_dir``.
+
+    It takes effect now, or ``at`` an ISO time, which is in UTC unless it says otherwise.
+    """
+    out = Outputs.of(spark, out_dir, "publish_release")
+    name = load_bundle(spark, models_dir or data_dir, bundle).name
+    scaler = [(rule.feature, rule.mean, rule.scale) for rule in service_scaler(spark, data_dir, scaler_file)[0].rules]
+    release_id = (_releases(data_dir, out).agg(F.max("release_id")).first()[0] or 0) + 1
+    moment = datetime.fromisoformat(at) if at else datetime.now(UTC)
+    published = (release_id, name, moment.replace(tzinfo=moment.tzinfo or UTC))
+    write_part(spark, out.folder, "releases", str(release_id), [(*published, scaler)])
+    return local_table(spark, [published], "release_id bigint, bundle string, published_at timestamp")
 
 
 def stream_model_reload(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    models_dir: str | None = None,
 ) -> DataFrame:
-    """Score and log each request once with the newest release; without one, bundle ``prod`` is released first."""
+    """Score each request once with the release in effect at its arrival, and keep the decisions in ``release_log``.
+
+    Every micro-batch reads ``releases`` anew, from the data folder and from ``out_dir``. Of equal times the greater
+    id wins. A release whose bundle is unknown or does not fit its input names is passed over with a warning. Before
+    the first release, bundle ``prod`` decides. A logged request is never scored again.
+    """
     out = Outputs.of(spark, out_dir, "stream_model_reload")
-    service = ReleasedService(out)
-    if not service.newest():
-        service.publish(service_scorer(spark, data_dir, IN_SERVICE))
-    run(service.writer(stream_table(spark, data_dir, "score_requests")), out, every)
-    return service.decisions.read()
+    service, plain = _Service(data_dir, models_dir or data_dir, out), request_log(spark, out.path("release_log"))
+    decisions = replace(plain, schema=f"{plain.schema}, release_id bigint, bundle string, run_id string")
+    requests = with_features(stream_table(spark, data_dir, "score_requests")).drop("channel", "sex")
+    run(each_batch(requests, lambda batch, _: decisions.append(batch, service.decide)), out, every)
+    return decisions.read().select(
+        "request_id", "batch_id", "release_id", "bundle", "run_id", "threshold", "prob_default", "prediction"
+    )
+
+
+def _releases(data_dir: str, out: Outputs) -> DataFrame:
+    given, published = (read_table_or_nothing(out.spark, folder, "releases") for folder in (data_dir, out.folder))
+    return given.union(published)
+
+
+class _Service:
+    """Finds and loads the releases that a micro-batch needs."""
+
+    def __init__(self, data_dir: str, models_dir: str, out: Outputs):
+        self._data_dir, self._models_dir, self._out = data_dir, models_dir, out
+        self._scorer = lru_cache(LOADED_RELEASES)(self._load)
+
+    def decide(self, new: DataFrame) -> DataFrame:
+        """Log entries for new requests. They are stored in order of time, so each release reads only its own."""
+        stored = scratch_table(new.withColumn("arrival", F.unix_micros("arrived_at")).sortWithinPartitions("arrival"))
+        first, last = stored.agg(F.min("arrival"), F.max("arrival")).fillna(0).first()
+        parts = []
+        for release, scorer in self._in_effect(first, last):
+            own = stored.where(F.col("arrival").between(release.since, last))
+            origin = {"release_id": release.release_id, "bundle": release.bundle, "run_id": scorer.run_id}
+            parts.append(scorer.score(own).withColumns({name: F.lit(value) for name, value in origin.items()}))
+            last = release.since - 1
+        return as_log_entries(reduce(DataFrame.union, parts), F.current_timestamp())
+
+    def _in_effect(self, first: int, last: int) -> Iterator[tuple[Row, Scorer]]:
+        """The usable releases between two times in epoch microseconds, latest first."""
+        releases = _releases(self._data_dir, self._out).withColumn("since", F.unix_micros("published_at"))
+        earlier = releases.where(F.col("since") <= last).orderBy(F.desc("since"), F.desc("release_id"))
+        for release in earlier.toLocalIterator():
+            if release.since <= last and (scorer := self._scorer(release.bundle, tuple(release.scaler or ()))):
+                yield release, scorer
+                last = release.since - 1
+            if last < first:
+                return
+        yield Row(release_id=None, bundle=IN_SERVICE, since=first), self._initial
+
+    @cached_property
+    def _initial(self) -> Scorer:
+        spark = self._out.spark
+        return pinned_scorer(self._out, lambda: service_scorer(spark, self._data_dir, IN_SERVICE, self._models_dir))
+
+    def _load(self, bundle: str, scaler: tuple[Row, ...]) -> Scorer | None:
+        """Inputs follow the bundle's service columns. One that the release's scaler lacks is scaled as at first."""
+        found = load_bundles(self._out.spark, self._models_dir, [bundle])
+        if not found or len(found[0].input_names) != found[0].network.input_width:
+            log.warning("the release of %r is passed over: it is unknown or does not fit its input names", bundle)
+            return None
+        own = tuple(FeatureRule(entry.feature, mean=entry.mean, scale=entry.scale) for entry in scaler)
+        preprocessing = Preprocessing(self._initial.preprocessing.rules + own).aligned_to(found[0].input_names)
+        return Scorer(found[0].network, preprocessing, found[0].threshold, found[0].run_id)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkscore.functions.decisions import bin_counts, decision_counts, risk_band
-from sparkscore.functions.times import HOUR, truncate
+from sparkscore.functions.times import HOUR, truncate, utc_month
+from sparkscore.operators.joins import Lookup
 from sparkscore.operators.serving import as_log_entries, with_features
 from sparkscore.plans.fitted import IN_SERVICE, service_scorer, training_scorer
 from sparkscore.plans.service import DECISION_COLUMNS
@@ -14,7 +15,7 @@ from sparkscore.sources.logs import AppendLog, request_log
 from sparkscore.sources.outputs import Outputs
 from sparkscore.sources.snapshots import KeyedTable
 from sparkscore.sources.tables import stream_table, table_path
-from sparkscore.streaming.running import FEW_STORES, keep_table, pinned_scorer, run
+from sparkscore.streaming.running import FEW_STORES, each_batch, keep_table, pinned_scorer, run
 
 LEDGER_SCHEMA = (
     "request_id bigint, hour_start timestamp, channel string, prob_default double, prediction int, is_late boolean"
@@ -59,7 +60,7 @@ def stream_inference_log(
     def log_batch(batch: DataFrame, _batch_no: int) -> None:
         log.append(batch, lambda new: as_log_entries(scorer.score(new), F.current_timestamp()))
 
-    run(_deliveries(spark, data_dir).writeStream.foreachBatch(log_batch), out, every)
+    run(each_batch(_deliveries(spark, data_dir), log_batch), out, every)
     return log.read().drop("arrived_at")
 
 
@@ -96,22 +97,22 @@ def stream_hourly_decisions(
     scorer = pinned_scorer(out, lambda: service_scorer(spark, data_dir, bundle, models_dir))
     hour = ["hour_start", "channel"]
     ledger = AppendLog(spark, out.path("decision_ledger"), LEDGER_SCHEMA, ["request_id", "channel"], "hour_start")
-    table = KeyedTable(spark, out.path("hourly_decisions"), HOURLY_SCHEMA, hour)
+    table = KeyedTable(spark, out.path("hourly_decisions"), HOURLY_SCHEMA, hour, utc_month("hour_start"))
 
     def update_hours(batch: DataFrame, batch_no: int) -> None:
-        span = ledger.append(batch, scorer.score)
-        hours = ledger.read(span).groupBy(*hour)
-        recounted = hours.agg(
+        touched_days = ledger.read(ledger.append(batch, scorer.score))
+        touched = Lookup(batch.select(*hour).distinct(), hour).join_to(touched_days, "left_semi", salt_by="request_id")
+        recounted = touched.groupBy(*hour).agg(
             F.count("*").alias("n_total"),
             F.sum("prediction").alias("n_risk"),
             F.avg("prob_default").alias("mean_prob"),
             F.count_if("is_late").alias("n_late"),
         )
-        table.upsert(recounted.join(batch.select(*hour).distinct(), hour), batch_no)
+        table.upsert(recounted, batch_no)
 
     is_late = F.expr("arrived_at > requested_at + INTERVAL 1 HOUR")
     timed = _deliveries(spark, data_dir).withColumns({"hour_start": truncate("requested_at", HOUR), "is_late": is_late})
-    run(timed.writeStream.foreachBatch(update_hours), out, every)
+    run(each_batch(timed, update_hours), out, every)
     return table.read()
 
 

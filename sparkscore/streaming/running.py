@@ -5,10 +5,12 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sparkscore.model.scorer import Scorer
+from sparkscore.runtime import scratch_scope
 from sparkscore.sources import files
 from sparkscore.sources.outputs import Outputs
 from sparkscore.sources.snapshots import KeyedTable
@@ -21,6 +23,16 @@ FEW_STORES = 2
 _starting = threading.Lock()
 
 
+def each_batch(rows: DataFrame, work: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """A writer that gives every micro-batch and its number to ``work``, and then removes the scratch that it made."""
+
+    def work_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            work(batch, batch_no)
+
+    return rows.writeStream.foreachBatch(work_and_tidy)
+
+
 def start(writer: DataStreamWriter, out: Outputs, every: str | None, n_stores: int | None = None) -> StreamingQuery:
     """Start a stream from the progress that its job saved in ``out``.
 
@@ -51,10 +63,16 @@ def run(writer: DataStreamWriter, out: Outputs, every: str | None, n_stores: int
 
 
 def keep_table(
-    aggregate: DataFrame, keys: Sequence[str], out: Outputs, name: str, every: str | None, n_stores: int | None = None
+    aggregate: DataFrame,
+    keys: Sequence[str],
+    out: Outputs,
+    name: str,
+    every: str | None,
+    n_stores: int | None = None,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """``run`` a streaming aggregate, upsert its changed rows into the table ``name``, and return that table."""
-    table = KeyedTable(out.spark, out.path(name), aggregate.schema.toDDL(), keys)
+    table = KeyedTable(out.spark, out.path(name), aggregate.schema.toDDL(), keys, F.lit(0) if bucket is None else bucket)
     run(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), out, every, n_stores)
     return table.read()
 

@@ -10,11 +10,11 @@ from sparkscore.operators.serving import as_log_entries, score_by_call
 from sparkscore.plans.fitted import IN_SERVICE, service_scorer
 from sparkscore.runtime import concurrently
 from sparkscore.schema import TABLE_SCHEMAS
-from sparkscore.sources.logs import AppendLog, Span, upload_log
+from sparkscore.sources.logs import AppendLog, upload_log
 from sparkscore.sources.outputs import Outputs
 from sparkscore.sources.tables import stream_table
 from sparkscore.sources.uploads import triage_uploads
-from sparkscore.streaming.running import pinned_scorer, run
+from sparkscore.streaming.running import each_batch, pinned_scorer, run
 
 COUNTS = ("n_total", "n_risk", "n_no_risk")
 RECEIPT_SCHEMA = (
@@ -31,10 +31,12 @@ def stream_upload_scoring(
     every: str | None = None,
     bundle: str = IN_SERVICE,
     models_dir: str | None = None,
+    export_headers: bool = False,
 ) -> DataFrame:
     """Score uploads as they land and give each a line in ``receipts``; a bad file does not stop the stream.
 
-    Scored records are appended to ``upload_log`` and refused files, whole, to ``refusal_log``.
+    Scored records are appended to ``upload_log`` and refused files, whole, to ``refusal_log``. With
+    ``export_headers``, the column names of the public export are understood too.
     """
     out = Outputs.of(spark, out_dir, "stream_upload_scoring")
     scorer = pinned_scorer(out, lambda: service_scorer(spark, data_dir, bundle, models_dir))
@@ -43,18 +45,18 @@ def stream_upload_scoring(
     receipts = AppendLog(spark, out.path("receipts"), RECEIPT_SCHEMA, ["upload_id"], "uploaded_at")
 
     def score_batch(uploads: DataFrame, _batch_no: int) -> None:
-        triage = triage_uploads(uploads)
+        triage = triage_uploads(uploads, export_headers)
         scored = score_by_call(triage.records, scorer, call="upload_id", row_key="record_no")
         totals = scored.groupBy("upload_id").agg(*decision_counts(), F.avg("prob_default").alias("mean_prob"))
         judged = triage.verdicts.join(totals, "upload_id", "left").fillna(0, COUNTS)
         arrivals = uploads.select("upload_id", "uploaded_at")
-        span = Span.of(arrivals, "uploaded_at")
+        days = receipts.days_of(arrivals)
         concurrently(
             spark,
-            lambda: records.append(as_log_entries(scored, "uploaded_at"), span=span),
-            lambda: refusals.append(triage.refused, span=span),
-            lambda: receipts.append(arrivals, lambda new: new.join(judged, "upload_id"), span),
+            lambda: records.append(as_log_entries(scored, "uploaded_at"), days=days),
+            lambda: refusals.append(triage.refused, days=days),
+            lambda: receipts.append(arrivals.join(judged, "upload_id"), days=days),
         )
 
-    run(stream_table(spark, data_dir, "upload_files").writeStream.foreachBatch(score_batch), out, every)
+    run(each_batch(stream_table(spark, data_dir, "upload_files"), score_batch), out, every)
     return receipts.read().drop("uploaded_at")
