@@ -8,9 +8,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from sparkscore.functions.numeric import or_default
+from sparkscore.functions.numeric import finite_or_null, or_default
 from sparkscore.operators.columns import pick, stack_present
+from sparkscore.operators.correlation import CorrelationMatrix, pearson
 from sparkscore.operators.quantiles import exact_percentiles
 from sparkscore.runtime import concurrently, fetch, local_table
 from sparkscore.schema import doubles
@@ -21,6 +23,9 @@ DENSITY_POINTS = 200
 # A value is a severe outlier if it exceeds this multiple of its column's 99th percentile.
 SEVERE_FACTOR = 5
 
+QUARTILES = (0.25, 0.5, 0.75)
+_STATISTICS = doubles(["mean", "std", "min_value", "p25", "p50", "p75", "max_value"])
+
 
 class Moments(NamedTuple):
     """A column's values, without nulls and NaN. ``std`` is the sample standard deviation."""
@@ -45,17 +50,53 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         rows.sparkSession,
         rows.count,
         lambda: moments(rows, columns),
-        lambda: exact_percentiles(rows, columns, (0.25, 0.5, 0.75)),
+        lambda: exact_percentiles(rows, columns, QUARTILES),
     )
     described = [
         (name, n_rows, n_rows - n, mean, std, low, *quartiles[name], high)
         for name, (n, mean, std, low, high) in figures.items()
     ]
-    schema = (
-        "column_name string, n_rows bigint, n_null bigint, mean double, std double, "
-        "min_value double, p25 double, p50 double, p75 double, max_value double"
+    return local_table(rows.sparkSession, described, f"column_name string, n_rows bigint, n_null bigint, {_STATISTICS}")
+
+
+class TableProfile(NamedTuple):
+    """Each numeric column's statistics, every column's type and null count, and the numeric columns' correlations."""
+
+    statistics: DataFrame
+    columns: dict[str, dict]
+    correlations: CorrelationMatrix
+
+
+def profile_table(rows: DataFrame, leave_out: Sequence[str] = ()) -> TableProfile:
+    """Find the numeric columns of any table by their type, and describe and correlate their finite values.
+
+    NaN counts as null, and infinities are counted apart. Columns to ``leave_out`` only get their type and null count.
+    """
+    # Plain names by position, so that no character of a real name needs quoting.
+    fields = {f"column_{i}": field for i, field in enumerate(rows.schema)}
+    plain, is_numeric = rows.toDF(*fields), {key: isinstance(field.dataType, NumericType) for key, field in fields.items()}
+    profiled = [key for key, field in fields.items() if is_numeric[key] and field.name not in leave_out]
+    finite = plain.select(*[finite_or_null(F.col(key).cast("double")).alias(key) for key in profiled])
+    gaps = [F.count_if(F.isnull(key) | F.isnan(key) if is_numeric[key] else F.isnull(key)).alias(key) for key in fields]
+    counts, figures, quartiles, matrix = concurrently(
+        rows.sparkSession,
+        plain.agg(F.count("*").alias("n_rows"), *gaps).first,
+        lambda: moments(finite, profiled),
+        lambda: exact_percentiles(finite, profiled, QUARTILES),
+        lambda: pearson(finite, profiled) if profiled else CorrelationMatrix([], {}),
+    )
+
+    def described(key: str) -> tuple:
+        n_finite, mean, std, low, high = figures[key]
+        sizes = (counts.n_rows, counts[key], counts.n_rows - counts[key] - n_finite)
+        return fields[key].name, *sizes, mean, std, low, *quartiles[key], high, matrix.strongest(key)
+
+    schema = f"column_name string, n_rows bigint, n_null bigint, n_infinite bigint, {_STATISTICS}, max_abs_corr double"
+    return TableProfile(
+        local_table(rows.sparkSession, map(described, profiled), schema),
+        {field.name: {"type": field.dataType.simpleString(), "n_null": counts[key]} for key, field in fields.items()},
+        matrix.named([fields[key].name for key in profiled]),
     )
-    return local_table(rows.sparkSession, described, schema)
 
 
 def sketch_percentiles(

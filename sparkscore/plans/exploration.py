@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from sparkscore.operators.ranks import ValueRanks
 from sparkscore.runtime import concurrently, local_table
 from sparkscore.schema import DATASETS, FEATURES, LATE_COUNTS, MEASURES
 from sparkscore.sources.outputs import Outputs
-from sparkscore.sources.tables import read_applicants
+from sparkscore.sources.tables import read_any_table, read_applicants
 
 PROFILED = ("target", *MEASURES)
 CORRELATED = ("target", *FEATURES)
@@ -56,6 +57,29 @@ def profile_applicants(spark: SparkSession, data_dir: str, out_dir: str | None =
     return train_profile.unionByName(test_profile)
 
 
+def profile_numeric_columns(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tables: Sequence[str] = ("score_requests", "holdout_scores"),
+    leave_out: Sequence[str] = ("request_id", "batch_id", "row_id"),
+) -> DataFrame:
+    """Describe every numeric column of tables of any schema, and give its strongest correlation with another.
+
+    Only finite values count. Writes ``<table>_columns``, the type and null count of all columns, and
+    ``<table>_pearson_matrix``.
+    """
+    out = Outputs.of(spark, out_dir, "profile_numeric_columns")
+
+    def profile(name: str) -> DataFrame:
+        found = profiling.profile_table(read_any_table(spark, data_dir, name), leave_out)
+        out.json(f"{name}_columns", found.columns)
+        _report_matrix(f"{name}_pearson_matrix", found.correlations, out)
+        return found.statistics.select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.union, concurrently(spark, *[partial(profile, name) for name in tables]))
+
+
 def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw applicant age in 30 bins of equal width."""
     return profiling.histogram(read_applicants(spark, data_dir, "train"), "age")
@@ -143,10 +167,15 @@ def _shape_and_preview(rows: DataFrame) -> dict:
 def _correlate_and_report(train: DataFrame, method: str, out: Outputs) -> CorrelationMatrix:
     columns = [name for name in CORRELATED if name in train.columns]
     matrix = pearson(train, columns) if method == "pearson" else spearman(train, columns, "row_id")
-    out.report(f"{method}_matrix", matrix.wide(out.spark), [F.array_position(F.lit(columns), F.col("row_col"))])
+    _report_matrix(f"{method}_matrix", matrix, out)
     return matrix
 
 
+def _report_matrix(name: str, matrix: CorrelationMatrix, out: Outputs) -> None:
+    labels = F.lit(list(matrix.columns)).cast("array<string>")
+    out.report(name, matrix.wide(out.spark), [F.array_position(labels, F.col(matrix.label_column))])
+
+
 def _by_strength(associations: DataFrame) -> DataFrame:
     """Number each method's features by absolute correlation; floating-point noise must not break a tie."""
     stacked = associations.unpivot("feature", list(METHODS), "method", "corr_with_target")
