@@ -169,13 +169,13 @@ def _model_bundles() -> list[tuple]:
     three = ["age", "sex_num", "util"]
     eleven, both_members = json.dumps({"features": FEATURES}), '{"columns": ["a"], "features": ["b", "c,d"]}'
     return [
-        ("prod", " abc\r\n", "\t4.5e-1\n", eleven, meta(FEATURES), layers([11, 12, 6], "ReLU", False, 1)),
+        ("prod", " r0\r\n", "\t4.5e-1\n", eleven, meta(FEATURES), layers([11, 12, 6], "ReLU", False, 1)),
         ("compact", "", "none", eleven[:17], meta(FEATURES, random_state=7), layers([11, 16, 8], "ReLU", False, 2)),
         ("smooth", None, None, None, meta(reversed(FEATURES), test_size=0.25), layers([11, 5, 4], "GELU", True, 3)),
         ("leaky", " ", "1e999", both_members, meta(three), layers([3, 4], "LeakyReLU", True, 4)),
-        ("linear", "x", ".6", '{"columns": ["a", "b", "c"]}', meta(three), layers([3], "ReLU", False, 5)),
+        ("linear", "r5", ".6", '{"columns": ["a", "b", "c"]}', meta(three), layers([3], "ReLU", False, 5)),
         ("too/narrow", "x", "0.5 0.6", '["a", 1]', meta(FEATURES), layers([10, 2], "ReLU", False, 6)),
-        ("unknown", "x", "nan", '["a", null]', meta(["age", "Util"]), layers([2, 2], "ReLU", False, 7)),
+        ("unknown", "r3", "nan", '["a", null]', meta(["age", "Util"]), layers([2, 2], "ReLU", False, 7)),
         ("trailing", "x", "+1", '["a"] and more', meta(three[:2]), layers([3], "ReLU", False, 8)),
         ("bare_list", "x", "1.", ' ["a", "b"] ', meta([]), layers([2], "ReLU", False, 9)),
         ("no_names", "x", "", '{"features": []}', meta(three[:1]), layers([3], "ReLU", False, 10)),

@@ -5,6 +5,7 @@ A function named after a job takes the data folder and returns what the job shou
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 import re
@@ -100,7 +101,7 @@ def _clean(folder: str) -> pd.DataFrame:
     return clean.assign(split=np.where(clean.dataset == "test", "test", sides))
 
 
-def _inputs(folder: str, bundle: dict, rows: pd.DataFrame) -> pd.DataFrame:
+def _inputs(folder: str, bundle: dict, rows: pd.DataFrame, train: pd.DataFrame | None = None) -> pd.DataFrame:
     def reshape(frame):
         frame = frame[bundle["features"]].astype(float)
         for name in frame:
@@ -110,7 +111,7 @@ def _inputs(folder: str, bundle: dict, rows: pd.DataFrame) -> pd.DataFrame:
                 frame[name] = np.log1p(frame[name].clip(lower=0))
         return frame
 
-    train = reshape(_clean(folder).query("split == 'train'"))
+    train = reshape(_clean(folder).query("split == 'train'") if train is None else train)
     return (reshape(rows) - train.mean().fillna(0)) / train.std(ddof=0).where(train.nunique() > 1, 1)
 
 
@@ -159,6 +160,28 @@ def evaluate_checkpoints(folder):
     return pd.DataFrame(results, columns=["bundle", "split", "n", "pos_weight", "loss", *RATES, "roc_auc"])
 
 
+def own_split(folder: str, seed: int, share: float) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The clean train and validation rows."""
+    rows, suffix = _clean(folder).query("dataset == 'train'"), "" if seed == 42 else f":{seed}"
+    digests = rows.row_id.map(lambda row_id: hashlib.md5(f"{row_id}:split{suffix}".encode()).hexdigest())
+    classes = rows.loc[digests.sort_values().index].groupby("target")
+    is_valid = classes.cumcount() < np.floor(share * classes.row_id.transform("size") + 0.5)
+    return rows.loc[is_valid.index[~is_valid]], rows.loc[is_valid.index[is_valid]]
+
+
+def evaluate_own_split(folder):
+    results = []
+    for name, meta in pd.read_parquet(f"{folder}/model_bundles.parquet")[["bundle", "meta_json"]].to_numpy():
+        seed, share = json.loads(meta).get("random_state", 42), json.loads(meta).get("test_size", 0.2)
+        train, valid = own_split(folder, seed, share)
+        rows = valid.assign(bundle=name, random_state=seed, test_size=share, y_true=valid.target)
+        if bundle := _bundles(folder).get(name):
+            y_prob = sigmoid(forward(bundle["layers"], _inputs(folder, bundle, valid, train)))
+            rows = rows.assign(y_prob=y_prob, y_pred=1.0 * (y_prob >= 0.5), roc_auc=auc(rows.y_true, y_prob))
+        results.append(rows)
+    return pd.concat(results)[["bundle", "row_id", "random_state", "test_size", "y_true", "y_prob", "y_pred", "roc_auc"]]
+
+
 def champion_challenger(folder):
     scores = {name: rows.y_prob.to_numpy() for name, rows in network_logits(folder).groupby("bundle")}
     flags = {name: values >= _bundles(folder)[name]["threshold"] for name, values in scores.items()}
@@ -235,8 +258,8 @@ def _by_service(folder: str) -> pd.DataFrame:
     return _decided(folder, rows, sigmoid(_service_logits(folder, rows)))
 
 
-def _by_training(folder: str) -> pd.DataFrame:
-    rows, bundle = _deliveries(folder).copy(), _bundles(folder)["prod"]
+def _by_training(folder: str, name: str = "prod") -> pd.DataFrame:
+    rows, bundle = _deliveries(folder).copy(), _bundles(folder)[name]
     for rule in _sql("cleaning_summary", folder).query("dataset == 'train'").itertuples():
         rows[rule.feature] = rows[rule.feature].clip(**{rule.cap_mode: rule.cap_limit}).fillna(rule.train_median)
     return _decided(folder, rows, sigmoid(forward(bundle["layers"], _inputs(folder, bundle, rows))))
@@ -260,6 +283,39 @@ def stream_score_requests(folder):
     return _by_training(folder)[["request_id", "batch_id", "prob_default", "prediction", "risk_band"]]
 
 
+def serve_promoted_run(folder):
+    experiments, runs, points = (pd.read_parquet(f"{folder}/{name}.parquet") for name in ("experiments", "runs", "run_metrics"))
+    finals = points.query("metric == 'final_val_f1'").sort_values(["step", "ts_ms", "metric_value"]).groupby("run_id").tail(1)
+    candidates = (
+        _sql("resolve_bundle_settings", folder)
+        .merge(runs.query("status == 3 and lifecycle_stage == 'active'"), on="run_id")
+        .merge(experiments.query("lifecycle_stage == 'active'"), on="experiment_id")
+        .merge(finals[np.isfinite(finals.metric_value)], on="run_id")
+        .sort_values(["metric_value", "start_ms", "run_id", "bundle"], ascending=[False, False, True, True])
+    )
+    columns = ["request_id", "batch_id", "run_id", "bundle", "threshold", "prob_default", "prediction"]
+    winner = next((row for row in candidates.itertuples() if row.bundle in _bundles(folder)), None)
+    if winner is None:
+        return pd.DataFrame(columns=columns)
+    valid = _scored_applicants(folder, winner.bundle).query("split == 'valid'")
+    threshold = round(float(best_threshold(valid.y_true, valid.y_prob)), 4)
+    rows = _by_training(folder, winner.bundle).drop_duplicates("request_id").assign(threshold=threshold)
+    return rows.assign(run_id=winner.run_id, bundle=winner.bundle, prediction=rows.prob_default >= threshold)[columns]
+
+
+def profile_numeric_columns(folder, tables=("score_requests", "holdout_scores")):
+    results = []
+    for table in tables:
+        rows = pd.read_parquet(f"{folder}/{table}.parquet").drop(columns=["request_id", "batch_id", "row_id"], errors="ignore")
+        raw = rows.select_dtypes("number").astype(float)
+        finite = raw.where(np.isfinite(raw))
+        for name in raw:
+            counts = [len(raw), raw[name].isna().sum(), np.isinf(raw[name]).sum()]
+            results.append([table, name, *counts, *finite[name].describe()[1:], finite.corr()[name].drop(name).abs().max()])
+    statistics = ["mean", "std", "min_value", "p25", "p50", "p75", "max_value", "max_abs_corr"]
+    return pd.DataFrame(results, columns=["table_name", "column_name", "n_rows", "n_null", "n_infinite", *statistics])
+
+
 def batch_kpis(folder):
     return kpis(score_service_requests(folder), "batch_id")
 

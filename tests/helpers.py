@@ -18,6 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkscore.definitions import all_definitions
 
 DEFINITIONS = all_definitions()
+# The names and types of the columns that readers of each job's result rely on.
+RESULT_COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
+
+
+def with_promised_columns(name: str, result: DataFrame) -> pa.Table:
+    """A job's rows, after checking its columns against ``RESULT_COLUMNS``."""
+    columns = ", ".join(map(" ".join, result.dtypes))
+    assert columns == RESULT_COLUMNS.get(name, columns)
+    return result.toArrow()
 
 
 @cache

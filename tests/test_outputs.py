@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+import json
+
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from sparkscore.operators.preprocessing import Preprocessing
-from sparkscore.plans import exploration, ingestion, preparation, registry, saved_models, service, tracking, uploads
-from sparkscore.schema import FEATURES
+from sparkscore.plans import (
+    exploration,
+    ingestion,
+    preparation,
+    promotion,
+    registry,
+    saved_models,
+    service,
+    tracking,
+    uploads,
+)
+from sparkscore.schema import FEATURES, FINISHED
 from sparkscore.sources.logs import request_log, upload_log
+from sparkscore.sources.registry import start_run
 from sparkscore.sources.tables import read_applicants, read_table
 from tests import awkward_tables, brute_force
 from tests.awkward_tables import ROWS
@@ -148,6 +161,70 @@ def test_export_has_test_metrics_only_with_labels(spark, awkward, tmp_path):
     assert not (tmp_path / "export_test_metrics.json").exists()
 
 
+def test_no_test_output_of_an_earlier_export_survives(spark, awkward, tmp_path):
+    saved_models.export_predictions(spark, awkward, tmp_path)
+    assert read_json(tmp_path / "export_test_metrics.json")["run_id"] == "r0"
+    saved_models.export_predictions(spark, copy_of(tmp_path, "applicants_train", "model_bundles"), tmp_path, bundle="r5")
+    assert read_json(tmp_path / "export_valid_metrics.json")["run_id"] == "r5"
+    assert read_json(tmp_path / "export_test_metrics.json") == {}
+    assert pd.read_parquet(tmp_path / "export_test_predictions.parquet").empty
+
+
+def test_class_balance_of_a_test_table_without_labels(spark, tmp_path):
+    data = copy_of(tmp_path, "applicants_train", "applicants_test", without={"applicants_test": ["target"]})
+    assert preparation.class_balance(spark, data).where("split = 'test'").first()[1:4] == (0, 0, 150)
+
+
+def test_any_number_of_bundles_of_any_size_is_scored(spark, tmp_path):
+    meta = json.dumps({"features": ["age"], "log_cols": [], "winsor_caps": {}})
+    networks = [awkward_tables.layers([1, 1500, 1400] if n == 0 else [1], "ReLU", False, n) for n in range(70)]
+    data = copy_of(tmp_path, "applicants_train", "applicants_test")
+    bundles = [(f"net_{n}", None, None, None, meta, layers) for n, layers in enumerate(networks)]
+    awkward_tables.write(tmp_path / "data", {"model_bundles": bundles})
+    assert_same_rows(saved_models.network_logits(spark, data), brute_force.network_logits(data))
+
+
+def test_the_service_columns_can_order_the_inputs(spark, tmp_path):
+    name, run_id, threshold, _, meta, layers = ROWS["model_bundles"][0]
+    backwards = list(reversed(FEATURES))
+    bundles = [
+        (name, run_id, threshold, json.dumps(backwards), meta, layers),
+        ("twin", run_id, threshold, None, json.dumps(json.loads(meta) | {"features": backwards}), layers),
+    ]
+    data = copy_of(tmp_path, "applicants_train", "score_requests")
+    awkward_tables.write(tmp_path / "data", {"model_bundles": bundles})
+    by_columns = service.score_service_requests(spark, data, service_columns=True)
+    assert_same_rows(by_columns, service.score_service_requests(spark, data, "twin").toArrow())
+
+
+def test_one_run_is_judged_on_its_own_split(spark, awkward, tmp_path):
+    row = saved_models.evaluate_own_split(spark, awkward, tmp_path, run_id="r5").first()
+    assert [path.name for path in tmp_path.glob("own_split_metrics/*")] == ["linear.json"]
+    assert read_json(tmp_path / "own_split_metrics/linear.json")["roc_auc"] == row.roc_auc
+    with pytest.raises(LookupError, match="no model saved from a run 'r9'"):
+        saved_models.evaluate_own_split(spark, awkward, run_id="r9")
+
+
+def test_a_publication_decides_alike_without_the_training_table(spark, awkward, tmp_path):
+    assert promotion.publish_best_run(spark, awkward, tmp_path).first().run_id == "r5"
+    data = copy_of(tmp_path, "score_requests", "model_bundles")
+    assert_same_rows(promotion.score_published(spark, data, tmp_path), brute_force.serve_promoted_run(awkward))
+    assert request_log(spark, str(tmp_path / "inference_log")).read().count() == 400
+    awkward_tables.write(tmp_path / "data", {"model_bundles": ROWS["model_bundles"][:2]})
+    with pytest.raises(LookupError, match="no model saved from a run 'r5'"):
+        promotion.score_published(spark, data, tmp_path)
+
+
+def test_tables_of_any_schema_are_profiled(spark, tmp_path):
+    columns = {"a.b": [1, 2, 4], "`c` d": [0.5, float("inf"), 3.0], "row_col": [7, 7, 7], "note": ["x", None, "z"]}
+    pd.DataFrame(columns).to_parquet(tmp_path / "odd.parquet")
+    pd.DataFrame({"note": ["x"]}).to_parquet(tmp_path / "words.parquet")
+    profile = exploration.profile_numeric_columns(spark, str(tmp_path), tmp_path, tables=("odd", "words"))
+    assert_same_rows(profile, brute_force.profile_numeric_columns(str(tmp_path), ["odd"]))
+    assert read_json(tmp_path / "odd_columns.json")["note"] == {"type": "string", "n_null": 1}
+    assert list(read_report(tmp_path / "odd_pearson_matrix.csv")) == ["row_col_", "a.b", "`c` d", "row_col"]
+
+
 def test_bundle_reports(spark, awkward, tmp_path):
     saved_models.network_logits(spark, awkward, tmp_path)
     unusable = {"too/narrow", "unknown", "trailing", "bare_list", "no_names"}
@@ -196,6 +273,28 @@ def test_importing_the_same_folder_again_changes_nothing(spark, awkward, tmp_pat
     assert sorted(pd.read_parquet(tmp_path / "metric_quarantine.parquet").line_no) == list(range(1, 10))
 
 
+def test_runs_recorded_before_and_after_merges_are_all_listed(spark, tmp_path):
+    data = copy_of(tmp_path, "run_files")
+
+    def begin(name: str, f1: float):
+        run = start_run(spark, data, "trials", name, {})
+        run.log_metrics(0, {"final_val_f1": f1})
+        return run
+
+    one = begin("one", 0.5)
+    tracking.import_run_store(spark, data, data)
+    one.end(FINISHED)
+    awkward_tables.write(tmp_path / "data", {"holdout_scores": [(one.run_id, "valid", 1, 1, 0.7)]})
+    registry.promote_winning_run(spark, data, data)
+    begin("two", 0.25).end(FINISHED)
+    assert [(row.run_name, row.f1) for row in registry.compare_runs(spark, data).orderBy("place").collect()] == [
+        ("one", 0.5),
+        ("two", 0.25),
+    ]
+    assert [row.run_name for row in registry.production_runs(spark, data).collect()] == ["one"]
+    assert read_table(spark, data, "runs").count() == 6
+
+
 def test_promotion_publishes_and_tags_the_winners(spark, sample, tmp_path):
     winners = registry.promote_winning_run(spark, sample, tmp_path).collect()
     published = pd.read_parquet(tmp_path / "promotions.parquet").set_index("run_id_txt").threshold_txt

@@ -7,12 +7,13 @@ import re
 import pytest
 
 from sparkscore.cli import jobs
+from sparkscore.sources.outputs import Outputs
 
 
 @pytest.fixture
 def plan_of(spark, awkward, capsys):
-    def explain(name: str) -> str:
-        jobs()[name](spark, awkward).explain("formatted")
+    def explain(name: str, **options) -> str:
+        jobs()[name](spark, awkward, **options).explain("formatted")
         plan = capsys.readouterr().out
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", plan)
         return plan
@@ -29,10 +30,11 @@ def test_fitted_preparation_is_a_single_scan_without_a_shuffle(plan_of):
     assert (count("Scan", plan), count("Exchange", plan)) == (1, 0)
 
 
-def test_scores_are_filtered_and_pruned_in_the_scan_and_cut_by_range(plan_of):
+def test_scores_are_pruned_in_the_scan_and_shuffled_twice_at_most(plan_of, like_a_cluster):
     plan = plan_of("roc_auc")
     assert "In(y_true, [0,1])" in plan and "row_id" not in re.search("ReadSchema: .*", plan)[0]
-    assert count("Scan", plan) == 1 and "rangepartitioning" in plan
+    # Nodes are listed from the scan upwards. Above the first window, only one row per slice and run is left.
+    assert (count("Scan", plan), count("Exchange", re.split(r"\n\(\d+\) Window", plan)[0])) == (1, 2)
 
 
 @pytest.mark.parametrize("name", ["score_service_requests", "champion_challenger", "train_serve_skew"])
@@ -46,5 +48,17 @@ def test_recent_runs_are_cut_down_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 30, Partial", plan_of("list_recent_runs"))
 
 
+def test_a_long_list_of_recent_runs_is_first_ranked_in_salted_parts(plan_of):
+    first_shuffle = re.search(r"hashpartitioning\((.*)\)", plan_of("list_recent_runs", top=2000))[1]
+    assert first_shuffle.count("#") == 2
+
+
+def test_runs_are_chosen_before_their_metrics_are_aggregated(plan_of, monkeypatch):
+    monkeypatch.setattr(Outputs, "table", lambda self, name, rows: rows)
+    for name in ("learning_curves", "production_runs"):
+        nodes = re.findall(r"^\(\d+\) (\w+)|^Join type: (LeftSemi)", plan_of(name), re.MULTILINE)
+        assert nodes.index(("", "LeftSemi")) < nodes.index(("SortAggregate", ""))
+
+
 def test_only_the_needed_metrics_are_read(plan_of):
     assert re.search(r"PushedFilters: \[In\(metric,", plan_of("overfit_gap"))

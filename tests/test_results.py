@@ -10,7 +10,7 @@ import pytest
 
 from sparkscore.cli import jobs
 from tests import brute_force
-from tests.helpers import DEFINITIONS, assert_same_rows, defined
+from tests.helpers import DEFINITIONS, assert_same_rows, defined, with_promised_columns
 
 JOBS = jobs()
 
@@ -23,8 +23,11 @@ def result_of(spark, request):
 
     @cache
     def run_all(folder: str) -> dict[str, Future[pa.Table]]:
+        def run(name: str) -> pa.Table:
+            return with_promised_columns(name, JOBS[name](spark, folder))
+
         with ThreadPoolExecutor(5) as pool:
-            return {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in selected}
+            return {name: pool.submit(run, name) for name in selected}
 
     return lambda name, folder: run_all(folder)[name].result()
 

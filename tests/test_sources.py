@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from sparkscore.plans import landing, preparation, registry, tracking, uploads
+from sparkscore.plans import end_to_end, ingestion, landing, preparation, registry, tracking, uploads
 from sparkscore.runtime import local_table
-from sparkscore.sources import files, snapshots
+from sparkscore.sources import files, folders, snapshots
 from sparkscore.sources.logs import AppendLog
 from sparkscore.sources.tables import EXPORT_HEADERS, read_applicant_csv
 from tests import awkward_tables, brute_force
-from tests.helpers import assert_same_rows, defined, read_json, settings
+from tests.helpers import assert_same_rows, defined, read_json, read_report, settings, with_promised_columns
 
 
 def test_csv_exports_clean_like_the_typed_tables(spark, awkward, tmp_path):
@@ -24,12 +26,55 @@ def test_csv_exports_clean_like_the_typed_tables(spark, awkward, tmp_path):
     assert_same_rows(preparation.clean_applicants(spark, str(tmp_path)), defined("clean_applicants", awkward))
 
 
-def test_text_in_a_csv_number_fails_the_read(spark, tmp_path):
-    (tmp_path / "rows.csv").write_text(",age\n1,forty\n")
-    with pytest.raises(Exception, match="age is not a number: forty"):
+@pytest.mark.parametrize(
+    ("text", "message"),
+    [(",age\n1,forty", "age is not a number: forty"), (",target\n1,0.9", "not 0 or 1: 0.9"), (",target\n1,7", "0 or 1: 7")],
+)
+def test_a_bad_csv_field_fails_the_read(spark, tmp_path, text, message):
+    (tmp_path / "rows.csv").write_text(text)
+    with pytest.raises(Exception, match=message):
         read_applicant_csv(spark, str(tmp_path / "rows.csv")).collect()
 
 
+def test_records_without_an_index_are_numbered_through_files_and_blocks(spark, tmp_path, like_a_cluster):
+    parts = {"a b.csv": range(900), "a!.csv": [5, 5], "b.csv": [], "c.csv": range(50)}
+    texts = {name: "".join(["age,a.`note`\n", *[f"{age},x\n" for age in ages]]) for name, ages in parts.items()}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
+        rows = read_applicant_csv(spark, write_texts(tmp_path, texts))
+    assert rows.columns == ["row_id", "age", "a.`note`"]
+    assert sorted(rows.collect()) == [(no, age, "x") for no, age in enumerate(sum(map(list, parts.values()), []), 1)]
+
+
+def test_csv_exports_become_clean_tables_and_predictions(spark, awkward, tmp_path):
+    headers = {ours: theirs for theirs, ours in EXPORT_HEADERS.items()} | {"row_id": ""}
+    for dataset in ("train", "test"):
+        rows = pd.read_parquet(f"{awkward}/applicants_{dataset}.parquet").rename(columns=headers)
+        rows.assign(branch=" north, 2").to_csv(tmp_path / f"{dataset}.csv", index=False, na_rep="NA")
+    exports, out = (str(tmp_path / "train.csv"), str(tmp_path / "test.csv")), tmp_path / "out"
+    predictions = end_to_end.csv_to_predictions(spark, *exports, awkward, out)
+    assert_same_rows(with_promised_columns("csv_to_predictions", predictions), brute_force.export_predictions(awkward))
+    assert len(read_report(out / "export_test_predictions.csv")) == 150
+    assert set(read_report(out / "train_clean.csv").branch) == {" north, 2"}
+
+    rows.drop(columns="SeriousDlqin2yrs").to_csv(exports[0], index=False)
+    with pytest.raises(ValueError, match="lacks the column.s. target"):
+        end_to_end.csv_to_predictions(spark, *exports, awkward, out)
+
+
+def test_the_export_headers_can_stand_for_our_own(spark, tmp_path):
+    texts = ["MonthlyIncome,NumberOfTimes90DaysLate,Sex\n5000,2,male", "income,late_90,sex\n5000,2,male"]
+    lines = ["\ufeff,SeriousDlqin2yrs,MonthlyIncome\r", "7,1,5000\r"]
+    tables = {
+        "upload_files": [(i, "a.csv", awkward_tables.MONTH_END, text) for i, text in enumerate(texts)],
+        "applicant_lines": [("a.csv", no, "train", line) for no, line in enumerate(lines, 1)],
+    }
+    data = awkward_tables.write(tmp_path, tables)
+    theirs, ours = uploads.parse_upload_files(spark, data, export_headers=True).drop("upload_id").collect()
+    assert theirs == ours and (ours.income, ours.late_90, ours.sex_num) == (5000, 2, 1)
+    (row,) = ingestion.ingest_applicant_csv(spark, data, export_headers=True).collect()
+    assert (row.row_id, row.target, row.income) == (7, 1, 5000)
+
+
 def test_random_csv_texts_are_read_as_a_character_by_character_parser_reads_them(spark, tmp_path):
     rng = random.Random(7)
     pieces = [",", ",", "\n", "\n", "\r\n", "\r", '"', '"', '""', " ", "1", "2.5", '"3"', "NA", "male", "age", "x"]
@@ -55,23 +100,35 @@ def write_texts(folder, texts: dict[str, str]) -> str:
     return str(folder)
 
 
-def test_extract_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path, like_a_cluster):
-    long = [",target", "", *[f"{i},{i % 2}\r" for i in range(3000)]]
-    texts = {"latest/a b+c.csv": "\n".join(long), "test_1.csv": ",age\n1,2\n", "notes.txt": "x"}
-    source = write_texts(tmp_path / "in", texts)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        lines = landing.land_extracts(spark, source, tmp_path / "out")
-    expected = [("latest/a b+c.csv", no, "train", line) for no, line in enumerate(long, 1)]
-    assert sorted(lines.collect()) == [*expected, ("test_1.csv", 1, "test", ",age"), ("test_1.csv", 2, "test", "1,2")]
-
-
-def test_whole_files_land_with_their_relative_paths(spark, tmp_path):
-    texts = {"1/r/meta.yaml": "status: 3\r\n", "1/r/metrics/system/100% é": "1 2 3\n4 5 6"}
-    source = write_texts(tmp_path / "tracking folder", {**texts, "1/r/artifacts/model.bin": "weights"})
-    assert dict(landing.land_tracking_folder(spark, source, tmp_path / "out").collect()) == texts
-    landed = landing.land_uploads(spark, source, tmp_path / "out").collect()
-    assert len({row.upload_id for row in landed}) == 3
-    assert texts.items() < {(row.file_name, row.csv_text) for row in landed}
+def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path, like_a_cluster):
+    lines = [",target", "", "é" * 700, *[f"{i},{i % 2}\r" for i in range(3000)]]
+    source = write_texts(tmp_path, {"open.csv": "\n".join(lines), "closed.csv": "abc\n" * 128})
+    (tmp_path / "broken.csv").write_bytes(b"good\n" * 500 + b"\xff\n")
+    landed = folders.read_lines(spark, source, block_bytes=256)
+    expected = [("closed.csv", no, "abc", "\n") for no in range(1, 129)]
+    expected += [("open.csv", no, line, "\n" * (no < len(lines))) for no, line in enumerate(lines, 1)]
+    assert sorted(landed.rows.collect()) == expected
+    assert [row.path for row in landed.unreadable.collect()] == ["broken.csv"]
+
+
+def test_every_file_is_landed_byte_for_byte_or_reported(spark, tmp_path):
+    datasets = {"test/train_latest.csv": "train", "x-test2_train": "test", "latest.csv": None, "étest.csv": None}
+    texts = dict.fromkeys(datasets, "\ufeff,age\r\n1,2\r\n")
+    texts |= {"empty": "", "_hidden/.too": "\n\n", "a b+c/100% é [1]*.gz": "no end"}
+    source, out = write_texts(tmp_path / "raw files ü", texts), tmp_path / "out"
+    (tmp_path / "raw files ü/weights.bin").write_bytes(b"\x80\x00")
+    landed = with_promised_columns("land_raw_folders", landing.land_raw_folders(spark, source, source, source, out))
+    assert landed.num_rows == 3 * len(texts)
+    assert {tuple(row.values()) for row in landed.to_pylist()} == {
+        (kind, path, datasets.get(path) if kind == "extracts" else None, len(raw), hashlib.md5(raw).hexdigest())
+        for kind in ("extracts", "uploads", "tracking")
+        for path, raw in zip(texts, map(str.encode, texts.values()))
+    }
+    for table in ("applicant_lines", "upload_files", "run_files"):
+        ((path, problem),) = pd.read_parquet(out / f"unreadable_{table}.parquet").to_numpy()
+        assert path == "weights.bin" and "decode" in problem
+    first = sorted(pd.read_parquet(out / "upload_files.parquet").upload_id)
+    assert sorted(row.upload_id for row in landing.land_uploads(spark, source, out).collect()) == first
 
 
 def test_a_raw_tracking_folder_becomes_a_registry(spark, tmp_path):
@@ -134,10 +191,21 @@ def test_an_append_that_was_stopped_halfway_is_completed_by_the_next(spark, tmp_
         log.append(rows, lambda new: new.drop("id"))
 
 
-def test_an_append_does_not_open_the_instalments_of_other_times(spark, tmp_path):
+def test_an_append_opens_only_the_days_that_it_has_rows_for(spark, tmp_path):
     log = AppendLog(spark, str(tmp_path), "id bigint, at timestamp", ["id"], "at")
-    rows = spark.range(20).selectExpr("id", "timestamp_seconds(id) AS at")
-    log.append(rows.where("id < 10"))
-    next(tmp_path.glob("*/*.parquet")).write_text("no longer Parquet")
-    log.append(rows.where("id BETWEEN 10 AND 15"))
-    assert log.read(log.append(rows.where("id >= 10"))).count() == 10
+    rows = spark.range(102).selectExpr("id", "timestamp_seconds(43200 * id) AS at")
+    days = sorted(log.append(rows.where("id < 100")))
+    assert len(days) == 50
+    for path in (path for day in days[1:] for path in tmp_path.glob(f"day={day}/*.parquet")):
+        path.write_text("no longer Parquet")
+    touched = log.append(rows.where("id = 0 OR id >= 100"))
+    assert sorted(row.id for row in log.read(touched).collect()) == [0, 1, 100, 101]
+
+
+def test_a_keyed_table_reads_and_compacts_only_the_touched_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_FOLDERS", 2)
+    table = snapshots.KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], F.col("id") % 2)
+    table.upsert(spark.range(4).selectExpr("id", "id AS value"), 0)
+    next(tmp_path.glob("*/bucket=1/*.parquet")).write_text("no longer Parquet")
+    table.upsert(spark.range(1).selectExpr("id", "9L AS value"), 1)
+    assert dict(table.read([0]).collect()) == {0: 9, 2: 2}

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import random
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlsplit
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from sparkscore.cli import jobs
+from sparkscore.plans import tracking
+from sparkscore.runtime import shared_folder
 from sparkscore.sources.tables import FILES_PER_BATCH
 from sparkscore.streaming import monitoring, releases, requests, running
 from tests import awkward_tables, brute_force
-from tests.awkward_tables import ROWS
+from tests.awkward_tables import MONTH_END, ROWS
 from tests.helpers import DEFINITIONS, assert_same_rows, defined, settings
 
 STREAMED_TABLES = {
@@ -91,16 +97,56 @@ def test_a_corrected_loss_withdraws_a_stop(spark, tmp_path):
     assert tuple(verdict) == ("r1", 2, 2, 0.4, None, False)
 
 
-def test_a_new_release_scores_only_the_requests_that_are_new(spark, awkward, tmp_path):
-    inbox = Inbox(tmp_path, "score_requests")
+def test_micro_batches_leave_no_scratch_behind(spark, awkward, tmp_path):
+    shared = Path(urlsplit(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    monitoring.stream_early_stop(spark, awkward, tmp_path)
+    assert set(shared.iterdir()) <= before
+
+
+def test_a_stream_sees_the_points_that_a_merge_adds(spark, tmp_path):
+    inbox = Inbox(tmp_path, "run_metrics")
+    inbox.deliver(ROWS["run_metrics"])
+    monitoring.stream_latest_metrics(spark, inbox.data, inbox.out)
+    merged = tracking.merge_metric_history(spark, inbox.data, inbox.data)
+    expected = merged.selectExpr("run_id", "metric", "last_step AS step", "last_value AS metric_value").toArrow()
+    assert_same_rows(monitoring.stream_latest_metrics(spark, inbox.data, inbox.out).select(*expected.column_names), expected)
+
+
+def test_a_new_release_decides_only_new_requests_that_arrived_in_its_time(spark, awkward, tmp_path):
+    inbox, switch = Inbox(tmp_path, "score_requests"), MONTH_END + timedelta(days=1)
     inbox.deliver(ROWS["score_requests"][:100])
     releases.stream_model_reload(spark, inbox.data, inbox.out)
     inbox.forget_last_commit()
-    releases.publish_release(spark, inbox.data, inbox.out, bundle="compact")
+    releases.publish_release(spark, inbox.data, inbox.out, bundle="compact", at=switch.isoformat())
     inbox.deliver(ROWS["score_requests"])
     log = releases.stream_model_reload(spark, inbox.data, inbox.out)
 
-    by_first_model = brute_force.score_service_requests(awkward).query("request_id < 100")
-    assert_same_rows(log.where("release = 1").select(*by_first_model), by_first_model)
-    later = log.where("release = 2").orderBy("request_id").collect()
-    assert [(row.request_id, row.threshold) for row in later] == [(request_id, 0.5) for request_id in range(100, 400)]
+    switched = sorted({row[0] for row in ROWS["score_requests"] if row[0] >= 100 and row[4] >= switch})
+    by_first_model = brute_force.score_service_requests(awkward).query("request_id not in @switched")
+    assert_same_rows(log.where("release_id IS NULL").select(*by_first_model), by_first_model)
+    later = log.where("release_id = 1").orderBy("request_id").collect()
+    assert [(row.request_id, row.threshold) for row in later] == [(request_id, 0.5) for request_id in switched] != []
+
+
+def test_each_request_is_decided_by_the_usable_release_at_its_arrival(spark, sample):
+    log = releases.stream_model_reload(spark, sample).toArrow().to_pandas().set_index("request_id")
+    models = defined("resolve_bundle_settings", sample).to_pandas().merge(pd.read_parquet(f"{sample}/model_bundles.parquet"))
+    usable = pd.read_parquet(f"{sample}/releases.parquet").merge(models.query("width_ok"))
+    usable = usable.sort_values(["published_at", "release_id"])
+    arrivals = pd.read_parquet(f"{sample}/score_requests.parquet").drop_duplicates("request_id").sort_values("arrived_at")
+    expected = pd.merge_asof(arrivals, usable, left_on="arrived_at", right_on="published_at").set_index("request_id")
+    assert log.release_id.fillna(0).sort_index().equals(expected.release_id.fillna(0).sort_index())
+
+    fitted = defined("fit_service_scaler", sample).to_pylist()
+    for release_id, rows in expected.groupby("release_id"):
+        release = usable.set_index("release_id").loc[release_id]
+        scaler = {entry["feature"]: entry for entry in [*fitted, *([] if release.scaler is None else release.scaler)]}
+        inputs = rows.assign(sex_num=1.0 * (rows.sex == "male")).reindex(columns=release.features.split(","))
+        inputs = inputs.where(np.isfinite(inputs), 0.0)
+        for name in set(inputs) & set(scaler):
+            inputs[name] = (inputs[name] - scaler[name]["mean"]) / scaler[name]["scale"]
+        layers = [layer | {"weights": list(layer["weights"])} for layer in release.layers]
+        probabilities = brute_force.sigmoid(brute_force.forward(layers, inputs))
+        np.testing.assert_allclose(log.prob_default[rows.index], probabilities, atol=1e-9)
+        assert set(log.threshold[rows.index]) == {release.threshold}
