@@ -145,14 +145,15 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
     text, a repeated row is a turn of its own, and the rows without a ``conv_id`` form one conversation.
     """
     rows = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    backwards = GroupOrder(["conv_id"], [F.desc_nulls_first("turn"), F.desc("role"), F.desc("text")])
-    ordered = backwards.accumulate(backwards.cut(rows), {"n_left": F.lit(1)}, {"n_turns": F.lit(1)}, {"state": "role"})
+    in_turn = GroupOrder(["conv_id"], [F.isnull("turn"), "turn", "role", F.left("text", F.lit(32))], ties=["text"])
+    one = F.lit(1)
+    ordered = in_turn.accumulate(in_turn.cut(rows), {"n_so_far": one}, {"n_turns": one}, preceding={"state": "role"})
     role, state = F.col("role"), F.col("state")
     return ordered.select(
         "conv_id",
-        F.expr("n_turns - n_left AS position"),
+        F.expr("n_so_far - 1 AS position"),
         template.segments(role, F.col("text"), state.isNull()).alias("segments"),
-        template.problem(state, role, F.col("n_left") == 1).alias("problem"),
+        template.problem(state, role, F.expr("n_so_far = n_turns")).alias("problem"),
     )
 
 
