@@ -29,7 +29,6 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 
 # No lead keeps more different runs than this, which bounds what has to meet in one task.
 MAX_VARIANTS = 256
-FAN_OUT = 12
 BLOCK_WINDOWS = 1 << 16
 
 
@@ -49,38 +48,46 @@ class Windows:
     def _run_width(self) -> int:
         return max(2 * self.length // 3, 1)
 
+    @property
+    def _scanner(self) -> _Scanner:
+        return _Scanner(self.length, self._run_width, self.tokenize)
+
     def runs(self, texts: DataFrame) -> DataFrame:
         """Every window of every document, in runs that do not carry their tokens yet."""
         schema = "doc_id bigint, start bigint, n_windows bigint, copies bigint, lead bigint, lead_at bigint"
-        return stored(texts.mapInArrow(self._list_runs, schema))
+        return stored(texts.mapInArrow(self._scanner.list_runs, schema))
 
     def with_tokens(self, runs: DataFrame, texts: DataFrame) -> DataFrame:
-        """Add the ``tokens`` that each run's windows cover."""
+        """Add the ``tokens`` that each run's windows cover, and its ``lead_length``."""
         by_document = stored(runs.groupBy("doc_id").agg(F.collect_list(F.struct(*runs.columns)).alias("runs")))
-        return texts.join(by_document, "doc_id").mapInArrow(self._cut_runs, f"{runs.schema.toDDL()}, tokens binary")
+        schema = f"{runs.schema.toDDL()}, tokens binary"
+        cut = texts.join(by_document, "doc_id").mapInArrow(self._scanner.cut_runs, schema)
+        return cut.withColumn("lead_length", F.lit(self.length - self._run_width + 1))
+
+    def whole_spans(self, runs: DataFrame) -> DataFrame:
+        """The ``start`` and ``end`` of the tokens that each run covers."""
+        return runs.selectExpr("doc_id", "start", f"start + n_windows + {self.length - 1} AS end")
 
     def echo_spans(self, runs: DataFrame) -> DataFrame:
         """The tokens covered by runs that directly follow themselves."""
-        end = F.col("start") + F.col("copies") * F.col("n_windows") + self.length - 1
-        return runs.where("copies > 1").select("doc_id", "start", end.alias("end"))
+        return self.whole_spans(runs.where("copies > 1").withColumn("n_windows", F.expr("copies * n_windows")))
 
-    def without_crowds(self, runs: DataFrame) -> DataFrame:
-        """The same windows with ``lead_length`` added, in runs of which at most ``MAX_VARIANTS`` differ per lead.
+    def without_crowds(self, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Runs of which at most ``MAX_VARIANTS`` differ per lead, and the spans of the copies left out on the way.
 
-        A common line amid ever different text is the lead of any number of different runs. These are cut into
+        A common line amid ever different text is the lead of any number of different runs. One of each is cut into
         shorter runs, which have more tokens in common and so longer leads, if need be down to single windows.
         """
-        width, settled = self._run_width, []
-        runs = runs.withColumn("lead_length", F.lit(self.length - width + 1))
-        while width > 1:
+        settled, copies = [], runs.limit(0)
+        for width in (math.isqrt(self._run_width), 1):
             variants = runs.groupBy("lead").agg(F.count_distinct(F.xxhash64("tokens")).alias("n"))
             crowded = Lookup(variants.where(F.col("n") > MAX_VARIANTS).select("lead"), ["lead"])
             if crowded.is_empty:
                 break
             settled.append(crowded.join_to(runs, "left_anti", salt_by="doc_id"))
-            width = math.ceil(width / FAN_OUT)
-            runs = self._narrowed(crowded.join_to(runs, "left_semi", salt_by="doc_id"), width)
-        return reduce(DataFrame.unionByName, settled, runs)
+            different, copied = one_of_each(crowded.join_to(runs, "left_semi", salt_by="doc_id"))
+            runs, copies = stored(self._narrowed(different, width)), copies.unionByName(copied)
+        return reduce(DataFrame.unionByName, settled, runs), self.whole_spans(copies)
 
     def _narrowed(self, runs: DataFrame, width: int) -> DataFrame:
         """Cut runs at every ``width`` tokens before their lead, so that equal windows are cut alike."""
@@ -98,7 +105,17 @@ class Windows:
         }
         return runs.withColumn("part", F.explode(parts)).withColumns(narrower).drop("part")
 
-    def _list_runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+@dataclass(frozen=True)
+class _Scanner:
+    """The part of ``Windows`` that runs inside tasks."""
+
+    length: int
+    run_width: int
+    tokenize: Callable[[pa.Array], Ragged]
+
+    def list_runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The runs of documents. A long text is scanned block by block."""
         for chunk in chunks(batches):
             docs, doc_ids = self.tokenize(chunk["text"]), chunk["doc_id"].to_numpy()
             firsts = range(0, len(docs.values) - self.length + 1, BLOCK_WINDOWS)
@@ -107,8 +124,8 @@ class Windows:
 
     def _runs_of_block(self, docs: Ragged, doc_ids: np.ndarray, first: int) -> pa.RecordBatch:
         tokens = docs.values[first : first + BLOCK_WINDOWS + self.length - 1]
-        leads = window_hashes(tokens, self.length - self._run_width + 1)
-        lead_of_window = _leftmost_minima(leads, self._run_width)
+        leads = window_hashes(tokens, self.length - self.run_width + 1)
+        lead_of_window = _leftmost_minima(leads, self.run_width)
 
         opens_run = starts_of_runs(lead_of_window)
         document_edges = np.append(docs.bounds, docs.bounds - self.length + 1) - first
@@ -134,16 +151,25 @@ class Windows:
             }
         )
 
-    def _cut_runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ``runs`` that documents come with, each with its tokens."""
         for chunk in chunks(batches):
             docs, runs = self.tokenize(chunk["text"]), pa.RecordBatch.from_struct_array(chunk["runs"].flatten())
             firsts = np.repeat(docs.bounds[:-1], chunk["runs"].value_lengths()) + runs["start"].to_numpy()
             ends = firsts + runs["n_windows"].to_numpy() + self.length - 1
-            data, size = docs.values.tobytes(), self.token_bytes
+            data, size = docs.values.tobytes(), docs.values.itemsize
             tokens = [data[a:b] for a, b in zip((size * firsts).tolist(), (size * ends).tolist())]
             yield runs.append_column("tokens", pa.array(tokens, pa.binary()))
 
 
+def one_of_each(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One run for all that have the same tokens, and every run that has such a copy."""
+    others = [name for name in runs.columns if name != "tokens"]
+    kinds = stored(runs.groupBy("tokens").agg(F.min(F.struct(*others)).alias("first"), F.count("*").alias("n")))
+    copied = Lookup(kinds.where("n > 1").select("tokens"), ["tokens"]).join_to(runs, "left_semi", salt_by="doc_id")
+    return kinds.select("first.*", "tokens"), copied
+
+
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` consecutive hashes, the position of the one with the least upper half."""
     keys, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1

@@ -53,14 +53,15 @@ def remove_repeated_words(
     passages = windows.with_tokens(_passages(windows.runs(texts)), texts)
     passages, n_bytes = stored_with_total(passages, F.length("tokens"))
     shard = F.pmod(F.xxhash64(F.coalesce("home", "lead")), n_bytes // (WORD_BYTES * shard_words) + 1)
-    sharded = windows.without_crowds(passages).select("doc_id", "start", "tokens", shard.alias("shard"))
+    uncrowded, copied_spans = windows.without_crowds(passages)
+    sharded = uncrowded.select("doc_id", "start", "tokens", shard.alias("shard"))
 
     busiest = _busiest_shards(sharded, broadcast_words // shard_words, broadcast_words)
     matched = _match_where_built(sharded.where(~F.col("shard").isin(busiest)), min_words)
     if busiest:
         matched = matched.union(_match_by_broadcast(sharded.where(F.col("shard").isin(busiest)), min_words))
     spans = matched.select("doc_id", F.col("start").alias("origin"), F.inline("spans"))
-    spans = spans.selectExpr("doc_id", "origin + start AS start", "origin + end AS end")
+    spans = spans.selectExpr("doc_id", "origin + start AS start", "origin + end AS end").union(copied_spans)
     schema = f"doc_id bigint, n_words bigint, n_removed bigint, spans {SPANS}, kept string"
     return with_spans(texts, spans.union(windows.echo_spans(passages))).mapInArrow(_remove_spans, schema)
 

@@ -18,16 +18,15 @@ from pyspark.sql import functions as F
 
 from sparkscore.llm.batches import Ragged, chunks, ranges, starts_of_runs, substrings
 from sparkscore.llm.corpus import stored, stored_with_total, texts_by_id
-from sparkscore.llm.repeats import SPANS, MaximalSpans, Windows, with_spans, without_bytes
+from sparkscore.llm.repeats import SPANS, MaximalSpans, Windows, one_of_each, with_spans, without_bytes
 from sparkscore.runtime import shuffle_partitions
 
 BUCKET_BYTES = 16 << 20
 SUFFIXES_PER_SORT = 1 << 16
+# A lead with more different runs than this in one bucket is too much for one sort, and is handed on.
+MAX_RUNS_PER_SORT = 2048
 SYMBOL_BYTES = 40
 
-_RUN = ["doc_id", "start", "lead_at", "lead_length", "tokens"]
-_SORTED_RUN = "doc_id bigint, start bigint, lead_at bigint, lead_length int, tokens binary, first bigint, last bigint"
-
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     """Remove every UTF-8 byte covered by a string of ``min_bytes`` that also starts anywhere else.
@@ -43,31 +42,32 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     runs = windows.with_tokens(all_runs.join(shared_leads, "lead", "left_semi"), texts)
     runs, n_bytes = stored_with_total(runs, F.length("tokens"))
     n_buckets = max(shuffle_partitions(docs.sparkSession), n_bytes // BUCKET_BYTES)
-    spans = _repeated_spans(windows.without_crowds(runs), min_bytes, n_buckets).union(windows.echo_spans(runs))
+    spans = _repeated_spans(runs.drop("copies"), windows, n_buckets).union(windows.echo_spans(runs))
     schema = f"doc_id bigint, n_bytes bigint, n_removed bigint, spans {SPANS}, kept binary"
     return with_spans(texts, spans).mapInArrow(_remove_spans, schema)
 
 
-def _repeated_spans(runs: DataFrame, min_bytes: int, n_buckets: int) -> DataFrame:
-    lead, sort = F.expr("substring(tokens, lead_at + 1, lead_length)"), partial(_sort_bucket, min_bytes=min_bytes)
-    buckets = runs.select(*_RUN).repartitionByRange(n_buckets, lead, "doc_id", "start")
-    within = stored(buckets.mapInArrow(sort, _SORTED_RUN))
+def _repeated_spans(runs: DataFrame, windows: Windows, n_buckets: int) -> DataFrame:
+    def sort(buckets: DataFrame, has_neighbours: bool) -> DataFrame:
+        work = partial(_sort_bucket, min_bytes=windows.length, has_neighbours=has_neighbours)
+        return buckets.mapInArrow(work, f"{buckets.schema.toNullable().toDDL()}, first bigint, last bigint")
 
-    # A bucket hands over each different run of its outermost leads once, so a run has at most one place per bucket.
-    places = F.sort_array(F.collect_list(F.struct("doc_id", "start"))).alias("places")
-    at_boundaries = within.where(F.isnotnull("tokens")).groupBy("lead_at", "lead_length", "tokens").agg(places)
-    equal_across = at_boundaries.where(F.size("places") > 1).select(
-        F.inline("places"), F.lit(0).alias("first"), (F.length("tokens") - min_bytes).alias("last")
-    )
-    different = at_boundaries.select(F.inline(F.slice("places", 1, 1)), "lead_at", "lead_length", "tokens")
-    overlapping_across = different.repartition(n_buckets, lead).mapInArrow(sort, _SORTED_RUN)
+    leading_bytes = F.expr("substring(tokens, lead_at + 1, lead_length)")
+    within = stored(sort(runs.repartitionByRange(n_buckets, leading_bytes, "doc_id", "start"), has_neighbours=True))
+    different, equal_across = one_of_each(within.where(F.isnotnull("tokens")).drop("first", "last"))
+    different, equal_parts = windows.without_crowds(different)
+    across = sort(different.repartition(n_buckets, "lead"), has_neighbours=False)
+    found = within.unionByName(across).where("first <= last")
+    spans = found.selectExpr("doc_id", "start + first AS start", f"start + last + {windows.length} AS end")
+    return spans.union(windows.whole_spans(equal_across)).union(equal_parts)
 
-    found = within.union(overlapping_across).select(*equal_across.columns).union(equal_across).where("first <= last")
-    return found.selectExpr("doc_id", "start + first AS start", f"start + last + {min_bytes} AS end")
 
+def _sort_bucket(batches: Iterable[pa.RecordBatch], min_bytes: int, has_neighbours: bool) -> Iterator[pa.RecordBatch]:
+    """Give runs their ``first`` and ``last`` repeated suffix.
 
-def _sort_bucket(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Give runs their ``first`` and ``last`` repeated suffix. Only runs at the bucket's ends keep their tokens."""
+    The leads at a bucket's two ends may go on in its neighbours. Their different runs keep their tokens, to be
+    compared across the boundary.
+    """
     batches = list(batches)
     if not batches:
         return
@@ -82,7 +82,10 @@ def _sort_bucket(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[
     first, last = np.where(is_copied, 0, n_suffixes), np.where(is_copied, n_suffixes - 1, -1)
 
     different = np.unique(run_rank, return_index=True)[1]
-    rivals = different[np.bincount(lead_rank[different])[lead_rank[different]] > 1]
+    n_different, is_handed_on = np.bincount(lead_rank[different])[lead_rank[different]], np.zeros(len(runs), bool)
+    if has_neighbours:
+        is_handed_on[different] = np.isin(lead_rank[different], [0, lead_rank.max()]) | (n_different > MAX_RUNS_PER_SORT)
+    rivals = different[(n_different > 1) & ~is_handed_on[different]]
     for part in _whole_leads(rivals, lead_rank[rivals], n_suffixes[rivals]):
         run, offset = np.repeat(part, n_suffixes[part]), ranges(np.zeros_like(part), n_suffixes[part])
         alignment = lead_rank[run] * min_bytes + lead_at[run] - offset
@@ -91,12 +94,9 @@ def _sort_bucket(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[
         np.minimum.at(first, run[repeats], offset[repeats])
         np.maximum.at(last, run[repeats], offset[repeats])
 
-    outermost = [end(lead_rank[lead_length == n]) for n in np.unique(lead_length) for end in (np.min, np.max)]
-    at_boundary = np.zeros(len(runs), bool)
-    at_boundary[different] = np.isin(lead_rank[different], outermost)
-    tokens = runs["tokens"].take(pa.array(np.arange(len(runs)), mask=~at_boundary))
-    columns = {name: runs[name] for name in _RUN} | {"tokens": tokens, "first": first, "last": last}
-    yield pa.record_batch(columns).filter(at_boundary | (first <= last))
+    tokens = runs["tokens"].take(pa.array(np.arange(len(runs)), mask=~is_handed_on))
+    columns = dict(zip(runs.column_names, runs.columns)) | {"tokens": tokens, "first": first, "last": last}
+    yield pa.record_batch(columns).filter(is_handed_on | (first <= last))
 
 
 def _whole_leads(runs: np.ndarray, lead_rank: np.ndarray, n_suffixes: np.ndarray) -> list[np.ndarray]:
