@@ -74,7 +74,8 @@ def profile_table(rows: DataFrame, leave_out: Sequence[str] = ()) -> TableProfil
     """
     # Plain names by position, so that no character of a real name needs quoting.
     fields = {f"column_{i}": field for i, field in enumerate(rows.schema)}
-    plain, is_numeric = rows.toDF(*fields), {key: isinstance(field.dataType, NumericType) for key, field in fields.items()}
+    plain = rows.toDF(*fields)
+    is_numeric = {key: isinstance(field.dataType, NumericType) for key, field in fields.items()}
     profiled = [key for key, field in fields.items() if is_numeric[key] and field.name not in leave_out]
     finite = plain.select(*[finite_or_null(F.col(key).cast("double")).alias(key) for key in profiled])
     gaps = [F.count_if(F.isnull(key) | F.isnan(key) if is_numeric[key] else F.isnull(key)).alias(key) for key in fields]

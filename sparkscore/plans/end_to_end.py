@@ -63,7 +63,8 @@ def csv_to_predictions(
     typed = replace(out, folder=out.path("typed"))
 
     def parse(dataset: str, path: str, *label: str) -> None:
-        typed.table(f"applicants_{dataset}", require_columns(read_applicant_csv(spark, path), (*label, *MEASURES), path))
+        rows = require_columns(read_applicant_csv(spark, path), (*label, *MEASURES), path)
+        typed.table(f"applicants_{dataset}", rows)
 
     concurrently(spark, lambda: parse("train", train_csv, "target"), lambda: parse("test", test_csv))
     _, predictions = concurrently(

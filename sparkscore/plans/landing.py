@@ -41,7 +41,8 @@ def land_uploads(spark: SparkSession, source_dir: str, out_dir: str) -> DataFram
 
     An upload's id derives from its path and time, so it is the same whenever the folder is landed.
     """
-    columns = ["xxhash64(path, modified) AS upload_id", "path AS file_name", "modified AS uploaded_at", "text AS csv_text"]
+    upload_id = "xxhash64(path, modified) AS upload_id"
+    columns = [upload_id, "path AS file_name", "modified AS uploaded_at", "text AS csv_text"]
     return _store(folders.read_texts(spark, source_dir), map(F.expr, columns), "upload_files", out_dir)
 
 
@@ -89,4 +90,5 @@ def _digests_of_lines(lines: DataFrame) -> DataFrame:
             yield from arrow_table([(*file, n_bytes, md5.hexdigest())], schema).to_batches()
 
     in_order = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    return in_order.selectExpr("file_name", "dataset", "binary(line_text || line_end) AS line").mapInArrow(digest, _DIGEST)
+    raw_lines = in_order.selectExpr("file_name", "dataset", "binary(line_text || line_end) AS line")
+    return raw_lines.mapInArrow(digest, _DIGEST)

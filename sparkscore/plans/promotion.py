@@ -93,5 +93,5 @@ def _best_model(spark: SparkSession, folder: str) -> Bundle | None:
     runs = finished_with(active(spark, folder, "runs"), points, "final_val_f1")
     candidates = runs.join(active(spark, folder, "experiments"), "experiment_id").join(saved, "run_id")
     best_first = candidates.orderBy(F.desc("final_val_f1"), F.desc("start_ms"), "run_id", "bundle").select("bundle")
-    models = (model for (name,) in best_first.toLocalIterator() for model in bundles.load_bundles(spark, folder, [name]))
+    models = (bundles.load_bundles(spark, folder, [name])[0] for (name,) in best_first.toLocalIterator())
     return next((model for model in models if not model.problem), None)

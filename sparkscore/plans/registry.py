@@ -19,7 +19,7 @@ from sparkscore.operators.metric_log import final_values, step_values
 from sparkscore.operators.ordering import GroupOrder
 from sparkscore.plans.holdout import best_f1_threshold
 from sparkscore.runtime import checkpoint, concurrently, shuffle_partitions
-from sparkscore.schema import FINISHED, QUALITY_METRICS
+from sparkscore.schema import QUALITY_METRICS
 from sparkscore.sources.outputs import Outputs
 from sparkscore.sources.registry import active, finished_with
 from sparkscore.sources.tables import merge_into, read_table
@@ -105,9 +105,10 @@ def production_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = active(spark, data_dir, "runs").where(F.col("stage") == PRODUCTION_STAGE)
     newest = F.expr("min_by(struct(run_id, run_name, start_ms), struct(-start_ms, run_id)) AS run")
     chosen = tagged.groupBy("experiment_id").agg(F.count("*").alias("n_tagged"), newest)
-    in_service = checkpoint(_experiments(spark, data_dir).join(chosen, "experiment_id").select("*", "run.*").drop("run"))
+    named = _experiments(spark, data_dir).join(chosen, "experiment_id")
+    in_service = checkpoint(named.select("*", "run.*").drop("run"))
     metrics = ("final_val_f1", "final_val_roc_auc")
-    quality = final_values(_points_of(Lookup(in_service.select("run_id"), ["run_id"]), metrics, spark, data_dir), metrics)
+    quality = final_values(_points_of(Lookup(in_service, ["run_id"]), metrics, spark, data_dir), metrics)
     return in_service.join(quality, "run_id", "left").select(*in_service.columns, *metrics)
 
 

@@ -88,7 +88,7 @@ def _meta() -> Column:
 
 
 def _input_names() -> Column:
-    """An object's ``features``, else its ``columns``, or a bare list; without a list of strings, the eleven features."""
+    """An object's ``features``, else its ``columns``, or a bare list; failing that, the eleven features."""
     # The JSON parser ignores what follows a complete value; inside a wrapper, such a remainder is an error.
     wrapper = F.try_parse_json(F.concat(F.lit('{"document":'), "columns_json", F.lit(',"complete":true}')))
     members = [F.try_variant_get(wrapper, f"$.document{path}", "variant") for path in (".features", ".columns", "")]

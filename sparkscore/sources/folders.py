@@ -11,7 +11,7 @@ from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,11 +80,13 @@ def read_lines(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES)
 
     schema = arrow_schema(_BLOCK)
     numbers = f"explode(sequence(0, greatest(size - 1, 0) div {block_bytes})) AS block_no"
-    blocks = scratch_table(_dealt(entries.where("problem IS NULL").selectExpr("path", numbers)).mapInArrow(read, _BLOCK))
+    to_read = entries.where("problem IS NULL").selectExpr("path", numbers)
+    blocks = scratch_table(_dealt(to_read).mapInArrow(read, _BLOCK))
 
     in_file = Window.partitionBy("path")
     n_before = F.sum("n_lines").over(in_file.orderBy("block_no")) - F.col("n_lines")
-    starts = blocks.select("path", "block_no", F.when(F.count("problem").over(in_file) == 0, n_before).alias("n_before"))
+    is_readable = F.count("problem").over(in_file) == 0
+    starts = blocks.select("path", "block_no", F.when(is_readable, n_before).alias("n_before"))
     whole = Lookup(starts.dropna(), ["path", "block_no"]).join_to(blocks, "inner", salt_by="block_no")
     split = F.posexplode(F.slice(F.split("text", "\n"), F.lit(1), F.col("n_lines"))).alias("position", "line_text")
     lines = whole.withColumn("is_closed", F.col("text").endswith("\n")).select("*", split)
@@ -108,10 +110,7 @@ def _list_folder(spark: SparkSession, folder: str) -> DataFrame:
         system, root = FileSystem.from_uri(uri)
         for (prefix,) in _rows(batches):
             try:
-                found = [
-                    (prefix + each.base_name, each.type == FileType.Directory, each.size, each.mtime, _oddity(each.type))
-                    for each in system.get_file_info(FileSelector(f"{root}/{prefix}"))
-                ]
+                found = [_entry(prefix, each) for each in system.get_file_info(FileSelector(f"{root}/{prefix}"))]
             except (OSError, UnicodeError) as error:
                 found = [(prefix, False, None, None, str(error))]
             yield from arrow_table(found, schema).to_batches()
@@ -123,8 +122,10 @@ def _list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, levels).where("NOT is_folder")
 
 
-def _oddity(kind: FileType) -> str | None:
-    return None if kind in (FileType.File, FileType.Directory) else "it is neither a file nor a folder"
+def _entry(prefix: str, info: FileInfo) -> tuple:
+    is_folder = info.type == FileType.Directory
+    problem = None if info.is_file or is_folder else "it is neither a file nor a folder"
+    return prefix + info.base_name, is_folder, info.size, info.mtime, problem
 
 
 def _line_start(file: pa.NativeFile, position: int) -> int:

@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkscore.functions.times import utc_day
@@ -67,8 +66,10 @@ class AppendLog:
         return days
 
     def _folders(self, days: Sequence[str] | None) -> list[str]:
+        if not files.exists(self.spark, self.path):
+            return []
         folders = [self.path] if days is None else [f"{self.path}/day={day}" for day in days]
-        return [folder for folder in folders if files.exists(self.spark, folder)] if files.exists(self.spark, self.path) else []
+        return [folder for folder in folders if files.exists(self.spark, folder)]
 
     def _entries(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*folders)

@@ -126,7 +126,7 @@ def spread_over_cores(rows: DataFrame, path: str, *unique_key: str) -> DataFrame
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table as a stream of the files that land in it and of the rows that merges add, with its declared schema."""
+    """A stream, with the declared schema, of the files that land in a table and of the rows that merges add."""
     if not files.exists(spark, _current_path(spark, data_dir, name)):
         raise FileNotFoundError(f"{data_dir} has no table {name}")
     schema = RAW_APPLICANT_SCHEMA if name.startswith("applicants_") else TABLE_SCHEMAS[name]
@@ -209,4 +209,5 @@ def _typed_field(name: str) -> Column:
     number, expected = parse_decimal(field), "a number"
     if name == "target":
         number, expected = F.when(number.isin(0, 1), number.cast("int")), "0 or 1"
-    return F.when(~is_null_word(field), F.coalesce(number, F.raise_error(F.concat(F.lit(f"{name} is not {expected}: "), field))))
+    refusal = F.raise_error(F.concat(F.lit(f"{name} is not {expected}: "), field))
+    return F.when(~is_null_word(field), F.coalesce(number, refusal))

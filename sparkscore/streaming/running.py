@@ -72,7 +72,8 @@ def keep_table(
     bucket: Column | None = None,
 ) -> DataFrame:
     """``run`` a streaming aggregate, upsert its changed rows into the table ``name``, and return that table."""
-    table = KeyedTable(out.spark, out.path(name), aggregate.schema.toDDL(), keys, F.lit(0) if bucket is None else bucket)
+    bucket = F.lit(0) if bucket is None else bucket
+    table = KeyedTable(out.spark, out.path(name), aggregate.schema.toDDL(), keys, bucket)
     run(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), out, every, n_stores)
     return table.read()
 

@@ -179,7 +179,8 @@ def evaluate_own_split(folder):
             y_prob = sigmoid(forward(bundle["layers"], _inputs(folder, bundle, valid, train)))
             rows = rows.assign(y_prob=y_prob, y_pred=1.0 * (y_prob >= 0.5), roc_auc=auc(rows.y_true, y_prob))
         results.append(rows)
-    return pd.concat(results)[["bundle", "row_id", "random_state", "test_size", "y_true", "y_prob", "y_pred", "roc_auc"]]
+    columns = ["bundle", "row_id", "random_state", "test_size", "y_true", "y_prob", "y_pred", "roc_auc"]
+    return pd.concat(results)[columns]
 
 
 def champion_challenger(folder):
@@ -284,8 +285,10 @@ def stream_score_requests(folder):
 
 
 def serve_promoted_run(folder):
-    experiments, runs, points = (pd.read_parquet(f"{folder}/{name}.parquet") for name in ("experiments", "runs", "run_metrics"))
-    finals = points.query("metric == 'final_val_f1'").sort_values(["step", "ts_ms", "metric_value"]).groupby("run_id").tail(1)
+    tables = ("experiments", "runs", "run_metrics")
+    experiments, runs, points = (pd.read_parquet(f"{folder}/{name}.parquet") for name in tables)
+    in_order = points.query("metric == 'final_val_f1'").sort_values(["step", "ts_ms", "metric_value"])
+    finals = in_order.groupby("run_id").tail(1)
     candidates = (
         _sql("resolve_bundle_settings", folder)
         .merge(runs.query("status == 3 and lifecycle_stage == 'active'"), on="run_id")
@@ -306,12 +309,14 @@ def serve_promoted_run(folder):
 def profile_numeric_columns(folder, tables=("score_requests", "holdout_scores")):
     results = []
     for table in tables:
-        rows = pd.read_parquet(f"{folder}/{table}.parquet").drop(columns=["request_id", "batch_id", "row_id"], errors="ignore")
+        rows = pd.read_parquet(f"{folder}/{table}.parquet")
+        rows = rows.drop(columns=["request_id", "batch_id", "row_id"], errors="ignore")
         raw = rows.select_dtypes("number").astype(float)
         finite = raw.where(np.isfinite(raw))
         for name in raw:
             counts = [len(raw), raw[name].isna().sum(), np.isinf(raw[name]).sum()]
-            results.append([table, name, *counts, *finite[name].describe()[1:], finite.corr()[name].drop(name).abs().max()])
+            strongest = finite.corr()[name].drop(name).abs().max()
+            results.append([table, name, *counts, *finite[name].describe()[1:], strongest])
     statistics = ["mean", "std", "min_value", "p25", "p50", "p75", "max_value", "max_abs_corr"]
     return pd.DataFrame(results, columns=["table_name", "column_name", "n_rows", "n_null", "n_infinite", *statistics])
 

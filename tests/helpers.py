@@ -19,7 +19,8 @@ from sparkscore.definitions import all_definitions
 
 DEFINITIONS = all_definitions()
 # The names and types of the columns that readers of each job's result rely on.
-RESULT_COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
+_PROMISES = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+RESULT_COLUMNS = dict(line.split(": ") for line in _PROMISES)
 
 
 def with_promised_columns(name: str, result: DataFrame) -> pa.Table:

@@ -164,7 +164,8 @@ def test_export_has_test_metrics_only_with_labels(spark, awkward, tmp_path):
 def test_no_test_output_of_an_earlier_export_survives(spark, awkward, tmp_path):
     saved_models.export_predictions(spark, awkward, tmp_path)
     assert read_json(tmp_path / "export_test_metrics.json")["run_id"] == "r0"
-    saved_models.export_predictions(spark, copy_of(tmp_path, "applicants_train", "model_bundles"), tmp_path, bundle="r5")
+    without_test = copy_of(tmp_path, "applicants_train", "model_bundles")
+    saved_models.export_predictions(spark, without_test, tmp_path, bundle="r5")
     assert read_json(tmp_path / "export_valid_metrics.json")["run_id"] == "r5"
     assert read_json(tmp_path / "export_test_metrics.json") == {}
     assert pd.read_parquet(tmp_path / "export_test_predictions.parquet").empty

@@ -28,7 +28,11 @@ def test_csv_exports_clean_like_the_typed_tables(spark, awkward, tmp_path):
 
 @pytest.mark.parametrize(
     ("text", "message"),
-    [(",age\n1,forty", "age is not a number: forty"), (",target\n1,0.9", "not 0 or 1: 0.9"), (",target\n1,7", "0 or 1: 7")],
+    [
+        (",age\n1,forty", "age is not a number: forty"),
+        (",target\n1,0.9", "target is not 0 or 1: 0.9"),
+        (",target\n1,7", "target is not 0 or 1: 7"),
+    ],
 )
 def test_a_bad_csv_field_fails_the_read(spark, tmp_path, text, message):
     (tmp_path / "rows.csv").write_text(text)

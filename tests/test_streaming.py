@@ -110,7 +110,8 @@ def test_a_stream_sees_the_points_that_a_merge_adds(spark, tmp_path):
     monitoring.stream_latest_metrics(spark, inbox.data, inbox.out)
     merged = tracking.merge_metric_history(spark, inbox.data, inbox.data)
     expected = merged.selectExpr("run_id", "metric", "last_step AS step", "last_value AS metric_value").toArrow()
-    assert_same_rows(monitoring.stream_latest_metrics(spark, inbox.data, inbox.out).select(*expected.column_names), expected)
+    latest = monitoring.stream_latest_metrics(spark, inbox.data, inbox.out)
+    assert_same_rows(latest.select(*expected.column_names), expected)
 
 
 def test_a_new_release_decides_only_new_requests_that_arrived_in_its_time(spark, awkward, tmp_path):
@@ -131,10 +132,12 @@ def test_a_new_release_decides_only_new_requests_that_arrived_in_its_time(spark,
 
 def test_each_request_is_decided_by_the_usable_release_at_its_arrival(spark, sample):
     log = releases.stream_model_reload(spark, sample).toArrow().to_pandas().set_index("request_id")
-    models = defined("resolve_bundle_settings", sample).to_pandas().merge(pd.read_parquet(f"{sample}/model_bundles.parquet"))
+    saved = pd.read_parquet(f"{sample}/model_bundles.parquet")
+    models = defined("resolve_bundle_settings", sample).to_pandas().merge(saved)
     usable = pd.read_parquet(f"{sample}/releases.parquet").merge(models.query("width_ok"))
     usable = usable.sort_values(["published_at", "release_id"])
-    arrivals = pd.read_parquet(f"{sample}/score_requests.parquet").drop_duplicates("request_id").sort_values("arrived_at")
+    deliveries = pd.read_parquet(f"{sample}/score_requests.parquet")
+    arrivals = deliveries.drop_duplicates("request_id").sort_values("arrived_at")
     expected = pd.merge_asof(arrivals, usable, left_on="arrived_at", right_on="published_at").set_index("request_id")
     assert log.release_id.fillna(0).sort_index().equals(expected.release_id.fillna(0).sort_index())
 
