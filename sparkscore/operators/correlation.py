@@ -47,8 +47,8 @@ class CorrelationMatrix:
     def wide(self, spark: SparkSession) -> DataFrame:
         """The square form with row labels."""
         rows = [(first, *[self.corr(first, second) for second in self.columns]) for first in self.columns]
-        cells = doubles(f"cell_{i}" for i in range(len(self.columns)))
-        return local_table(spark, rows, f"row_col string, {cells}").toDF(self.label_column, *self.columns)
+        cells = "".join(f", cell_{i} double" for i in range(len(self.columns)))
+        return local_table(spark, rows, f"row_col string{cells}").toDF(self.label_column, *self.columns)
 
     @property
     def label_column(self) -> str:
