@@ -95,7 +95,7 @@ class Ragged:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts: word i is ``data[starts[i] : ends[i]]``, and text t begins with word ``bounds[t]``."""
+    """The words of several texts: word i is ``data[starts[i] : ends[i]]``; text t begins with word ``bounds[t]``."""
 
     data: bytes
     starts: np.ndarray

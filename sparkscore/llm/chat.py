@@ -107,7 +107,8 @@ class ChatTemplate:
     def parsed(self, formatted: Column) -> Column:
         """The turns in a formatted text, found by its markers alone, as structs of ``role`` and ``text``."""
         before, after = self.other.opening.split(ROLE_FIELD)
-        openings = [re.escape(own.opening) for own in self.roles.values()] + [f"{re.escape(before)}.*?{re.escape(after)}"]
+        any_other = f"{re.escape(before)}.*?{re.escape(after)}"
+        openings = [*(re.escape(own.opening) for own in self.roles.values()), any_other]
         closings = [re.escape(own.closing) for own in (*self.roles.values(), self.other)]
         pattern = F.lit(f"(?s)({'|'.join(openings)})(.*?)(?:{'|'.join(closings)})")
 
@@ -116,7 +117,7 @@ class ChatTemplate:
             role = F.coalesce(*[F.when(opening == own.opening, name) for name, own in self.roles.items()], named)
             return record(role=role, text=self.unescaped(text))
 
-        return F.zip_with(F.regexp_extract_all(formatted, pattern, 1), F.regexp_extract_all(formatted, pattern, 2), turn)
+        return F.zip_with(*[F.regexp_extract_all(formatted, pattern, group) for group in (1, 2)], turn)
 
 
 INSTRUCTION_TEMPLATE = ChatTemplate(
@@ -165,10 +166,11 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = INSTRUCT
     """
     whole = F.array_join("segments.text", "")
     learned = template.unescaped(F.array_join(F.filter("segments", lambda segment: segment.loss).text, ""))
+    turns = F.transform(template.parsed(whole), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     parts = formatted.select(
         F.col("conv_id").cast("bigint"),
         "position",
-        F.transform(template.parsed(whole), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))).alias("turns"),
+        turns.alias("turns"),
         learned.alias("learned"),
         F.length(whole).alias("n_chars"),
         F.isnotnull("problem").alias("has_problem"),
@@ -177,7 +179,8 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = INSTRUCT
 
     def digest_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        digests = (dict(zip(schema.names, (key, *_digest(own)))) for key, own in groupby(rows, lambda row: row["conv_id"]))
+        conversations = groupby(rows, lambda row: row["conv_id"])
+        digests = (dict(zip(schema.names, (conv_id, *_digest(own)))) for conv_id, own in conversations)
         while some := list(islice(digests, _DIGESTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, schema)
 

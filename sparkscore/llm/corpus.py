@@ -19,7 +19,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents``, in enough partitions to keep the cores busy."""
-    return spread_over_cores(read_corpus_table(spark, data_dir, "documents"), table_path(data_dir, "documents"), "doc_id")
+    path = table_path(data_dir, "documents")
+    return spread_over_cores(spark.read.parquet(path), path, "doc_id")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

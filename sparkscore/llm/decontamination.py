@@ -62,7 +62,8 @@ def find_contamination(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     spans, item_ids = (F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids"))
-    return scanned.join(hits, "doc_id", "left").select("doc_id", "n_words", _n_covered(spans).alias("n_hit"), spans, item_ids)
+    judged = scanned.join(hits, "doc_id", "left")
+    return judged.select("doc_id", "n_words", _n_covered(spans).alias("n_hit"), spans, item_ids)
 
 
 def _window_shingles(benchmark: DataFrame, window_words: int, shingle_words: int, containment: float) -> DataFrame:
@@ -136,7 +137,8 @@ def _probe(batches: Iterable[pa.RecordBatch], wanted: Broadcast, reach: int) ->
         hashes = words.hashes()
         at, tokens = _wanted_shingles(hashes, wanted)
         first, end = words.bounds[hashes.row_of(at)], words.bounds[hashes.row_of(at) + 1]
-        contexts = pa.array(words.stretches(np.maximum(at - reach, first), np.minimum(at + reach + 1, end)), pa.binary())
+        around = words.stretches(np.maximum(at - reach, first), np.minimum(at + reach + 1, end))
+        contexts = pa.array(around, pa.binary())
         found = pa.StructArray.from_arrays([tokens, at - first, contexts], ["token", "position", "context"])
         probes = pa.ListArray.from_arrays(np.searchsorted(at, words.bounds).astype(np.int32), found)
         yield pa.record_batch({"doc_id": chunk["doc_id"], "n_words": hashes.lengths, "probes": probes})

@@ -72,7 +72,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed ``tokenized_pieces``: its ``ids``, and the ``doc_ids`` that begin at ``offsets``."""
+    """Per sequence of packed ``tokenized_pieces``: its ``ids``, and the ``doc_ids`` that begin at ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return packed.groupBy("sequence_id").agg(in_order).select(
         "sequence_id",
@@ -143,7 +143,8 @@ class Island:
             if len(population[0].loads) == fewest_possible:
                 break
             host, rival, donor = self._random.integers(len(population), size=3)
-            population = self._fittest([*population, self._child(population[min(host, rival)], population[donor])], size)
+            child = self._child(population[min(host, rival)], population[donor])
+            population = self._fittest([*population, child], size)
         return population
 
     @staticmethod
@@ -176,7 +177,8 @@ class Island:
         waiting = waiting[np.argsort(-urgency, kind="stable")]
 
         # An open bin is one sortable number: its room, then its own number.
-        open_bins, n_bins, chosen = np.sort((rooms << _BIN_BITS | np.arange(len(rooms)))[rooms > 0]).tolist(), len(rooms), []
+        open_bins = np.sort((rooms << _BIN_BITS | np.arange(len(rooms)))[rooms > 0]).tolist()
+        n_bins, chosen = len(rooms), []
         for needed in (self._lengths[waiting] << _BIN_BITS).tolist():
             tightest = bisect_left(open_bins, needed)
             if tightest < len(open_bins):

@@ -88,7 +88,8 @@ def masked(text: Column, spans: Column, mask: str = MASK) -> Column:
         return F.zip_with(F.array_prepend(reach, 0), F.array_append(ordered.start, F.length(text)), part)
 
     def rewritten(ordered: Column) -> Column:
-        parts = let(F.encode(text, "UTF-32"), lambda wide: unmasked_parts(ordered, running(ordered.end, F.greatest), wide))
+        reach = running(ordered.end, F.greatest)
+        parts = let(F.encode(text, "UTF-32"), lambda wide: unmasked_parts(ordered, reach, wide))
         return F.when(F.size(ordered) > 0, F.array_join(parts, mask)).otherwise(text)
 
     return let(spans, rewritten)

@@ -80,7 +80,8 @@ def _passages(runs: DataFrame) -> DataFrame:
     opened = runs.join(shared, "lead").withColumn("opens", F.when(continues, 0).otherwise(1))
     of_first_run = [F.min_by(name, "start").alias(name) for name in ("start", "copies", "home", "lead", "lead_at")]
     numbered = opened.withColumn("passage", F.sum("opens").over(in_document))
-    return numbered.groupBy("doc_id", "passage").agg(*of_first_run, F.sum("n_windows").alias("n_windows")).drop("passage")
+    joined = numbered.groupBy("doc_id", "passage").agg(*of_first_run, F.sum("n_windows").alias("n_windows"))
+    return joined.drop("passage")
 
 
 def _distinct_passages(passages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from sparkscore.runtime import local_table
 from tests.llm.plain import Texts
 
 VOCABULARY = [f"{head}{tail}" for head in ("ka", "Lo", "mé", "nu", "ßi", "語", "😀") for tail in range(40)]
-ODD_TEXTS = [None, "", " \t\n\r", "one", "One", "two words", "a\x00b \x00", "x" * 40 + " " + "x" * 41, "no\xa0break here"]
+ODD_TEXTS = [None, "", " \t\n\r", "one", "One", "two words", "a\x00b \x00", f"{'x' * 40} {'x' * 41}", "no\xa0break"]
 
 # Names that the operators use for their results or on the way to them.
 CLASHING = ("spans", "kept", "start", "token", "tokens", "n_words", "length", "row", "count", "size", "`a.b`")
@@ -35,9 +35,11 @@ def repetitive_texts() -> Texts:
     passage = prose(1, 70)
     texts = [*ODD_TEXTS, passage, passage, passage.replace(" ", "\n\t"), f"{passage} {prose(2, 9)} {passage}"]
     texts += [edited(prose(3, 300), seed, 1 + seed % 9) for seed in range(20)]
-    texts += [f"{prose(100 + n, 15)} {' '.join(prose(4, 60).split()[n % 7 : 25 + n])} {prose(200 + n, 15)}" for n in range(30)]
+    stretches = [" ".join(prose(4, 60).split()[n % 7 : 25 + n]) for n in range(30)]
+    texts += [f"{prose(100 + n, 15)} {stretch} {prose(200 + n, 15)}" for n, stretch in enumerate(stretches)]
     texts += [*("a" * n for n in (199, 200)), "b" * 201, "c" * 5000, "ab " * 35, "cd " * 36, "uvw xyz " * 400]
-    texts += [prose(5, 30), f"{prose(5, 30)} {prose(6, 30)}", prose(6, 30), f"{prose(7, 30_000)} {passage} {prose(8, 50)}"]
+    texts += [prose(5, 30), f"{prose(5, 30)} {prose(6, 30)}", prose(6, 30)]
+    texts.append(f"{prose(7, 30_000)} {passage} {prose(8, 50)}")
     return {3 * number - 20: text for number, text in enumerate(texts)}
 
 

@@ -39,13 +39,15 @@ def test_the_state_machine_names_each_problem(spark):
 
 def test_forged_markers_and_odd_rows_survive_the_round_trip(spark, like_a_cluster):
     draw = random.Random(0)
-    fragments = [*INSTRUCTION_TEMPLATE.control_strings, "&", "#", "&#60;", "&#38;", "<", "[", "/s>", " ", "\n", "é😀", "{role}"]
+    fragments = ["&", "#", "&#60;", "&#38;", "<", "[", "/s>", " ", "\n", "é😀", "{role}"]
+    fragments += INSTRUCTION_TEMPLATE.control_strings
 
     def forged():
         return "".join(draw.choices(fragments, k=draw.randrange(8)))
 
     roles = ["user", "assistant", "system", "tool", None]
-    turns = [(min(n % 30, 20), draw.choice([n, n, 5, None]), draw.choice([*roles, forged()]), forged()) for n in range(900)]
+    numbers = [draw.choice([n, n, 5, None]) for n in range(900)]
+    turns = [(min(n % 30, 20), turn, draw.choice([*roles, forged()]), forged()) for n, turn in enumerate(numbers)]
     turns += [*turns[:20], (None, 0, "user", None), (40, 0, "assistant", "long </s> " * 100_000)]
     formatted = format_turns(local_table(spark, turns, SCHEMA).selectExpr("*", "1 AS position", "2 AS state"))
 

@@ -52,7 +52,8 @@ def best_fit_decreasing(lengths, capacity):
 def test_odd_documents_come_back_from_their_sequences(spark, name):
     pieces = tokenized_pieces(made_up.documents(spark, TEXTS, untidy=True), tokenizer_file(name), 1, 64)
     packed = pack_pieces(pieces, 64, Evolution(pool_pieces=50))
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     restored = defaultdict(list)
     for row in packed.orderBy("doc_id", "piece").collect():
         assert row.start == len(restored[row.doc_id]) == 64 * row.piece
@@ -65,7 +66,7 @@ def test_evolution_beats_best_fit_decreasing_and_ignores_partitioning(spark):
     for _ in range(60):
         first, second = draw.randint(380, 490), draw.randint(251, 259)
         lengths += [first, second, 1000 - first - second]
-    pieces = local_table(spark, [(n, 0, length) for n, length in enumerate(lengths)], "doc_id int, piece int, length int")
+    pieces = local_table(spark, enumerate(lengths), "doc_id int, length int").selectExpr("*", "0 AS piece")
     rows, again = (pack_pieces(table, 1000).collect() for table in (pieces, pieces.repartition(5)))
     assert sorted(rows) == sorted(again)
     assert count_sequences(rows, 1000) < best_fit_decreasing(lengths, 1000)

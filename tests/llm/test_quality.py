@@ -32,14 +32,21 @@ def test_line_rules(spark):
 
 def test_failing_lines_go_and_losing_too_much_rejects(spark):
     half = made_up.prose(1, 60)[: len(PARAGRAPH) + 1]
-    texts = {1: f"Home\n{PARAGRAPH}\n\nAll rights reserved.", 2: f"{PARAGRAPH}\n{half}", 3: f"{PARAGRAPH}\n{half}x", 4: "Short."}
+    texts = {
+        1: f"Home\n{PARAGRAPH}\n\nAll rights reserved.",
+        2: f"{PARAGRAPH}\n{half}",
+        3: f"{PARAGRAPH}\n{half}x",
+        4: "Short.",
+    }
     rows = assess_quality(made_up.documents(spark, texts)).orderBy("doc_id").collect()
-    assert [(row.base_failed, row.kept) for row in rows] == [(False, True), (False, True), (False, False), (True, False)]
+    assert [row.base_failed for row in rows] == [False, False, False, True]
+    assert [row.kept for row in rows] == [True, True, False, False]
     assert (rows[0].clean_text, rows[0].line_faults) == (f"{PARAGRAPH}\n", ["navigation", "boilerplate"])
 
 
 def test_measures_of_odd_rows(spark):
-    texts = made_up.repetitive_texts() | {901: "a " * 8, 902: "a " * 9, 903: "x\n \n \nx\nx\r\n<#>", 904: "x y. " * 50_000}
+    edges = {901: "a " * 8, 902: "a " * 9, 903: "x\n \n \nx\nx\r\n<#>", 904: "x y. " * 50_000}
+    texts = made_up.repetitive_texts() | edges
     docs = made_up.documents(spark, texts, untidy=True)
     rows = assess_quality(docs).collect()
     assert len(rows) == docs.count()
@@ -54,5 +61,6 @@ def test_query_counts_exactly_and_agrees_with_the_labels(spark, corpus_dir, corp
         doc_id: plain.quality_measures(text) for doc_id, text in corpus_texts.items()
     }
     labels = pq.read_table(f"{corpus_dir}/labels.parquet").drop_null().to_pylist()
-    agrees = [rows[label["doc_id"]].kept == label["quality"] for label in labels if not rows[label["doc_id"]].base_failed]
+    judged = [(rows[label["doc_id"]], label["quality"]) for label in labels]
+    agrees = [row.kept == is_good for row, is_good in judged if not row.base_failed]
     assert sum(agrees) >= 0.97 * len(agrees) > 0

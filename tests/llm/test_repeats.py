@@ -28,7 +28,8 @@ def expected_words(texts, length):
 def check_bytes(spark, texts, length, untidy=False):
     rows = remove_repeated_bytes(made_up.documents(spark, texts, untidy), length).collect()
     assert len(rows) == len(texts)
-    assert {r.doc_id: (r.n_bytes, r.n_removed, len(r.spans), list(r.kept)) for r in rows} == expected_bytes(texts, length)
+    found = {r.doc_id: (r.n_bytes, r.n_removed, len(r.spans), list(r.kept)) for r in rows}
+    assert found == expected_bytes(texts, length)
 
 
 def check_words(spark, texts, length, untidy=False, **sizes):
@@ -59,7 +60,7 @@ def test_matching_statistics_are_the_longest_stretches_that_occur_twice():
     automaton = SuffixAutomaton.of(passages)
 
     def n_occurrences(stretch):
-        return sum((1 + copied) * (words[at : at + len(stretch)] == stretch) for words, copied in passages for at in range(30))
+        return sum(1 + copied for own, copied in passages for at in range(30) if own[at : at + len(stretch)] == stretch)
 
     for words in [*(words for words, _ in passages), draw.choices(range(4), k=60)]:
         longest = [
@@ -107,7 +108,8 @@ def test_no_documents(spark, remove):
 
 def test_suffix_array_query(spark, corpus_dir, corpus_texts):
     expected = {
-        (doc_id, *counts, plain.sha256(bytes(kept))) for doc_id, (*counts, kept) in expected_bytes(corpus_texts, 200).items()
+        (doc_id, *counts, plain.sha256(bytes(kept)))
+        for doc_id, (*counts, kept) in expected_bytes(corpus_texts, 200).items()
     }
     assert set(map(tuple, queries.suffix_array_dedup(spark, corpus_dir).collect())) == expected
 

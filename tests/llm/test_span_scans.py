@@ -19,8 +19,8 @@ from sparkscore.llm.secret_samples import labelled_samples
 from sparkscore.llm.secret_scan import RandomnessModel, find_secrets
 from tests.llm import made_up, plain
 
-PERSONAL_FRAGMENTS = ["a@b.c", "_", "@", ".", "-", " ", "+1", "(", "0", "255", "256", "1.2.3", "4111111111111111", "😀", "555 0100"]
-SECRET_FRAGMENTS = ["Token", "API_key", "paſſword", "secret", "=", ":", " ", '"', "AKIA", "ABCDEF1", "abcdef12", "😀", "\n"]
+PERSONAL_FRAGMENTS = [*"_@.- (0😀", "a@b.c", "+1", "255", "256", "1.2.3", "4111111111111111", "555 0100"]
+SECRET_FRAGMENTS = [*'=: "😀\n', "Token", "API_key", "paſſword", "secret", "AKIA", "ABCDEF1", "abcdef12"]
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +54,8 @@ def test_secret_base_spans_and_masks(spark, model):
 
 
 def test_long_runs_without_a_match_take_linear_time(spark):
-    rows = find_personal_data(made_up.documents(spark, {1: "a" * 2_000_000, 2: "7" * 2_000_000})).select("spans").collect()
+    docs = made_up.documents(spark, {1: "a" * 2_000_000, 2: "7" * 2_000_000})
+    rows = find_personal_data(docs).select("spans").collect()
     assert [row.spans for row in rows] == [[], []]
 
 
