@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from sparkscore.functions.decisions import bin_counts, decision_counts, decision_label, risk_band
 from sparkscore.functions.numeric import sigmoid
+from sparkscore.model.scorer import Scorer
 from sparkscore.operators.serving import as_log_entries, first_bad_field, score_by_call, with_features
 from sparkscore.plans.fitted import IN_SERVICE, service_scorer, training_scorer
 from sparkscore.runtime import concurrently, scratch_table
 from sparkscore.schema import MEASURES
 from sparkscore.sources.logs import request_log
 from sparkscore.sources.outputs import Outputs
-from sparkscore.sources.tables import read_table
+from sparkscore.sources.tables import read_table, spread_over_cores, table_path
 
 DECISION_COLUMNS = ("request_id", "batch_id", "prob_default", "prediction")
 
@@ -37,15 +38,14 @@ def score_service_requests(
     With ``service_columns``, the bundle's column list for the service orders the inputs, and an unknown one is 0.
     """
     scorer = service_scorer(spark, data_dir, bundle, models_dir, scaler_file, service_columns)
-    return scorer.score(_requests(spark, data_dir)).select(*DECISION_COLUMNS)
+    return _decisions(spark, data_dir, scorer)
 
 
 def score_with_training_profile(
     spark: SparkSession, data_dir: str, bundle: str = IN_SERVICE, models_dir: str | None = None
 ) -> DataFrame:
     """Score all requests with the same cleaning and preprocessing that the model saw in training."""
-    scorer = training_scorer(spark, data_dir, bundle, models_dir)
-    return scorer.score(_requests(spark, data_dir)).select(*DECISION_COLUMNS)
+    return _decisions(spark, data_dir, training_scorer(spark, data_dir, bundle, models_dir))
 
 
 def score_form_requests(
@@ -161,6 +161,13 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(read_table(spark, data_dir, "score_requests"))
 
 
+def _decisions(spark: SparkSession, data_dir: str, scorer: Scorer) -> DataFrame:
+    """Each request's decision once. Scoring the few copies too costs less than shuffling every row's features."""
+    deliveries = with_features(read_table(spark, data_dir, "score_requests"))
+    spread = spread_over_cores(deliveries, table_path(data_dir, "score_requests"), "request_id")
+    return scorer.score(spread).select(*DECISION_COLUMNS).dropDuplicates(["request_id"])
+
+
 def _requests(spark: SparkSession, data_dir: str, *text_columns: str) -> DataFrame:
     """Each request once. Copies are equal, so text columns may join the key, which spares the aggregate a sort."""
     return _deliveries(spark, data_dir).dropDuplicates(["request_id", *text_columns])
