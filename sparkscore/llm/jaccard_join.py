@@ -2,8 +2,9 @@
 
 Equal sets are joined as one. Two similar sets share a token of their prefixes, so only sets that meet in the
 inverted list of such a token, within a band of similar sizes, are compared. The lists with the same first document
-form a group, which spares sending a text once per token, and a large group is cut into tiles of bounded size. A
-tile is joined by ``set_skipping`` and returns one row per set, never its pairs.
+form a group, and a large group is cut into tiles of bounded size. Small bit signatures show which sets met by chance
+only, so that their texts need not travel. A tile is joined by ``set_skipping`` and returns one row per set, never
+its pairs.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,48 +26,55 @@ from sparkscore.llm.corpus import stored, texts_by_id
 from sparkscore.llm.set_skipping import Member, Threshold, links_in_tile
 from sparkscore.llm.shingles import ShingleSets, frequency_classes
 from sparkscore.operators.joins import Lookup
-from sparkscore.runtime import broadcast, shuffle_partitions
+from sparkscore.runtime import arrow_schema, broadcast, shuffle_partitions
 
 # A tile has two sides of about this size at most.
 SIDE_SETS = 1024
 SIDE_SHINGLES = 1 << 19
 # A band is so many times as wide as the range of sizes that a set's smaller partners can have.
 BAND_WIDTH = 4
+SIGNATURE_BITS_PER_PREFIX_TOKEN = 10
+
+_GROUP = ["owner", "band"]
+_SUMMARY = "doc_id bigint, size bigint, smallest_partner bigint, digest binary, signature binary, prefix array<bigint>"
+_TILE_ROW = "tile array<long>, size long, doc_id long, copies long, listed array<int>, is_indexed boolean, side long"
 
 
 def similarity_classes(
-    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, side_sets: int = SIDE_SETS
+    docs: DataFrame,
+    shingle_words: int = 5,
+    similarity: float = 0.8,
+    count_links: bool = True,
+    side_sets: int = SIDE_SETS,
 ) -> DataFrame:
     """Link documents whose sets of shingles have at least this Jaccard similarity; a tie with it links.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased; fewer than ``shingle_words`` words are
-    one shingle. The result has ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and
-    ``n_links`` (the other documents it is linked with). A null or blank text is linked with nothing. Rows without
-    an id are left out, and a repeated row is one document. ``side_sets`` bounds memory and changes no result.
+    one shingle. The result has ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and,
+    with ``count_links``, ``n_links``. Counting has to look at every pair of near copies; without it, those that are
+    already known to be in one class are not compared. A null or blank text is linked with nothing. Rows without an
+    id are left out, and a repeated row is one document. ``side_sets`` bounds memory and changes no result.
     """
     texts, threshold = texts_by_id(docs), Threshold.of(similarity)
     with broadcast(docs.sparkSession, frequency_classes(texts, shingle_words)) as classes:
         sets = ShingleSets(shingle_words, classes)
-        schema = "doc_id bigint, size bigint, smallest_partner bigint, digest binary, prefix array<bigint>"
-        summaries = stored(texts.mapInArrow(partial(_summarise, sets=sets, threshold=threshold), schema))
+        summaries = stored(texts.mapInArrow(partial(_summarise, sets=sets, threshold=threshold), _SUMMARY))
         equal_sets = summaries.where("size > 0").groupBy("digest")
         originals = stored(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-        members = stored(_group_members(summaries.join(originals, "doc_id", "left_semi"), threshold))
-        tiles = _tiles(members, texts.join(originals.drop("digest"), "doc_id"), side_sets)
-        join = partial(_join_tiles, sets=sets, threshold=threshold)
-        linked = stored(tiles.mapInArrow(join, "node bigint, linked_to bigint, n_links bigint"))
-
-    per_set = (
-        originals.withColumnRenamed("doc_id", "node")
-        .join(linked.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        .join(smallest_reachable(linked.select("node", "linked_to")), "node", "left")
-    )
-    return summaries.join(per_set, "digest", "left").selectExpr(
-        "doc_id",
-        "size AS n_shingles",
-        "coalesce(root, node, doc_id) AS component_id",
-        "coalesce(copies - 1, 0) + coalesce(n_links, 0) AS n_links",
-    )
+        members = stored(_group_members(summaries.join(originals.drop("digest"), "doc_id"), threshold))
+        links_in = partial(_links, texts=texts, sets=sets, threshold=threshold)
+        linked = links_in(_tiles(members, side_sets, neighbours_only=not count_links))
+        roots = smallest_reachable(linked.drop("n"))
+        if not count_links and not (large := Lookup(_sides(members, side_sets).where("n_open > 3"), _GROUP)).is_empty:
+            unfinished = _settled(large.join_to(members, "left_semi", salt_by="doc_id"), roots)
+            roots = smallest_reachable(roots.union(links_in(_tiles(unfinished, side_sets)).drop("n")))
+
+    per_set = originals.withColumnRenamed("doc_id", "node").join(roots, "node", "left")
+    results = ["doc_id", "size AS n_shingles", "coalesce(root, node, doc_id) AS component_id"]
+    if count_links:
+        per_set = per_set.join(linked.groupBy("node").agg(F.sum("n").alias("n")), "node", "left")
+        results.append("coalesce(copies - 1, 0) + coalesce(n, 0) AS n_links")
+    return summaries.join(per_set, "digest", "left").selectExpr(*results)
 
 
 def _summarise(batches: Iterable[pa.RecordBatch], sets: ShingleSets, threshold: Threshold) -> Iterator[pa.RecordBatch]:
@@ -74,17 +82,28 @@ def _summarise(batches: Iterable[pa.RecordBatch], sets: ShingleSets, threshold:
         ordered = sets.of(chunk["text"])
         sizes = np.array([len(tokens) for tokens in ordered])
         partners = threshold.smallest_partner(sizes)
+        prefixes = [tokens[:length] for tokens, length in zip(ordered, sizes - partners + 1)]
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "size": sizes,
                 "smallest_partner": partners,
                 "digest": [xxhash.xxh3_128_digest(tokens.tobytes()) for tokens in ordered],
-                "prefix": pa.array([tokens[:n] for tokens, n in zip(ordered, sizes - partners + 1)], pa.list_(pa.int64())),
+                "signature": [_signature(tokens, len(prefix)) for tokens, prefix in zip(ordered, prefixes)],
+                "prefix": pa.array(prefixes, pa.list_(pa.int64())),
             }
         )
 
 
+def _signature(tokens: np.ndarray, prefix_length: int) -> bytes:
+    """Every token flips one bit, so two sets differ in at least as many tokens as their signatures do in bits.
+
+    The number of bits is a power of two, which lets a longer signature be folded to the length of a shorter one.
+    """
+    n_bits = max(1 << (SIGNATURE_BITS_PER_PREFIX_TOKEN * prefix_length).bit_length(), 64)
+    return np.packbits(np.bincount(tokens & (n_bits - 1), minlength=n_bits) & 1).tobytes()
+
+
 def _group_members(summaries: DataFrame, threshold: Threshold) -> DataFrame:
     """One row per group (``owner``, ``band``) and set in it, with the positions of the set's tokens listed there.
 
@@ -96,27 +115,87 @@ def _group_members(summaries: DataFrame, threshold: Threshold) -> DataFrame:
         return F.floor(F.log(size) / log_width)
 
     banded = summaries.withColumn("band", F.explode(F.sequence(band_of("smallest_partner"), band_of("size"))))
-    entries = banded.select("doc_id", "size", "band", F.posexplode("prefix").alias("position", "token"))
+    entries = banded.select("doc_id", "band", F.posexplode("prefix").alias("position", "token"))
     lists = entries.groupBy("token", "band").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n"))
-    members = entries.join(lists.where("n > 1"), ["token", "band"]).groupBy("owner", "band", "doc_id", "size")
+    members = entries.join(lists.where("n > 1"), ["token", "band"]).groupBy(*_GROUP, "doc_id")
     listed = members.agg(F.sort_array(F.collect_list("position")).alias("listed"))
-    return listed.withColumn("is_indexed", F.col("band") == band_of("size"))
-
-
-def _tiles(members: DataFrame, texts: DataFrame, side_sets: int) -> DataFrame:
-    """The members with their texts, by tile and size. A group of n sides has a tile for every two and for each alone."""
-    fill = F.greatest(F.count("*") / side_sets, (F.sum("size") - F.max("size")) / SIDE_SHINGLES)
-    groups = members.groupBy("owner", "band").agg(F.least(F.ceil(fill), F.count("*")).alias("n_sides"))
-    sized = Lookup(groups.where("n_sides > 1"), ["owner", "band"]).join_to(members, "left", salt_by="doc_id")
-    n_sides = F.coalesce("n_sides", F.lit(1))
-    dealt = sized.join(texts, "doc_id").select(
-        "*",
-        F.pmod(F.xxhash64("doc_id"), n_sides).alias("side"),
-        F.explode(F.sequence(F.lit(0), n_sides - 1)).alias("other"),
-    )
-    tile = F.array("owner", "band", F.least("side", "other"), F.greatest("side", "other")).alias("tile")
-    rows = dealt.select(tile, "size", "doc_id", "copies", "listed", "is_indexed", "side", "text")
-    return rows.repartition(shuffle_partitions(rows.sparkSession), "tile").sortWithinPartitions("tile", "size", "doc_id")
+    described = listed.join(summaries.select("doc_id", "size", "copies", "signature"), "doc_id")
+    return described.withColumns({"is_indexed": F.col("band") == band_of("size"), "is_settled": F.lit(False)})
+
+
+def _settled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Mark the members of each group's largest class so far, which need no further links among themselves."""
+    classed = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    classed = stored(classed.withColumn("root", F.coalesce("root", "doc_id")))
+    largest = classed.groupBy(*_GROUP, "root").count().groupBy(*_GROUP).agg(F.max_by("root", "count").alias("largest"))
+    marked = Lookup(largest, _GROUP).join_to(classed, "inner", salt_by="doc_id")
+    return marked.withColumn("is_settled", F.expr("root = largest")).select(*members.columns)
+
+
+def _sides(members: DataFrame, side_sets: int) -> DataFrame:
+    """Per group, how many sides its open and its settled members fill."""
+
+    def n_sides(which: Column) -> Column:
+        size = F.when(which, F.col("size"))
+        fill = F.greatest(F.count(size) / side_sets, (F.sum(size) - F.max(size)) / SIDE_SHINGLES)
+        return F.least(F.ceil(fill), F.count(size))
+
+    is_settled = F.col("is_settled")
+    return members.groupBy(*_GROUP).agg(n_sides(~is_settled).alias("n_open"), n_sides(is_settled).alias("n_settled"))
+
+
+def _tiles(members: DataFrame, side_sets: int, neighbours_only: bool = False) -> DataFrame:
+    """One row per member and ``tile``. An open side has a tile with itself and with every other side of its group.
+
+    With ``neighbours_only``, it meets just the two sides next to it in a ring, which for three sides is all of them.
+    """
+    divided = Lookup(_sides(members, side_sets).where("n_open > 1 OR n_settled > 0"), _GROUP)
+    sized = divided.join_to(members, "left", salt_by="doc_id").fillna({"n_open": 1, "n_settled": 0}).where("n_open > 0")
+    side = "IF(is_settled, n_open + pmod(xxhash64(doc_id), n_settled), pmod(xxhash64(doc_id), n_open)) AS side"
+    others = "sequence(0, n_open - 1 + IF(is_settled, 0, n_settled))"
+    if neighbours_only:
+        others = "array_distinct(array(pmod(side - 1, n_open), side, pmod(side + 1, n_open)))"
+    dealt = sized.selectExpr("*", side).selectExpr("*", f"explode({others}) AS other")
+    tile = F.array(*_GROUP, F.least("side", "other"), F.greatest("side", "other")).alias("tile")
+    return dealt.select(tile, "size", "doc_id", "copies", "listed", "is_indexed", "side", "signature")
+
+
+def _links(tiles: DataFrame, texts: DataFrame, sets: ShingleSets, threshold: Threshold) -> DataFrame:
+    def by_tile(rows: DataFrame) -> DataFrame:
+        dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "tile")
+        return dealt.sortWithinPartitions("tile", "size", "doc_id")
+
+    screen = partial(_screen_tiles, threshold=threshold, schema=arrow_schema(_TILE_ROW))
+    promising = by_tile(tiles).mapInArrow(screen, _TILE_ROW).join(texts, "doc_id")
+    join = partial(_join_tiles, sets=sets, threshold=threshold)
+    return stored(by_tile(promising).mapInArrow(join, "node bigint, reached bigint, n bigint"))
+
+
+def _each_tile(rows: Iterable[dict]) -> Iterator[tuple[list[dict], bool]]:
+    """The rows of each tile, and whether it has two sides."""
+    for (*_, side, other_side), tile in groupby(rows, lambda row: row["tile"]):
+        yield list(tile), side != other_side
+
+
+def _screen_tiles(
+    batches: Iterable[pa.RecordBatch], threshold: Threshold, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """The rows whose signature is close enough to another of their tile for a link."""
+    for tile, across_sides in _each_tile(row for batch in batches for row in batch.to_pylist()):
+        signatures = [np.frombuffer(row["signature"], np.uint64) for row in tile]
+        n_words = min(map(len, signatures))
+        bits = np.array([np.bitwise_xor.reduce(signature.reshape(-1, n_words)) for signature in signatures])
+        sizes, sides = np.array([(row["size"], row["side"]) for row in tile]).T
+        is_promising = np.zeros(len(tile), bool)
+        for n in range(1, len(tile)):
+            may_differ = sizes[:n] + sizes[n] - 2 * threshold.overlap(sizes[:n], sizes[n])
+            is_close = np.bitwise_count(bits[:n] ^ bits[n]).sum(axis=1) <= may_differ
+            if across_sides:
+                is_close &= sides[:n] != sides[n]
+            is_promising[:n] |= is_close
+            is_promising[n] = is_close.any()
+        if is_promising.any():
+            yield pa.RecordBatch.from_pylist(list(compress(tile, is_promising)), schema)
 
 
 def _join_tiles(batches: Iterable[pa.RecordBatch], sets: ShingleSets, threshold: Threshold) -> Iterator[pa.RecordBatch]:
@@ -126,16 +205,15 @@ def _join_tiles(batches: Iterable[pa.RecordBatch], sets: ShingleSets, threshold:
         for chunk in chunks(batches)
         for row, tokens in zip(chunk.drop_columns("text").to_pylist(), sets.of(chunk["text"]))
     )
-    for (*_, side, other_side), tile in groupby(rows, lambda row: row["tile"]):
-        tile = list(tile)
+    for tile, across_sides in _each_tile(rows):
         members = [Member(row["tokens"], np.array(row["listed"]), row["is_indexed"], row["side"]) for row in tile]
         ids, copies = np.array([(row["doc_id"], row["copies"]) for row in tile]).T
         reached, n_links = ids.copy(), np.zeros(len(tile), np.int64)
-        for number, partners in links_in_tile(members, threshold, side != other_side):
+        for number, partners in links_in_tile(members, threshold, across_sides):
             n_links[number] += copies[partners].sum()
             n_links[partners] += copies[number]
             if (reached[partners] != reached[number]).any():
                 joined = np.append(reached[partners], reached[number])
                 reached[np.isin(reached, joined)] = joined.min()
         if (has_links := n_links > 0).any():
-            yield pa.record_batch({"node": ids[has_links], "linked_to": reached[has_links], "n_links": n_links[has_links]})
+            yield pa.record_batch({"node": ids[has_links], "reached": reached[has_links], "n": n_links[has_links]})

@@ -74,8 +74,8 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its class and number of links at a Jaccard similarity of 0.9 on three-word shingles."""
-    return similarity_classes(read_documents(spark, data_dir), shingle_words=3, similarity=0.9)
+    """Per document, its class at a Jaccard similarity of 0.9 on three-word shingles."""
+    return similarity_classes(read_documents(spark, data_dir), shingle_words=3, similarity=0.9, count_links=False)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,11 @@ def test_large_groups_are_tiled_without_losing_or_repeating_links(spark, like_a_
     assert by_id(found) == plain.similarity_classes(families(), n_words, similarity)
 
 
+def test_classes_alone_lose_no_link_to_a_settled_class(spark):
+    found = similarity_classes(made_up.documents(spark, families()), 3, 0.9, count_links=False, side_sets=2)
+    assert by_id(found) == {doc_id: row[:2] for doc_id, row in plain.similarity_classes(families(), 3, "0.9").items()}
+
+
 def test_no_documents(spark):
     assert similarity_classes(made_up.documents(spark, {})).collect() == []
 
@@ -53,4 +58,5 @@ def test_components_of_a_long_path_and_a_hub(spark):
 
 
 def test_query(spark, corpus_dir, corpus_texts):
-    assert by_id(queries.ngram_jaccard_join(spark, corpus_dir)) == plain.similarity_classes(corpus_texts, 3, "0.9")
+    expected = {doc_id: row[:2] for doc_id, row in plain.similarity_classes(corpus_texts, 3, "0.9").items()}
+    assert by_id(queries.ngram_jaccard_join(spark, corpus_dir)) == expected
