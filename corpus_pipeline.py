@@ -27,7 +27,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of documents linked at a similarity of 0.8 on five-word shingles, keep the smallest id."""
-    classes = similarity_classes(docs, shingle_words=5, similarity=0.8)
+    classes = similarity_classes(docs, shingle_words=5, similarity=0.8, count_links=False)
     return _without(docs, classes.where("doc_id <> component_id"))
 
 
