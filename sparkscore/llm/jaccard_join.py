@@ -62,12 +62,14 @@ def similarity_classes(
         equal_sets = summaries.where("size > 0").groupBy("digest")
         originals = stored(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
         members = stored(_group_members(summaries.join(originals.drop("digest"), "doc_id"), threshold))
-        links_in = partial(_links, texts=texts, sets=sets, threshold=threshold)
-        linked = links_in(_tiles(members, side_sets, neighbours_only=not count_links))
+        linked = _links(_tiles(members, side_sets, neighbours_only=not count_links), texts, sets, threshold)
         roots = smallest_reachable(linked.drop("n"))
         if not count_links and not (large := Lookup(_sides(members, side_sets).where("n_open > 3"), _GROUP)).is_empty:
             unfinished = _settled(large.join_to(members, "left_semi", salt_by="doc_id"), roots)
-            roots = smallest_reachable(roots.union(links_in(_tiles(unfinished, side_sets)).drop("n")))
+            concerned = Lookup(unfinished.select("doc_id").distinct(), ["doc_id"])
+            their_texts = concerned.join_to(texts, "left_semi", salt_by="doc_id")
+            further = _links(_tiles(unfinished, side_sets), their_texts, sets, threshold)
+            roots = smallest_reachable(roots.union(further.drop("n")))
 
     per_set = originals.withColumnRenamed("doc_id", "node").join(roots, "node", "left")
     results = ["doc_id", "size AS n_shingles", "coalesce(root, node, doc_id) AS component_id"]
