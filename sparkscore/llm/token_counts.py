@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sparkscore.llm.batches import Ragged, chunks
 from sparkscore.llm.expressions import or_empty
 from sparkscore.llm.tokenizing import read_definition
-from sparkscore.llm.word_memo import MEMO_CHUNK_BYTES, WordMemo
+from sparkscore.llm.word_memo import MEMO_CHUNK_BYTES, WordMemo, once_per_worker
 
 _ROOT, _NO_LINK = 0, -1
 
@@ -46,19 +46,19 @@ def count_tokens(docs: DataFrame, pieces: Iterable[bytes]) -> DataFrame:
     Words end at ASCII white space. A word that the pieces cannot spell is one unknown token, and a null or blank
     text has none. Rows are counted alone, so repeated rows and rows without an id are treated like any other.
     """
-    tables = docs.sparkSession.sparkContext.broadcast(vars(LongestMatchAutomaton.of(pieces)))
+    tables = vars(LongestMatchAutomaton.of(pieces))
+    memo = once_per_worker(docs.sparkSession, tables, lambda sent: WordMemo(LongestMatchAutomaton(**sent).count_each))
 
     @F.arrow_udf("bigint")
     def n_tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memo = WordMemo(LongestMatchAutomaton(**tables.value).count_each)
         for texts in columns:
             totals = [np.empty(0, np.int64)]
             for chunk in chunks([pa.record_batch({"text": texts})], MEMO_CHUNK_BYTES):
-                counts = memo.by_text(chunk["text"])
+                counts = memo().by_text(chunk["text"])
                 totals.append(np.diff(np.append(0, np.cumsum(counts.values, dtype=np.int64))[counts.bounds]))
             yield pa.array(np.concatenate(totals))
 
-    return docs.withColumn("n_tokens", n_tokens(F.make_valid_utf8(or_empty("text"))))
+    return docs.withColumn("n_tokens", n_tokens(or_empty("text")))
 
 
 @dataclass(frozen=True)
@@ -90,11 +90,11 @@ class LongestMatchAutomaton:
             n_popped.append(n_pieces)
         return cls(edges, links, n_popped)
 
-    def count(self, word: str) -> int:
+    def count(self, word: bytes) -> int:
         """How many pieces the word has; 1 if it cannot be spelled."""
         edges, links, n_popped = self.edges, self.links, self.n_popped
         node, n_pieces = _ROOT, 0
-        for byte in f" {word}".encode():
+        for byte in b" " + word:
             while (child := edges.get(node << 8 | byte)) is None:
                 n_pieces += n_popped[node]
                 node = links[node]
@@ -106,6 +106,6 @@ class LongestMatchAutomaton:
             node = links[node]
         return n_pieces if node == _ROOT else 1
 
-    def count_each(self, words: list[str]) -> Ragged:
-        """One row per word with its count; an empty word has no pieces."""
-        return Ragged(np.array([self.count(word) if word else 0 for word in words], np.uint32), np.arange(len(words) + 1))
+    def count_each(self, words: list[bytes]) -> Ragged:
+        """One row per word with its count."""
+        return Ragged(np.fromiter(map(self.count, words), np.uint32), np.arange(len(words) + 1))

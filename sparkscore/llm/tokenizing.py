@@ -3,25 +3,24 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sparkscore.llm.batches import Ragged, chunks, ranges
 from sparkscore.llm.corpus import texts_by_id
-from sparkscore.llm.word_memo import MEMO_CHUNK_BYTES, WordMemo
+from sparkscore.llm.word_memo import MEMO_CHUNK_BYTES, WordMemo, once_per_worker
 from sparkscore.sources import files
 
 WORDS_PER_CALL = 256
-_DIVIDER = "\x01"
+_DIVIDER = b" \x01 "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -41,19 +40,17 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_toke
     as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Rows without an id are left
     out, and a repeated row is one document.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_definition(docs.sparkSession, tokenizer_path))
-    cut = partial(_cut_pieces, definition=definition, end_id=end_id, max_tokens=max_tokens)
+    encoder = once_per_worker(docs.sparkSession, read_definition(docs.sparkSession, tokenizer_path), _Encoder)
+    cut = partial(_cut_pieces, encoder=encoder, end_id=end_id, max_tokens=max_tokens)
     texts = texts_by_id(docs).withColumn("text", F.make_valid_utf8("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def _cut_pieces(
-    batches: Iterable[pa.RecordBatch], definition: Broadcast, end_id: int, max_tokens: int
+    batches: Iterable[pa.RecordBatch], encoder: Callable[[], _Encoder], end_id: int, max_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
     for chunk in chunks(batches, MEMO_CHUNK_BYTES):
-        encoder = encoder or _Encoder(definition.value)
-        plain = encoder.encode(chunk["text"])
+        plain = encoder().encode(chunk["text"])
         docs = Ragged.with_lengths(np.insert(plain.values, plain.bounds[1:], end_id).astype("<u4"), plain.lengths + 1)
         n_pieces = -(-docs.lengths // max_tokens)
         doc, piece = np.repeat(np.arange(len(chunk)), n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
@@ -78,7 +75,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._divider_ids = self._each([_DIVIDER]).values
+        self._divider_ids = self._each([_DIVIDER.decode()]).values
         marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
         drops_white_space = np.array_equal(self._each([" a\tb\n\v\f\r c "]).values, self._each(["a", "b", "c"]).values)
         self._memo = WordMemo(self._many_words) if marks_word_ends and drops_white_space else None
@@ -91,11 +88,11 @@ class _Encoder:
         ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
         return Ragged.with_lengths(np.fromiter(chain.from_iterable(ids), np.uint32), [len(row) for row in ids])
 
-    def _many_words(self, words: list[str]) -> Ragged:
+    def _many_words(self, words: list[bytes]) -> Ragged:
         """``_each`` at half the cost: many words per call, with a divider after each that is taken out again."""
         starts = range(0, len(words), WORDS_PER_CALL)
-        ids = self._each([f" {_DIVIDER} ".join([*words[at : at + WORDS_PER_CALL], ""]) for at in starts]).values
+        ids = self._each([_DIVIDER.join([*words[at : at + WORDS_PER_CALL], b""]).decode() for at in starts]).values
         dividers = np.flatnonzero(np.isin(ids, self._divider_ids))
         if len(self._divider_ids) != 1 or len(dividers) != len(words):
-            return self._each(words)
+            return self._each([word.decode() for word in words])
         return Ragged(np.delete(ids, dividers), np.append(0, dividers - np.arange(len(words))))

@@ -3,39 +3,62 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-from sparkscore.llm.batches import Ragged, ranges
+from sparkscore.llm.batches import Ragged, Words, ranges
 
-# Looking words up costs as much as there are remembered ones, so texts are best brought in large chunks.
-MEMO_CHUNK_BYTES = 4 << 20
-MAX_REMEMBERED_BYTES = 12 << 20
+MEMO_CHUNK_BYTES = 2 << 20
+MAX_MEMO_BYTES = 64 << 20
+
+
+def once_per_worker(spark: SparkSession, source: Any, build: Callable[[Any], Any]) -> Callable[[], Any]:
+    """Broadcast plain data, and return a function with which a task gets what ``build`` makes of it.
+
+    A Python worker keeps a broadcast from one task of a job to the next, and with it what was built.
+    """
+    shared = spark.sparkContext.broadcast({"source": source})
+
+    def built() -> Any:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["source"])
+        return shared.value["built"]
+
+    return built
 
 
 class WordMemo:
-    """Remembers the row of numbers that ``compute`` gives each word, and starts afresh when it is full."""
+    """Remembers, by a 64-bit hash, the row of numbers that ``compute`` gives each word. When full, it starts afresh."""
 
-    def __init__(self, compute: Callable[[list[str]], Ragged]):
+    def __init__(self, compute: Callable[[list[bytes]], Ragged]):
         self._compute = compute
         self._forget()
 
     def _forget(self) -> None:
-        self._words, self._rows = pa.array([], pa.string()), Ragged.with_lengths(np.empty(0, np.uint32), [])
+        self._hashes, self._values = np.empty(0, np.uint64), np.empty(0, np.uint32)
+        # For each hash: where its row starts in the upper half, and the row's length in the lower half.
+        self._places = np.empty(0, np.int64)
 
     def by_text(self, texts: pa.Array) -> Ragged:
-        """For each text, the rows of its words one after another. Words end at ASCII white space and may be empty."""
-        if self._words.nbytes > MAX_REMEMBERED_BYTES:
+        """For each text, the rows of its words one after another. Words end at ASCII white space."""
+        if self._hashes.nbytes + self._places.nbytes + self._values.nbytes > MAX_MEMO_BYTES:
             self._forget()
-        split, n_known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
-        encoded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        self._words, new = encoded.dictionary, self._compute(encoded.dictionary[n_known:].to_pylist())
-        lengths = np.append(self._rows.lengths, new.lengths)
-        self._rows = Ragged.with_lengths(np.append(self._rows.values, new.values), lengths)
-
-        numbers = encoded.indices.to_numpy()[n_known:]
-        lengths = lengths[numbers]
-        by_word = Ragged.with_lengths(self._rows.values[ranges(self._rows.bounds[numbers], lengths)], lengths)
-        return Ragged(by_word.values, by_word.bounds[split.offsets.to_numpy()])
+        words = Words.of(texts)
+        hashes, numbers = np.unique(words.hashes().values, return_inverse=True)
+        at = np.searchsorted(self._hashes, hashes)
+        is_new = self._hashes.take(at, mode="clip") != hashes if len(self._hashes) else np.ones(len(hashes), bool)
+
+        example = np.empty(len(hashes), np.int64)
+        example[numbers] = np.arange(len(numbers))
+        new = self._compute(words.stretches(example[is_new], example[is_new] + 1))
+        self._hashes = np.insert(self._hashes, at[is_new], hashes[is_new])
+        self._places = np.insert(self._places, at[is_new], (len(self._values) + new.bounds[:-1]) << 32 | new.lengths)
+        self._values = np.append(self._values, new.values)
+
+        places = self._places[at + np.cumsum(is_new) - is_new][numbers]
+        lengths = places & 0xFFFFFFFF
+        by_word = Ragged.with_lengths(self._values[ranges(places >> 32, lengths)], lengths)
+        return Ragged(by_word.values, by_word.bounds[words.bounds])

@@ -39,7 +39,7 @@ def test_counts_equal_those_of_a_word_piece_tokenizer(spark, tmp_path, seed):
     assert sorted(pieces) == sorted(read_pieces(spark, str(tmp_path / "vocab.txt")))
     automaton = LongestMatchAutomaton.of(pieces)
     for word in (letters(12) for _ in range(1000)):
-        assert automaton.count(word) == len(tokenizer.encode(word).ids), word
+        assert automaton.count(word.encode()) == len(tokenizer.encode(word).ids), word
 
 
 def test_odd_rows(spark):
