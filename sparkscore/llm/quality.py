@@ -108,36 +108,40 @@ def line_fault(line: Column, rules: QualityRules = QualityRules()) -> Column:
         lambda n: (n >= 3) & (100 * n > rules.max_noise_percent * n_chars),
     )
     stutters = F.regexp_extract_all(line, F.lit(r"(?<!\S)(\S++)(?: \1(?!\S)){2,}+"), 0)
+    n_stuttered = F.length(F.array_join(stutters, "")).cast("bigint")
     return (
         F.when(~line.rlike(WORD), F.lit(None))
         .when(is_menu | is_menu_entry, "navigation")
         .when(is_notice, "boilerplate")
         .when(~line.rlike(SENTENCE_MARK) | is_noisy, "punctuation")
-        .when(100 * F.length(F.array_join(stutters, "")).cast("bigint") > rules.max_stutter_percent * n_chars, "stutter")
+        .when(100 * n_stuttered > rules.max_stutter_percent * n_chars, "stutter")
     )
 
 
 def _word_measures(words: Column, window: int) -> Column:
-    n_windows = F.size(words) - window + 1
-    windows = F.transform(F.sequence(F.lit(1), n_windows), lambda i: F.concat_ws(" ", F.slice(words, i, window)))
+    def window_hashes(hashes: Column) -> Column:
+        firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - window + 1, F.lit(0)))
+        return F.transform(firsts, lambda first, i: F.xxhash64(first, *[hashes[i + n] for n in range(1, window)]))
+
+    windows = let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
     return record(
         n_words=F.size(words).cast("bigint"),
         word_chars=F.length(F.concat_ws("", words)).cast("bigint"),
-        n_repeat_words=F.when(n_windows > 1, let(windows, lambda found: _repeated_words(found, window))).otherwise(0),
+        n_repeat_words=let(windows, lambda hashes: _repeated_words(hashes, window)),
     )
 
 
 def _repeated_words(windows: Column, window: int) -> Column:
-    """How many words the windows that occur twice cover. Only texts that have such a window pay for the sort."""
+    """How many words lie in windows whose 64-bit hash occurs twice. Only texts with such a window pay for the sort."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
         return F.filter(
-            ordered, lambda own, i: (own.text == F.get(ordered, i - 1).text) | (own.text == F.get(ordered, i + 1).text)
+            ordered, lambda own, i: (own.hash == F.get(ordered, i - 1).hash) | (own.hash == F.get(ordered, i + 1).hash)
         )
 
     def covered(starts: Column) -> Column:
         return total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(window))))
 
-    by_text = F.sort_array(F.transform(windows, lambda text, start: record(text=text, start=start)))
-    repeated_starts = F.sort_array(let(by_text, with_equal_neighbour).start)
+    by_hash = F.sort_array(F.transform(windows, lambda own, start: record(hash=own, start=start)))
+    repeated_starts = F.sort_array(let(by_hash, with_equal_neighbour).start)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), let(repeated_starts, covered)).otherwise(0)
