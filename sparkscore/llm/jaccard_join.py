@@ -61,7 +61,7 @@ def similarity_classes(
         summaries = stored(texts.mapInArrow(partial(_summarise, sets=sets, threshold=threshold), _SUMMARY))
         equal_sets = summaries.where("size > 0").groupBy("digest")
         originals = stored(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-        members = stored(_group_members(summaries.join(originals.drop("digest"), "doc_id"), threshold))
+        members = stored(_group_members(summaries, originals, threshold))
         linked = _links(_tiles(members, side_sets, neighbours_only=not count_links), texts, sets, threshold)
         roots = smallest_reachable(linked.drop("n"))
         if not count_links and not (large := Lookup(_sides(members, side_sets).where("n_open > 3"), _GROUP)).is_empty:
@@ -106,7 +106,7 @@ def _signature(tokens: np.ndarray, prefix_length: int) -> bytes:
     return np.packbits(np.bincount(tokens & (n_bits - 1), minlength=n_bits) & 1).tobytes()
 
 
-def _group_members(summaries: DataFrame, threshold: Threshold) -> DataFrame:
+def _group_members(summaries: DataFrame, originals: DataFrame, threshold: Threshold) -> DataFrame:
     """One row per group (``owner``, ``band``) and set in it, with the positions of the set's tokens listed there.
 
     A set is indexed in the band of its own size, and probes the bands that its smaller partners can lie in.
@@ -116,12 +116,16 @@ def _group_members(summaries: DataFrame, threshold: Threshold) -> DataFrame:
     def band_of(size: str) -> Column:
         return F.floor(F.log(size) / log_width)
 
-    banded = summaries.withColumn("band", F.explode(F.sequence(band_of("smallest_partner"), band_of("size"))))
+    # Leaving out the few copies by their ids spares the prefixes a shuffle.
+    copies = Lookup(summaries.select("doc_id").join(originals, "doc_id", "left_anti"), ["doc_id"])
+    distinct = copies.join_to(summaries, "left_anti", salt_by="doc_id")
+    banded = distinct.withColumn("band", F.explode(F.sequence(band_of("smallest_partner"), band_of("size"))))
     entries = banded.select("doc_id", "band", F.posexplode("prefix").alias("position", "token"))
     lists = entries.groupBy("token", "band").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n"))
     members = entries.join(lists.where("n > 1"), ["token", "band"]).groupBy(*_GROUP, "doc_id")
     listed = members.agg(F.sort_array(F.collect_list("position")).alias("listed"))
-    described = listed.join(summaries.select("doc_id", "size", "copies", "signature"), "doc_id")
+    described = listed.join(summaries.select("doc_id", "size", "signature"), "doc_id")
+    described = described.join(originals.drop("digest"), "doc_id")
     return described.withColumns({"is_indexed": F.col("band") == band_of("size"), "is_settled": F.lit(False)})
 
 
