@@ -54,12 +54,12 @@ def _repeated_spans(runs: DataFrame, windows: Windows, n_buckets: int) -> DataFr
 
     leading_bytes = F.expr("substring(tokens, lead_at + 1, lead_length)")
     within = stored(sort(runs.repartitionByRange(n_buckets, leading_bytes, "doc_id", "start"), has_neighbours=True))
-    different, equal_across = one_of_each(within.where(F.isnotnull("tokens")).drop("first", "last"))
-    different, equal_parts = windows.without_crowds(different)
+    handed_on, equal_in_crowds = windows.without_crowds(within.where(F.isnotnull("tokens")).drop("first", "last"))
+    different, equal_across = one_of_each(stored(handed_on))
     across = sort(different.repartition(n_buckets, "lead"), has_neighbours=False)
     found = within.unionByName(across).where("first <= last")
     spans = found.selectExpr("doc_id", "start + first AS start", f"start + last + {windows.length} AS end")
-    return spans.union(windows.whole_spans(equal_across)).union(equal_parts)
+    return spans.union(windows.whole_spans(equal_across)).union(equal_in_crowds)
 
 
 def _sort_bucket(batches: Iterable[pa.RecordBatch], min_bytes: int, has_neighbours: bool) -> Iterator[pa.RecordBatch]:
@@ -84,7 +84,8 @@ def _sort_bucket(batches: Iterable[pa.RecordBatch], min_bytes: int, has_neighbou
     different = np.unique(run_rank, return_index=True)[1]
     n_different, is_handed_on = np.bincount(lead_rank[different])[lead_rank[different]], np.zeros(len(runs), bool)
     if has_neighbours:
-        is_handed_on[different] = np.isin(lead_rank[different], [0, lead_rank.max()]) | (n_different > MAX_RUNS_PER_SORT)
+        is_outermost = np.isin(lead_rank[different], [0, lead_rank.max()])
+        is_handed_on[different] = is_outermost | (n_different > MAX_RUNS_PER_SORT)
     rivals = different[(n_different > 1) & ~is_handed_on[different]]
     for part in _whole_leads(rivals, lead_rank[rivals], n_suffixes[rivals]):
         run, offset = np.repeat(part, n_suffixes[part]), ranges(np.zeros_like(part), n_suffixes[part])
@@ -139,4 +140,5 @@ def _remove_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         spans = MaximalSpans.of(chunk["spans"], texts.bounds)
         origins = texts.bounds[spans.doc]
         kept = without_bytes(texts, origins + spans.starts, origins + spans.ends)
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "n_bytes": texts.lengths, **spans.summary(len(chunk)), "kept": kept})
+        counts = {"doc_id": chunk["doc_id"], "n_bytes": texts.lengths}
+        yield pa.record_batch({**counts, **spans.summary(len(chunk)), "kept": kept})
