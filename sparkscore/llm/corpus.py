@@ -9,7 +9,12 @@ from sparkscore.llm.expressions import or_empty
 from sparkscore.runtime import scratch_table
 from sparkscore.sources.tables import spread_over_cores, table_path
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_BYTES = 2 << 20
+
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(ARROW_BATCH_BYTES),
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,15 +50,18 @@ def stored(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder and free the shuffle files that produced it.
 
     Later steps recover from the written table if an executor is lost, so an operator needs local disk for its
-    largest step only and not for all of them together.
+    largest step only and not for all of them together. The step's texts reach Python in small batches, because
+    a batch is held several times outside the heap, where nothing can spill.
     """
     conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
+    before = {key: conf.get(key) for key in _STEP_SETTINGS}
+    for key, value in _STEP_SETTINGS.items():
+        conf.set(key, value)
     try:
         return scratch_table(rows)
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        for key, value in before.items():
+            conf.set(key, value)
 
 
 def stored_with_total(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
