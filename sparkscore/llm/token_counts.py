@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sparkscore.llm.batches import Ragged, chunks
 from sparkscore.llm.expressions import or_empty
 from sparkscore.llm.tokenizing import read_definition
-from sparkscore.llm.word_memo import MEMO_CHUNK_BYTES, WordMemo, once_per_worker
+from sparkscore.llm.word_memo import WordMemo, once_per_worker
 
 _ROOT, _NO_LINK = 0, -1
 
@@ -53,7 +53,7 @@ def count_tokens(docs: DataFrame, pieces: Iterable[bytes]) -> DataFrame:
     def n_tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
             totals = [np.empty(0, np.int64)]
-            for chunk in chunks([pa.record_batch({"text": texts})], MEMO_CHUNK_BYTES):
+            for chunk in chunks([pa.record_batch({"text": texts})]):
                 counts = memo().by_text(chunk["text"])
                 totals.append(np.diff(np.append(0, np.cumsum(counts.values, dtype=np.int64))[counts.bounds]))
             yield pa.array(np.concatenate(totals))

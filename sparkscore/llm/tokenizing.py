@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from sparkscore.llm.batches import Ragged, chunks, ranges
 from sparkscore.llm.corpus import texts_by_id
-from sparkscore.llm.word_memo import MEMO_CHUNK_BYTES, WordMemo, once_per_worker
+from sparkscore.llm.word_memo import WordMemo, once_per_worker
 from sparkscore.sources import files
 
 WORDS_PER_CALL = 256
@@ -49,7 +49,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_toke
 def _cut_pieces(
     batches: Iterable[pa.RecordBatch], encoder: Callable[[], _Encoder], end_id: int, max_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, MEMO_CHUNK_BYTES):
+    for chunk in chunks(batches):
         plain = encoder().encode(chunk["text"])
         docs = Ragged.with_lengths(np.insert(plain.values, plain.bounds[1:], end_id).astype("<u4"), plain.lengths + 1)
         n_pieces = -(-docs.lengths // max_tokens)

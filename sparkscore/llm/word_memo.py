@@ -9,10 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from sparkscore.llm.batches import Ragged, Words, ranges
+from sparkscore.llm.batches import Ragged, Words, ranges, starts_of_runs
 
-MEMO_CHUNK_BYTES = 2 << 20
-MAX_MEMO_BYTES = 64 << 20
+SLOT_BITS = 21
+MAX_ROW_BYTES = 16 << 20
+
+_VACANT = -1
 
 
 def once_per_worker(spark: SparkSession, source: Any, build: Callable[[Any], Any]) -> Callable[[], Any]:
@@ -31,34 +33,42 @@ def once_per_worker(spark: SparkSession, source: Any, build: Callable[[Any], Any
 
 
 class WordMemo:
-    """Remembers, by a 64-bit hash, the row of numbers that ``compute`` gives each word. When full, it starts afresh."""
+    """Remembers, by a 64-bit hash, the row of numbers that ``compute`` gives each word.
 
-    def __init__(self, compute: Callable[[list[bytes]], Ragged]):
-        self._compute = compute
-        self._forget()
+    The table has a fixed number of slots and is updated in place. A new word takes its slot from the word there,
+    unless the same texts have that one too. Once the rows fill ``max_bytes``, the memo starts afresh.
+    """
 
-    def _forget(self) -> None:
-        self._hashes, self._values = np.empty(0, np.uint64), np.empty(0, np.uint32)
-        # For each hash: where its row starts in the upper half, and the row's length in the lower half.
-        self._places = np.empty(0, np.int64)
+    def __init__(
+        self, compute: Callable[[list[bytes]], Ragged], slot_bits: int = SLOT_BITS, max_bytes: int = MAX_ROW_BYTES
+    ):
+        self._compute, self._slot_bits, self._max_bytes = compute, slot_bits, max_bytes
+        self._hashes, self._rows = np.zeros(1 << slot_bits, np.uint64), bytearray()
+        # For each slot: where its row starts in the upper half, and the row's length in the lower half.
+        self._places = np.full(1 << slot_bits, _VACANT)
 
     def by_text(self, texts: pa.Array) -> Ragged:
         """For each text, the rows of its words one after another. Words end at ASCII white space."""
-        if self._hashes.nbytes + self._places.nbytes + self._values.nbytes > MAX_MEMO_BYTES:
-            self._forget()
+        if len(self._rows) > self._max_bytes:
+            self._rows.clear()
+            self._places.fill(_VACANT)
         words = Words.of(texts)
         hashes, numbers = np.unique(words.hashes().values, return_inverse=True)
-        at = np.searchsorted(self._hashes, hashes)
-        is_new = self._hashes.take(at, mode="clip") != hashes if len(self._hashes) else np.ones(len(hashes), bool)
+        slots = (hashes >> (64 - self._slot_bits)).view(np.int64)
+        places = self._places[slots]
+        is_new = (places == _VACANT) | (self._hashes[slots] != hashes)
 
         example = np.empty(len(hashes), np.int64)
         example[numbers] = np.arange(len(numbers))
-        new = self._compute(words.stretches(example[is_new], example[is_new] + 1))
-        self._hashes = np.insert(self._hashes, at[is_new], hashes[is_new])
-        self._places = np.insert(self._places, at[is_new], (len(self._values) + new.bounds[:-1]) << 32 | new.lengths)
-        self._values = np.append(self._values, new.values)
-
-        places = self._places[at + np.cumsum(is_new) - is_new][numbers]
-        lengths = places & 0xFFFFFFFF
-        by_word = Ragged.with_lengths(self._values[ranges(places >> 32, lengths)], lengths)
+        places[is_new] = self._append(self._compute(words.stretches(example[is_new], example[is_new] + 1)))
+        for stays in (is_new & starts_of_runs(slots), ~is_new):
+            self._hashes[slots[stays]], self._places[slots[stays]] = hashes[stays], places[stays]
+
+        starts, lengths = (places >> 32)[numbers], (places & 0xFFFFFFFF)[numbers]
+        by_word = Ragged.with_lengths(np.frombuffer(self._rows, np.uint32)[ranges(starts, lengths)], lengths)
         return Ragged(by_word.values, by_word.bounds[words.bounds])
+
+    def _append(self, rows: Ragged) -> np.ndarray:
+        n_before = len(self._rows) // np.dtype(np.uint32).itemsize
+        self._rows += rows.values.astype(np.uint32).tobytes()
+        return (n_before + rows.bounds[:-1]) << 32 | rows.lengths
