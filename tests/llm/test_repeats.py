@@ -98,7 +98,8 @@ def test_no_lead_keeps_a_crowd_of_different_runs(spark):
     def most_variants(table):
         return table.groupBy("lead").agg(F.count_distinct("tokens").alias("n")).agg(F.max("n")).first()[0]
 
-    assert most_variants(windows.without_crowds(runs)) <= MAX_VARIANTS < most_variants(runs)
+    uncrowded, _ = windows.without_crowds(runs)
+    assert most_variants(uncrowded) <= MAX_VARIANTS < most_variants(runs)
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_words])
