@@ -3,24 +3,48 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
+from collections.abc import Callable
 
 import numpy as np
 import pytest
 
 from sparkscore.model.config import TrainingConfig
 from sparkscore.model.descent import Gradient
-from sparkscore.model.network import ACTIVATIONS, Network, normal_cdf
+from sparkscore.model.network import ACTIVATIONS, Network, normal_cdf, normal_cdf_and_bell
 from sparkscore.model.schedule import EarlyStop, Plateau
 from tests import brute_force
 from tests.awkward_tables import layers
 
 
+def bytes_allocated_on_repeat(action: Callable) -> int:
+    action()
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_normal_cdf_has_double_precision():
     values = np.concatenate([np.linspace(-40, 40, 20_001), [1e300, -1e300]])
     expected = [math.erfc(-x / math.sqrt(2)) / 2 for x in values]
     np.testing.assert_allclose(normal_cdf(values), expected, rtol=0, atol=1e-15)
 
 
+@pytest.mark.parametrize("dtype", [np.float32, np.float64])
+def test_the_bell_comes_with_the_cdf_however_far_out(dtype):
+    values = np.linspace(-60, 60, 2_001, dtype=dtype)
+    assert np.array_equal(normal_cdf_and_bell(values)[1], np.exp(-0.5 * values * values))
+
+
+def test_a_layer_scores_every_block_in_the_same_array():
+    layer = TrainingConfig().initial_network(11).layers()[0].for_blocks(128)
+    block = np.ones((128, 11), np.float32)
+    assert bytes_allocated_on_repeat(lambda: layer(block)) < layer(block).nbytes / 4
+
+
 def test_layers_survive_the_flat_vector():
     records = layers([5, 4, 3], "GELU", normalised=True, seed=1)
     assert Network.from_records(records).to_records() == records
