@@ -80,6 +80,24 @@ def test_gradient_equals_finite_differences(activation, statistics):
     np.testing.assert_allclose(gradient.of(inputs, labels), expected, atol=1e-7)
 
 
+def test_later_batches_reuse_the_arrays_of_the_first():
+    gradient = Gradient(TrainingConfig().initial_network(11), 2.0, dropout=0.5, rng=np.random.default_rng(0))
+    inputs, labels = np.ones((256, 11), np.float32), np.ones(256, np.float32)
+    widest_layer_bytes = 256 * 128 * 4
+    assert bytes_allocated_on_repeat(lambda: gradient.of(inputs, labels)) < 2 * widest_layer_bytes
+
+
+@pytest.mark.parametrize("activation", ACTIVATIONS)
+def test_a_batch_leaves_no_trace_in_its_inputs_or_in_the_next_gradient(activation):
+    network = Network.from_records(layers([4, 5, 3], activation, normalised=True, seed=2))
+    rng, reused = np.random.default_rng(0), Gradient(network, pos_weight=2.5)
+    for n_rows in (8, 8, 3, 9):
+        inputs, labels = rng.normal(size=(n_rows, 4)), 1.0 * (rng.random(n_rows) < 0.3)
+        expected = Gradient(network, pos_weight=2.5).of(inputs.copy(), labels)
+        inputs.flags.writeable = False
+        assert np.array_equal(reused.of(inputs, labels), expected)
+
+
 def test_dropout_silences_its_share_of_units_and_scales_the_rest():
     network = TrainingConfig(hidden_layers=(20_000,), batch_norm=False).initial_network(1)
     hidden, last = network.layers()
