@@ -25,9 +25,9 @@ def as_outcomes(scored: DataFrame, score: str = "y_prob", label: str = "y_true")
     return labelled.selectExpr("*", f"`{score}` AS score", f"bigint(`{label}`) AS pos", f"1L - `{label}` AS neg")
 
 
-def tally(outcomes: DataFrame, group: Sequence[str], counters: Sequence[str] = ()) -> DataFrame:
-    """Add up ``pos``, ``neg`` and any further ``counters`` per group and score."""
-    return outcomes.groupBy(*group, "score").agg(*[F.sum(name).alias(name) for name in ("pos", "neg", *counters)])
+def tally(outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add up ``pos`` and ``neg`` per group and score. For an unbounded number of scores there is ``cut_tally``."""
+    return outcomes.groupBy(*group, "score").agg(*[F.sum(name).alias(name) for name in ("pos", "neg")])
 
 
 def confusion_at(
@@ -56,17 +56,20 @@ def area_under_roc(
 ) -> DataFrame:
     """Per group ``n_pos``, ``n_neg`` and ``roc_auc`` (ties count one half; null with one class).
 
-    ``sums`` are further terms to add up over the tally in the same pass, and ``counters`` further columns of the
-    outcomes. These are scanned twice, so store them first if they are costly to compute.
+    ``sums`` are further terms to add up in the same pass, which must be linear in the counts, and ``counters`` further
+    columns of the outcomes. These are scanned twice, so store them first if they are costly to compute.
     """
     order, sums = by_falling_score(group), {**(sums or {}), **dict(zip(counters, counters))}
-    # A negative is beaten by the positives ahead of it in its own slice and by all those of earlier slices.
+    counters = ["pos", "neg", *counters]
+    # A negative is beaten by all positives of earlier slices. Of the pairs within a slice the positives win half,
+    # plus half of their ``lead``: the pairs won less those lost. Tied rows share their running sums, and so cancel.
     # Pairs are counted in doubles, as their number can exceed a bigint.
-    ahead = F.sum("pos").over(so_far(order.within_slice)) - F.col("pos") / 2
-    terms = {"pos": "pos", "neg": "neg", "wins": F.expr("neg * ahead"), **sums}
+    through_ties = order.within_slice.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    terms = {"pos": "pos", "neg": "neg", "lead": F.expr("double(neg) * pos_so_far - double(pos) * neg_so_far"), **sums}
+    wins = "sum(double(neg) * (ahead + pos / 2) + lead / 2)"
     return (
-        order.cut(tally(outcomes, group, counters), like=outcomes)
-        .withColumn("ahead", ahead)
+        order.cut_tally(outcomes.select(*group, "score", *counters), counters, ties_may_stay=True)
+        .withColumns({f"{name}_so_far": F.sum(name).over(through_ties) for name in ("pos", "neg")})
         .groupBy(SLICE, *group)
         .agg(*[F.sum(term).alias(name) for name, term in terms.items()])
         .withColumn("ahead", F.sum("pos").over(order.across_slices) - F.col("pos"))
@@ -74,7 +77,7 @@ def area_under_roc(
         .agg(
             F.expr("sum(pos) AS n_pos"),
             F.expr("sum(neg) AS n_neg"),
-            F.expr("try_divide(sum(wins + double(neg) * ahead), double(sum(pos)) * sum(neg)) AS roc_auc"),
+            F.expr(f"try_divide({wins}, double(sum(pos)) * sum(neg)) AS roc_auc"),
             *[F.sum(name).alias(name) for name in sums],
         )
     )
@@ -96,8 +99,8 @@ class ScoreRanking:
     def __init__(self, scored: DataFrame, group: Sequence[str]):
         self.group = list(group)
         self._order = by_falling_score(group)
-        outcomes = as_outcomes(scored)
-        sliced = self._order.cut(tally(outcomes, group), like=outcomes).withColumn("one", F.lit(1))
+        outcomes = as_outcomes(scored).select(*group, "score", "pos", "neg")
+        sliced = self._order.cut_tally(outcomes, ["pos", "neg"]).withColumn("one", F.lit(1))
         self._thresholds = self._order.accumulate(sliced, self._running, self._totals, self._following)
 
     def quality(self, thresholds: Mapping[str, float]) -> DataFrame:

@@ -7,9 +7,12 @@ its own. Windows then run inside a slice, and what one slice owes the others tra
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,6 +24,9 @@ SLICE = "slice_no"
 # The setting that keeps small tables from being cut into slices of fewer distinct rows than are worth a task.
 MIN_SLICE_ROWS = "spark.sparkscore.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 16_384
+# The setting for about the most distinct rows that a task sorts or tallies. Larger tables get more slices.
+MAX_SLICE_ROWS = "spark.sparkscore.maxSliceRows"
+DEFAULT_MAX_SLICE_ROWS = 524_288
 SAMPLES_PER_SLICE = 32
 
 Terms = Mapping[str, Column | str]
@@ -36,6 +42,15 @@ def whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+class _Slices(NamedTuple):
+    """What a sample tells. ``bounds`` is the constant array of the keys at which all slices but the first begin."""
+
+    n_slices: int
+    bounds: Column
+    n_keys: int
+    ties_are_common: bool
+
+
 @dataclass(frozen=True)
 class GroupOrder:
     """An ascending order of rows within groups, nulls first.
@@ -63,9 +78,30 @@ class GroupOrder:
         The bounds come from a sample of the distinct sort keys. It is drawn from ``like`` if that has the same
         keys and is cheaper to scan, such as the rows of which ``rows`` is the tally.
         """
+        return self._cut_into(_fit_slices((rows if like is None else like).select(self._key.alias("key"))), rows)
+
+    def cut_tally(self, rows: DataFrame, counters: Sequence[str], ties_may_stay: bool = False) -> DataFrame:
+        """``cut`` for the tally of ``rows``, in which whole-number ``counters`` are added up by all other columns.
+
+        Ahead of a shuffle, a plain aggregate holds every distinct row of its task. With more of them than a slice
+        may have, ties are added up only within each Arrow batch, which tames a hot key, and then in their slice.
+        With ``ties_may_stay``, that last step is left out where it would not even halve the rows.
+        """
+        keys = [name for name in rows.columns if name not in counters]
+        sums = [F.sum(name).alias(name) for name in counters]
+        slices = _fit_slices(rows.select(self._key.alias("key")))
+        if slices.n_keys <= _max_slice_rows(rows):
+            return self._cut_into(slices, rows.groupBy(*keys).agg(*sums))
+        sliced = self._cut_into(slices, _tally_batches(rows, keys, counters))
+        return sliced if ties_may_stay and not slices.ties_are_common else sliced.groupBy(SLICE, *keys).agg(*sums)
+
+    @property
+    def _key(self) -> Column:
         parts = [F.col(part) if isinstance(part, str) else part for part in (*self.group, *self.order)]
-        key = record(**{f"part_{i}": part for i, part in enumerate(parts)})
-        n_slices, bounds = _fit_bounds((rows if like is None else like).select(key.alias("key")))
+        return record(**{f"part_{i}": part for i, part in enumerate(parts)})
+
+    def _cut_into(self, slices: _Slices, rows: DataFrame) -> DataFrame:
+        n_slices, bounds, key = slices.n_slices, slices.bounds, self._key
         sliced, so_many = rows.withColumn(SLICE, F.lit(0)), F.col(SLICE)
         for power in reversed(range((n_slices - 1).bit_length())):
             is_past = F.get(bounds, so_many + (2**power - 1)) <= key
@@ -125,20 +161,36 @@ class GroupOrder:
         return self.accumulate(self.cut(rows), {name: F.lit(1)}).drop(SLICE)
 
 
-def _fit_bounds(keys: DataFrame) -> tuple[int, Column]:
-    """A number of slices, and the constant array of the ``key`` values at which all but the first begin.
+def _max_slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_SLICE_ROWS, str(DEFAULT_MAX_SLICE_ROWS)))
+
+
+def _tally_batches(rows: DataFrame, keys: Sequence[str], counters: Sequence[str]) -> DataFrame:
+    def add_ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = pa.table(batch).group_by(keys, use_threads=False).aggregate([(name, "sum") for name in counters])
+            yield from sums.rename_columns(batch.schema.names).cast(batch.schema).to_batches()
+
+    counted = rows.select(*keys, *[F.col(name).cast("bigint") for name in counters])
+    return counted.mapInArrow(add_ties, counted.schema)
+
+
+def _fit_slices(keys: DataFrame) -> _Slices:
+    """Slices for the values of ``key``: one per shuffle partition, fewer if they were tiny and more if too large.
 
     Keys are sampled by their hash, so a key counts once however many rows have it. A first sample of a fixed share
     tells how many keys there are, and is then thinned to ``SAMPLES_PER_SLICE`` or a few more for each slice.
     """
     spark = keys.sparkSession
     one_in = max(int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS))) // SAMPLES_PER_SLICE, 1)
-    with cached(keys.where(F.xxhash64("key") % one_in == 0).distinct()) as sample:
-        n_worthwhile = sample.count() // SAMPLES_PER_SLICE
-        n_slices = min(n_worthwhile, shuffle_partitions(spark))
+    with cached(keys.where(F.xxhash64("key") % one_in == 0).groupBy("key").count()) as sample:
+        n_sampled, ties_are_common = sample.selectExpr("count(*)", "coalesce(avg(count) >= 2, false)").first()
+        n_worthwhile, n_keys = n_sampled // SAMPLES_PER_SLICE, n_sampled * one_in
+        n_slices = min(n_worthwhile, max(shuffle_partitions(spark), math.ceil(n_keys / _max_slice_rows(keys))))
         if n_slices < 2:
-            return 1, F.array()
+            return _Slices(1, F.array(), n_keys, ties_are_common)
         thinned = sample.where(F.xxhash64("key") % (one_in * (n_worthwhile // n_slices)) == 0)
         evenly = f"to_json(transform(sequence(1L, {n_slices - 1}), i -> keys[i * size(keys) div {n_slices}]))"
         (bounds,) = thinned.agg(F.sort_array(F.collect_list("key")).alias("keys")).selectExpr(evenly).first()
-    return n_slices, F.from_json(F.lit(bounds), f"array<{keys.schema['key'].dataType.simpleString()}>")
+    key_type = keys.schema["key"].dataType.simpleString()
+    return _Slices(n_slices, F.from_json(F.lit(bounds), f"array<{key_type}>"), n_keys, ties_are_common)

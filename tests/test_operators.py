@@ -15,9 +15,9 @@ from sparkscore.model.schedule import EarlyStop, Plateau
 from sparkscore.operators import quantiles, splitting
 from sparkscore.operators.cleaning import clean_table, fit_cleaning
 from sparkscore.operators.correlation import pearson, spearman
-from sparkscore.operators.curves import ScoreRanking
+from sparkscore.operators.curves import ScoreRanking, area_under_roc, as_outcomes
 from sparkscore.operators.joins import BROADCAST_LIMIT, salted_join
-from sparkscore.operators.ordering import SLICE, GroupOrder
+from sparkscore.operators.ordering import MAX_SLICE_ROWS, SLICE, GroupOrder
 from sparkscore.operators.preprocessing import Preprocessing, fit_scaler
 from sparkscore.operators.profiling import density, histogram
 from sparkscore.operators.ranks import ValueRanks
@@ -25,6 +25,7 @@ from sparkscore.operators.replay import replay_early_stop, replay_plateau
 from sparkscore.runtime import local_table
 from sparkscore.schema import TABLE_SCHEMAS
 from sparkscore.sources.tables import read_applicants
+from tests import brute_force
 from tests.helpers import assert_same_rows, settings
 
 
@@ -77,6 +78,29 @@ def test_a_hot_group_is_spread_and_its_totals_cross_the_slices(spark, rng, like_
     assert max(row["count"] for row in result.groupBy(SLICE).count().collect()) < 800
 
 
+def test_slices_stay_bounded_with_few_shuffle_partitions_and_a_hot_key(spark, like_a_cluster):
+    rows = spark.range(0, 12_000, numPartitions=4).selectExpr("IF(id % 2 = 0, 0, id) AS at", "1 AS n")
+    with settings(spark, {MAX_SLICE_ROWS: "300", "spark.sql.shuffle.partitions": "2"}):
+        sliced = GroupOrder([], ["at"]).cut_tally(rows, ["n"], ties_may_stay=True).toArrow().to_pandas()
+    assert sliced.n.sum() == 12_000
+    assert sliced.groupby(SLICE).size().max() < 600
+
+
+@pytest.mark.parametrize("copies", [1, 3])
+def test_areas_are_exact_when_scores_are_tallied_by_batch(spark, rng, like_a_cluster, copies):
+    scores = np.tile([*rng.normal(size=900).round(3), 0.0, -0.0, *[0.25] * 98], copies)
+    runs = np.tile(rng.choice(["a", None], 1000), copies)
+    frame = pd.DataFrame({"run": runs, "y_prob": scores, "y_true": 1 * (scores > rng.normal(size=len(scores)))})
+    rows = spark.createDataFrame(pa.Table.from_pandas(frame)).repartition(3)
+    plain_best = ScoreRanking(rows, ["run"]).best_f1().toArrow()
+    with settings(spark, {MAX_SLICE_ROWS: "100", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        areas = {row.run: row.roc_auc for row in area_under_roc(as_outcomes(rows), ["run"]).collect()}
+        assert_same_rows(ScoreRanking(rows, ["run"]).best_f1(), plain_best)
+    groups = {"a": frame[frame.run == "a"], None: frame[frame.run.isna()]}
+    expected = {run: brute_force.auc(own.y_true, own.y_prob) for run, own in groups.items()}
+    assert areas == pytest.approx(expected, abs=1e-12)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, like_a_cluster, how):
     rows = spark.range(3000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 3 > 0 THEN id % 50 END AS key")
