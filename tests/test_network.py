@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from sparkscore.model.config import TrainingConfig
-from sparkscore.model.descent import Gradient
+from sparkscore.model.descent import OPTIMIZERS, Gradient, Learner
 from sparkscore.model.network import ACTIVATIONS, Network, normal_cdf, normal_cdf_and_bell
 from sparkscore.model.schedule import EarlyStop, Plateau
 from tests import brute_force
@@ -98,6 +98,13 @@ def test_a_batch_leaves_no_trace_in_its_inputs_or_in_the_next_gradient(activatio
         assert np.array_equal(reused.of(inputs, labels), expected)
 
 
+@pytest.mark.parametrize("optimizer", OPTIMIZERS)
+def test_an_update_allocates_no_vector(optimizer):
+    learner = Learner.starting_from(TrainingConfig().initial_network(11))
+    gradient = np.ones_like(learner.network.trainable)
+    assert bytes_allocated_on_repeat(lambda: learner.update(gradient, optimizer, 0.1, 5e-4)) < gradient.nbytes / 4
+
+
 def test_dropout_silences_its_share_of_units_and_scales_the_rest():
     network = TrainingConfig(hidden_layers=(20_000,), batch_norm=False).initial_network(1)
     hidden, last = network.layers()
