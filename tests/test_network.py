@@ -45,6 +45,13 @@ def test_a_layer_scores_every_block_in_the_same_array():
     assert bytes_allocated_on_repeat(lambda: layer(block)) < layer(block).nbytes / 4
 
 
+@pytest.mark.parametrize("width", [3, 40, 128, 1000])
+def test_signals_and_gradients_start_at_a_cache_line(width):
+    network, block = TrainingConfig(hidden_layers=(width,)).initial_network(11), np.ones((128, 11), np.float32)
+    arrays = network.layers()[0].for_blocks(128)(block), Gradient(network, 1.0).of(block, block[:, 0])
+    assert [array.ctypes.data % 64 for array in arrays] == [0, 0]
+
+
 def test_layers_survive_the_flat_vector():
     records = layers([5, 4, 3], "GELU", normalised=True, seed=1)
     assert Network.from_records(records).to_records() == records

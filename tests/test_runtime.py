@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 from types import SimpleNamespace
 
 import pytest
 
-from sparkscore.runtime import concurrently, scratch_table, shared_folder
+from sparkscore.runtime import MAX_ARROW_BATCH_BYTES, concurrently, scratch_table, session_setting, shared_folder
 
 
 @dataclass
@@ -43,3 +44,13 @@ def test_concurrent_actions_keep_their_order_and_pass_errors_on(spark):
     assert concurrently(spark, *[spark.range(n).count for n in range(10)]) == list(range(10))
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(1).count, lambda: 1 / 0)
+
+
+def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
+    before = spark.conf.get(MAX_ARROW_BATCH_BYTES)
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(session_setting(spark, MAX_ARROW_BATCH_BYTES, "1000"))
+        second.enter_context(session_setting(spark, MAX_ARROW_BATCH_BYTES, "2000"))
+        first.close()
+        assert spark.conf.get(MAX_ARROW_BATCH_BYTES) == "2000"
+    assert spark.conf.get(MAX_ARROW_BATCH_BYTES) == before
