@@ -45,6 +45,14 @@ def test_a_layer_scores_every_block_in_the_same_array():
     assert bytes_allocated_on_repeat(lambda: layer(block)) < layer(block).nbytes / 4
 
 
+def test_gelu_scores_and_learns_in_arrays_that_all_batches_share():
+    network = TrainingConfig(activation="GELU").initial_network(11)
+    layer, block = network.layers()[0].for_blocks(256), np.ones((256, 11), np.float32)
+    gradient = Gradient(network, 2.0, dropout=0.5, rng=np.random.default_rng(0))
+    assert bytes_allocated_on_repeat(lambda: layer(block)) < layer(block).nbytes / 4
+    assert bytes_allocated_on_repeat(lambda: gradient.of(block, block[:, 0])) < 2 * layer(block).nbytes
+
+
 @pytest.mark.parametrize("width", [3, 40, 128, 1000])
 def test_signals_and_gradients_start_at_a_cache_line(width):
     network, block = TrainingConfig(hidden_layers=(width,)).initial_network(11), np.ones((128, 11), np.float32)
